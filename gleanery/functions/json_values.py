@@ -12,11 +12,12 @@ def parse_json_strictly(text: Column, schema: str) -> Column:
     """``text`` read as ``schema``, or null unless the whole text is valid JSON of that shape.
 
     ``from_json`` alone keeps what it has read of a cut-off document and ignores whatever follows the first value.
-    So the text is wrapped in an object whose last field is only reached when nothing is missing or left over.
+    So the text is wrapped in a list, which must come out with one element and be followed by a closing field.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    parsed = F.array(F.from_json(wrapped, f"document {schema}, whole boolean, damage string", _STRICT))
-    return first_where(parsed, lambda found: found["whole"] & found["damage"].isNull())["document"]
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    parsed = F.array(F.from_json(wrapped, f"values array<{schema}>, whole boolean, damage string", _STRICT))
+    intact = first_where(parsed, lambda it: it["whole"] & it["damage"].isNull() & (F.size(it["values"]) == 1))
+    return intact["values"][0]
 
 
 def json_string(value: Column) -> Column:

@@ -4,6 +4,8 @@ Terms are hashed into a fixed number of features. So the model has the same size
 training is one pass of partial sums, and scoring needs no shuffle.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -20,25 +22,40 @@ FEATURES = 1 << 18
 HOLD_OUT_EVERY = 5
 
 
+class Classifier(NamedTuple):
+    balanced: NaiveBayesModel
+    positive_share: float
+
+
 def _featurize(tweets: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     return hashing.transform(tweets.withColumn("terms", terms(F.coalesce("tweet_text", F.lit("")))))
 
 
-def train(tweets: DataFrame) -> NaiveBayesModel | None:
-    """A model of negative and positive tweets, or None unless there are some of each."""
-    if any(tweets.where(F.col("sentiment") == code).isEmpty() for code in (NEGATIVE, POSITIVE)):
+def train(tweets: DataFrame) -> Classifier | None:
+    """A model of negative and positive tweets, or None unless there are some of each.
+
+    The classes are weighted to equal size. Otherwise the smoothing of the many unused features would make every
+    common word look like a sign of the larger class.
+    """
+    is_positive = F.col("sentiment") == POSITIVE
+    positive_share = tweets.agg(F.avg(is_positive.cast("int"))).first()[0]
+    if positive_share in (None, 0, 1):
         return None
-    return NaiveBayes().fit(_featurize(tweets).withColumn("label", (F.col("sentiment") == POSITIVE).cast("double")))
+    weight = F.when(is_positive, 0.5 / positive_share).otherwise(0.5 / (1 - positive_share))
+    examples = _featurize(tweets).withColumns({"label": is_positive.cast("double"), "weight": weight})
+    return Classifier(NaiveBayes(weightCol="weight").fit(examples), positive_share)
 
 
-def predict(model: NaiveBayesModel | None, tweets: DataFrame) -> DataFrame:
+def predict(model: Classifier | None, tweets: DataFrame) -> DataFrame:
     """Add ``score``, the probability that a tweet is positive (0.5 without a model), and the ``predicted`` code."""
     if model is None:
         scored = tweets.withColumn("score", F.lit(0.5))
     else:
-        score = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(_featurize(tweets)).select(*tweets.columns, score.alias("score"))
+        balanced = vector_to_array(F.col("probability"))
+        negative, positive = balanced[0] * (1 - model.positive_share), balanced[1] * model.positive_share
+        score = (positive / (negative + positive)).alias("score")
+        scored = model.balanced.transform(_featurize(tweets)).select(*tweets.columns, score)
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, POSITIVE).otherwise(NEGATIVE).cast("bigint"))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.sources.parquet_files import as_struct, empty_table
-from gleanery.sources.storage import first_file, read_first_line, subfolders
+from gleanery.sources.storage import BOM, first_file, read_first_line, subfolders
 
-BOM = "\ufeff"
 SINGLE_FILE_ROWS = 1_048_575
 
 # Python's names for encodings, and the names Spark accepts for them.

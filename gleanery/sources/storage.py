@@ -4,6 +4,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+BOM = "\ufeff"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for ``path``."""
@@ -47,7 +49,7 @@ def read_first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     java_io = spark._jvm.java.io
     reader = java_io.BufferedReader(java_io.InputStreamReader(filesystem.open(target), encoding))
     try:
-        return (reader.readLine() or "").removeprefix("\ufeff")
+        return (reader.readLine() or "").removeprefix(BOM)
     finally:
         reader.close()
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.sources.storage import BOM
+
 _KEY_AND_COUNT = r"(?U)^\s*+([^\t]*+)\t\s*+([+-]?[0-9]{1,18})\s*+\z"
 
 
@@ -32,5 +34,8 @@ def write_text(
     With ``order``, the files are sorted ranges: read in name order they give one sorted list.
     """
     rows = df.orderBy(*order) if order else df
-    lines = rows.select(F.concat_ws(separator, *(F.col(name).cast("string") for name in df.columns)))
-    lines.write.mode("overwrite").text(path, compression=compression)
+    lines = rows.select(F.concat_ws(separator, *(F.col(name).cast("string") for name in df.columns)).alias("line"))
+    # Readers drop a byte order mark at the start of a file, so a first line that itself begins with one gets two.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    guard = F.when(opens_file, F.when(F.col("line").startswith(BOM), BOM))
+    lines.select(F.concat_ws("", guard, "line")).write.mode("overwrite").text(path, compression=compression)

@@ -1,16 +1,17 @@
 """Declarations of what to take from a page. Each knows its Spark type, so together they give the output schema.
 
 For example, ``every("li.comment", record(date=text("span.date"), link=attribute("a", "href")))`` declares an
-``array<struct<date, link>>``. Whatever is absent from a page is null.
+``array<struct<date, link>>``. An empty selector means the element at hand. Whatever is absent from a page is null.
 """
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import product
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from gleanery.operators.markup import Element, Page, finder
+from gleanery.operators.markup import Page, finder
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -26,7 +27,7 @@ TextStyle = Callable[[list[str]], str]
 
 
 class Field(NamedTuple):
-    read: Callable[[Page, Element], Any]
+    read: Callable[[Page, int], Any]
     data_type: DataType
 
 
@@ -58,8 +59,13 @@ def first(selector: str, field: Field) -> Field:
 
 def every(selector: str, field: Field, nested: bool = True) -> Field:
     """``field`` of every match, in page order. Without ``nested``, matches inside other matches are passed over."""
-    find, read, choose = finder(selector), field.read, iter if nested else _outermost
-    return Field(lambda page, scope: [read(page, e) for e in choose(find(page, scope))], ArrayType(field.data_type))
+    find, read = finder(selector), field.read
+
+    def read_all(page: Page, scope: int) -> list:
+        found = find(page, scope)
+        return [read(page, element) for element in (found if nested else _outermost(page, found))]
+
+    return Field(read_all, ArrayType(field.data_type))
 
 
 def record(**fields: Field) -> Field:
@@ -74,12 +80,12 @@ def text(selector: str = "", style: TextStyle = packed) -> Field:
 
 
 def attribute(selector: str, name: str) -> Field:
-    return _at(selector, Field(lambda _, element: element.attributes.get(name), StringType()))
+    return _at(selector, Field(lambda page, element: page.attribute(element, name.lower()), StringType()))
 
 
 def script(selector: str = "") -> Field:
     """The undecoded content of a script element."""
-    return _at(selector, Field(lambda _, element: element.script, StringType()))
+    return _at(selector, Field(lambda page, element: page.scripts[element], StringType()))
 
 
 def present(selector: str) -> Field:
@@ -94,17 +100,18 @@ def grid(style: TextStyle = collapsed) -> Field:
     """
     find_rows = finder("tr")
 
-    def read(page: Page, table: Element) -> list[list]:
-        rows = list(_outermost(find_rows(page, table)))
+    def read(page: Page, table: int) -> list[list]:
+        rows = list(_outermost(page, find_rows(page, table)))
         covered = [{} for _ in rows]
         for top, row in enumerate(rows):
             left = 0
-            for cell in _outermost(e for e in page.inside(row) if e.tag in ("td", "th")):
+            for cell in _outermost(page, [e for e in range(row, page.ends[row]) if page.tags[e] in ("td", "th")]):
                 while left in covered[top]:
                     left += 1
-                value = (cell.tag == "th", style(page.text_nodes(cell)))
-                for line in covered[top : top + _span(cell, "rowspan")]:
-                    for column in range(left, left + _span(cell, "colspan")):
+                value = covered[top][left] = (page.tags[cell] == "th", style(page.text_nodes(cell)))
+                height, width = page.attribute(cell, "rowspan"), page.attribute(cell, "colspan")
+                if height or width:
+                    for line, column in product(covered[top : top + _span(height)], range(left, left + _span(width))):
                         line.setdefault(column, value)
         return [[line.get(column) for column in range(max(line, default=-1) + 1)] for line in covered]
 
@@ -116,16 +123,14 @@ def _at(selector: str, field: Field) -> Field:
     return first(selector, field) if selector else field
 
 
-def _span(cell: Element, name: str) -> int:
-    number = name in cell.attributes and _SPAN.fullmatch(cell.attributes[name])
+def _span(value: str | None) -> int:
+    number = _SPAN.fullmatch(value or "")
     return int(number[1]) if number and int(number[1]) <= MAX_SPAN else 1
 
 
-def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
+def _outermost(page: Page, elements: Iterable[int]) -> Iterator[int]:
     end = 0
     for element in elements:
-        if element.first_child > end:
+        if element >= end:
             yield element
-            if element.end_child is None:
-                return
-            end = element.end_child
+            end = page.ends[element]

@@ -7,6 +7,9 @@ from gleanery.functions.json_values import json_number, parse_json_strictly
 from gleanery.operators.cleaning import computed_once
 from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import last_per_key
+from gleanery.parallel import spread
+
+PARSE_BYTES_PER_TASK = 256 << 10
 
 
 def address_book(geocodes: DataFrame) -> DataFrame:
@@ -17,7 +20,7 @@ def address_book(geocodes: DataFrame) -> DataFrame:
     """
     best = F.get(parse_json_strictly(F.col("response"), "array<variant>"), 0)
     lat, lng = (json_number(F.try_variant_get("best", f"$.geometry.location.{axis}", "variant")) for axis in ("lat", "lng"))
-    answers = computed_once(computed_once(geocodes, best=best), latitude=lat, longitude=lng)
+    answers = computed_once(computed_once(spread(geocodes, PARSE_BYTES_PER_TASK), best=best), latitude=lat, longitude=lng)
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     requests = answers.select(
         "address", "requested_at", "request_id", F.when(located, F.struct("latitude", "longitude")).alias("position")

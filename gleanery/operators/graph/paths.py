@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import collect_ordered, without_loops
+from gleanery.functions.geo import haversine_km
 from gleanery.operators.graph import sweep
 from gleanery.operators.graph.tiles import RoadNetwork, search_tiles
 from gleanery.operators.ranking import first_per_key
@@ -19,6 +20,10 @@ from gleanery.scratch import RollingTable, materialize
 
 PAIR = ["from_node", "to_node"]
 
+# Most road paths are shorter than this multiple of the straight line plus this allowance. Only speed depends on it.
+USUAL_DETOUR_FACTOR = 2
+USUAL_DETOUR_M = 1000
+
 
 class UnfinishedSearch(RuntimeError):
     """A search used up its passes. Its paths might not be the shortest, so none is returned."""
@@ -57,55 +62,83 @@ def _hops_across_tiles(network: RoadNetwork, pairs: DataFrame, max_passes: int |
     The search runs from both ends. That gives a bound as soon as the two sides touch, and it ends at once when
     either end is trapped behind one-way streets, instead of flooding the whole component from the other.
     """
-    state = RollingTable()
-    labels = pairs.selectExpr(*PAIR, "component", "explode(array(false, true)) AS backward").selectExpr(
-        "*",
-        "if(backward, to_node, from_node) AS node",
-        "0D AS cost",
-        "true AS is_open",
-        "CAST(array() AS array<struct<part: bigint, node: bigint, goal: bigint>>) AS hops",
-    )
+    state, labels = RollingTable(), materialize(_starting_labels(pairs, network.nodes))
     for finished in count():
-        frontier = materialize(_worth_extending(labels))
-        if frontier.isEmpty():
+        progress = materialize(_progress(labels))
+        if progress.where("is_active").isEmpty():
             break
         _check_passes(finished, max_passes)
-        seeds = frontier.join(network.cut_members, ["component", "node"])
-        seeds = seeds.where("NOT part <=> try_element_at(hops, if(backward, 1, -1)).part")
-        seeds = seeds.selectExpr("*", "node AS entry", "if(backward, from_node, to_node) AS goal")
-        longer = F.when(F.col("backward"), F.array_prepend("hops", _hop("node", "entry")))
-        offers = search_tiles(network, seeds, sweep.reach, seeds.schema)
-        offers = offers.withColumn("hops", longer.otherwise(F.array_append("hops", _hop("entry", "node"))))
-        labels = state.save(_keep_cheapest(labels, offers, [*PAIR, "backward", "node"]))
-
-    ahead = labels.where("backward").selectExpr(*PAIR, "node", "cost AS cost_ahead", "hops AS hops_ahead")
-    meetings = labels.where("NOT backward").join(ahead, [*PAIR, "node"])
-    best = first_per_key(meetings, PAIR, [F.col("cost") + F.col("cost_ahead"), "node"])
-    numbered = best.select(*PAIR, "component", F.posexplode(F.concat("hops", "hops_ahead")).alias("hop_no", "hop"))
+        judged = labels.drop("horizon").join(progress, PAIR)
+        judged = judged.withColumn("cost_limit", F.expr("if(backward, backward_limit, forward_limit)"))
+        useful = F.expr("is_active AND cost < cost_limit")
+        frontier = judged.where(useful & F.expr("is_open OR reopen")).select(*labels.columns, "cost_limit")
+        kept = judged.where(useful | F.expr("node = meeting")).select(labels.columns)
+        labels = state.save(_keep_cheapest(kept, _extend(network, frontier), [*PAIR, "backward", "node"]))
+
+    halves = labels.join(progress.selectExpr(*PAIR, "meeting AS node"), [*PAIR, "node"]).groupBy(*PAIR, "component")
+    ways = halves.agg(F.flatten(collect_ordered("hops", "backward")).alias("hops"))
+    numbered = ways.select(*PAIR, "component", F.posexplode("hops").alias("hop_no", "hop"))
     return numbered.select(*PAIR, "component", "hop_no", "hop.*")
 
 
-def _hop(start: str, end: str) -> Column:
-    return F.struct("part", F.col(start).alias("node"), F.col(end).alias("goal"))
+def _starting_labels(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """An open label at both ends of each pair. Its ``horizon`` is a generous guess at the length of the path."""
+    for end in PAIR:
+        pairs = pairs.join(nodes.selectExpr(f"node_id AS {end}", f"struct(latitude, longitude) AS {end}_at"), end)
+    straight_km = haversine_km(*(F.col(f"{end}_at.{axis}") for end in PAIR for axis in ("latitude", "longitude")))
+    guessed = pairs.withColumn("horizon", straight_km * (1000 * USUAL_DETOUR_FACTOR) + USUAL_DETOUR_M)
+    return guessed.selectExpr(*PAIR, "component", "horizon", "explode(array(false, true)) AS backward").selectExpr(
+        "*",
+        "if(backward, to_node, from_node) AS node",
+        "0D AS cost",
+        "true AS is_open",
+        "CAST(array() AS array<struct<part: bigint, node: bigint, goal: bigint>>) AS hops",
+    )
 
 
-def _worth_extending(labels: DataFrame) -> DataFrame:
-    """The open labels that could still lead to a shorter path, with the cost at which they no longer can.
+def _progress(labels: DataFrame) -> DataFrame:
+    """Per pair: the node where its two sides best meet, whether it ``is_active``, and what each side may still spend.
 
-    Any shorter path passes an open label of each side, so one side may spend at most the best known length less the
-    other side's cheapest open label. If the other side has none, the pair is finished.
+    A shorter path would pass an open label of each side. So a side may spend the best known length less the other
+    side's cheapest open label, and a pair is finished when that leaves nothing. At first the horizon stands in for
+    the best length, which keeps the search small; if no path lies within it, the pair is reopened without one.
     """
-    per_node = labels.groupBy(*PAIR, "node").agg(
-        F.expr("if(count(*) = 2, sum(cost), double('inf')) AS through"),
+    per_node = labels.groupBy(*PAIR, "horizon", "node").agg(
+        F.expr("if(count(*) = 2, sum(cost), NULL) AS through"),
         F.expr("min(cost) FILTER (WHERE is_open AND backward) AS open_backward"),
         F.expr("min(cost) FILTER (WHERE is_open AND NOT backward) AS open_forward"),
     )
-    per_pair = per_node.groupBy(PAIR).agg(
-        F.expr("min(through) - min(open_backward) AS forward_limit"),
-        F.expr("min(through) - min(open_forward) AS backward_limit"),
+    per_pair = per_node.groupBy(*PAIR, "horizon").agg(
+        F.expr("coalesce(min(through), double('inf')) AS shortest"),
+        F.expr("min(nvl2(through, struct(through, node), NULL)).node AS meeting"),
+        F.expr("min(open_backward) AS open_backward"),
+        F.expr("min(open_forward) AS open_forward"),
+    )
+    promising = F.expr("(open_forward + open_backward < least(shortest, horizon)) IS TRUE")
+    judged = per_pair.withColumns({"promising": promising, "reopen": ~promising & F.expr("shortest > horizon")})
+    return judged.selectExpr(
+        *PAIR,
+        "meeting",
+        "reopen",
+        "promising OR reopen AS is_active",
+        "if(reopen, double('inf'), horizon) AS horizon",
+        "if(reopen, shortest, least(shortest, horizon) - open_backward) AS forward_limit",
+        "if(reopen, shortest, least(shortest, horizon) - open_forward) AS backward_limit",
     )
-    limit = F.expr("if(backward, backward_limit, forward_limit) AS cost_limit")
-    return labels.where("is_open").join(per_pair, PAIR).select(*labels.columns, limit).where("cost < cost_limit")
+
+
+def _extend(network: RoadNetwork, frontier: DataFrame) -> DataFrame:
+    """Carry each label through the tiles at its node, other than the one it came through, and note the new hop."""
+
+    def hop(start: str, end: str) -> Column:
+        return F.expr(f"struct(part, {start} AS node, {end} AS goal)")
+
+    seeds = frontier.join(network.cut_members, ["component", "node"])
+    seeds = seeds.where("NOT part <=> try_element_at(hops, if(backward, 1, -1)).part").withColumn("is_open", F.lit(True))
+    seeds = seeds.selectExpr("*", "node AS entry", "if(backward, from_node, to_node) AS goal")
+    longer = F.when(F.col("backward"), F.array_prepend("hops", hop("node", "entry")))
+    offers = search_tiles(network, seeds, sweep.reach, seeds.schema)
+    return offers.withColumn("hops", longer.otherwise(F.array_append("hops", hop("entry", "node"))))
 
 
 def _keep_cheapest(labels: DataFrame, offers: DataFrame, key: list[str]) -> DataFrame:

@@ -15,8 +15,8 @@ from gleanery.operators.ranking import assign_ids
 from gleanery.parallel import full_width
 from gleanery.scratch import materialize
 
-TILE_EDGES = 100_000
-SEARCHES_PER_LANE = 512
+TILE_EDGES = 32_768
+SEARCHES_PER_LANE = 1024
 
 TILE = ["component", "part"]
 
@@ -25,11 +25,13 @@ TILE = ["component", "part"]
 class RoadNetwork:
     """A tiled graph. A component that fits in one tile is its part 0; a larger one is cut into several parts.
 
-    ``edges`` has the tile of each edge and whether its ends are borders, that is, occur in other tiles too.
+    ``edges`` has the tile of each edge and whether its ends are borders, that is, occur in other tiles too. A tile's
+    edges are scattered over the partitions, so that all tasks share the work of copying a busy tile.
     ``components`` has one row for each node with an edge, saying whether its component ``is_cut``.
     ``cut_members`` has a row for each node and tile of the cut components, and is None if there are none.
     """
 
+    nodes: DataFrame
     edges: DataFrame
     components: DataFrame
     cut_members: DataFrame | None
@@ -51,7 +53,8 @@ def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGE
     columns = [*TILE, "src", "dst", "length_m", "src_is_border", "dst_is_border"]
     uncut = {"part": F.lit(0).cast("bigint"), "src_is_border": F.lit(False), "dst_is_border": F.lit(False)}
     if oversized.isEmpty():
-        return RoadNetwork(roads.withColumns(uncut).select(columns), labels.withColumn("is_cut", F.lit(False)), None)
+        components = labels.withColumn("is_cut", F.lit(False))
+        return RoadNetwork(nodes, roads.withColumns(uncut).select(columns), components, None)
 
     large = roads.join(oversized, "component", "left_semi")
     cut = assign_ids(large, ["place", "src", "dst"], "number", start=0, by=["component"])
@@ -62,7 +65,8 @@ def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGE
         cut = lookup(cut, borders.toDF(end, f"{end}_is_border"), end)
     whole = roads.join(oversized, "component", "left_anti").withColumns(uncut)
     components = labels.join(oversized, "component", "left").fillna({"is_cut": False})
-    return RoadNetwork(materialize(whole.select(columns).union(cut.select(columns))), components, members)
+    tiled = materialize(whole.select(columns).union(cut.select(columns)).repartition("src", "dst"))
+    return RoadNetwork(nodes, tiled, components, members)
 
 
 def search_tiles(
@@ -76,10 +80,9 @@ def search_tiles(
     task = [*TILE, "backward", "lane"]
     identity = F.xxhash64("from_node", "to_node")
     wanted = F.ceil(F.approx_count_distinct(identity) / SEARCHES_PER_LANE)
-    lanes = seeds.groupBy(*TILE, "backward").agg(wanted.alias("lanes"))
-    dealt = lookup(seeds, lanes, [*TILE, "backward"], "inner").select(*seeds.columns, F.pmod(identity, "lanes").alias("lane"))
-    every_lane = lanes.select(*TILE, "backward", F.expr("explode(sequence(0L, lanes - 1)) AS lane"))
-    copies = network.edges.join(every_lane, TILE)
+    lanes = materialize(seeds.groupBy(*TILE, "backward").agg(wanted.alias("lanes")))
+    dealt = seeds.join(lanes, [*TILE, "backward"]).select(*seeds.columns, F.pmod(identity, "lanes").alias("lane"))
+    copies = network.edges.join(lanes, TILE).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes")
     width = full_width(seeds.sparkSession)
     left, right = (side.toDF(*side.columns).repartition(width, *task).groupBy(task) for side in (dealt, copies))
     return left.cogroup(right).applyInArrow(lambda started, edges: search(started.drop_columns("lane"), edges), schema)

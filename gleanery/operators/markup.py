@@ -1,31 +1,45 @@
-"""The per-page step of extraction: find elements in one page, using the standard library's HTML parser.
+"""The per-page step of extraction: finding elements in one page.
 
-Spark's XML functions reject real pages (unclosed tags, markup inside scripts), so this one step runs in Python.
+Spark's XML functions reject real pages (unclosed tags, markup inside scripts), so this one step runs in Python. It is
+the main cost of every extraction job. A page is therefore only split at its tags, and attributes and entities are
+decoded just for the few elements that a job asks about.
 """
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import suppress
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # For tags whose end may be left out: the open elements that a new one ends, and those it does not look beyond.
-_CELL, _ITEM = ({"td", "th"}, {"table"}), ({"dd", "dt"}, {"dl"})
 IMPLIED_ENDS = {
-    "a": ({"a"}, {"td", "th"}),
+    "a": ({"a"}, {"li", "td", "th"}),
     "p": ({"p"}, {"article", "blockquote", "dd", "div", "li", "section", "td", "th"}),
     "li": ({"li"}, {"ol", "ul"}),
-    "dd": _ITEM,
-    "dt": _ITEM,
     "tr": ({"tr"}, {"table"}),
-    "td": _CELL,
-    "th": _CELL,
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
 }
 
+ROOT = 0
+
+_TAG = re.compile(
+    r"""<(?:
+        (?P<name> (?P<raw>(?i:script|style))(?![^\s/>]) | /?[A-Za-z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+ ) >?
+        (?(raw) (?P<code> (?: [^<]++ | <(?!/(?i:(?P=raw))[\s/>]) )*+ ) )
+      | !--.*?(?:-->|\Z)
+      | [!?/][^>]*+>?
+    )""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(^|[\s"'])/\Z""")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+
 _STEP = re.compile(r"\s*(>?)\s*([\w-]*)((?:[.#][\w-]+|\[[^\]]+\])*)")
 _CONDITION = re.compile(r"([.#])([\w-]+)|\[([\w-]+)(?:([~^$]?=)['\"]?(.*?)['\"]?)?\]")
+_SHORTHAND = {".": ("class", "~="), "#": ("id", "=")}
 _COMPARISONS = {
     "": lambda found, _: True,
     "=": str.__eq__,
@@ -35,123 +49,109 @@ _COMPARISONS = {
 }
 
 
-class Element:
-    """An element. Its descendants and its text nodes are contiguous slices of the page's two lists."""
-
-    __slots__ = ("tag", "attributes", "parent", "script", "first_child", "end_child", "first_text", "end_text")
-
-    def __init__(self, tag: str, attributes: dict, parent: "Element | None", first_child: int, first_text: int):
-        self.tag, self.attributes, self.parent, self.script = tag, attributes, parent, ""
-        self.first_child, self.first_text = first_child, first_text
-        self.end_child = self.end_text = None
+class Page:
+    """A page as parallel lists with one entry per tag. An element is the index of its start tag.
 
-
-class Page(HTMLParser):
-    """A parsed page: its elements, and its decoded text nodes outside scripts, styles and comments, in order."""
+    Everything between an element and ``ends[element]`` lies inside it. ``ROOT`` stands for the whole page.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
-        self.root = Element("", {}, None, 0, 0)
-        self.elements: list[Element] = []
-        self.texts: list[str] = []
-        self._current, self._open_tags, self._in_text = self.root, Counter(), False
-        # A numeric entity of thousands of digits is the one thing the parser raises on. What came before is kept.
-        with suppress(ValueError):
-            self.feed(html)
-            self.close()
-
-    def inside(self, element: Element) -> list[Element]:
-        return self.elements[element.first_child : element.end_child]
-
-    def text_nodes(self, element: Element) -> list[str]:
-        return self.texts[element.first_text : element.end_text]
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        self._in_text = False
-        if tag in IMPLIED_ENDS:
-            self._end(*IMPLIED_ENDS[tag])
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        element = Element(tag, attributes, self._current, len(self.elements) + 1, len(self.texts))
-        self.elements.append(element)
-        if tag in VOID_TAGS:
-            element.end_child, element.end_text = element.first_child, element.first_text
-        else:
-            self._current = element
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_text = False
-        if self._open_tags[tag]:
-            self._end({tag}, ())
-
-    def handle_data(self, data: str) -> None:
-        if self._current.tag in ("script", "style"):
-            self._current.script += data
-        elif self._in_text:
-            self.texts[-1] += data
+        pieces = _TAG.split("<!>" + html)
+        self.tags = [name.lower() if name else "" for name in pieces[1::5]]
+        self._attributes, self.scripts, self._texts = pieces[3::5], pieces[4::5], pieces[5::5]
+        self.parents, self.ends = _nesting(self.tags, self._attributes)
+
+    def text_nodes(self, element: int) -> list[str]:
+        """The decoded text inside an element, without scripts, styles and comments."""
+        return [_decode(node) if "&" in node else node for node in self._texts[element : self.ends[element]] if node]
+
+    def attribute(self, element: int, name: str) -> str | None:
+        written = self._attributes[element]
+        for found, *spellings in _ATTRIBUTE.findall(written) if written else ():
+            if found.lower() == name:
+                value = "".join(spellings)
+                return _decode(value) if "&" in value else value
+        return None
+
+
+def _decode(text: str) -> str:
+    """``unescape`` raises on a numeric entity of thousands of digits, which stands for no character anyway."""
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+def _nesting(tags: list[str], attributes: list[str]) -> tuple[list[int], list[int]]:
+    """Each element's parent and end. Ending an element also ends whatever is still open inside it."""
+    parents, ends = [ROOT] * len(tags), [len(tags)] * len(tags)
+
+    def close(innermost: int, at: int, names: set[str], boundary: set[str]) -> int:
+        target = innermost
+        while tags[target] not in names:
+            if target == ROOT or tags[target] in boundary:
+                return innermost
+            target = parents[target]
+        while innermost >= target:
+            ends[innermost], innermost = at, parents[innermost]
+        return innermost
+
+    current = ROOT
+    for index, tag in enumerate(tags):
+        if not tag:
+            continue
+        if tag[0] != "/":
+            if tag in IMPLIED_ENDS:
+                current = close(current, index, *IMPLIED_ENDS[tag])
+            parents[index] = current
+            if tag in VOID_TAGS or (attributes[index][-1:] == "/" and _SELF_CLOSING.search(attributes[index])):
+                ends[index] = index
+            else:
+                current = index
+        elif tag[1:] == tags[current]:
+            ends[current], current = index, parents[current]
         else:
-            self.texts.append(data)
-            self._in_text = True
+            current = close(current, index, {tag[1:]}, set())
+    return parents, ends
 
-    def handle_comment(self, data: str) -> None:
-        self._in_text = False
 
-    handle_decl = handle_pi = handle_comment
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i)
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Skip the counting of lines and columns, which nothing here uses."""
-        return j
-
-    def _end(self, tags: set[str], boundary: set[str] | tuple) -> None:
-        """End the innermost open element among ``tags``, and with it whatever is still open inside."""
-        target = self._current
-        while target.tag not in tags:
-            if target.parent is None or target.tag in boundary:
-                return
-            target = target.parent
-        while self._current is not target.parent:
-            ended, self._current = self._current, self._current.parent
-            ended.end_child, ended.end_text = len(self.elements), len(self.texts)
-            self._open_tags[ended.tag] -= 1
-
-
-def finder(selector: str) -> Callable[[Page, Element], Iterator[Element]]:
+def finder(selector: str) -> Callable[[Page, int], Iterator[int]]:
     """A function that yields, in page order, the elements inside a scope that match a CSS selector.
 
     Supported: ``tag``, ``.class``, ``#id``, ``[name]``, ``[name=v]``, ``[name^=v]``, ``[name$=v]``, ``[name~=v]``,
-    and the descendant and child combinators. The empty selector stands for the scope itself.
+    and the descendant and child combinators.
     """
-    if not selector:
-        return lambda page, scope: iter([scope])
     steps = [(child, tag.lower(), _conditions(rest)) for child, tag, rest in _STEP.findall(selector) if tag or rest]
     if _STEP.sub("", selector) or not steps:
         raise ValueError(f"unsupported selector: {selector!r}")
+    _, last_tag, last_conditions = steps[-1]
+    is_bare_tag = len(steps) == 1 and not last_conditions
 
-    def matches(element: Element, step: int) -> bool:
+    def matches(page: Page, element: int, step: int) -> bool:
         is_child, tag, conditions = steps[step]
-        if element.parent is None or (tag and element.tag != tag):
+        if tag and page.tags[element] != tag:
             return False
         for name, compare, wanted in conditions:
-            if name not in element.attributes or not compare(element.attributes[name], wanted):
+            value = page.attribute(element, name)
+            if value is None or not compare(value, wanted):
                 return False
-        ancestor = element.parent
-        while step and not matches(ancestor, step - 1):
-            if is_child or ancestor.parent is None:
+        ancestor = page.parents[element]
+        while step and not matches(page, ancestor, step - 1):
+            if is_child or ancestor == ROOT:
                 return False
-            ancestor = ancestor.parent
+            ancestor = page.parents[ancestor]
         return True
 
-    last, last_tag = len(steps) - 1, steps[-1][1]
-    return lambda page, scope: (e for e in page.inside(scope) if last_tag in ("", e.tag) and matches(e, last))
+    def find(page: Page, scope: int) -> Iterator[int]:
+        for element, tag in enumerate(page.tags[scope + 1 : page.ends[scope]], scope + 1):
+            if (tag == last_tag or not last_tag) and (is_bare_tag or matches(page, element, len(steps) - 1)):
+                yield element
+
+    return find
 
 
 def _conditions(text: str) -> list[tuple]:
     if _CONDITION.sub("", text):
         raise ValueError(f"unsupported selector condition: {text!r}")
-    shorthand = {".": ("class", "~="), "#": ("id", "=")}
-    found = [(*shorthand.get(sign, (name, test)), word or value) for sign, word, name, test, value in _CONDITION.findall(text)]
-    return [(name.lower(), _COMPARISONS[test], wanted) for name, test, wanted in found]
+    conditions = []
+    for sign, word, name, test, value in _CONDITION.findall(text):
+        name, test = _SHORTHAND.get(sign, (name.lower(), test))
+        conditions.append((name, _COMPARISONS[test], word or value))
+    return conditions

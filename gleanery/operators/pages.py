@@ -18,7 +18,7 @@ from gleanery.operators import fields
 from gleanery.operators.cleaning import computed_once, quoted
 from gleanery.operators.fields import Field
 from gleanery.operators.joins import lookup
-from gleanery.operators.markup import Page
+from gleanery.operators.markup import ROOT, Page
 from gleanery.operators.ranking import last_per_key
 from gleanery.parallel import spread
 
@@ -40,8 +40,7 @@ def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, PAGES_PER_BATCH):
                 part = batch.slice(start, PAGES_PER_BATCH)
-                parsed = (Page(html.as_py() or "") for html in part["html"])
-                found = pa.array([read(page, page.root) for page in parsed], arrow_type)
+                found = pa.array([read(Page(html.as_py() or ""), ROOT) for html in part["html"]], arrow_type)
                 yield pa.record_batch(part.drop_columns("html").columns + found.flatten(), names)
 
     return spread(pages, PARSE_BYTES_PER_TASK).mapInArrow(parse, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import terms, words
 from gleanery.operators.ranking import top_per_group
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 
 
 def word_count(df: DataFrame, text: str) -> DataFrame:
@@ -45,7 +45,7 @@ def frequent_words(df: DataFrame, text: str, support: float, error: float) -> Da
             yield pa.record_batch([pa.nulls(1, batch.column(0).type), pa.array([total])], ["word", "estimate"])
 
     partial = df.select(text).mapInArrow(count_batches, "word string, estimate bigint")
-    sums = materialize(partial.groupBy("word").agg(F.sum("estimate").alias("estimate")))
+    sums = checkpoint(partial.groupBy("word").agg(F.sum("estimate").alias("estimate")))
     total = sums.where("word IS NULL").select("estimate").scalar()
     estimates = sums.where("word IS NOT NULL").withColumn("total_words", total)
     return estimates.where(F.col("estimate") >= F.col("total_words") * (support - error))

@@ -7,10 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.sources.storage import file_size
-
 SMALL_INPUT_BYTES_PER_CORE = 64 << 20
-SMALL_INPUT_FILES_PER_CORE = 8
 
 
 def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
@@ -19,16 +16,17 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
     ``bytes_per_task`` says how much stored input is worth a task of its own. Large inputs already have enough
     splits and are returned as they are, without a shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) > cores * SMALL_INPUT_FILES_PER_CORE:
-        return df
-    size = sum(file_size(spark, file) for file in files)
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
     tasks = min(cores, size // bytes_per_task)
     return df.repartition(tasks) if tasks > 1 and size < cores * SMALL_INPUT_BYTES_PER_CORE else df
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The stored size of what ``df`` reads, or a huge number if Spark does not know it."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def full_width(spark: SparkSession) -> int:
     """The partition count for a shuffle whose tasks compute much from few bytes and so must not be coalesced."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

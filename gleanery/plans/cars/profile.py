@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import label_codes
 from gleanery.operators import correlation, profiling
 from gleanery.parallel import together
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint, materialize
 from gleanery.sources.csv_files import scan_csv, write_csv
 
 # The columns of the file. Its header leaves the first one unnamed.
@@ -40,7 +40,7 @@ def gear_grid(cars: DataFrame) -> DataFrame:
 
 def correlations(pairs: DataFrame) -> DataFrame:
     """The matrix of stored pair statistics, with ``r_of_r``: how alike two measures' correlations with all others are."""
-    matrix = pairs.select("col_a", "col_b", "n", "r")
+    matrix = pairs.select("col_a", "col_b", "n", "r").coalesce(1)
     second = correlation.correlation_matrix(correlation.square_matrix(matrix, MEASURES), MEASURES)
     return matrix.join(second.selectExpr("col_a", "col_b", "r AS r_of_r"), ["col_a", "col_b"])
 
@@ -54,10 +54,10 @@ def profile_report(spark: SparkSession, csv_path: str, report_dir: str) -> dict[
         return {name: table}
 
     def summary() -> dict[str, DataFrame]:
-        return deliver("summary", materialize(profiling.describe(cars, MEASURES)))
+        return deliver("summary", checkpoint(profiling.describe(cars, MEASURES)))
 
     def relations() -> dict[str, DataFrame]:
-        pairs = materialize(correlation.pair_statistics(cars, MEASURES))
+        pairs = checkpoint(correlation.pair_statistics(cars, MEASURES))
         lines = correlation.linear_fits(pairs, STRONG_CORRELATION)
         return deliver("correlations", correlations(pairs)) | deliver("fitted_lines", lines)
 

@@ -7,7 +7,7 @@ from gleanery.operators.ranking import head_tail
 from gleanery.parallel import spread
 from gleanery.plans.cars import profile
 from gleanery.plans.cars.profile import MEASURES, STRONG_CORRELATION
-from gleanery.scratch import materialize, scratch_folder
+from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_table
 
@@ -62,7 +62,7 @@ def car_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFr
 
 def car_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of measures, and of every pair of that matrix's own columns."""
-    return profile.correlations(materialize(_pairs(spark, data_dir)))
+    return profile.correlations(checkpoint(_pairs(spark, data_dir)))
 
 
 def car_strong_pairs(spark: SparkSession, data_dir: str, threshold: float = STRONG_CORRELATION) -> DataFrame:

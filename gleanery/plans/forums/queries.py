@@ -11,7 +11,7 @@ from gleanery.plans.forums import crawl, issues, posts, storage
 from gleanery.plans.forums.issues import DEFECTS, MODELS
 from gleanery.plans.forums.sites import FORUM_A, FORUM_B, FORUM_C, FORUMS, Forum
 from gleanery.plans.forums.topic import follow_topic
-from gleanery.scratch import materialize, scratch_folder
+from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_fetches, read_table
 from gleanery.sources.storage import exists
@@ -30,7 +30,7 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, data_dir: str, out_dir: str | None, forum: Forum) -> DataFrame:
-    found = materialize(crawl.listed_posts(_fetches(spark, data_dir), forum))
+    found = crawl.listed_posts(_fetches(spark, data_dir), forum)
     write_csv(found, f"{out_dir or scratch_folder(spark, 'forum')}/{forum.site}_posts", bom=True)
     return found
 
@@ -161,6 +161,6 @@ def forum_issue_alerts(
     threshold: float = issues.ALERT_SCORE,
 ) -> DataFrame:
     """The daily attention score of each model and defect. Days on which it crosses the threshold are stored as alerts."""
-    scores = materialize(issues.attention_scores(_posts(spark, data_dir), models, defects, threshold))
+    scores = checkpoint(issues.attention_scores(_posts(spark, data_dir), models, defects, threshold))
     issues.record_alerts(scores, f"{out_dir or scratch_folder(spark, 'forum')}/issue_alerts")
     return scores

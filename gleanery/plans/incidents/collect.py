@@ -58,12 +58,14 @@ def check_rows(pages: DataFrame) -> DataFrame:
 
 def reports(rows: DataFrame) -> DataFrame:
     """The rows of :func:`check_rows` that pass, with one text column per cell and absolute links."""
-    return rows.where("reason IS NULL").select(
+    urls = F.transform(F.array(*LINKS), lambda href: F.coalesce(resolve_url(F.col("url"), href), F.lit("")))
+    passed = rows.where("reason IS NULL").withColumn("urls", urls)
+    return passed.selectExpr(
         "fetch_id",
         "fetched_at",
         "row_pos",
-        *(F.get("cells", index).alias(name) for index, name in enumerate(CELLS)),
-        *(F.coalesce(resolve_url(F.col("url"), F.col(name)), F.lit("")).alias(name) for name in LINKS),
+        *(f"get(cells, {index}) AS {name}" for index, name in enumerate(CELLS)),
+        *(f"urls[{index}] AS {name}" for index, name in enumerate(LINKS)),
     )
 
 

@@ -8,7 +8,7 @@ from gleanery.functions.urls import last_segment
 from gleanery.operators.fields import every, first, text, trimmed
 from gleanery.operators.geocoding import geocode_join
 from gleanery.operators.pages import JSONLD_BLOCKS, extract_latest, jsonld_entities
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import scan_csv, write_csv
 
 LISTING_URL = "https://homes.example.com/%s-%s/"
@@ -37,7 +37,7 @@ def listed_houses(hoods: DataFrame, listing_fetches: DataFrame) -> DataFrame:
 def extract_listings(hoods_path: str, listing_fetches: DataFrame, listings_path: str) -> DataFrame:
     """From the neighbourhood CSV to a CSV of listings, which are also returned."""
     hoods = scan_csv(listing_fetches.sparkSession, hoods_path, NEIGHBORHOOD_SCHEMA).fillna("")
-    listings = materialize(listed_houses(hoods, listing_fetches))
+    listings = checkpoint(listed_houses(hoods, listing_fetches))
     write_csv(listings, listings_path)
     return listings
 

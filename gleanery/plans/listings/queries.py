@@ -9,7 +9,7 @@ from gleanery.plans.incidents.tables import located, typed
 from gleanery.plans.listings import houses
 from gleanery.plans.listings.surroundings import surroundings
 from gleanery.plans.routes.stops import WALKING_KM
-from gleanery.scratch import materialize, scratch_folder
+from gleanery.scratch import checkpoint, materialize, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_fetches, read_table
 
@@ -21,7 +21,7 @@ def _pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def neighborhood_slugs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each town's neighbourhoods with their slugs and listing URLs, which are also written as CSV."""
     out_dir = out_dir or scratch_folder(spark, "listings")
-    hoods = materialize(houses.neighborhoods(read_fetches(spark, data_dir, "hoods")))
+    hoods = checkpoint(houses.neighborhoods(read_fetches(spark, data_dir, "hoods")))
     write_csv(hoods, f"{out_dir}/neighborhoods")
     return hoods
 
@@ -38,7 +38,7 @@ def listing_geocode(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The listings with their coordinates, which are also written as CSV."""
     out_dir = out_dir or scratch_folder(spark, "listings")
     book = address_book(read_table(spark, data_dir, "geocodes"))
-    listings = materialize(houses.geocoded_listings(*_pages(spark, data_dir), book))
+    listings = checkpoint(houses.geocoded_listings(*_pages(spark, data_dir), book))
     write_csv(listings, f"{out_dir}/geocoded_listings")
     return listings
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_to_tenth
 from gleanery.plans.ratings.lines import accepted, check_movie_lines, check_product_lines
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.text_files import scan_text, write_text
 
 SKETCH_SIZE_LOG2 = 14
@@ -43,13 +43,13 @@ def estimate_users(ratings: DataFrame, size_log2: int = SKETCH_SIZE_LOG2) -> Dat
 
 def summarize_movie_files(spark: SparkSession, ratings_path: str, means_path: str) -> DataFrame:
     """From a folder of movie rating files to lines of movie and mean, in key order."""
-    means = materialize(mean_rating(accepted(check_movie_lines(scan_text(spark, ratings_path)))))
+    means = checkpoint(mean_rating(accepted(check_movie_lines(scan_text(spark, ratings_path)))))
     write_text(means.withColumn("mean_rating", F.format_string("%.1f", "mean_rating")), means_path, order=["movie_id"])
     return means
 
 
 def summarize_product_files(spark: SparkSession, ratings_path: str, summary_path: str) -> DataFrame:
     """From a folder of category files, gzipped or not, to lines of product, count and mean, in key order."""
-    summary = materialize(rating_summary(accepted(check_product_lines(scan_text(spark, ratings_path)))))
+    summary = checkpoint(rating_summary(accepted(check_product_lines(scan_text(spark, ratings_path)))))
     write_text(summary, summary_path, order=["prod_id"])
     return summary

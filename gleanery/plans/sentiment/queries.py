@@ -61,7 +61,7 @@ def sentiment_top_terms(
 def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn sentiment from the text of four tweets in five, label the others, and report the accuracy."""
     out_dir = out_dir or scratch_folder(spark, "classifier")
-    return evaluate_on_held_out(read_table(spark, data_dir, "tweets"), f"{out_dir}/accuracy")
+    return evaluate_on_held_out(spread(read_table(spark, data_dir, "tweets")), f"{out_dir}/accuracy")
 
 
 def custom_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

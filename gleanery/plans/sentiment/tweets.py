@@ -9,7 +9,7 @@ from gleanery.functions.text import label_codes
 from gleanery.operators.profiling import group_counts
 from gleanery.operators.ranking import sample_per_class
 from gleanery.operators.words import top_terms
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import scan_csv_positional, write_csv
 from gleanery.sources.text_files import write_text
 
@@ -40,7 +40,7 @@ def scan_tweet_files(spark: SparkSession, path: str, numbered: bool = False) ->
 def count_sentiments(spark: SparkSession, tweets_path: str, counts_path: str) -> DataFrame:
     """Tweets per label, also written in label order. Whatever is neither negative nor neutral counts as positive."""
     label = label_codes(F.col("sentiment"), LABELS, LABELS[POSITIVE])
-    counts = materialize(group_counts(scan_tweet_files(spark, tweets_path).select(label.alias("label")), ["label"], "tweets"))
+    counts = checkpoint(group_counts(scan_tweet_files(spark, tweets_path).select(label.alias("label")), ["label"], "tweets"))
     write_text(counts, counts_path, order=["label"])
     return counts
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.plans.taxi import trips
-from gleanery.scratch import materialize, scratch_folder
+from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_table, table_path
 from gleanery.sources.parquet_files import month_range
@@ -16,8 +16,9 @@ def taxi_hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     The hourly counts are also written as CSV, in hour order.
     """
     out_dir = out_dir or scratch_folder(spark, "taxi")
-    report = materialize(trips.hourly_report(spark.read.parquet(table_path(data_dir, "taxi_trips"))))
-    write_csv(report.selectExpr("pickup_hour AS hour", "trip_count").orderBy("hour"), f"{out_dir}/hourly_trips")
+    report = checkpoint(trips.hourly_report(spark.read.parquet(table_path(data_dir, "taxi_trips"))))
+    day = report.selectExpr("pickup_hour AS hour", "trip_count").coalesce(1)
+    write_csv(day.orderBy("hour"), f"{out_dir}/hourly_trips")
     return report
 
 

@@ -11,7 +11,7 @@ from gleanery.operators.cleaning import first_failure, is_complete, keep_positiv
 from gleanery.operators.profiling import QUARTILES, crosstab
 from gleanery.operators.ranking import peak
 from gleanery.parallel import together
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.catalog import reconcile_counts
 from gleanery.sources.parquet_files import scan_month_range
 
@@ -109,7 +109,7 @@ def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:
         return spark.read.schema(judged.schema).parquet(rejected_path).count()
 
     def count_outcomes() -> DataFrame:
-        return materialize(outcomes.agg(F.count("*").alias("trips")).withColumn("share", share))
+        return checkpoint(outcomes.agg(F.count("*").alias("trips")).withColumn("share", share))
 
     audit, rejected, total = together(spark, count_outcomes, set_aside, trips.count)
     clean = audit.where("outcome = 'clean'").agg(F.sum("trips")).first()[0] or 0

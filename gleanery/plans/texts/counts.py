@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.fields import TextStyle, text, trimmed
 from gleanery.operators.pages import extract_latest
 from gleanery.operators.words import word_count
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.text_files import scan_key_values, scan_text, write_text
 
 
@@ -17,7 +17,7 @@ def page_text(fetches: DataFrame, style: TextStyle = trimmed) -> DataFrame:
 
 def count_words(spark: SparkSession, text_path: str, counts_path: str) -> DataFrame:
     """Count the words of text files, write the counts in word order, and return them."""
-    counts = materialize(word_count(scan_text(spark, text_path), "line"))
+    counts = checkpoint(word_count(scan_text(spark, text_path), "line"))
     write_text(counts, counts_path, order=["word"])
     return counts
 
@@ -27,6 +27,6 @@ def merge_counts(spark: SparkSession, partial_path: str, totals_path: str) -> Da
     # Summing as decimals keeps large counts of both signs from overflowing on the way to a total that fits.
     total = F.sum(F.col("value").cast("decimal(18, 0)")).cast("bigint")
     keys = scan_key_values(spark, partial_path).groupBy(F.col("key").alias("pair_key"))
-    totals = materialize(keys.agg(total.alias("total"), F.count("*").alias("line_count")))
+    totals = checkpoint(keys.agg(total.alias("total"), F.count("*").alias("line_count")))
     write_text(totals.drop("line_count"), totals_path, order=["pair_key"])
     return totals

@@ -6,7 +6,7 @@ from gleanery.operators.fields import verbatim
 from gleanery.operators.words import frequent_words
 from gleanery.parallel import spread
 from gleanery.plans.texts.counts import count_words, merge_counts, page_text
-from gleanery.scratch import materialize, scratch_folder
+from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.landing import read_fetches, read_lines, read_table
 from gleanery.sources.text_files import write_text
 
@@ -14,7 +14,7 @@ from gleanery.sources.text_files import write_text
 def book_text_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The plain text of every book page, which is also saved as text files."""
     out_dir = out_dir or scratch_folder(spark, "books")
-    books = materialize(page_text(read_fetches(spark, data_dir, "books")))
+    books = checkpoint(page_text(read_fetches(spark, data_dir, "books")))
     write_text(books.select("page_text"), f"{out_dir}/texts")
     return books
 

@@ -12,7 +12,7 @@ from gleanery.functions.times import DAY_PARTS
 from gleanery.operators.correlation import correlation_matrix, square_matrix
 from gleanery.plans.taxi.trips import DAY_PART_TRIPS, PICKUP, day_part_totals, hourly_counts
 from gleanery.plans.weather.readings import daily_temperatures, expand_to_hours, weather_readings
-from gleanery.scratch import materialize
+from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import write_csv
 
 DAY_PART_TEMPS = [f"{part.lower()}_temp" for part in DAY_PARTS]
@@ -42,7 +42,7 @@ def weather_demand_report(fetches: DataFrame, trips: DataFrame, city: str, matri
     days = city_days(fetches, city).select(F.col("weather_date").alias("trip_date"), *temps)
     observations = days.join(day_part_totals(trips), "trip_date", "left").fillna(0, DAY_PART_TRIPS)
     variables = [*DAY_PART_TEMPS, *DAY_PART_TRIPS]
-    pairs = materialize(correlation_matrix(observations, variables))
+    pairs = checkpoint(correlation_matrix(observations, variables))
     square = square_matrix(pairs.coalesce(1), variables).orderBy(F.array_position(F.lit(variables), F.col("col_a")))
     write_csv(square.withColumnRenamed("col_a", "variable"), matrix_path)
     return pairs.withColumnsRenamed({"col_a": "var_a", "col_b": "var_b"})

@@ -14,21 +14,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     All folders of one application share a parent, which can be expired once the application has ended.
     """
+    return f"{_shared_folder(spark)}/gleanery-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/gleanery-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers of its whole rows, as for a result that is both written and returned."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
-    Besides cutting the lineage, this gives later steps column pruning and gives Spark the true size, from which
-    it decides between a broadcast and a shuffle.
+    This costs a little more than a checkpoint. In return, later steps read only the columns they need, and Spark
+    learns the true size, from which it decides between a broadcast and a shuffle.
     """
     return _save(df, scratch_folder(df.sparkSession, "table"))
 

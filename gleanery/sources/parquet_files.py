@@ -16,7 +16,7 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).where("false").select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*")
 
 
 def scan_or_empty(

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file named by an encoded URI, as ``DataFrame.inputFiles`` gives them."""
-    filesystem, target = locate(spark, spark._jvm.java.net.URI(uri))
-    return filesystem.getFileStatus(target).getLen()
-
-
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The folders directly inside ``folder``, without the hidden ones in which Spark stages its writes."""
     filesystem, pattern = locate(spark, f"{folder}/[^_.]*")

@@ -86,6 +86,14 @@ def test_a_junction_with_more_edges_than_a_tile(spark):
     check_paths(spark, Roads(nodes, edges), network, [(number, 119 - number) for number in range(120)])
 
 
+def test_paths_far_longer_than_the_straight_line(spark):
+    nodes, edges = town(6)
+    edges = [street | {"length_m": street["length_m"] * 3000} for street in edges]
+    ids = [junction["node_id"] for junction in nodes]
+    network = tile_network(*frames(spark, nodes, edges), tile_edges=30)
+    check_paths(spark, Roads(nodes, edges), network, [(start, goal) for start in ids for goal in ids])
+
+
 def test_an_unfinished_search_fails(spark):
     nodes, edges = [node(i, i / 100) for i in range(60)], [edge(i, i + 1) for i in range(59)]
     network = tile_network(*frames(spark, nodes, edges), tile_edges=5)

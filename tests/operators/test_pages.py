@@ -1,15 +1,18 @@
+from html.parser import HTMLParser
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gleanery.operators import pages
 from gleanery.operators.fields import attribute, collapsed, every, first, grid, packed, text, trimmed, verbatim
-from gleanery.operators.markup import Page
+from gleanery.operators.markup import ROOT, Page
 from gleanery.sources.landing import SCHEMAS
 from tests.support import assert_rows, fetch, final_plan, tuples
 
 
 def read(field, html):
-    page = Page(html)
-    return field.read(page, page.root)
+    return field.read(Page(html), ROOT)
 
 
 def cell_texts(html):
@@ -63,6 +66,37 @@ def test_damaged_markup_does_not_raise(damage):
     assert read(text("h1"), f"<h1>kept</h1>{damage}") == "kept"
 
 
+class Witness(HTMLParser):
+    """The start tags and the visible text of a page, according to the standard library."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.starts, self.text = [], ""
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.starts.append((tag, next((value or "" for name, value in attrs if name == "x"), None)))
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem else data
+
+
+FRAGMENTS = [
+    *["text", " ", "\n", "1 < 2", ">", "&amp;", "&#x27;", "&nosuch;", "누수", '"', "'", "="],
+    *["<p>", "</p>", "<BR/>", "<td x>", "<a x=1 x=2>", "<A X = 'a>b'>", '<i y="\'" x="&lt;">', "<a x=/b/>", "</A >"],
+    *["<!-- <p> -->", "<!DOCTYPE html>", "<?xml ?>", "<script>a<b>'</p>'</script>", "<STYLE x=''>p{}</style >", "<scripts>"],
+]
+
+
+@settings(max_examples=500, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+def test_tags_and_text_are_read_like_the_standard_library_reads_them(html):
+    page, witness = Page(html), Witness(html)
+    assert [(tag, page.attribute(index, "x")) for index, tag in enumerate(page.tags) if tag.isalpha()] == witness.starts
+    assert verbatim(page.text_nodes(ROOT)) == witness.text
+
+
 def test_deep_nesting_loses_no_text():
     assert read(text("article"), "<article>" + "<div>x" * 20_000 + "</article>y") == "x" * 20_000
 

@@ -1,15 +1,30 @@
-"""The command line: one subcommand per query, with an option for each of its parameters."""
+"""The command line: one subcommand per query or file job, with an argument for each of its parameters."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
 
+from gleanery.plans.cars.profile import profile_report
+from gleanery.plans.ratings.summaries import summarize_movie_files, summarize_product_files
+from gleanery.plans.sentiment.tweets import count_sentiments, sample_terms
+from gleanery.plans.taxi.trips import merge_months
+from gleanery.plans.texts.counts import count_words, merge_counts
 from gleanery.registry import all_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.json_files import write_json_lines
 
+FILE_JOBS = (
+    count_sentiments,
+    count_words,
+    merge_counts,
+    merge_months,
+    profile_report,
+    sample_terms,
+    summarize_movie_files,
+    summarize_product_files,
+)
 WRITERS = {
     "parquet": lambda df, path: df.write.parquet(path, mode="overwrite"),
     "csv": write_csv,
@@ -18,38 +33,39 @@ WRITERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gleanery", description="Run a query over a folder of landed tables.")
-    commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder of landed tables")
+    parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on landed tables, or a job on files.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job in (*all_queries().values(), *FILE_JOBS):
+        description = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
         command.add_argument("--save", metavar="PATH", help="store the result here instead of showing its first rows")
         command.add_argument("--format", choices=WRITERS, default="parquet", help="the format for --save")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            _add_option(command, parameter)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if isinstance(default, bool):
+    if default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif default is None:
+        command.add_argument(flag)
+    elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="*", default=default, help="default: " + " ".join(default))
-    elif default is None:
-        command.add_argument(flag)
     elif not isinstance(default, Mapping):
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    query, path, file_format = (options.pop(name) for name in ("query", "save", "format"))
+    job, path, file_format = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)
-    result = query(build_session(f"gleanery {query.__name__}"), **options)
+    result = job(build_session(f"gleanery {job.__name__}"), **options)
     if path:
         WRITERS[file_format](result, path)
     else:

@@ -23,6 +23,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.nanvl(F.asin(half_chord), F.pi() / 2) * (2 * EARTH_RADIUS_KM)
 
 
+def km_between(start: str, end: str) -> Column:
+    """:func:`haversine_km` of two struct columns that each have a ``latitude`` and a ``longitude``."""
+    return haversine_km(*(F.col(f"{name}.{axis}") for name in (start, end) for axis in ("latitude", "longitude")))
+
+
 def cartesian_km(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the Earth's centre. In this form the poles and longitude 180 are nothing special."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -57,7 +57,10 @@ def csv_fields(line: Column) -> Column:
 
     ``from_csv`` cannot do this: it neither tells how many fields a line has nor rejects an unclosed quote.
     """
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    unquoted = F.transform(raw, lambda field: F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"')))
     well_formed = line.rlike(rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(raw, unquoted))

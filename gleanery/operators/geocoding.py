@@ -18,18 +18,25 @@ def address_book(geocodes: DataFrame) -> DataFrame:
     The coordinates are those of the first candidate in the latest response that gives both, so a later failure does
     not undo a success. They are null if no response does.
     """
-    best = F.get(parse_json_strictly(F.col("response"), "array<variant>"), 0)
-    lat, lng = (json_number(F.try_variant_get("best", f"$.geometry.location.{axis}", "variant")) for axis in ("lat", "lng"))
-    answers = computed_once(computed_once(spread(geocodes, PARSE_BYTES_PER_TASK), best=best), latitude=lat, longitude=lng)
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    requests = answers.select(
-        "address", "requested_at", "request_id", F.when(located, F.struct("latitude", "longitude")).alias("position")
-    )
     totals = F.count("*").alias("attempts"), F.max("requested_at").alias("last_requested_at")
-    latest = last_per_key(requests, ["address"], [F.isnotnull("position"), "requested_at", "request_id"], *totals)
+    preference = [F.isnotnull("position"), "requested_at", "request_id"]
+    latest = last_per_key(_read_responses(geocodes), ["address"], preference, *totals)
     return latest.select("address", "position.*", "attempts", "last_requested_at")
 
 
+def _read_responses(geocodes: DataFrame) -> DataFrame:
+    """Each request with the ``position`` of its first candidate, or null."""
+
+    def coordinate(name: str) -> Column:
+        return json_number(F.try_variant_get("best", f"$.geometry.location.{name}", "variant"))
+
+    candidates = parse_json_strictly(F.col("response"), "array<variant>")
+    parsed = computed_once(spread(geocodes, PARSE_BYTES_PER_TASK), best=F.get(candidates, 0))
+    answers = computed_once(parsed, latitude=coordinate("lat"), longitude=coordinate("lng"))
+    position = F.when(F.isnotnull("latitude") & F.isnotnull("longitude"), F.struct("latitude", "longitude"))
+    return answers.select("address", "requested_at", "request_id", position.alias("position"))
+
+
 def geocode_join(df: DataFrame, address: Column, book: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` from an :func:`address_book`. Every row stays, exactly once."""
     known = book.where("latitude IS NOT NULL").select(F.col("address").alias("_address"), "latitude", "longitude")

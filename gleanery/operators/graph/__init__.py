@@ -1,16 +1,18 @@
 """Exact algorithms on road graphs: ``nodes(node_id, latitude, longitude)`` and ``edges(src, dst, length_m)``.
 
-Roads form very long chains, so a join per hop would take thousands of passes. Instead, Spark cuts the edges into
+Roads form very long chains, so a join per edge would take thousands of passes. Instead, Spark cuts the edges into
 blocks of bounded size, tasks work through one block at a time with NumPy, and only what crosses between blocks is
 shuffled. This is the block-centric model of Yan, Cheng, Lu and Ng (VLDB 2014).
 """
 
 from gleanery.operators.graph.components import connected_components
+from gleanery.operators.graph.labels import UnfinishedSearch
 from gleanery.operators.graph.paths import distances_to_nearest, path_coordinates, shortest_paths
 from gleanery.operators.graph.tiles import RoadNetwork, tile_network
 
 __all__ = [
     "RoadNetwork",
+    "UnfinishedSearch",
     "connected_components",
     "distances_to_nearest",
     "path_coordinates",

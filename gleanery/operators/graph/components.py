@@ -25,7 +25,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, block_edges: int =
     labels = component_labels(placed_edges(nodes, edges.select("src", "dst")), block_edges)
     members = nodes.select(F.col("node_id").alias("node")).join(labels, "node", "left")
     members = members.select(F.col("node").alias("node_id"), F.coalesce("component", "node").alias("component"))
-    sizes = members.groupBy("component").agg(F.min("node_id").alias("component_id"), F.count("*").alias("component_nodes"))
+    sizes = members.groupBy("component").agg(
+        F.min("node_id").alias("component_id"), F.count("*").alias("component_nodes")
+    )
     return lookup(members, sizes, "component").drop("component")
 
 
@@ -55,8 +57,12 @@ def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFr
         shared = owners.where("component <> other")
         if shared.isEmpty():
             break
-        links = pieces.join(shared, "node").where("root <> component")
-        edges = links.groupBy(F.col("root").alias("src"), F.col("component").alias("dst")).agg(F.min("place").alias("place"))
+        edges = (
+            pieces.join(shared, "node")
+            .where("root <> component")
+            .groupBy(F.col("root").alias("src"), F.col("component").alias("dst"))
+            .agg(F.min("place").alias("place"))
+        )
 
     labels = levels.pop()
     while levels:
@@ -85,6 +91,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 def _find_roots(src: np.ndarray, dst: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Each node of a block with the root of its piece, by hooking roots together and halving the paths to them."""
     ids = np.concatenate([src, dst])
+    # This hash is one-to-one on 64-bit numbers, so it only shuffles the nodes and never merges two.
     _, first, ends = np.unique(pd.util.hash_array(ids ^ seed), return_index=True, return_inverse=True)
     nodes, root = ids[first], np.arange(len(first))
     a, b = np.split(ends, 2)

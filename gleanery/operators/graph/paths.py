@@ -2,161 +2,71 @@
 
 Searches in a component that fits in one tile finish in a single step. In a cut component, Spark keeps the best
 known cost at each border node and repeats the step for the borders that improved, so the number of passes grows
-with the tiles that a path crosses and not with its hops.
+with the tiles that a path crosses and not with its edges.
 """
 
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import collect_ordered, without_loops
-from gleanery.functions.geo import haversine_km
 from gleanery.operators.graph import sweep
-from gleanery.operators.graph.tiles import RoadNetwork, search_tiles
-from gleanery.operators.ranking import first_per_key
+from gleanery.operators.graph.crossing import hops_across_tiles
+from gleanery.operators.graph.labels import check_passes, keep_cheapest
+from gleanery.operators.graph.tiles import PAIR, RoadNetwork, search_tiles
 from gleanery.scratch import RollingTable, materialize
 
-PAIR = ["from_node", "to_node"]
-
-# Most road paths are shorter than this multiple of the straight line plus this allowance. Only speed depends on it.
-USUAL_DETOUR_FACTOR = 2
-USUAL_DETOUR_M = 1000
-
-
-class UnfinishedSearch(RuntimeError):
-    """A search used up its passes. Its paths might not be the shortest, so none is returned."""
-
 
 def shortest_paths(network: RoadNetwork, legs: DataFrame, max_passes: int | None = None) -> DataFrame:
     """``length_m`` and ``nodes`` of a shortest path for each distinct ``from_node`` and ``to_node`` that has one.
 
-    ``nodes`` is in travel order, has both ends and no node twice.
+    ``nodes`` is in travel order, has both ends and no node twice. There is no limit on the length of a path unless
+    ``max_passes`` is given; a search that needs more then fails.
     """
     pairs = legs.select(PAIR).dropna().distinct()
-    starts = network.components.withColumnRenamed("node", "from_node")
-    ends = network.components.select(F.col("node").alias("to_node"), "component")
-    connected = materialize(pairs.where("from_node <> to_node").join(starts, "from_node").join(ends, ["to_node", "component"]))
-
-    hops = connected.where("NOT is_cut").selectExpr(
-        *PAIR, "component", "0L AS part", "0 AS hop_no", "from_node AS node", "to_node AS goal"
-    )
-    if network.cut_members is not None:
-        hops = materialize(hops.unionByName(_hops_across_tiles(network, connected.where("is_cut"), max_passes)))
+    hops = _hops(network, pairs.where("from_node <> to_node"), max_passes)
     seeds = hops.selectExpr("*", "false AS backward", "0D AS cost", "double('inf') AS cost_limit")
-    traced_schema = "from_node bigint, to_node bigint, hop_no int, length_m double, steps array<bigint>"
-    traced = search_tiles(network, seeds, sweep.trace, traced_schema)
+    traced = search_tiles(network, seeds, sweep.trace, sweep.TRACED_SCHEMA)
 
-    walks = traced.groupBy(PAIR).agg(
-        F.sum("length_m").alias("length_m"),
-        F.array_prepend(F.flatten(collect_ordered("steps", "hop_no")), F.col("from_node")).alias("nodes"),
-    )
+    walk = F.array_prepend(F.flatten(collect_ordered("steps", "hop_no")), F.col("from_node"))
+    walks = traced.groupBy(PAIR).agg(F.sum("length_m").alias("length_m"), walk.alias("nodes"))
     standing = pairs.where("from_node = to_node").select(*PAIR, F.lit(0.0), F.array("from_node"))
+    # Hops that were traced apart can overlap on streets of zero length.
     return walks.withColumn("nodes", without_loops(F.col("nodes"))).union(standing)
 
 
-def _hops_across_tiles(network: RoadNetwork, pairs: DataFrame, max_passes: int | None) -> DataFrame:
-    """Split each pair's shortest path into hops that each lie in one tile.
-
-    The search runs from both ends. That gives a bound as soon as the two sides touch, and it ends at once when
-    either end is trapped behind one-way streets, instead of flooding the whole component from the other.
-    """
-    state, labels = RollingTable(), materialize(_starting_labels(pairs, network.nodes))
-    for finished in count():
-        progress = materialize(_progress(labels))
-        if progress.where("is_active").isEmpty():
-            break
-        _check_passes(finished, max_passes)
-        judged = labels.drop("horizon").join(progress, PAIR)
-        judged = judged.withColumn("cost_limit", F.expr("if(backward, backward_limit, forward_limit)"))
-        useful = F.expr("is_active AND cost < cost_limit")
-        frontier = judged.where(useful & F.expr("is_open OR reopen")).select(*labels.columns, "cost_limit")
-        kept = judged.where(useful | F.expr("node = meeting")).select(labels.columns)
-        labels = state.save(_keep_cheapest(kept, _extend(network, frontier), [*PAIR, "backward", "node"]))
-
-    halves = labels.join(progress.selectExpr(*PAIR, "meeting AS node"), [*PAIR, "node"]).groupBy(*PAIR, "component")
-    ways = halves.agg(F.flatten(collect_ordered("hops", "backward")).alias("hops"))
-    numbered = ways.select(*PAIR, "component", F.posexplode("hops").alias("hop_no", "hop"))
-    return numbered.select(*PAIR, "component", "hop_no", "hop.*")
-
-
-def _starting_labels(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """An open label at both ends of each pair. Its ``horizon`` is a generous guess at the length of the path."""
-    for end in PAIR:
-        pairs = pairs.join(nodes.selectExpr(f"node_id AS {end}", f"struct(latitude, longitude) AS {end}_at"), end)
-    straight_km = haversine_km(*(F.col(f"{end}_at.{axis}") for end in PAIR for axis in ("latitude", "longitude")))
-    guessed = pairs.withColumn("horizon", straight_km * (1000 * USUAL_DETOUR_FACTOR) + USUAL_DETOUR_M)
-    return guessed.selectExpr(*PAIR, "component", "horizon", "explode(array(false, true)) AS backward").selectExpr(
-        "*",
-        "if(backward, to_node, from_node) AS node",
-        "0D AS cost",
-        "true AS is_open",
-        "CAST(array() AS array<struct<part: bigint, node: bigint, goal: bigint>>) AS hops",
+def _hops(network: RoadNetwork, pairs: DataFrame, max_passes: int | None) -> DataFrame:
+    """The stretches to trace, each within one tile. Pairs in different components have none."""
+    starts = network.components.withColumnRenamed("node", "from_node")
+    ends = network.components.selectExpr("node AS to_node", "component")
+    connected = materialize(pairs.join(starts, "from_node").join(ends, ["to_node", "component"]))
+    direct = connected.where("NOT is_cut").selectExpr(
+        *PAIR, "component", "0L AS part", "0 AS hop_no", "from_node AS node", "to_node AS goal"
     )
+    if network.cut_members is None:
+        return direct
+    return materialize(direct.unionByName(hops_across_tiles(network, connected.where("is_cut"), max_passes)))
 
 
-def _progress(labels: DataFrame) -> DataFrame:
-    """Per pair: the node where its two sides best meet, whether it ``is_active``, and what each side may still spend.
-
-    A shorter path would pass an open label of each side. So a side may spend the best known length less the other
-    side's cheapest open label, and a pair is finished when that leaves nothing. At first the horizon stands in for
-    the best length, which keeps the search small; if no path lies within it, the pair is reopened without one.
-    """
-    per_node = labels.groupBy(*PAIR, "horizon", "node").agg(
-        F.expr("if(count(*) = 2, sum(cost), NULL) AS through"),
-        F.expr("min(cost) FILTER (WHERE is_open AND backward) AS open_backward"),
-        F.expr("min(cost) FILTER (WHERE is_open AND NOT backward) AS open_forward"),
-    )
-    per_pair = per_node.groupBy(*PAIR, "horizon").agg(
-        F.expr("coalesce(min(through), double('inf')) AS shortest"),
-        F.expr("min(nvl2(through, struct(through, node), NULL)).node AS meeting"),
-        F.expr("min(open_backward) AS open_backward"),
-        F.expr("min(open_forward) AS open_forward"),
-    )
-    promising = F.expr("(open_forward + open_backward < least(shortest, horizon)) IS TRUE")
-    judged = per_pair.withColumns({"promising": promising, "reopen": ~promising & F.expr("shortest > horizon")})
-    return judged.selectExpr(
-        *PAIR,
-        "meeting",
-        "reopen",
-        "promising OR reopen AS is_active",
-        "if(reopen, double('inf'), horizon) AS horizon",
-        "if(reopen, shortest, least(shortest, horizon) - open_backward) AS forward_limit",
-        "if(reopen, shortest, least(shortest, horizon) - open_forward) AS backward_limit",
+def path_coordinates(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to the result of :func:`shortest_paths` the ``coordinates`` of each path's nodes, in the same order."""
+    visit = F.struct("node_id", F.struct("latitude", "longitude").alias("position"))
+    return (
+        paths.select(*PAIR, "length_m", F.posexplode("nodes").alias("step", "node_id"))
+        .join(nodes, "node_id")
+        .groupBy(PAIR)
+        .agg(F.min("length_m").alias("length_m"), collect_ordered(visit, "step").alias("visits"))
+        .selectExpr(*PAIR, "length_m", "visits.node_id AS nodes", "visits.position AS coordinates")
     )
 
 
-def _extend(network: RoadNetwork, frontier: DataFrame) -> DataFrame:
-    """Carry each label through the tiles at its node, other than the one it came through, and note the new hop."""
-
-    def hop(start: str, end: str) -> Column:
-        return F.expr(f"struct(part, {start} AS node, {end} AS goal)")
-
-    seeds = frontier.join(network.cut_members, ["component", "node"])
-    seeds = seeds.where("NOT part <=> try_element_at(hops, if(backward, 1, -1)).part").withColumn("is_open", F.lit(True))
-    seeds = seeds.selectExpr("*", "node AS entry", "if(backward, from_node, to_node) AS goal")
-    longer = F.when(F.col("backward"), F.array_prepend("hops", hop("node", "entry")))
-    offers = search_tiles(network, seeds, sweep.reach, seeds.schema)
-    return offers.withColumn("hops", longer.otherwise(F.array_append("hops", hop("entry", "node"))))
-
-
-def _keep_cheapest(labels: DataFrame, offers: DataFrame, key: list[str]) -> DataFrame:
-    """Close all labels, and replace each that an offer strictly beats by that offer, open."""
-    closed = labels.withColumn("is_open", F.lit(False))
-    rest = [name for name in labels.columns if name not in (*key, "cost", "is_open")]
-    return first_per_key(closed.union(offers.select(labels.columns)), key, ["cost", "is_open", *rest])
-
-
-def _check_passes(finished: int, max_passes: int | None) -> None:
-    if max_passes is not None and finished >= max_passes:
-        raise UnfinishedSearch(f"paths were still getting shorter after {max_passes} passes")
-
-
 def distances_to_nearest(network: RoadNetwork, targets: DataFrame, max_passes: int | None = None) -> DataFrame:
     """``node_id``, ``distance_m`` and ``target_id`` of the closest target, for each node that can reach one.
 
     ``targets`` has ``node_id`` and ``target_id``. All of them start one search against the direction of the edges.
+    The borders are settled first, and a last step fills in the inside of every tile.
     """
     starts = targets.dropna().groupBy(F.col("node_id").alias("node")).agg(F.min("target_id").alias("target_id"))
     labels = materialize(starts.selectExpr("*", "0D AS cost", "true AS is_open"))
@@ -173,16 +83,9 @@ def distances_to_nearest(network: RoadNetwork, targets: DataFrame, max_passes: i
             frontier = labels.where("is_open")
             if frontier.isEmpty():
                 break
-            _check_passes(finished, max_passes)
-            labels = state.save(_keep_cheapest(labels, spread_from(frontier, network.cut_members, True), ["node"]))
+            check_passes(finished, max_passes)
+            offers = spread_from(frontier, network.cut_members, borders_only=True)
+            labels = state.save(keep_cheapest(labels, offers, ["node"]))
 
-    settled = _keep_cheapest(labels, spread_from(labels, members, False), ["node"])
+    settled = keep_cheapest(labels, spread_from(labels, members, borders_only=False), ["node"])
     return settled.selectExpr("node AS node_id", "cost AS distance_m", "target_id")
-
-
-def path_coordinates(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add to the result of :func:`shortest_paths` the ``coordinates`` of each path's nodes, in the same order."""
-    steps = paths.select(*PAIR, "length_m", F.posexplode("nodes").alias("step", "node_id")).join(nodes, "node_id")
-    visit = F.struct("node_id", F.struct("latitude", "longitude").alias("position"))
-    visits = steps.groupBy(PAIR).agg(F.min("length_m").alias("length_m"), collect_ordered(visit, "step").alias("visits"))
-    return visits.selectExpr(*PAIR, "length_m", "visits.node_id AS nodes", "visits.position AS coordinates")

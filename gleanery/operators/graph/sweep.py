@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 LABELS_PER_SWEEP = 2_000_000
+TRACED_SCHEMA = "from_node bigint, to_node bigint, hop_no int, length_m double, steps array<bigint>"
 
 
 class Tile:
@@ -79,7 +80,7 @@ def trace(seeds: pa.Table, edges: pa.Table) -> pa.Table:
 
 
 def reach(seeds: pa.Table, edges: pa.Table, borders_only: bool = True) -> pa.Table:
-    """For each border or goal that a search reaches, or each node: its best seed, moved to that ``node`` and ``cost``."""
+    """For each border and goal (or each node) that a search reaches: its best seed, moved there at its new cost."""
     tile, moved = Tile(edges, seeds["backward"][0].as_py()), []
     ends = np.column_stack([seeds[end].fill_null(0) for end in ("from_node", "to_node")])
     for batch, search in tile.batches(seeds, np.unique(ends, axis=0, return_inverse=True)[1].ravel()):

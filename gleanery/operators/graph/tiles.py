@@ -19,6 +19,7 @@ TILE_EDGES = 32_768
 SEARCHES_PER_LANE = 1024
 
 TILE = ["component", "part"]
+PAIR = ["from_node", "to_node"]
 
 
 @dataclass(frozen=True)
@@ -45,28 +46,34 @@ def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGE
     even for a junction with more edges than a tile.
     """
     usable = edges.where((F.col("length_m") >= 0) & is_finite(F.col("length_m")))
-    roads = materialize(placed_edges(nodes, usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))))
-    labels = component_labels(roads)
-    roads = roads.join(labels.withColumnRenamed("node", "src"), "src")
+    placed = materialize(placed_edges(nodes, usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))))
+    labels = component_labels(placed)
+    roads = placed.join(labels.withColumnRenamed("node", "src"), "src")
     sizes = roads.groupBy("component").count()
-    oversized = materialize(sizes.where(F.col("count") > tile_edges).select("component", F.lit(True).alias("is_cut")))
-    columns = [*TILE, "src", "dst", "length_m", "src_is_border", "dst_is_border"]
-    uncut = {"part": F.lit(0).cast("bigint"), "src_is_border": F.lit(False), "dst_is_border": F.lit(False)}
+    oversized = materialize(sizes.where(F.col("count") > tile_edges).selectExpr("component", "true AS is_cut"))
     if oversized.isEmpty():
-        components = labels.withColumn("is_cut", F.lit(False))
-        return RoadNetwork(nodes, roads.withColumns(uncut).select(columns), components, None)
+        return RoadNetwork(nodes, _as_whole_tiles(roads), labels.withColumn("is_cut", F.lit(False)), None)
 
-    large = roads.join(oversized, "component", "left_semi")
-    cut = assign_ids(large, ["place", "src", "dst"], "number", start=0, by=["component"])
-    cut = cut.withColumn("part", F.expr(f"number div {tile_edges:d}"))
+    whole = _as_whole_tiles(roads.join(oversized, "component", "left_anti"))
+    cut, members = _cut_into_tiles(roads.join(oversized, "component", "left_semi"), tile_edges)
+    tiled = materialize(whole.unionByName(cut).repartition("src", "dst"))
+    components = labels.join(oversized, "component", "left").fillna({"is_cut": False})
+    return RoadNetwork(nodes, tiled, components, members)
+
+
+def _as_whole_tiles(roads: DataFrame) -> DataFrame:
+    return roads.drop("place").selectExpr("*", "0L AS part", "false AS src_is_border", "false AS dst_is_border")
+
+
+def _cut_into_tiles(roads: DataFrame, tile_edges: int) -> tuple[DataFrame, DataFrame]:
+    """The edges with their parts and borders, and the nodes of each part."""
+    numbered = assign_ids(roads, ["place", "src", "dst"], "number", start=0, by=["component"])
+    cut = numbered.withColumn("part", F.expr(f"number div {tile_edges:d}")).drop("place", "number")
     members = materialize(cut.select(*TILE, F.explode(F.array("src", "dst")).alias("node")).distinct())
     borders = members.groupBy("node").agg(F.count("*") > 1)
     for end in ("src", "dst"):
         cut = lookup(cut, borders.toDF(end, f"{end}_is_border"), end)
-    whole = roads.join(oversized, "component", "left_anti").withColumns(uncut)
-    components = labels.join(oversized, "component", "left").fillna({"is_cut": False})
-    tiled = materialize(whole.select(columns).union(cut.select(columns)).repartition("src", "dst"))
-    return RoadNetwork(nodes, tiled, components, members)
+    return cut, members
 
 
 def search_tiles(
@@ -77,12 +84,13 @@ def search_tiles(
     Seeds name their tile, their direction (``backward``) and their search (``from_node`` and ``to_node``). A busy
     tile's searches are dealt into lanes that each get a copy of its edges, so no call grows with the data.
     """
-    task = [*TILE, "backward", "lane"]
-    identity = F.xxhash64("from_node", "to_node")
+    identity = F.xxhash64(*PAIR)
     wanted = F.ceil(F.approx_count_distinct(identity) / SEARCHES_PER_LANE)
     lanes = materialize(seeds.groupBy(*TILE, "backward").agg(wanted.alias("lanes")))
     dealt = seeds.join(lanes, [*TILE, "backward"]).select(*seeds.columns, F.pmod(identity, "lanes").alias("lane"))
-    copies = network.edges.join(lanes, TILE).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes")
-    width = full_width(seeds.sparkSession)
+    copies = network.edges.join(lanes, TILE).selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").drop("lanes")
+
+    task = [*TILE, "backward", "lane"]
+    width = min(full_width(seeds.sparkSession), 2 * (lanes.agg(F.sum("lanes")).first()[0] or 1))
     left, right = (side.toDF(*side.columns).repartition(width, *task).groupBy(task) for side in (dealt, copies))
     return left.cogroup(right).applyInArrow(lambda started, edges: search(started.drop_columns("lane"), edges), schema)

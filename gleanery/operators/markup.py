@@ -35,6 +35,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(^|[\s"'])/\Z""")
+_BARE_AMPERSAND = re.compile(r"&(?![A-Za-z0-9]+;|#)")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 _STEP = re.compile(r"\s*(>?)\s*([\w-]*)((?:[.#][\w-]+|\[[^\]]+\])*)")
@@ -66,11 +67,12 @@ class Page:
         return [_decode(node) if "&" in node else node for node in self._texts[element : self.ends[element]] if node]
 
     def attribute(self, element: int, name: str) -> str | None:
+        """An attribute's decoded value. Entities need their semicolon here, so ``?a=1&copy=2`` stays as it is."""
         written = self._attributes[element]
         for found, *spellings in _ATTRIBUTE.findall(written) if written else ():
             if found.lower() == name:
                 value = "".join(spellings)
-                return _decode(value) if "&" in value else value
+                return _decode(_BARE_AMPERSAND.sub("&amp;", value)) if "&" in value else value
         return None
 
 
@@ -82,13 +84,17 @@ def _decode(text: str) -> str:
 def _nesting(tags: list[str], attributes: list[str]) -> tuple[list[int], list[int]]:
     """Each element's parent and end. Ending an element also ends whatever is still open inside it."""
     parents, ends = [ROOT] * len(tags), [len(tags)] * len(tags)
+    # Per tag, the stretch of open elements last searched in vain. Skipping it keeps deeply nested pages linear.
+    fruitless: dict[str, range] = {}
 
     def close(innermost: int, at: int, names: set[str], boundary: set[str]) -> int:
-        target = innermost
+        target, searched = innermost, fruitless.get(tags[at], ())
         while tags[target] not in names:
             if target == ROOT or tags[target] in boundary:
+                if target != innermost:
+                    fruitless[tags[at]] = range(target + 1, innermost + 1)
                 return innermost
-            target = parents[target]
+            target = searched.start - 1 if target in searched else parents[target]
         while innermost >= target:
             ends[innermost], innermost = at, parents[innermost]
         return innermost

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from gleanery.functions.arrays import first_where
 from gleanery.functions.json_values import json_string, parse_json_strictly
 from gleanery.functions.numbers import parse_digits
 from gleanery.functions.urls import last_segment, query_parameter, resolve_url
@@ -25,6 +26,8 @@ from gleanery.parallel import spread
 PARSE_BYTES_PER_TASK = 32 << 10
 PAGES_PER_BATCH = 256
 
+JSONLD_BLOCKS = fields.every("script[type=application/ld+json]", fields.script())
+
 
 def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null html is a page without elements.
@@ -71,7 +74,9 @@ def page_fields(pages: DataFrame, wanted: Mapping[str, Field], defaults: Mapping
     return found.fillna(dict(defaults)) if defaults else found
 
 
-def page_links(pages: DataFrame, selector: str = "a", prefix: str | None = None, suffix: str | None = None) -> DataFrame:
+def page_links(
+    pages: DataFrame, selector: str = "a", prefix: str | None = None, suffix: str | None = None
+) -> DataFrame:
     """One row per matching link: its number in the page, its text, its absolute URL and two parts of that URL.
 
     ``prefix`` and ``suffix`` keep only the links whose absolute URL starts or ends so; they leave the numbers alone.
@@ -106,12 +111,34 @@ def table_cells(pages: DataFrame) -> DataFrame:
         .select(*kept, "t", "r", F.posexplode("cells").alias("c", "cell"))
         .where("cell IS NOT NULL")
         .selectExpr(
-            *kept, "t + 1 AS table_no", "r + 1 AS row_pos", "c + 1 AS col_pos", "cell.is_header", "cell.text AS cell_text"
+            *kept,
+            "t + 1 AS table_no",
+            "r + 1 AS row_pos",
+            "c + 1 AS col_pos",
+            "cell.is_header",
+            "cell.text AS cell_text",
         )
     )
 
 
-JSONLD_BLOCKS = fields.every("script[type=application/ld+json]", fields.script())
+def table_rows(pages: DataFrame, match: str, headers: Mapping[str, tuple[int, str]], header_rows: int = 1) -> DataFrame:
+    """The data rows of each page's first table whose text contains ``match``, with spans expanded.
+
+    ``headers`` maps each output column to a header row (from 1) and a label. The column is the first with that
+    label in that row, looked up on every page, so it may change places; where there is none, its values are null.
+    """
+    kept = [name for name in pages.columns if name != "html"]
+    table = fields.record(text=fields.text(style=fields.verbatim), rows=fields.grid(fields.trimmed))
+    matching = first_where(F.col("tables"), lambda candidate: candidate["text"].contains(match))
+    texts = F.transform(matching["rows"], lambda cells: cells["text"])
+    tables = computed_once(extract_fetches(pages, tables=fields.every("table", table)), rows=texts)
+    places = [
+        F.nullifzero(F.array_position(F.get("rows", row - 1), label)).cast("int").alias(name)
+        for name, (row, label) in headers.items()
+    ]
+    lines = tables.select(*kept, *places, "rows").select("*", F.posexplode("rows").alias("index", "cells"))
+    values = (F.try_element_at("cells", name).alias(name) for name in headers)
+    return lines.where(F.col("index") >= header_rows).select(*kept, *values)
 
 
 def jsonld_entities(pages: DataFrame, blocks: str, entity_type: str, properties: Mapping[str, str]) -> DataFrame:

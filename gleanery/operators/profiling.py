@@ -39,10 +39,33 @@ def group_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFra
     return df.where(is_complete(df, keys)).groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def crosstab(df: DataFrame, row: str, column: str, column_values: Sequence[str]) -> DataFrame:
-    """Row counts with one row per value of ``row`` and one column per listed value of ``column``; 0 where empty."""
-    cells = [F.count_if(F.col(column) == value).alias(value) for value in column_values]
-    return df.where(is_complete(df, [row, column])).groupBy(row).agg(*cells)
+def crosstab(df: DataFrame, row: str, column: str, column_values: Sequence, mean_of: str | None = None) -> DataFrame:
+    """One row per value of ``row`` and one column per listed value of ``column``, with 0 in the empty cells.
+
+    A cell holds its number of rows, or with ``mean_of`` the mean of that column.
+    """
+
+    def cell(value: object) -> Column:
+        inside = F.col(column) == value
+        amount = F.avg(F.when(inside, F.col(mean_of))) if mean_of else F.count_if(inside)
+        return F.coalesce(amount, F.lit(0)).alias(str(value))
+
+    return df.where(is_complete(df, [row, column])).groupBy(row).agg(*map(cell, column_values))
+
+
+def scatter_points(df: DataFrame, pairs: Sequence[tuple[str, str]], name: str = "n") -> DataFrame:
+    """The different points of each pair's scatter chart, with the number of rows that each stands for."""
+    charts = [
+        F.struct(
+            F.lit(x).alias("x_col"),
+            F.lit(y).alias("y_col"),
+            F.col(quoted(x)).cast("double").alias("x"),
+            F.col(quoted(y)).cast("double").alias("y"),
+        )
+        for x, y in pairs
+    ]
+    points = df.select(F.inline(F.array(*charts))).where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    return group_counts(points, points.columns, name)
 
 
 def grid_counts(
@@ -107,7 +130,9 @@ def histograms(df: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFr
     """
     values = measure_values(df, measures)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    per_measure = values.groupBy("index").agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
+    per_measure = values.groupBy("index").agg(
+        (F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi")
+    )
     lo, width = F.col("lo"), F.col("hi") - F.col("lo")
     place = F.least(F.floor(F.try_divide((F.col("value") - lo) * bins, width)), F.lit(bins - 1)).cast("int")
     filled = values.join(F.broadcast(per_measure), "index").groupBy("index", "lo", "hi", place.alias("bin")).count()

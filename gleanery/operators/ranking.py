@@ -101,5 +101,6 @@ def _attach(ranges: DataFrame, per_range: DataFrame, by: Sequence[str]) -> DataF
     if not by:
         # Without groups there is one row per partition, whatever the size of the data.
         return ranges.join(F.broadcast(per_range), "_range")
-    group = F.struct(*by)
-    return lookup(ranges.withColumn("_group", group), per_range.withColumn("_group", group).drop(*by), ["_range", "_group"])
+    # Joining on a struct lets null groups match.
+    rows, amounts = (side.withColumn("_group", F.struct(*by)) for side in (ranges, per_range))
+    return lookup(rows, amounts.drop(*by), ["_range", "_group"])

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.geo import EARTH_RADIUS_KM, Z_ORDER_BITS, cartesian_km, haversine_km, valid_position, z_order
+from gleanery.functions.geo import EARTH_RADIUS_KM, Z_ORDER_BITS, cartesian_km, km_between, valid_position, z_order
 from gleanery.operators.cleaning import computed_once
 from gleanery.operators.joins import lookup, salted_join
 from gleanery.scratch import materialize
@@ -15,37 +15,56 @@ POSITION = ["latitude", "longitude"]
 # Bits dropped from a position's Z-order number to get its cubes of 4194, 262, 16 and 1 km.
 _CUBE_SHIFTS = (57, 45, 33, 21)
 
+# The distance from a spot at x, y, z to the near and to the far side of a box.
+_NEAR_SIDE = """sqrt(
+    pow(greatest(min_x - x, x - max_x, 0), 2)
+    + pow(greatest(min_y - y, y - max_y, 0), 2)
+    + pow(greatest(min_z - z, z - max_z, 0), 2))"""
+_FAR_SIDE = """sqrt(
+    pow(greatest(x - min_x, max_x - x), 2)
+    + pow(greatest(y - min_y, max_y - y), 2)
+    + pow(greatest(z - min_z, max_z - z), 2))"""
+
+# Searches reach a millimetre further than they must, so that rounding cannot lose a match at the very edge.
+_SLACK_KM = 1e-6
+
 
 def radius_join(origins: DataFrame, points: DataFrame, km: float) -> DataFrame:
     """Every origin with every point at most ``km`` away: the other columns of both, and ``distance_km``.
 
-    Rows without a valid position match nothing. The globe is cut into bands of latitude, and each band into as many
-    cells as fit around it, all at least ``2 * km`` across. A point belongs to one cell and an origin looks into the
-    four nearest, wrapping at longitude 180. Crowded cells are salted. Both inputs are read twice.
+    Rows without a valid position match nothing. Each point lies in one grid cell and each origin looks into the
+    four nearest. Crowded cells are salted. Both inputs are read twice.
     """
-    reach = max(km, 0.001) / EARTH_RADIUS_KM * 1.0001
-    height = 2 * math.degrees(reach)
-    edge = f"radians(least(90, greatest(abs(_band), abs(_band + 1)) * {height!r}D))"
-    # Where the reach takes in a pole, the arc sine is NaN or the first term is 0, and the band is a single cell.
-    fitting = f"int({edge} + {reach!r}D < pi() / 2) * pi() / asin({math.sin(reach)!r}D / cos({edge}))"
-    cells = F.expr(f"greatest(1, floor(nanvl({fitting}, 0)))")
-    north, east = F.col("latitude") / height, (F.col("longitude") + 180) / 360 * F.col("_cells")
+    probes = _in_cells(origins, km, "_origin", surroundings=True)
+    placed = _in_cells(points, km, "_point", surroundings=False)
+    pairs = salted_join(probes, placed, "_cell").withColumn("distance_km", km_between("_origin", "_point"))
+    return pairs.where(F.col("distance_km") <= km).drop("_cell", "_origin", "_point")
 
-    def cell(column: Column) -> Column:
-        return F.shiftleft("_band", 32) + F.pmod(F.floor(column), "_cells")
 
-    def both_sides(first: Column, place=lambda value: value) -> Column:
-        return F.explode(F.array_distinct(F.array(place(first), place(first + 1))))
+def _in_cells(df: DataFrame, km: float, position: str, surroundings: bool) -> DataFrame:
+    """Each row once with its own ``_cell``, or once for each cell of its surroundings.
+
+    The globe is cut into bands of latitude, and each band into as many cells as fit around it, all at least
+    ``2 * km`` across. Cells wrap at longitude 180, and a band within reach of a pole is a single cell.
+    """
+    reach = (max(km, 0.01) + _SLACK_KM) / EARTH_RADIUS_KM
+    height = 2 * math.degrees(reach)
+    outer_edge = f"radians(greatest(abs(_band), abs(_band + 1)) * {height}D)"
+    fitting = f"floor(pi() / asin({math.sin(reach)}D / cos({outer_edge})))"
 
-    placed = points.where(valid_position()).withColumn("_band", F.floor(north)).withColumn("_cells", cells)
-    placed = computed_once(placed, _cell=cell(east)).drop("_band", "_cells")
-    probes = origins.where(valid_position()).withColumn("_band", both_sides(F.floor(north - 0.5)))
-    probes = probes.withColumn("_cells", cells).withColumn("_cell", both_sides(F.floor(east - 0.5), cell))
-    probes = probes.drop("_band", "_cells").withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
+    def steps(place: str) -> list[str]:
+        return [f"floor({place} - 0.5D)", f"floor({place} - 0.5D) + 1"] if surroundings else [f"floor({place})"]
 
-    distance = haversine_km(F.col("_latitude"), F.col("_longitude"), F.col("latitude"), F.col("longitude"))
-    pairs = salted_join(probes, placed, "_cell").withColumn("distance_km", distance)
-    return pairs.where(F.col("distance_km") <= km).drop("_cell", "_latitude", "_longitude", *POSITION)
+    bands = ", ".join(steps(f"latitude / {height}D"))
+    columns = steps("(longitude + 180) / 360 * _around")
+    cells = ", ".join(f"shiftleft(_band, 32) + pmod({column}, _around)" for column in columns)
+    return (
+        df.where(valid_position())
+        .selectExpr("*", f"struct(latitude, longitude) AS {position}", f"explode(array({bands})) AS _band")
+        .selectExpr("*", f"if({outer_edge} + {reach}D < pi() / 2, greatest({fitting}, 1), 1) AS _around")
+        .selectExpr("*", f"explode(array_distinct(array({cells}))) AS _cell")
+        .drop("_band", "_around", *POSITION)
+    )
 
 
 def nearest_join(points: DataFrame, nodes: DataFrame, usual_km: float = 0.12) -> DataFrame:
@@ -53,14 +72,14 @@ def nearest_join(points: DataFrame, nodes: DataFrame, usual_km: float = 0.12) ->
 
     Equal distances go to the lowest id; both columns are null only if no node has a valid position. Points with a
     node within ``usual_km`` are settled by one radius join and the others by an exact search, so that distance
-    affects only the speed. Points or nodes that share a position are handled once.
+    affects only the speed. Points that share a position are one spot, and nodes that share one are one site.
     """
     located = points.where(valid_position())
     sites = materialize(nodes.where(valid_position()).groupBy(POSITION).agg(F.min("node_id").alias("node_id")))
     spots = located.select(POSITION).distinct().withColumn("spot", F.struct(POSITION))
-    unmatched = spots.select("spot")
-    close = materialize(_closest(radius_join(spots, sites, usual_km).unionByName(unmatched, allowMissingColumns=True)))
-    nearest, remote = close.where("node_id IS NOT NULL"), close.where("node_id IS NULL").select(POSITION)
+    nearby = radius_join(spots, sites, usual_km)
+    tried = materialize(_closest(nearby.unionByName(spots.select("spot"), allowMissingColumns=True)))
+    nearest, remote = tried.where("node_id IS NOT NULL"), tried.where("node_id IS NULL").select(POSITION)
     if not remote.isEmpty():
         nearest = nearest.union(_closest(_search_cubes(remote, sites)))
     return lookup(located, nearest, POSITION).select(*points.columns, "node_id", "distance_km")
@@ -75,26 +94,30 @@ def _search_cubes(spots: DataFrame, sites: DataFrame) -> DataFrame:
     """Candidates that include each spot's nearest site, found by descending through ever smaller cubes.
 
     Each cube knows the box around its sites. A cube is dropped when the near side of its box is farther from the
-    spot than the far side of another, so a spot keeps a handful of cubes per level whatever the number of sites.
+    spot than the far side of another, so a spot keeps few cubes per level whatever the number of sites.
     """
     in_space = cartesian_km(*POSITION)
     coded = computed_once(sites, cube=F.shiftright(z_order(*POSITION), _CUBE_SHIFTS[-1]))
     enclosing = F.array(*(F.shiftright("cube", shift - _CUBE_SHIFTS[-1]) for shift in _CUBE_SHIFTS))
-    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max")]
-    boxes = coded.withColumns(in_space).select(*"xyz", F.posexplode(enclosing).alias("level", "cube"))
-    boxes = materialize(boxes.groupBy("level", "cube").agg(*bounds))
-
-    def length(along_axis: str) -> Column:
-        return F.expr("sqrt({})".format(" + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in "xyz")))
-
-    at_least, at_most = length("greatest(min_{0} - {0}, {0} - max_{0}, 0)"), length("greatest({0} - min_{0}, max_{0} - {0})")
-    largest_cubes = F.explode(F.sequence(F.lit(0), F.lit(2 ** (Z_ORDER_BITS - _CUBE_SHIFTS[0]) - 1)))
-    kept = spots.withColumns(in_space).withColumn("parent", largest_cubes)
-    for level, (outer, shift) in enumerate(zip((_CUBE_SHIFTS[0], *_CUBE_SHIFTS), _CUBE_SHIFTS)):
-        cubes = boxes.where(F.col("level") == level).withColumn("parent", F.shiftright("cube", outer - shift))
-        judged = kept.join(cubes, "parent").withColumn("known", F.min(at_most).over(Window.partitionBy(POSITION)))
-        kept = judged.where(at_least <= F.col("known") + 1e-6).select(*POSITION, *"xyz", F.col("cube").alias("parent"))
-
-    candidates = kept.select(F.struct(POSITION).alias("spot"), F.col("parent").alias("cube")).join(coded, "cube")
-    distance = haversine_km(F.col("spot.latitude"), F.col("spot.longitude"), F.col("latitude"), F.col("longitude"))
-    return candidates.select("spot", "node_id", distance.alias("distance_km"))
+    boxes = materialize(
+        coded.withColumns(in_space)
+        .select(*in_space, F.posexplode(enclosing).alias("level", "cube"))
+        .groupBy("level", "cube")
+        .agg(*(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in in_space for end in ("min", "max")))
+    )
+
+    parent_shift = _CUBE_SHIFTS[0]
+    largest_cubes = F.sequence(F.lit(0), F.lit(2 ** (Z_ORDER_BITS - parent_shift) - 1))
+    kept = spots.withColumns({"spot": F.struct(POSITION), **in_space}).withColumn("cube", F.explode(largest_cubes))
+    for level, shift in enumerate(_CUBE_SHIFTS):
+        children = boxes.where(F.col("level") == level).withColumn("parent", F.shiftright("cube", parent_shift - shift))
+        kept = (
+            kept.selectExpr("spot", *in_space, "cube AS parent")
+            .join(children, "parent")
+            .withColumn("sure_within", F.min(F.expr(_FAR_SIDE)).over(Window.partitionBy("spot")))
+            .where(f"{_NEAR_SIDE} <= sure_within + {_SLACK_KM}")
+        )
+        parent_shift = shift
+
+    candidates = kept.select("spot", "cube").join(coded.withColumn("site", F.struct(POSITION)), "cube")
+    return candidates.select("spot", "node_id", km_between("spot", "site").alias("distance_km"))

@@ -16,7 +16,8 @@ bounds AS (
     GROUP BY 1
 ),
 binned AS (
-    SELECT measure, x, least(9, floor((x - lo) * 10 / (hi - lo)))::INTEGER AS bin FROM present JOIN bounds USING (measure)
+    SELECT measure, x, least(9, floor((x - lo) * 10 / (hi - lo)))::INTEGER AS bin
+    FROM present JOIN bounds USING (measure)
 ),
 bins AS (
     SELECT *, unnest(range(10))::INTEGER AS bin FROM bounds

@@ -1,7 +1,5 @@
 """Profiling a CSV of car measurements."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ MEASURES = ("mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear"
 
 TRANSMISSIONS = ("Auto", "Manual")
 USUAL_GEARS = (3, 4, 5)
+SCATTER_CHARTS = (("cyl", "hp"), ("mpg", "hp"))
 STRONG_CORRELATION = 0.7
 
 
@@ -34,39 +33,41 @@ def gear_crosstab(cars: DataFrame) -> DataFrame:
 
 def gear_grid(cars: DataFrame) -> DataFrame:
     """Cars and different car names for every number of gears and transmission, whether the pair occurs or not."""
-    cells = profiling.grid_counts(_with_transmission(cars), "gear", USUAL_GEARS, "transmission", TRANSMISSIONS, "car_name")
+    cells = profiling.grid_counts(
+        _with_transmission(cars), "gear", USUAL_GEARS, "transmission", TRANSMISSIONS, "car_name"
+    )
     return cells.toDF("gear", "transmission", "cars", "distinct_names")
 
 
 def correlations(pairs: DataFrame) -> DataFrame:
-    """The matrix of stored pair statistics, with ``r_of_r``: how alike two measures' correlations with all others are."""
+    """The matrix of stored pair statistics, with ``r_of_r``: how alike two measures' correlations are."""
     matrix = pairs.select("col_a", "col_b", "n", "r").coalesce(1)
     second = correlation.correlation_matrix(correlation.square_matrix(matrix, MEASURES), MEASURES)
     return matrix.join(second.selectExpr("col_a", "col_b", "r AS r_of_r"), ["col_a", "col_b"])
 
 
-def profile_report(spark: SparkSession, csv_path: str, report_dir: str) -> dict[str, DataFrame]:
-    """Write every table of the report as CSV, each in the folder of its name, and return them by name."""
+def profile_report(spark: SparkSession, csv_path: str, report_dir: str) -> DataFrame:
+    """Profile a CSV of cars: write every table of the report as CSV, and return the summary statistics.
+
+    The tables are ``summary``, ``schema``, ``crosstab``, ``histograms``, ``correlations`` and ``fitted_lines``.
+    """
     cars = materialize(scan_csv(spark, csv_path, FILE_SCHEMA))
 
-    def deliver(name: str, table: DataFrame) -> dict[str, DataFrame]:
+    def deliver(name: str, table: DataFrame) -> DataFrame:
         write_csv(table, f"{report_dir}/{name}")
-        return {name: table}
-
-    def summary() -> dict[str, DataFrame]:
-        return deliver("summary", checkpoint(profiling.describe(cars, MEASURES)))
+        return table
 
-    def relations() -> dict[str, DataFrame]:
+    def deliver_relations() -> None:
         pairs = checkpoint(correlation.pair_statistics(cars, MEASURES))
-        lines = correlation.linear_fits(pairs, STRONG_CORRELATION)
-        return deliver("correlations", correlations(pairs)) | deliver("fitted_lines", lines)
+        deliver("correlations", correlations(pairs))
+        deliver("fitted_lines", correlation.linear_fits(pairs, STRONG_CORRELATION))
 
-    parts = together(
+    summary, *_ = together(
         spark,
-        summary,
-        relations,
-        partial(deliver, "schema", profiling.schema_profile(cars)),
-        partial(deliver, "crosstab", gear_crosstab(cars)),
-        partial(deliver, "histograms", profiling.histograms(cars, MEASURES)),
+        lambda: deliver("summary", checkpoint(profiling.describe(cars, MEASURES))),
+        lambda: deliver("schema", profiling.schema_profile(cars)),
+        lambda: deliver("crosstab", gear_crosstab(cars)),
+        lambda: deliver("histograms", profiling.histograms(cars, MEASURES)),
+        deliver_relations,
     )
-    return {name: table for part in parts for name, table in part.items()}
+    return summary

@@ -27,7 +27,7 @@ def car_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_folder(spark, "cars")
     cars = spread(_cars(spark, data_dir), PAIRWISE_BYTES_PER_TASK)
     write_csv(cars.withColumnRenamed("car_name", ""), f"{out_dir}/cars")
-    return profile.profile_report(spark, f"{out_dir}/cars", f"{out_dir}/report")["summary"]
+    return profile.profile_report(spark, f"{out_dir}/cars", f"{out_dir}/report")
 
 
 def car_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,11 @@ def car_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFr
     return profiling.histograms(_cars(spark, data_dir), MEASURES, bins)
 
 
+def car_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the scatter charts of cylinders and of mileage against horsepower, with the cars at each."""
+    return profiling.scatter_points(_cars(spark, data_dir), profile.SCATTER_CHARTS, "cars")
+
+
 def car_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of measures, and of every pair of that matrix's own columns."""
     return profile.correlations(checkpoint(_pairs(spark, data_dir)))

@@ -11,7 +11,7 @@ from gleanery.functions.urls import resolve_url, url_path
 from gleanery.operators.cleaning import computed_once
 from gleanery.operators.fields import Field
 from gleanery.operators.pages import extract_latest, follow_links
-from gleanery.plans.forums.sites import FORUMS, LISTING_PATH, PAGER, Forum
+from gleanery.plans.forums.sites import FORUMS, LISTING_PATH, PAGER, PAGER_LINKS, Forum
 from gleanery.scratch import materialize
 
 
@@ -42,18 +42,31 @@ def page_comments(fetches: DataFrame, forums: Sequence[Forum] = FORUMS) -> DataF
 def unfetched_posts(fetches: DataFrame, forums: Sequence[Forum] = FORUMS) -> DataFrame:
     """The posts that listings link to and no fetch has delivered: the work list for resuming a crawl."""
     listings = reduce(DataFrame.union, (_pages(fetches, forum, entries=forum.entries) for forum in forums))
-    entries = listings.select("site", "url", F.explode("entries.href").alias("href"))
-    links = computed_once(entries, post_url=resolve_url(F.col("url"), F.col("href"))).where("post_url IS NOT NULL")
-    listed = links.groupBy("site", "post_url").agg(F.count("*").alias("times_listed"))
-    attempts = fetches.groupBy("site", F.col("url").alias("post_url"))
+    return _undelivered(listings, fetches, "post_url")
+
+
+def unfetched_listings(fetches: DataFrame) -> DataFrame:
+    """The further result pages that pagers link to and no fetch has delivered, whose posts are still unknown."""
+    return _undelivered(extract_latest(_listings(fetches), entries=PAGER_LINKS), fetches, "listing_url")
+
+
+def _listings(fetches: DataFrame) -> DataFrame:
+    return fetches.where(url_path(F.col("url")) == LISTING_PATH)
+
+
+def _undelivered(pages: DataFrame, fetches: DataFrame, target: str) -> DataFrame:
+    entries = pages.select("site", "url", F.explode("entries.href").alias("href"))
+    links = computed_once(entries, **{target: resolve_url(F.col("url"), F.col("href"))}).dropna(subset=[target])
+    listed = links.groupBy("site", target).agg(F.count("*").alias("times_listed"))
+    attempts = fetches.groupBy("site", F.col("url").alias(target))
     attempts = attempts.agg(F.count("*").alias("failed_fetches"), F.count("html").alias("delivered"))
-    status = listed.join(attempts, ["site", "post_url"], "left").fillna(0, ["failed_fetches", "delivered"])
+    status = listed.join(attempts, ["site", target], "left").fillna(0, ["failed_fetches", "delivered"])
     return status.where("delivered = 0").drop("delivered")
 
 
 def pager_counts(fetches: DataFrame) -> DataFrame:
     """For each search listing, the highest page that its pager links to (0 without one), and whether more follow."""
-    listings = extract_latest(fetches.where(url_path(F.col("url")) == LISTING_PATH), pager=PAGER)
+    listings = extract_latest(_listings(fetches), pager=PAGER)
     highest = F.array_max(F.transform("pager.labels", lambda label: parse_digits(label, "int", max_digits=9)))
     return listings.select(
         "url",

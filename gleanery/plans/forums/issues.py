@@ -4,104 +4,64 @@ The watch lists fix the number of issues, so everything after the first count is
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.arrays import collect_ordered
 from gleanery.functions.text import mentions
-from gleanery.operators.cleaning import computed_once
 from gleanery.operators.timeseries import cumulative_counts, daily_counts, fill_calendar, warping_distance
-from gleanery.plans.forums.posts import SAME_POST, SEARCHED_COLUMNS, with_dates
+from gleanery.plans.forums.posts import SEARCHED_COLUMNS, with_dates
 from gleanery.scratch import materialize
-from gleanery.sources.catalog import Table, replace_table
 
 # The watched car models, and the watched defects: leak, noise, flat battery and vibration.
 MODELS = ("아이오닉", "가람EV", "누벨GT")
 DEFECTS = ("누수", "소음", "방전", "진동")
 
 ISSUE = ["model", "defect"]
-BASELINE_DAYS = 14
-ALERT_SCORE = 3.0
-ALERT_SCHEMA = "model string, defect string, post_date date, posts bigint, comments bigint, score double"
 
 
-def issue_mentions(posts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
-    """Each post once for every issue whose model and defect it both mentions, with its ``post_date``."""
+def _each(values: Sequence[Column]) -> Column:
+    return F.explode(F.array_distinct(F.array(*values).cast("array<string>")))
 
-    def mentioned(keywords: Sequence[str]) -> Column:
-        found = (F.when(mentions(SEARCHED_COLUMNS, [keyword]), keyword) for keyword in dict.fromkeys(keywords))
-        return F.explode(F.array(*found).cast("array<string>"))
 
-    by_model = posts.withColumn("model", mentioned(models)).where("model IS NOT NULL")
-    return with_dates(by_model.withColumn("defect", mentioned(defects)).where("defect IS NOT NULL"))
+def issue_mentions(posts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
+    """Each post once for every issue whose model and defect it both mentions, with its ``post_date``."""
+    for name, keywords in (("model", models), ("defect", defects)):
+        found = [F.when(mentions(SEARCHED_COLUMNS, [keyword]), keyword) for keyword in keywords]
+        posts = posts.withColumn(name, _each(found)).where(F.col(name).isNotNull())
+    return with_dates(posts)
 
 
 def daily_mentions(posts: DataFrame, models: Sequence[str] = MODELS, defects: Sequence[str] = DEFECTS) -> DataFrame:
     """Each issue's posts per day and so far, for every day from its first mention to its last."""
-    counted = daily_counts(issue_mentions(posts, models, defects), "post_date", "posts", ISSUE)
-    return cumulative_counts(fill_calendar(counted, "post_date", ["posts"], ISSUE), "post_date", "posts", "cumulative_posts", ISSUE)
+    counted = daily_counts(issue_mentions(posts, models, defects), "post_date", "posts", by=ISSUE)
+    calendar = fill_calendar(counted, "post_date", ["posts"], by=ISSUE)
+    return cumulative_counts(calendar, "post_date", "posts", "cumulative_posts", by=ISSUE)
 
 
 def similar_issues(posts: DataFrame, models: Sequence[str] = MODELS, defects: Sequence[str] = DEFECTS) -> DataFrame:
     """For each issue, the others ranked by how alike their attention curves are, whatever their height and pace.
 
-    A curve is the posts per day over the busiest day's. The pairs to compare come from the watch lists, not from
-    the data, and each is compared once.
+    A curve is the posts per day over the busiest day's. The pairs to compare come from the watch lists, so their
+    number does not grow with the posts, and each is compared once.
     """
-    days = daily_mentions(posts, models, defects).groupBy(F.struct(ISSUE).alias("issue"))
-    series = days.agg(collect_ordered("posts", "post_date").alias("posts"), F.max("posts").alias("busiest"))
-    curves = materialize(series.selectExpr("issue", "transform(posts, day -> day / busiest) AS curve"))
-    watched = [F.named_struct(*map(F.lit, ("model", model, "defect", defect))) for model, defect in set(product(models, defects))]
-    partners = F.explode(F.array(*watched).cast("array<struct<model: string, defect: string>>"))
-    pairs = curves.withColumn("other", partners).where("issue < other").join(curves.toDF("other", "other_curve"), "other")
-    compared = pairs.select("issue", "other", warping_distance("curve", "other_curve").alias("distance"))
+    curves = materialize(
+        daily_mentions(posts, models, defects)
+        .groupBy(F.struct(ISSUE).alias("issue"))
+        .agg(collect_ordered("posts", "post_date").alias("posts"), F.max("posts").alias("busiest"))
+        .selectExpr("issue", "transform(posts, day -> day / busiest) AS curve")
+    )
+    compared = (
+        curves.withColumn("model", _each([F.lit(model) for model in models]))
+        .withColumn("defect", _each([F.lit(defect) for defect in defects]))
+        .withColumn("other", F.struct(ISSUE))
+        .where("issue < other")
+        .join(curves.toDF("other", "other_curve"), "other")
+        .select("issue", "other", warping_distance("curve", "other_curve").alias("distance"))
+    )
     both_ways = compared.selectExpr("distance", "stack(2, issue, other, other, issue) AS (issue, other)")
     closest_first = Window.partitionBy("issue").orderBy(F.round("distance", 9), "other")
     return both_ways.withColumn("similarity_rank", F.row_number().over(closest_first)).selectExpr(
         "issue.*", "other.model AS other_model", "other.defect AS other_defect", "distance", "similarity_rank"
     )
-
-
-def attention_scores(
-    posts: DataFrame,
-    models: Sequence[str] = MODELS,
-    defects: Sequence[str] = DEFECTS,
-    threshold: float = ALERT_SCORE,
-    baseline_days: int = BASELINE_DAYS,
-) -> DataFrame:
-    """Score each issue's days by how far their attention exceeds the usual, and flag those that start a surge.
-
-    A post draws an ``attention`` of ``1 + ln(1 + comments)``, so that discussion counts and one long thread cannot
-    dominate; a post that was collected again counts once, with its most comments. ``baseline`` is the mean daily
-    attention of the preceding ``baseline_days``. ``score`` is the excess over it in standard deviations of those
-    days, whose variance is raised by 1 so that a first post after a silence is no sensation. ``is_alert`` marks a
-    score that reaches the threshold from below. A day's score never depends on later days.
-    """
-    separator = F.when(F.col("forum") == "forum_c", r" \| ").otherwise("\n")
-    comment_count = F.when(F.col("comments") != "", F.regexp_count("comments", separator) + 1).otherwise(0)
-    fingerprint = F.sha2(F.to_json(F.struct(*SAME_POST)), 256)
-    dated = issue_mentions(posts, models, defects).where("post_date IS NOT NULL")
-    distinct = computed_once(dated, post=fingerprint, replies=comment_count).groupBy(*ISSUE, "post_date", "post")
-    days = distinct.agg(F.max("replies").alias("replies")).groupBy(*ISSUE, "post_date")
-    totals = days.agg(
-        F.count("*").alias("posts"), F.sum("replies").alias("comments"), F.sum(F.log1p("replies") + 1).alias("attention")
-    )
-    calendar = fill_calendar(totals, "post_date", ["posts", "comments", "attention"], ISSUE)
-
-    by_day = Window.partitionBy(ISSUE).orderBy("post_date")
-    attention, baseline, score = F.col("attention"), F.col("baseline"), F.col("score")
-
-    def usual(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount).over(by_day.rowsBetween(-baseline_days, -1)), F.lit(0.0)) / baseline_days
-
-    variance = usual(attention * attention) - baseline * baseline
-    scored = calendar.withColumn("baseline", usual(attention)).withColumn("score", (attention - baseline) / F.sqrt(variance + 1))
-    was_above = F.lag(score >= threshold, 1, False).over(by_day)
-    return scored.withColumn("is_alert", (score >= threshold) & ~was_above)
-
-
-def record_alerts(scores: DataFrame, location: str) -> DataFrame:
-    """Store the alerts among :func:`attention_scores`. Late posts can move an alert, so the table is replaced."""
-    return replace_table(scores.where("is_alert"), Table.at(location, ALERT_SCHEMA))

@@ -37,11 +37,13 @@ def post_times(posts: DataFrame, strict: bool = False) -> DataFrame:
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """The first collected row of each post, with its number of ``copies``. Comments do not make posts differ."""
-    return first_per_key(posts, SAME_POST, ["row_no"], F.count("*").alias("copies"))
+    # The leading hash does not change the groups. It lets the sort compare numbers instead of whole posts.
+    hashed = posts.withColumn("hash", F.xxhash64(*SAME_POST))
+    return first_per_key(hashed, ["hash", *SAME_POST], ["row_no"], F.count("*").alias("copies")).drop("hash")
 
 
 def first_post_per_title(posts: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Among the posts that mention a keyword, the earliest with each title, numbered by date with undated ones first."""
+    """Among the posts that mention a keyword, the earliest with each title, numbered by date, undated first."""
     order = ["post_date", "row_no"]
     matching = with_dates(keyword_search(posts, SEARCHED_COLUMNS, keywords))
     shown = ["forum", "post_date", "time_text", "title", "body"]

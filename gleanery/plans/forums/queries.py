@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.cleaning import keyword_search
 from gleanery.parallel import spread
-from gleanery.plans.forums import crawl, issues, posts, storage
+from gleanery.plans.forums import alerts, crawl, issues, posts, storage
 from gleanery.plans.forums.issues import DEFECTS, MODELS
 from gleanery.plans.forums.sites import FORUM_A, FORUM_B, FORUM_C, FORUMS, Forum
 from gleanery.plans.forums.topic import follow_topic
@@ -65,14 +65,25 @@ def forum_unfetched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.unfetched_posts(_fetches(spark, data_dir))
 
 
+def forum_unfetched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search result pages that a pager links to and no fetch has delivered."""
+    return crawl.unfetched_listings(read_fetches(spark, data_dir, FORUM_C.site))
+
+
 def forum_topic_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = WATCHED_DEFECT, start_at: str = "extract"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keyword: str = WATCHED_DEFECT,
+    start_at: str = "extract",
 ) -> DataFrame:
     """One topic from the first forum's raw pages to its first post per title and its cumulative trend."""
     return follow_topic(_fetches(spark, data_dir), keyword, out_dir or scratch_folder(spark, "topic"), start_at)
 
 
-def forum_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def forum_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the collected posts as CSV that spreadsheets open correctly, and return what reading it back gives."""
     path = f"{out_dir or scratch_folder(spark, 'forum')}/collected_posts"
     write_csv(spread(_posts(spark, data_dir)), path, bom=True, single_file=single_file)
@@ -118,7 +129,9 @@ def forum_keyword_search(
     return keyword_search(_posts(spark, data_dir), columns, keywords).drop("collected_at")
 
 
-def forum_first_post_per_title(spark: SparkSession, data_dir: str, keywords: Sequence[str] = (WATCHED_DEFECT,)) -> DataFrame:
+def forum_first_post_per_title(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = (WATCHED_DEFECT,)
+) -> DataFrame:
     """The earliest post with each title among those that mention a defect."""
     return posts.first_post_per_title(_posts(spark, data_dir), keywords)
 
@@ -158,9 +171,10 @@ def forum_issue_alerts(
     out_dir: str | None = None,
     models: Sequence[str] = MODELS,
     defects: Sequence[str] = DEFECTS,
-    threshold: float = issues.ALERT_SCORE,
+    threshold: float = alerts.ALERT_SCORE,
 ) -> DataFrame:
-    """The daily attention score of each model and defect. Days on which it crosses the threshold are stored as alerts."""
-    scores = checkpoint(issues.attention_scores(_posts(spark, data_dir), models, defects, threshold))
-    issues.record_alerts(scores, f"{out_dir or scratch_folder(spark, 'forum')}/issue_alerts")
+    """The daily attention score of each model and defect. Crossings of the threshold are stored as alerts."""
+    mentions = issues.issue_mentions(_posts(spark, data_dir), models, defects)
+    scores = checkpoint(alerts.score_attention(alerts.daily_attention(mentions), threshold))
+    alerts.record_alerts(scores, f"{out_dir or scratch_folder(spark, 'forum')}/issue_alerts")
     return scores

@@ -34,7 +34,9 @@ _URLS = ("listing_url", "post_url")
 
 def _post_a(found: DataFrame) -> DataFrame:
     date_text, time_text = extract_date_time(F.col("post.counters"))
-    dated = found.withColumns({"date_text": date_text, "time_text": time_text, "comments": F.array_join("comments", "\n")})
+    dated = found.withColumns(
+        {"date_text": date_text, "time_text": time_text, "comments": F.array_join("comments", "\n")}
+    )
     return dated.selectExpr(*_URLS, "date_text", "time_text", "link_text AS title", "post.body", "comments").fillna("")
 
 
@@ -48,7 +50,11 @@ def _post_c(found: DataFrame) -> DataFrame:
     dated = F.array_compact(F.expr("transform(comments, comment -> comment.date_as_written || ': ' || comment.text)"))
     loaded = found.where("post.date_text IS NOT NULL OR NOT post.has_date")
     posts = loaded.select(
-        *_URLS, "post.title", "post.date_text", "post.body", F.nullif(F.array_join(dated, " | "), F.lit("")).alias("comments")
+        *_URLS,
+        "post.title",
+        "post.date_text",
+        "post.body",
+        F.nullif(F.array_join(dated, " | "), F.lit("")).alias("comments"),
     )
     return posts.fillna({"title": "No title", "date_text": "No date_time", "body": "No content"})
 
@@ -96,7 +102,6 @@ FORUMS = (FORUM_A, FORUM_B, FORUM_C)
 
 # Only the third forum's listings have a pager.
 LISTING_PATH = "/board/lists/"
-PAGER = first(
-    "div.bottom_paging_box.iconpaging",
-    record(labels=every("a", text(style=trimmed)), has_next=present("a.sp_pagingicon.page_next")),
-)
+_PAGER = "div.bottom_paging_box.iconpaging"
+PAGER = first(_PAGER, record(labels=every("a", text(style=trimmed)), has_next=present("a.sp_pagingicon.page_next")))
+PAGER_LINKS = first(_PAGER, every("a[href]", _LINK))

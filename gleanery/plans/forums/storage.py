@@ -60,7 +60,9 @@ def append_delivery(delivery: DataFrame, load_no: int, table: Table) -> DataFram
     """
     stored = create_table(delivery.sparkSession, table)
     this_load = F.col("load_no") == load_no
-    highest, present = stored.agg(F.max(F.when(F.col("load_no") < load_no, F.col("post_id"))), F.count_if(this_load)).first()
+    highest, present = stored.agg(
+        F.max(F.when(F.col("load_no") < load_no, F.col("post_id"))), F.count_if(this_load)
+    ).first()
     posts = _oldest_first(delivery, (highest or 0) + 1).withColumn("load_no", F.lit(load_no))
     if present:
         posts = posts.join(stored.where(this_load), ["post_id", "row_no"], "left_anti")

@@ -16,21 +16,23 @@ from gleanery.sources.catalog import Table, create_table, replace_table
 
 STAGES = ("extract", "transform", "load", "report")
 
-_EXTRACTED = "listing_url string, post_url string, date_text string, time_text string, title string, body string, comments string"
+_EXTRACTED = """listing_url string, post_url string, date_text string, time_text string, title string, body string,
+    comments string"""
 _NUMBERED = f"post_id bigint, post_date date, {_EXTRACTED}"
 
 
 def topic_report(posts: DataFrame, keyword: str) -> DataFrame:
-    """The first dated post of each title that mentions the keyword, with the number of new titles per day and so far."""
+    """The first dated post of each title that mentions the keyword, with the new titles per day and so far."""
     mentioning = keyword_search(posts.where("post_date IS NOT NULL"), SEARCHED_COLUMNS, [keyword])
     distinct = mentioning.select("title", "post_url", "post_date").distinct()
     titles = first_per_key(distinct, ["title"], ["post_date", "post_url"], F.count("*").alias("title_posts"))
-    days = cumulative_counts(daily_counts(titles, "post_date", "day_titles"), "post_date", "day_titles", "cumulative_titles")
+    daily = daily_counts(titles, "post_date", "day_titles")
+    days = cumulative_counts(daily, "post_date", "day_titles", "cumulative_titles")
     return lookup(titles, days, "post_date").select(*titles.columns, "day_titles", "cumulative_titles")
 
 
 def follow_topic(fetches: DataFrame, keyword: str, work_dir: str, start_at: str = "extract") -> DataFrame:
-    """Run the stages from ``start_at`` on, taking what the earlier ones saved in ``work_dir``, and return the report."""
+    """Run the stages from ``start_at`` on, using what earlier ones saved in ``work_dir``, and return the report."""
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
     spark = fetches.sparkSession

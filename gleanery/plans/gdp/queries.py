@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.plans.gdp import reports
-from gleanery.plans.gdp.continents import update_continent_map
+from gleanery.plans.gdp.continents import unmapped_countries, update_continent_map
 from gleanery.plans.gdp.snapshots import append_snapshots, load_snapshots, snapshot_table
 from gleanery.scratch import scratch_folder
 from gleanery.sources.catalog import Table
+from gleanery.sources.json_files import scan_json_map
 from gleanery.sources.landing import read_fetches, read_table
 
 
@@ -37,6 +38,12 @@ def gdp_region_top5_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return reports.leading_economies_mean(spark, _loaded_table(spark, data_dir, out_dir))
 
 
+def gdp_unmapped_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The countries that fall into the region ``Other``, with the spelling that the map has for them, if any."""
+    fetches, map_path, table = _inputs(spark, data_dir, out_dir or scratch_folder(spark, "gdp"))
+    return unmapped_countries(append_snapshots(fetches, map_path, table), scan_json_map(spark, map_path))
+
+
 def _inputs(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str, Table]:
     map_path = f"{out_dir}/continents"
     update_continent_map(read_table(spark, data_dir, "continent_countries"), map_path)

@@ -11,10 +11,10 @@ from gleanery.plans.incidents.collect import COUNTS, LINKS, scan_collected
 from gleanery.sources.catalog import Table, reconcile_counts, replace_table
 from gleanery.sources.keyed_table import KeyedTable
 
-_FACTS = "incident_date date, state string, city_or_county string, address string, " + ", ".join(
-    f"{name} bigint" for name in COUNTS
-)
-REPORT_SCHEMA = f"incident_id bigint, {_FACTS}, operations string, timestamp_text string, latitude double, longitude double"
+_FACTS = """incident_date date, state string, city_or_county string, address string, victims_killed bigint,
+    victims_injured bigint, suspects_killed bigint, suspects_injured bigint, suspects_arrested bigint"""
+REPORT_SCHEMA = f"""incident_id bigint, {_FACTS}, operations string, timestamp_text string, latitude double,
+    longitude double"""
 CURRENT_SCHEMA = f"incident_id bigint, fetched_at timestamp_ntz, {_FACTS}, fetch_id bigint, row_pos int"
 
 

@@ -22,7 +22,9 @@ def neighborhoods(town_fetches: DataFrame, url_template: str = LISTING_URL) -> D
     ``url_template`` takes the slug and then the town.
     """
     pages = extract_latest(town_fetches, names=first("table.wikitable", every("tr", text("td", trimmed), nested=False)))
-    rows = pages.select(last_segment(F.col("url")).alias("town"), F.posexplode("names").alias("row_pos", "neighborhood"))
+    rows = pages.select(
+        last_segment(F.col("url")).alias("town"), F.posexplode("names").alias("row_pos", "neighborhood")
+    )
     named = rows.where("row_pos > 0 AND neighborhood <> ''").withColumn("slug", slugify(F.col("neighborhood")))
     return named.withColumn("listing_url", F.format_string(url_template, "slug", "town"))
 

@@ -22,7 +22,8 @@ def surroundings(listings: DataFrame, stops: DataFrame, incidents: DataFrame, km
         lambda: materialize(routes.unionByName(_incident_points(incidents).withColumn("is_route", F.lit(False)))),
     )
     spots = houses.select(POSITION).distinct().withColumn("spot", F.struct(POSITION))
-    near = radius_join(spots, points, km).groupBy("spot", "is_route", "id", "weight").agg(F.min("distance_km").alias("km"))
+    pairs = radius_join(spots, points, km)
+    near = pairs.groupBy("spot", "is_route", "id", "weight").agg(F.min("distance_km").alias("km"))
     totals = near.groupBy("spot.latitude", "spot.longitude").agg(
         F.expr("count_if(is_route) AS bus_routes"),
         F.expr("min(km) FILTER (WHERE is_route) AS nearest_stop_km"),

@@ -5,11 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.operators.graph import connected_components
 from gleanery.operators.spatial import POSITION, nearest_join
 from gleanery.plans.routes import roads, stops
+from gleanery.plans.routes.map_features import map_features
 from gleanery.plans.routes.school_run import school_routes
 from gleanery.plans.routes.stops import WALKING_KM
-from gleanery.scratch import scratch_folder
+from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_table
+from gleanery.sources.text_files import write_text
+
+
+def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bus_stops")
 
 
 def _homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,34 +32,44 @@ def _roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def home_nearby_stops(spark: SparkSession, data_dir: str, km: float = WALKING_KM) -> DataFrame:
     """Every bus stop within ``km`` of each home."""
-    return stops.nearby_stops(_homes(spark, data_dir), read_table(spark, data_dir, "bus_stops"), km)
+    return stops.nearby_stops(_homes(spark, data_dir), _stops(spark, data_dir), km)
 
 
 def home_route_stops(spark: SparkSession, data_dir: str, km: float = WALKING_KM) -> DataFrame:
     """For each home, all stops of the routes that pass within ``km`` of it."""
-    return stops.stops_of_routes_near(_homes(spark, data_dir), read_table(spark, data_dir, "bus_stops"), km)
+    return stops.stops_of_routes_near(_homes(spark, data_dir), _stops(spark, data_dir), km)
 
 
 def route_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's last stop and the school that it leads to."""
-    return stops.destinations(read_table(spark, data_dir, "bus_stops"), _schools(spark, data_dir))
+    return stops.destinations(_stops(spark, data_dir), _schools(spark, data_dir))
 
 
 def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route as legs from stop to stop and on to the school, with their straight-line lengths."""
-    return stops.leg_lengths(stops.legs(read_table(spark, data_dir, "bus_stops"), _schools(spark, data_dir)))
+    return stops.leg_lengths(stops.legs(_stops(spark, data_dir), _schools(spark, data_dir)))
 
 
 def road_snap_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest road node of every stop, school and home."""
-    stop_points = read_table(spark, data_dir, "bus_stops").selectExpr("'stop' AS kind", "row_no", *POSITION)
+    stop_points = _stops(spark, data_dir).selectExpr("'stop' AS kind", "row_no", *POSITION)
     points = stop_points.union(read_table(spark, data_dir, "places").select(stop_points.columns))
     return nearest_join(points, read_table(spark, data_dir, "road_nodes")).drop(*POSITION)
 
 
 def route_leg_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest road path of every leg of every route, with its coordinates."""
-    return roads.leg_paths(read_table(spark, data_dir, "bus_stops"), _schools(spark, data_dir), *_roads(spark, data_dir))
+    return roads.leg_paths(_stops(spark, data_dir), _schools(spark, data_dir), *_roads(spark, data_dir)).drop("to_kind")
+
+
+def route_map_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The school bus map as coloured GeoJSON features, which are also written one per line."""
+    out_dir = out_dir or scratch_folder(spark, "routes")
+    bus_stops, schools = _stops(spark, data_dir), _schools(spark, data_dir)
+    paths = roads.leg_paths(bus_stops, schools, *_roads(spark, data_dir))
+    features = checkpoint(map_features(_homes(spark, data_dir), schools, bus_stops, paths))
+    write_text(features.select("feature"), f"{out_dir}/map_features")
+    return features
 
 
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +82,14 @@ def school_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.distances_to_schools(_schools(spark, data_dir), *_roads(spark, data_dir))
 
 
-def home_school_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None, km: float = WALKING_KM) -> DataFrame:
+def home_school_routes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, km: float = WALKING_KM
+) -> DataFrame:
     """For each home, every route within ``km``, traced along the roads to its school."""
     out_dir = out_dir or scratch_folder(spark, "routes")
     stops_path, schools_path = f"{out_dir}/bus_stops", f"{out_dir}/schools"
-    write_csv(read_table(spark, data_dir, "bus_stops"), stops_path)
+    write_csv(_stops(spark, data_dir), stops_path)
     write_csv(stops.school_lines(read_table(spark, data_dir, "places")), schools_path)
-    return school_routes(_homes(spark, data_dir), stops_path, schools_path, *_roads(spark, data_dir), f"{out_dir}/report", km)
+    return school_routes(
+        _homes(spark, data_dir), stops_path, schools_path, *_roads(spark, data_dir), f"{out_dir}/report", km
+    )

@@ -14,9 +14,10 @@ from gleanery.scratch import materialize
 
 def snap_legs(route_legs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``from_node`` and ``to_node`` of each leg: the road nodes nearest to its two ends."""
-    ends = route_legs.select("path_id", "leg_no", F.posexplode(F.array("start", "end")).alias("side", "at"))
-    snapped = nearest_join(materialize(ends.select("path_id", "leg_no", "side", "at.latitude", "at.longitude")), nodes)
-    return snapped.groupBy("path_id", "leg_no").agg(
+    leg = ["path_id", "leg_no", "to_kind"]
+    ends = route_legs.select(*leg, F.posexplode(F.array("start", "end")).alias("side", "at"))
+    snapped = nearest_join(materialize(ends.select(*leg, "side", "at.latitude", "at.longitude")), nodes)
+    return snapped.groupBy(leg).agg(
         F.min_by("node_id", "side").alias("from_node"), F.max_by("node_id", "side").alias("to_node")
     )
 
@@ -37,7 +38,9 @@ def leg_paths(
     return lookup(snapped, paths, ["from_node", "to_node"]).select(*snapped.columns, "length_m", "nodes", "coordinates")
 
 
-def distances_to_schools(schools: DataFrame, nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES) -> DataFrame:
+def distances_to_schools(
+    schools: DataFrame, nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES
+) -> DataFrame:
     """Every node with the road distance to its closest school, and that school; nulls if it can reach none."""
     located = schools.selectExpr("school_id AS target_id", *POSITION)
     targets, network = together(

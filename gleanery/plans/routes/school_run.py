@@ -1,5 +1,7 @@
 """For each home, the bus routes that pass it, traced along the roads to their schools."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def scan_schools(spark: SparkSession, path: str) -> DataFrame:
 
 def route_geometry(paths: DataFrame) -> DataFrame:
     """Per route: its number of legs and of legs without a path, its road length, and all its points in order."""
-    points = F.transform("coordinates", lambda at: F.struct("leg_no", at["latitude"].alias("latitude"), at["longitude"].alias("longitude")))
+    points = F.expr("transform(coordinates, at -> struct(leg_no, at.latitude, at.longitude))")
     return paths.groupBy("path_id").agg(
         F.count("*").cast("int").alias("legs"),
         F.count_if(F.isnull("length_m")).cast("int").alias("unrouted_legs"),
@@ -62,9 +64,12 @@ def school_routes(
         "routes_without_school": ends.where("NOT school_found").select("path_id", "last_stop_row", "school_id"),
         "legs_without_path": paths.where("length_m IS NULL").select("path_id", "leg_no", "from_node", "to_node"),
     }
-    for name, rows in problems.items():
-        write_csv(rows, f"{report_dir}/{name}")
+    together(spark, *(partial(write_csv, rows, f"{report_dir}/{name}") for name, rows in problems.items()))
 
-    routes = ends.select("path_id", "school_id").join(route_geometry(paths), "path_id", "left")
-    routes = routes.fillna(0, ["legs", "unrouted_legs", "road_m"]).withColumn("geometry", F.coalesce("geometry", F.array()))
+    routes = (
+        ends.select("path_id", "school_id")
+        .join(route_geometry(paths), "path_id", "left")
+        .fillna(0, ["legs", "unrouted_legs", "road_m"])
+        .withColumn("geometry", F.coalesce("geometry", F.array()))
+    )
     return lookup(serving, routes, "path_id").select("house_id", *routes.columns)

@@ -6,7 +6,7 @@ Stops without a valid position are left out everywhere.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.geo import haversine_km, valid_position
+from gleanery.functions.geo import haversine_km, km_between, valid_position
 from gleanery.operators.joins import lookup, salted_join
 from gleanery.operators.ranking import assign_ids, first_per_key, last_per_key
 from gleanery.operators.spatial import POSITION, radius_join
@@ -24,7 +24,9 @@ def homes_of(places: DataFrame) -> DataFrame:
 
 def school_lines(places: DataFrame) -> DataFrame:
     """The school list, repeated ids included."""
-    return places.where("kind = 'school'").selectExpr("row_no", "place_id AS school_id", "place_name AS name", *POSITION)
+    return places.where("kind = 'school'").selectExpr(
+        "row_no", "place_id AS school_id", "place_name AS name", *POSITION
+    )
 
 
 def schools_of(lines: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def schools_of(lines: DataFrame) -> DataFrame:
 def numbered_stops(stops: DataFrame) -> DataFrame:
     """The stops with ``stop_no``, their place along the route. Even a very long route is spread over many tasks."""
     located = stops.where(valid_position()).select("path_id", "row_no", *POSITION)
-    return assign_ids(located, ["row_no"], "stop_no", by=["path_id"]).withColumn("stop_no", F.col("stop_no").cast("int"))
+    numbered = assign_ids(located, ["row_no"], "stop_no", by=["path_id"])
+    return numbered.withColumn("stop_no", F.col("stop_no").cast("int"))
 
 
 def nearby_stops(homes: DataFrame, stops: DataFrame, km: float = WALKING_KM) -> DataFrame:
@@ -53,7 +56,9 @@ def routes_near(homes: DataFrame, stops: DataFrame, km: float = WALKING_KM) -> D
 def stops_of_routes_near(homes: DataFrame, stops: DataFrame, km: float = WALKING_KM) -> DataFrame:
     """For each home, all stops of the routes that pass within ``km``, each with its distance from the home."""
     serving, numbered = together(
-        stops.sparkSession, lambda: materialize(routes_near(homes, stops, km)), lambda: materialize(numbered_stops(stops))
+        stops.sparkSession,
+        lambda: materialize(routes_near(homes, stops, km)),
+        lambda: materialize(numbered_stops(stops)),
     )
     distance = haversine_km(F.col("home.latitude"), F.col("home.longitude"), F.col("latitude"), F.col("longitude"))
     return salted_join(serving, numbered, "path_id").select(
@@ -103,7 +108,6 @@ def legs(stops: DataFrame, schools: DataFrame) -> DataFrame:
 
 def leg_lengths(route_legs: DataFrame) -> DataFrame:
     """The legs with the rows that they connect and their straight-line length."""
-    length = haversine_km(*(F.col(f"{end}.{axis}") for end in ("start", "end") for axis in POSITION))
-    return route_legs.withColumn("straight_km", length).selectExpr(
+    return route_legs.withColumn("straight_km", km_between("start", "end")).selectExpr(
         "path_id", "leg_no", "start.row_no AS from_row", "to_kind", "end.row_no AS to_row", "straight_km"
     )

@@ -67,7 +67,9 @@ def evaluate_on_held_out(tweets: DataFrame, report_path: str, hold_out_every: in
     labelled = tweets.where(F.col("sentiment").isin(NEGATIVE, POSITIVE))
     held_out = (F.col("tweet_id") % hold_out_every).eqNullSafe(0)
     model = train(labelled.where(~held_out))
-    predictions = checkpoint(predict(model, labelled.where(held_out)).select("row_no", "sentiment", "score", "predicted"))
+    predictions = checkpoint(
+        predict(model, labelled.where(held_out)).select("row_no", "sentiment", "score", "predicted")
+    )
     report = predictions.selectExpr("count(*) AS held_out", "avg(int(predicted = sentiment)) AS accuracy")
     write_json_lines(report, report_path)
     log.info("the classifier's accuracy on the held-out tweets is in %s", report_path)

@@ -47,8 +47,8 @@ def sentiment_sample_terms(
     stop_words: Sequence[str] = tweets.STOP_WORDS,
 ) -> DataFrame:
     """The word-cloud terms of equally large samples of the negative and the positive tweets in the files."""
-    records = tweets.scan_tweet_files(spark, _tweet_files(spark, data_dir, out_dir, numbered=True), numbered=True)
-    return tweets.sentiment_terms(tweets.balanced_sample(records, size, seed), terms, stop_words)
+    files = _tweet_files(spark, data_dir, out_dir, numbered=True)
+    return tweets.sample_terms(spark, files, size, seed, terms, stop_words, numbered=True)
 
 
 def sentiment_top_terms(

@@ -11,6 +11,7 @@ from gleanery.operators.ranking import sample_per_class
 from gleanery.operators.words import top_terms
 from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import scan_csv_positional, write_csv
+from gleanery.sources.ordered_csv import number_records
 from gleanery.sources.text_files import write_text
 
 # The sentiment codes in the files, and the files' six fields.
@@ -40,17 +41,34 @@ def scan_tweet_files(spark: SparkSession, path: str, numbered: bool = False) ->
 def count_sentiments(spark: SparkSession, tweets_path: str, counts_path: str) -> DataFrame:
     """Tweets per label, also written in label order. Whatever is neither negative nor neutral counts as positive."""
     label = label_codes(F.col("sentiment"), LABELS, LABELS[POSITIVE])
-    counts = checkpoint(group_counts(scan_tweet_files(spark, tweets_path).select(label.alias("label")), ["label"], "tweets"))
+    labelled = scan_tweet_files(spark, tweets_path).withColumn("label", label)
+    counts = checkpoint(group_counts(labelled, ["label"], "tweets"))
     write_text(counts, counts_path, order=["label"])
     return counts
 
 
 def balanced_sample(tweets: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """Equally many negative and positive tweets, drawn at random by their ``row_no``."""
-    return sample_per_class(tweets.where(F.col("sentiment").isin(NEGATIVE, POSITIVE)), "sentiment", size, seed, "row_no")
+    polar = tweets.where(F.col("sentiment").isin(NEGATIVE, POSITIVE))
+    return sample_per_class(polar, "sentiment", size, seed, "row_no")
 
 
 def sentiment_terms(tweets: DataFrame, terms: int = CLOUD_TERMS, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The leading terms of each known sentiment, with the weights that a word cloud would give them."""
-    known = tweets.where(F.col("sentiment").isin(*LABELS))
-    return top_terms(known.withColumn("label", label_codes(F.col("sentiment"), LABELS)), "label", "tweet_text", terms, stop_words)
+    known = tweets.where(F.col("sentiment").isin(*LABELS)).withColumn("label", label_codes(F.col("sentiment"), LABELS))
+    return top_terms(known, "label", "tweet_text", terms, stop_words)
+
+
+def sample_terms(
+    spark: SparkSession,
+    tweets_path: str,
+    size: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
+    terms: int = CLOUD_TERMS,
+    stop_words: Sequence[str] = STOP_WORDS,
+    numbered: bool = False,
+) -> DataFrame:
+    """The leading terms of a balanced sample of tweet files. Unless they are ``numbered``, file order numbers them."""
+    records = scan_tweet_files(spark, tweets_path, numbered)
+    sample = balanced_sample(records if numbered else number_records(records), size, seed)
+    return sentiment_terms(sample, terms, stop_words)

@@ -77,7 +77,10 @@ def day_part_totals(trips: DataFrame) -> DataFrame:
 
 
 def monthly_quartiles(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
-    """Exact extremes and sketched quartiles of three measures per monthly file. Ranks are off by ``n / accuracy`` at most."""
+    """Exact extremes and sketched quartiles of three measures per monthly file.
+
+    The rank of a quartile is off by at most ``n / accuracy``.
+    """
     measures = {"miles": "trip_distance", "fare": "fare_amount", "minutes": "minutes"}
 
     def summary(name: str, column: str) -> Column:
@@ -117,7 +120,9 @@ def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:
     return audit
 
 
-def merge_months(spark: SparkSession, folder: str, start: str, end: str, pattern: str = "trips_{month}.parquet") -> DataFrame:
+def merge_months(
+    spark: SparkSession, folder: str, start: str, end: str, pattern: str = "trips_{month}.parquet"
+) -> DataFrame:
     """The trips with a pick-up time, positive miles and a positive fare in the monthly files from start to end."""
     schema = f"{PICKUP} timestamp_ntz, trip_distance double, fare_amount double"
     trips = scan_month_range(spark, folder, pattern, start, end, schema)

@@ -33,7 +33,9 @@ def document_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return count_words(spark, f"{out_dir}/texts", f"{out_dir}/word_counts")
 
 
-def frequent_words_approx(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
+def frequent_words_approx(
+    spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0001
+) -> DataFrame:
     """The words that make up at least ``support`` of all documents, with counts that are at most ``error`` short."""
     return frequent_words(spread(read_table(spark, data_dir, "documents").select("text")), "text", support, error)
 

@@ -24,7 +24,8 @@ def city_days(fetches: DataFrame, city: str) -> DataFrame:
 
 def align_day_parts(days: DataFrame, trips: DataFrame) -> DataFrame:
     """Each reading with the clean trips of its own date and day part; 0 if there were none."""
-    totals = day_part_totals(trips).toDF("weather_date", *DAY_PARTS).unpivot("weather_date", None, "day_part", "trip_count")
+    wide = day_part_totals(trips).toDF("weather_date", *DAY_PARTS)
+    totals = wide.unpivot("weather_date", None, "day_part", "trip_count")
     readings = weather_readings(days).select("weather_date", "day_part", "temp_c")
     return readings.join(totals, ["weather_date", "day_part"], "left").fillna({"trip_count": 0})
 

@@ -31,7 +31,9 @@ def daily_temperatures(fetches: DataFrame) -> DataFrame:
     day = F.format_string("%s-%02d", F.regexp_extract("url", INDEX_URL, 2), parse_digits(F.col("link.day")))
     dated = links.withColumns({"city": F.regexp_extract("url", INDEX_URL, 1), "weather_date": parse_date(day)})
     chosen = last_per_key(
-        dated.where("weather_date IS NOT NULL"), ["city", "weather_date"], ["fetched_at", "fetch_id", -F.col("position")]
+        dated.where("weather_date IS NOT NULL"),
+        ["city", "weather_date"],
+        ["fetched_at", "fetch_id", -F.col("position")],
     )
     degrees = F.array(*(parse_temperature(F.col("readings")[part]) for part in DAY_PARTS))
     details = pages.select(F.col("url").alias("detail_url"), degrees.alias("temps_f"))

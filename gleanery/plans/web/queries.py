@@ -10,7 +10,12 @@ from gleanery.plans.web.articles import article_table, load_articles
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import read_table
 
-ARTICLE_FIELDS = {"title": text("title"), "heading": text("h1"), "lang": attribute("html", "lang"), "body": text("article")}
+ARTICLE_FIELDS = {
+    "title": text("title"),
+    "heading": text("h1"),
+    "lang": attribute("html", "lang"),
+    "body": text("article"),
+}
 ARTICLE_DEFAULTS = {"title": "No title", "body": "No content"}
 
 

@@ -5,7 +5,6 @@ import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.sources.parquet_files import as_struct, empty_table

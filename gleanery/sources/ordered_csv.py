@@ -10,7 +10,7 @@ from gleanery.sources.parquet_files import as_struct, empty_table
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Add ``row_no`` to a scan of whole files: the record's place when the files are read in the order of their names."""
+    """Add ``row_no`` to a scan of whole files: the record's place when the files are read in name order."""
     places = {"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()}
     return assign_ids(materialize(records.withColumns(places)), list(places), "row_no").drop(*places)
 

@@ -32,13 +32,15 @@ def start_gdp_snapshots(
         )
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'gdp'")
-    return [pace.start(pages.writeStream.foreachBatch(load), checkpoint)]
+    return [pace.start(spark, pages.writeStream.foreachBatch(load), checkpoint)]
 
 
 def regional_overview(spark: SparkSession, table: Table, report_dir: str) -> DataFrame:
     """The two stored reports side by side, one row per region, with the size of the whole table."""
     large = scan_or_empty(spark, f"{report_dir}/large_economies", "region string")
-    leading = scan_or_empty(spark, f"{report_dir}/leading_economies", "region string, fetch_id bigint, top5_mean double")
+    leading = scan_or_empty(
+        spark, f"{report_dir}/leading_economies", "region string, fetch_id bigint, top5_mean double"
+    )
     counted = leading.join(large.groupBy("region").count(), "region", "left")
     return counted.select(
         "region",

@@ -10,13 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gleanery.sources.storage import exists
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input: at most ``files_per_batch`` at a time, and ``every`` so often or just once."""
+    """How a stream takes its input: at most ``files_per_batch`` at a time, and ``every`` so often or just once.
+
+    Spark commits every partition of a stream's state after each batch, and never merges them. ``state_partitions``
+    sets their number at the first start; by default it is the session's number of shuffle partitions.
+    """
 
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, inbox: str, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -26,9 +33,15 @@ class Pace:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(inbox)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so the session's own value can be put back at once.
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -43,9 +56,13 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 
 def replay(table: DataFrame, inbox: str, batches: int = 2) -> Pace:
-    """Back-fill an inbox with a stored table, once, and return the pace that takes it in so many batches."""
+    """Back-fill an inbox with a stored table, once, and return the pace that takes it in so many batches.
+
+    The state gets no more partitions than the table has files.
+    """
     if not exists(table.sparkSession, f"{inbox}/_SUCCESS"):
         dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
         dealt.write.partitionBy("delivery").parquet(inbox, mode="overwrite")
     files = table.sparkSession.read.schema(table.schema).parquet(inbox).inputFiles()
-    return Pace(files_per_batch=math.ceil(len(files) / batches))
+    partitions = min(max(1, len(files)), int(table.sparkSession.conf.get(_PARTITIONS)))
+    return Pace(files_per_batch=math.ceil(len(files) / batches), state_partitions=partitions)

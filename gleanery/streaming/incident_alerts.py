@@ -45,4 +45,4 @@ def start_incident_alerts(
         table.upsert(radius_join(incidents, homes, km), keep_greatest=[-F.col("distance_km")])
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'incidents'")
-    return [pace.start(pages.writeStream.foreachBatch(alert), checkpoint)]
+    return [pace.start(spark, pages.writeStream.foreachBatch(alert), checkpoint)]

@@ -26,7 +26,7 @@ def start_post_trend(
 
     history = posts.writeStream.format("parquet").option("path", history_path)
     trend = posts_per_day(posts).writeStream.outputMode("complete").foreachBatch(refresh)
-    return [pace.start(history, f"{checkpoint}/history"), pace.start(trend, f"{checkpoint}/trend")]
+    return [pace.start(spark, history, f"{checkpoint}/history"), pace.start(spark, trend, f"{checkpoint}/trend")]
 
 
 def read_trend(spark: SparkSession, trend_path: str) -> DataFrame:

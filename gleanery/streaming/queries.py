@@ -44,7 +44,9 @@ def taxi_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read(spark)
 
 
-def product_rating_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def product_rating_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Stream the product rating lines, and return each product's number of ratings and mean."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = totals.product_table(f"{out_dir}/product_ratings")
@@ -53,7 +55,9 @@ def product_rating_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read(spark)
 
 
-def incident_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def incident_alert_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Stream the incident pages, and return one alert for each home and incident within walking distance."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = incident_alerts.alert_table(f"{out_dir}/alerts")

@@ -30,7 +30,9 @@ def start_taxi_demand(
     """Keep the number of clean trips, and their mean duration and distance, current for each calendar hour."""
     trips = valid_trips(pace.read(spark, inbox, SCHEMAS["taxi_trips"]))
     hours = trips.groupBy(floor_time(F.col(PICKUP), seconds=3600).alias("hour_start")).agg(
-        F.count("*").alias("trip_count"), F.avg("minutes").alias("mean_minutes"), F.avg("trip_distance").alias("mean_miles")
+        F.count("*").alias("trip_count"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.avg("trip_distance").alias("mean_miles"),
     )
     return _keep_current(hours, table, checkpoint, pace)
 
@@ -45,4 +47,4 @@ def start_product_ratings(
 
 def _keep_current(totals: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> list[StreamingQuery]:
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return [pace.start(writer, checkpoint)]
+    return [pace.start(totals.sparkSession, writer, checkpoint)]

@@ -22,14 +22,24 @@ def test_the_first_dotted_date_counts_even_if_impossible(spark):
 
 
 def test_timestamps_must_be_whole(spark):
-    rejected = ["2024-01-05", "2024-01-05 24:00:00", "2024-01-05 1:02:03", " 2024-01-05 01:02:03", "2024-01-05 01:02:60"]
+    rejected = [
+        "2024-01-05",
+        "2024-01-05 24:00:00",
+        "2024-01-05 1:02:03",
+        " 2024-01-05 01:02:03",
+        "2024-01-05 01:02:60",
+    ]
     accepted = {"2024-1-5 01:02:03": datetime(2024, 1, 5, 1, 2, 3), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
     check(spark, accepted | dict.fromkeys(rejected), times.parse_timestamp)
 
 
 def test_long_dates(spark):
     rejected = dict.fromkeys(["February 30, 2024", "Jan 5, 2024", "January 5 2024", "N/A", ""])
-    check(spark, {"January 5, 2024": date(2024, 1, 5), "May 05, 1500": date(1500, 5, 5), **rejected}, times.parse_long_date)
+    check(
+        spark,
+        {"January 5, 2024": date(2024, 1, 5), "May 05, 1500": date(1500, 5, 5), **rejected},
+        times.parse_long_date,
+    )
 
 
 def test_time_of_day(spark):

@@ -38,7 +38,13 @@ def test_a_malformed_host_cannot_be_resolved(spark):
 
 
 def test_the_first_parameter_of_exactly_that_name(spark):
-    cases = {"/?page=2&page=3": "2", "/?xpage=1&pages=1&page=4#5": "4", "/?page&page=1": "", "/#?page=1": None, "/page=1": None}
+    cases = {
+        "/?page=2&page=3": "2",
+        "/?xpage=1&pages=1&page=4#5": "4",
+        "/?page&page=1": "",
+        "/#?page=1": None,
+        "/page=1": None,
+    }
     assert evaluate(spark, "url string", cases, query_parameter(F.col("url"), "page")) == list(cases.values())
 
 

@@ -114,9 +114,17 @@ def neighborhoods(fetches):
         table, town = fetch["page"].one("table", "wikitable"), url.rpartition("/")[2]
         for position, row in enumerate(table.all("tr")[1:] if table else [], 1):
             if name := row.one("td") and row.one("td").text.strip():
-                slug = re.sub(r"\.(   | )?", "-", name).replace(" & ", "-").replace(" - ", "-").replace(" ", "-").lower()
+                slug = re.sub(
+                    r"\.(   | )?", "-", name
+                ).replace(" & ", "-").replace(" - ", "-").replace(" ", "-").lower()
                 listing_url = f"https://homes.example.com/{slug}-{town}/"
-                yield {"town": town, "row_pos": position, "neighborhood": name, "slug": slug, "listing_url": listing_url}
+                yield {
+                    "town": town,
+                    "row_pos": position,
+                    "neighborhood": name,
+                    "slug": slug,
+                    "listing_url": listing_url,
+                }
 
 
 def listings(fetches, positions):
@@ -165,7 +173,9 @@ def forum_posts(fetches, site):
             comments, stamp = forum_comments(site, page), page.one("span", "gall_date")
             post = {"title": link.packed, "comments": "\n".join(text for _, text in comments)}
             if site == "forum_a":
-                found = re.findall(r"(\d{4}\.\d\d\.\d\d)\s*\(\w+\)\s*(\d\d:\d\d)", packed(page.one("span", "countGroup")))
+                found = re.findall(
+                    r"(\d{4}\.\d\d\.\d\d)\s*\(\w+\)\s*(\d\d:\d\d)", packed(page.one("span", "countGroup"))
+                )
                 post["date_text"], post["time_text"] = found[0] if found else ("", "")
                 post["body"] = packed(page.one("div", "bodyCont"))
             elif site == "forum_b":

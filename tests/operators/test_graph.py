@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.operators.graph import connected_components, distances_to_nearest, shortest_paths, tile_network
-from gleanery.operators.graph.paths import UnfinishedSearch
+from gleanery.operators.graph.labels import UnfinishedSearch
 from tests.models.geography import Roads
 from tests.support import assert_rows, records, tuples
 
@@ -27,7 +27,9 @@ def town(side=9):
     rng = random.Random(7)
     ids = rng.sample(range(-(2**61), 2**61), side * side)
     nodes = [node(ids[i], 60 + i // side / 1000, (359.996 + i % side / 1000) % 360 - 180) for i in range(side * side)]
-    neighbours = [(i, i + 1) for i in range(side * side) if (i + 1) % side] + [(i, i + side) for i in range(side * side - side)]
+    neighbours = [(i, i + 1) for i in range(side * side) if (i + 1) % side] + [
+        (i, i + side) for i in range(side * side - side)
+    ]
     edges = [
         edge(ids[a], ids[b], rng.choice([0.0, 0.1, 0.2, 0.3, 0.7]))
         for ends in neighbours
@@ -66,7 +68,13 @@ def test_no_tile_exceeds_its_size(tiled_town):
 def test_paths_between_all_kinds_of_nodes_are_shortest(spark, tiled_town):
     roads, network, _ = tiled_town
     rng, ids = random.Random(1), list(roads.nodes)
-    pairs = [(rng.choice(ids), rng.choice(ids)) for _ in range(1500)] + [(1, 4), (4, 1), (3, 3), (5, ids[40]), (ids[40], 5)]
+    pairs = [(rng.choice(ids), rng.choice(ids)) for _ in range(1500)] + [
+        (1, 4),
+        (4, 1),
+        (3, 3),
+        (5, ids[40]),
+        (ids[40], 5),
+    ]
     check_paths(spark, roads, network, pairs)
 
 
@@ -74,7 +82,9 @@ def test_distances_to_the_nearest_target(spark, tiled_town):
     roads, network, _ = tiled_town
     ids = list(roads.nodes)
     targets = {10: ids[3], 11: ids[3], 12: ids[70], 13: 3, 14: 4}
-    found = distances_to_nearest(network, spark.createDataFrame(list(targets.items()), "target_id bigint, node_id bigint"))
+    found = distances_to_nearest(
+        network, spark.createDataFrame(list(targets.items()), "target_id bigint, node_id bigint")
+    )
     roads.check_nearest_targets(targets, {node_id: (distance, target) for node_id, distance, target in tuples(found)})
 
 

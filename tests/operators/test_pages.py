@@ -21,7 +21,12 @@ def cell_texts(html):
 
 @pytest.mark.parametrize(
     "style, expected",
-    [(verbatim, " a < b\xa0 c  &lt; "), (trimmed, "a < b\xa0 c  &lt;"), (collapsed, "a < b c &lt;"), (packed, "a < bc&lt;")],
+    [
+        (verbatim, " a < b\xa0 c  &lt; "),
+        (trimmed, "a < b\xa0 c  &lt;"),
+        (collapsed, "a < b c &lt;"),
+        (packed, "a < bc&lt;"),
+    ],
 )
 def test_text_styles(style, expected):
     html = "<!DOCTYPE html><P> a < b&nbsp;<b> c <!-- <p>x --><script>'</p>'</script><style>p{}</style> &amp;lt; </p>"
@@ -85,7 +90,14 @@ class Witness(HTMLParser):
 FRAGMENTS = [
     *["text", " ", "\n", "1 < 2", ">", "&amp;", "&#x27;", "&nosuch;", "누수", '"', "'", "="],
     *["<p>", "</p>", "<BR/>", "<td x>", "<a x=1 x=2>", "<A X = 'a>b'>", '<i y="\'" x="&lt;">', "<a x=/b/>", "</A >"],
-    *["<!-- <p> -->", "<!DOCTYPE html>", "<?xml ?>", "<script>a<b>'</p>'</script>", "<STYLE x=''>p{}</style >", "<scripts>"],
+    *[
+        "<!-- <p> -->",
+        "<!DOCTYPE html>",
+        "<?xml ?>",
+        "<script>a<b>'</p>'</script>",
+        "<STYLE x=''>p{}</style >",
+        "<scripts>",
+    ],
 ]
 
 
@@ -98,7 +110,12 @@ def test_tags_and_text_are_read_like_the_standard_library_reads_them(html):
 
 
 def test_deep_nesting_loses_no_text():
-    assert read(text("article"), "<article>" + "<div>x" * 20_000 + "</article>y") == "x" * 20_000
+    html = "<article>" + "<div><b><a>x</a></b></stray>" * 50_000 + "</article>y"
+    assert read(text("article"), html) == "x" * 50_000
+
+
+def test_query_parameters_are_not_mistaken_for_entities():
+    assert read(attribute("a", "href"), "<a href='?a=1&copy=2&region=3&amp;b=&#52;'>") == "?a=1&copy=2&region=3&b=4"
 
 
 def test_spans_overlap_and_end_with_the_table():

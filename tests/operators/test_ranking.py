@@ -17,7 +17,9 @@ def skewed(spark):
 def test_first_and_last_row_of_a_key(spark):
     rows = [("a", 2, "x"), ("a", None, "y"), ("a", 3, None), (None, 1, "z")]
     df = spark.createDataFrame(rows, "key string, position int, value string")
-    assert_rows(ranking.first_per_key(df, ["key"], ["position"], F.count("*").alias("n")), [(*rows[1], 3), (*rows[3], 1)])
+    assert_rows(
+        ranking.first_per_key(df, ["key"], ["position"], F.count("*").alias("n")), [(*rows[1], 3), (*rows[3], 1)]
+    )
     assert_rows(ranking.last_per_key(df, ["key"], ["position"]), rows[2:])
 
 
@@ -34,7 +36,9 @@ def test_ids_and_totals_over_many_ranges_equal_a_single_window(skewed, as_if_lar
 @pytest.mark.parametrize("k", [3, 1001])
 def test_top_rows_per_group(skewed, k):
     doubled = skewed.union(skewed.withColumn("id", F.col("id") - 1))
-    expected = doubled.withColumn("n", F.row_number().over(Window.partitionBy("group").orderBy("id"))).where(f"n <= {k}")
+    expected = doubled.withColumn(
+        "n", F.row_number().over(Window.partitionBy("group").orderBy("id"))
+    ).where(f"n <= {k}")
     assert_rows(ranking.top_per_group(doubled, ["group"], ["id"], k, "n"), tuples(expected))
 
 

@@ -5,13 +5,26 @@ from tests.support import assert_rows, evaluate
 
 
 def test_each_series_is_filled_between_its_own_ends(spark):
-    days = [("a", date(2024, 2, 28)), ("a", date(2024, 3, 1)), ("a", date(2024, 3, 1)), ("a", None), ("b", date(2020, 1, 1))]
+    days = [
+        ("a", date(2024, 2, 28)),
+        ("a", date(2024, 3, 1)),
+        ("a", date(2024, 3, 1)),
+        ("a", None),
+        ("b", date(2020, 1, 1)),
+    ]
     daily = daily_counts(spark.createDataFrame(days, "series string, day date"), "day", "n", ["series"])
     filled = cumulative_counts(fill_calendar(daily, "day", ["n"], ["series"]), "day", "n", "total", ["series"])
     assert_rows(filled, [(*days[0], 1, 1), ("a", date(2024, 2, 29), 0, 1), (*days[1], 2, 3), (*days[4], 1, 1)])
 
 
 def test_warping_forgives_pace_but_not_shape(spark):
-    curves = [([0.0, 1.0, 0.0], [0.0, 0.0, 1.0, 1.0, 0.0]), ([1.0], [0.5, 0.25, 1.0]), ([0.0, 1.0], [1.0, 0.0]), ([1.0], [1.0])]
+    curves = [
+        ([0.0, 1.0, 0.0], [0.0, 0.0, 1.0, 1.0, 0.0]),
+        ([1.0], [0.5, 0.25, 1.0]),
+        ([0.0, 1.0], [1.0, 0.0]),
+        ([1.0], [1.0]),
+    ]
     both_ways = curves + [pair[::-1] for pair in curves]
-    assert evaluate(spark, "a array<double>, b array<double>", both_ways, warping_distance("a", "b")) == [0, 1.25, 2, 0] * 2
+    assert evaluate(
+        spark, "a array<double>, b array<double>", both_ways, warping_distance("a", "b")
+    ) == [0, 1.25, 2, 0] * 2

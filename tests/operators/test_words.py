@@ -38,7 +38,9 @@ def test_a_reducer_sees_each_key_once_across_batches(spark, configure, combiner)
     def total(key, values):
         return f"{key}={sum(values)}"
 
-    result = map_reduce(spark.range(0, 500, 1, 3), digits, "key string, n bigint", total, "digit string, sum string", combiner)
+    result = map_reduce(
+        spark.range(0, 500, 1, 3), digits, "key string, n bigint", total, "digit string, sum string", combiner
+    )
     expected = Counter()
     for number in range(500):
         for key, value in digits({"id": number}):

@@ -49,10 +49,12 @@ def crawl(land):
 
     listing_a = "".join(entry_a(*entry) for entry in [(1, "누수"), (1, "누수"), (2, "누수"), (3, "other"), (4, ""), (5, "")])
     comments = comment_c("") + comment_c("<span class=date_time> 01.05 <i>10:00</i></span>")
-    pager = "<div class='bottom_paging_box iconpaging'><em>30</em><a> 12 </a><a>9</a><a>1234567890</a></div>"
+    links = "<em>30</em><a href='?page=12'> 12 </a><a href='?page=2'>2</a><a>1234567890</a>"
+    pager = f"<div class='bottom_paging_box iconpaging'>{links}</div>"
+    replies = "<dd id=small_cmt_1>x<dd id=small_cmt_2><dd>no"
     pages_a = {
         "list": f"<table>{listing_a}<tr><td><a class=bsubject href=notice></table>",
-        "view?No=1": "<span class=countGroup>1|2024.01.05 (금) 10:00</span><dd id=small_cmt_1>x<dd id=small_cmt_2><dd>no",
+        "view?No=1": "<span class=countGroup>1|2024.01.05 (금) 10:00</span>" + replies,
         "view?No=2": "<span class=countGroup>2024.01.04(목)09:00</span>",
         "view?No=3": "Too many requests",
         "view?No=4": None,
@@ -65,7 +67,9 @@ def crawl(land):
         "board/view/?id=garage&no=3": "<span class=gall_date>01.05</span>",
     }
     sites = {"forum_a": pages_a, "forum_c": pages_c}
-    return land(crawl_pages=[fetch(site, f"https://f/{url}", html) for site in sites for url, html in sites[site].items()])
+    return land(
+        crawl_pages=[fetch(site, f"https://f/{url}", html) for site in sites for url, html in sites[site].items()]
+    )
 
 
 @pytest.mark.parametrize("query", STATED)
@@ -83,7 +87,9 @@ def test_whatever_a_post_page_of_the_first_forum_lacks_is_empty(spark, crawl, tm
     posts = queries.forum_a_extract(spark, crawl, str(tmp_path)).drop("listing_url", "post_url")
     twice = [("2024.01.05", "10:00", "누수", "", "x\n")] * 2
     assert_rows(posts, [*twice, ("2024.01.04", "09:00", "누수", "", ""), ("", "", "other", "", "")])
-    assert part_files(tmp_path)[0].read_bytes().startswith(b"\xef\xbb\xbflisting_url,") and len(written_csv(tmp_path)) == 4
+    assert part_files(tmp_path)[0].read_bytes().startswith(b"\xef\xbb\xbflisting_url,") and len(
+        written_csv(tmp_path)
+    ) == 4
 
 
 def test_the_third_forum_has_stand_ins_and_drops_a_page_without_its_timestamp(spark, crawl):
@@ -100,6 +106,7 @@ def test_the_state_of_the_crawl(spark, crawl):
     assert_rows(queries.forum_pager_counts(spark, crawl).drop("url"), [(12, False), (0, False)])
     unfetched = [("forum_a", "https://f/view?No=4", 1, 1), ("forum_a", "https://f/view?No=5", 1, 0)]
     assert_rows(queries.forum_unfetched_posts(spark, crawl), unfetched)
+    assert_rows(queries.forum_unfetched_listings(spark, crawl), [("forum_c", "https://f/board/lists/?page=12", 1, 0)])
 
 
 def test_a_topic_restarts_from_any_stage_without_the_pages(spark, crawl, land, tmp_path):
@@ -143,10 +150,10 @@ def test_a_surge_raises_one_alert_and_steady_or_recollected_posts_none(spark, la
     def day(number):
         return date(2024, 1, 1) + timedelta(number)
 
-    per_day = [2] * 20 + [12, 30, 2]
+    per_day = [8] * 20 + [40, 60, 8]
     posts = [post(f"{day(n):%Y.%m.%d}", body=str(copy)) for n, count in enumerate(per_day) for copy in range(count)]
     posts += [post("2024.01.10", "가람EV 소음", comments="x\n" * replies) for replies in range(4)]
     scores = queries.forum_issue_alerts(spark, land(forum_posts=numbered(posts)), str(tmp_path))
     assert scores.count() == 24 and scores.where("score >= 3").count() == 2
     alerts = spark.read.parquet(str(tmp_path / "issue_alerts"))
-    assert_rows(alerts, [("아이오닉", "누수", day(20), 12, 0, 10.0)])
+    assert_rows(alerts, [("아이오닉", "누수", day(20), 40, 0, 4.0)])

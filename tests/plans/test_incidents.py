@@ -40,7 +40,9 @@ def geocodes(*requests):
 def crawl(land):
     sourced = row(1, 1, links=VIEW + "<a href='//news/a?b=1&amp;c'>View Source</a>")
     pages = [
-        results("day=2024-01-05", sourced, "<tr><td>short", row(2, links="none"), row("N/A", address=" "), row(1, "N/A")),
+        results(
+            "day=2024-01-05", sourced, "<tr><td>short", row(2, links="none"), row("N/A", address=" "), row(1, "N/A")
+        ),
         results("day=2023-12-31", row(1, 7), row(3, 1), at="2023-12-31T23:59"),
         results("day=2023-11-01", row(3, 9), row(4), at="2023-11-02T00:00"),
     ]
@@ -49,7 +51,10 @@ def crawl(land):
 
 def test_skipped_rows_are_recorded_and_keep_their_numbers(spark, crawl, tmp_path):
     found = queries.incident_extract(spark, crawl, str(tmp_path), month="2024-01")
-    links = [(1, "https://site/incident/1", "https://news/a?b=1&c"), *[(n, "https://site/incident/1", "") for n in (4, 5)]]
+    links = [
+        (1, "https://site/incident/1", "https://news/a?b=1&c"),
+        *[(n, "https://site/incident/1", "") for n in (4, 5)],
+    ]
     assert_rows(found.select("row_pos", "incident_link", "source_link"), links)
     skipped = [(row["row_pos"], row["reason"]) for row in written_json(tmp_path / "skipped_rows")]
     assert skipped == [(2, "cell_count"), (3, "incident_link")]
@@ -62,6 +67,12 @@ def test_a_range_of_days_is_inclusive_and_an_empty_result_writes_no_file(spark,
     assert not (tmp_path / "collected").exists()
 
 
+def test_an_empty_result_does_not_leave_the_reports_of_an_earlier_run(spark, crawl, tmp_path):
+    for month in ("2024-01", "2024-02"):
+        queries.incident_extract(spark, crawl, str(tmp_path), month=month)
+    assert written_csv(tmp_path / "collected") == []
+
+
 def test_loading_twice_leaves_one_typed_and_geocoded_copy(spark, crawl, tmp_path):
     for _ in range(2):
         loaded = queries.incident_table_load(spark, crawl, str(tmp_path))
@@ -74,7 +85,9 @@ def test_a_load_that_multiplies_rows_fails(spark, crawl, tmp_path):
     queries.incident_extract(spark, crawl, str(tmp_path))
     repeated = spark.createDataFrame([("1 Elm St, Town, State", 1.0, 2.0)] * 2, ["address", "latitude", "longitude"])
     with pytest.raises(LoadError):
-        tables.load_incidents(spark, str(tmp_path / "collected"), repeated, tables.report_table(str(tmp_path / "table")))
+        tables.load_incidents(
+            spark, str(tmp_path / "collected"), repeated, tables.report_table(str(tmp_path / "table"))
+        )
 
 
 def test_the_newest_report_wins_whole_even_when_deliveries_are_replayed(spark, crawl, tmp_path):

@@ -22,7 +22,9 @@ def tables(land):
 
 
 def test_movie_means_are_rounded_by_their_binary_value(spark, tables, tmp_path):
-    assert_rows(queries.movie_mean_rating(spark, tables, str(tmp_path)), [("a", 2.2), ("b", 4.3), ("c", 4.5), ('"d', 1e30)])
+    assert_rows(
+        queries.movie_mean_rating(spark, tables, str(tmp_path)), [("a", 2.2), ("b", 4.3), ("c", 4.5), ('"d', 1e30)]
+    )
     assert written_lines(tmp_path / "mean_ratings")[1:] == ["a\t2.2", "b\t4.3", "c\t4.5"]
 
 

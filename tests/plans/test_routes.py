@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 
@@ -6,7 +7,7 @@ from gleanery.plans.routes import queries
 from gleanery.plans.routes.school_run import school_routes
 from gleanery.plans.routes.stops import homes_of
 from gleanery.sources.landing import read_table
-from tests.support import assert_matches_sql, numbered, records, written_csv
+from tests.support import assert_matches_sql, numbered, records, written_csv, written_json
 
 
 def on_meridian(columns, *rows):
@@ -16,7 +17,9 @@ def on_meridian(columns, *rows):
 
 @pytest.fixture(scope="module")
 def tables(land):
-    stops = [(1, 9, 0.0), (2, 1, 0.1), (1, 9, 0.0), (1, 1, 1.0), (1, 9, None), (3, 1, 0.0), (3, 1, 4.0), (2, 2, math.nan)]
+    stops = [
+        (1, 9, 0.0), (2, 1, 0.1), (1, 9, 0.0), (1, 1, 1.0), (1, 9, None), (3, 1, 0.0), (3, 1, 4.0), (2, 2, math.nan)
+    ]
     stops += [(4, 7, 0.2), (5, 2, 0.3), (6, None, 50.0)]
     places = [("home", 1, 0.0), ("home", 1, 50.0), ("home", 7, None), ("home", 7, 0.0)]
     places += [("school", 1, 3.0), ("school", 1, 2.0), ("school", 2, 9100.0)]
@@ -66,5 +69,17 @@ def test_stops_keep_their_file_order_and_a_missing_school_file_is_empty(spark, t
     stop_file = tmp_path / "stops.csv"
     stop_file.write_text('path_id,school_id,address,latitude,longitude\n1,1,"z, z",0,0\n1,1,,0.02,0\n1,1,a,0.01,0\n')
     places, nodes, edges = (read_table(spark, tables, name) for name in ("places", "road_nodes", "road_edges"))
-    routes = school_routes(homes_of(places), str(stop_file), str(tmp_path / "none.csv"), nodes, edges, str(tmp_path / "out"))
+    routes = school_routes(
+        homes_of(places), str(stop_file), str(tmp_path / "none.csv"), nodes, edges, str(tmp_path / "out")
+    )
     assert summary(routes) == {1: (1, 2, 1, 150.0, [(1, 0), (1, 1), (1, 2)])}
+
+
+def test_the_map_is_geojson_with_longitude_first(spark, tables, tmp_path):
+    queries.route_map_features(spark, tables, str(tmp_path))
+    features = written_json(tmp_path / "map_features")
+    kinds = Counter(feature["properties"]["kind"] for feature in features)
+    assert kinds == {"home": 1, "school": 1, "stop": 9, "leg_to_stop": 2, "leg_to_school": 2}
+    line = {"type": "LineString", "coordinates": [[0, 0], [0, 0.01], [0, 0.02], [0, 0.03]]}
+    properties = {"kind": "leg_to_school", "path_id": 2, "item": 1, "color": "green"}
+    assert {"type": "Feature", "geometry": line, "properties": properties} in features

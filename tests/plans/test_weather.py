@@ -25,12 +25,19 @@ def tables(land):
         detail("first", night="&minus;4&deg;", morning="+41°", day="n/a"),
         detail("other", night="99"),
     ]
-    return land(crawl_pages=pages, taxi_trips=[trip(f"2024-02-{time}") for time in ("01 05:59", "29 06:00", "02 06:00")])
+    return land(
+        crawl_pages=pages, taxi_trips=[trip(f"2024-02-{time}") for time in ("01 05:59", "29 06:00", "02 06:00")]
+    )
 
 
 def test_trips_meet_the_weather_of_their_own_date(spark, tables):
     first, last = date(2024, 2, 1), date(2024, 2, 29)
-    expected = [(first, "Night", -20.0, 1), (first, "Morning", 5.0, 0), (last, "Night", None, 0), (last, "Morning", None, 1)]
+    expected = [
+        (first, "Night", -20.0, 1),
+        (first, "Morning", 5.0, 0),
+        (last, "Night", None, 0),
+        (last, "Morning", None, 1),
+    ]
     expected += [(day, part, None, 0) for day in (first, last) for part in ("Day", "Evening")]
     assert_rows(queries.weather_day_part_demand(spark, tables), expected)
 

@@ -3,7 +3,8 @@ from tests.support import assert_rows, numbered
 
 
 def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
-    story = "<html lang=EN-gb><title>Site</title><nav><p>menu</nav><article><h1>Head</h1><p>a \n b<p> <p>c</article><p>ad"
+    story = "<html lang=EN-gb><title>Site</title><nav><p>menu</nav>"
+    story += "<article><h1>Head</h1><p>a \n b<p> <p>c</article><p>ad"
     pages = [
         ("http://www.News.example/a/?utm_source=feed&id=1#top", "<article><p>first draft"),
         ("https://m.news.example/a?id=1&ref=x", story),

@@ -13,7 +13,9 @@ from gleanery.sources.parquet_files import month_range, scan_month_range, scan_o
 from gleanery.sources.text_files import scan_key_values, scan_text, write_text
 from tests.support import assert_rows, part_files, tuples, written_csv, written_json, written_lines
 
-AWKWARD = ["누수 🚗", "a\r\nb", "\r", "\n", " x ", "#x", '"', '""', 'a\\"', "\\", "a,b", "\ufeffx", "\0", "null", "y" * 300_000]
+AWKWARD = [
+    "누수 🚗", "a\r\nb", "\r", "\n", " x ", "#x", '"', '""', 'a\\"', "\\", "a,b", "\ufeffx", "\0", "null", "y" * 300_000
+]
 
 
 def test_csv_keeps_every_value_and_starts_each_file_with_a_bom(spark, tmp_path):
@@ -42,7 +44,9 @@ def test_a_spreadsheet_export_is_read_with_inferred_types(spark, tmp_path):
 
 
 def test_fields_are_picked_by_position_from_latin_1(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('"4","x","caf\xe9\r""!"" ","extra"\n"","y",""\n"n/a","z","\xa0"\n'.encode("latin-1"))
+    (tmp_path / "a.csv").write_bytes(
+        '"4","x","caf\xe9\r""!"" ","extra"\n"","y",""\n"n/a","z","\xa0"\n'.encode("latin-1")
+    )
     picked = scan_csv_positional(spark, str(tmp_path), {2: "text string", 0: "code int"}, "latin-1")
     assert tuples(picked) == [('café\r"!" ', 4), (None, None), ("\xa0", None)]
 
@@ -56,7 +60,9 @@ def test_a_history_matches_columns_by_name_and_never_rewrites_files(spark, tmp_p
         append_history(spark.createDataFrame([("u", title)], "url string, title string"), str(folder))
     (folder / "_temporary").mkdir()
     (folder / "_temporary" / "part-0.csv").write_text("title\nof an interrupted write\n")
-    assert_rows(scan_history(spark, str(folder), schema), [(1, "first", None), (None, "second", "u"), (None, "third", "u")])
+    assert_rows(
+        scan_history(spark, str(folder), schema), [(1, "first", None), (None, "second", "u"), (None, "third", "u")]
+    )
     assert (folder / "old.csv").read_text() == "\ufefftitle,id\nfirst,1\n"
 
 

@@ -42,7 +42,9 @@ def test_replacing_leaves_one_copy(table, rows, recreate):
     assert_rows(replace_table(rows((2, 2)), table, recreate), [(2, 2)])
 
 
-@pytest.mark.parametrize("load, bad", [(append_table, [(1, 2)]), (append_table, [(None, 2)]), (replace_table, [(3, 1), (3, 2)])])
+@pytest.mark.parametrize(
+    "load, bad", [(append_table, [(1, 2)]), (append_table, [(None, 2)]), (replace_table, [(3, 1), (3, 2)])]
+)
 def test_a_broken_key_stops_the_load_before_it_writes(spark, table, rows, load, bad):
     append_table(rows((1, 1)), table)
     with pytest.raises(LoadError):

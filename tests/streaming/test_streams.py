@@ -36,7 +36,10 @@ def feed(land, tmp_path):
 
 def test_taxi_demand(spark, feed, tmp_path):
     table = totals.demand_table(str(tmp_path / "demand"))
-    deliveries = [[trip("2024-01-05 18:10"), trip("2088-01-01 00:00")], [trip("2024-01-05 18:50", 20), trip("2024-01-05", 0)]]
+    deliveries = [
+        [trip("2024-01-05 18:10"), trip("2088-01-01 00:00")],
+        [trip("2024-01-05 18:50", 20), trip("2024-01-05", 0)],
+    ]
     feed("taxi_trips", deliveries, lambda inbox, checkpoint: totals.start_taxi_demand(spark, inbox, table, checkpoint))
     assert_rows(table.read(spark), [(datetime(2024, 1, 5, 18), 2, 15.0, 2.0), (datetime(2088, 1, 1), 1, 10.0, 2.0)])
 
@@ -46,14 +49,20 @@ def test_product_ratings(spark, feed, tmp_path):
     lines = [["u,a,5,1", "u,a,5,1", "u,b,1,1", 'u,"unclosed'], ["user,product,rating,time", "u,a,2,1"]]
     deliveries = [[{"dataset": "products", "line": line} for line in delivery] for delivery in lines]
     deliveries[0].append({"dataset": "movies", "line": "u,a,1,1"})
-    feed("file_lines", deliveries, lambda inbox, checkpoint: totals.start_product_ratings(spark, inbox, table, checkpoint))
+    feed(
+        "file_lines",
+        deliveries,
+        lambda inbox, checkpoint: totals.start_product_ratings(spark, inbox, table, checkpoint),
+    )
     assert_rows(table.read(spark), [("a", 3, 4.0), ("b", 1, 1.0)])
 
 
 def test_post_trend(spark, feed, tmp_path):
     history, trend = str(tmp_path / "history"), str(tmp_path / "trend")
     deliveries = [[post("2024.02.01"), post("undated")], [post("2023.11.01"), post("2023.11.01")]]
-    feed("forum_posts", deliveries, lambda inbox, state: post_trend.start_post_trend(spark, inbox, history, trend, state))
+    feed(
+        "forum_posts", deliveries, lambda inbox, state: post_trend.start_post_trend(spark, inbox, history, trend, state)
+    )
     expected = [("forum_a", date(2023, 11, 1), 2, 2), ("forum_a", date(2024, 2, 1), 1, 3)]
     assert_rows(post_trend.read_trend(spark, trend), expected)
     assert spark.read.parquet(history).count() == 4
@@ -67,7 +76,9 @@ def test_gdp_snapshots(spark, feed, tmp_path):
         return gdp_snapshots.start_gdp_snapshots(spark, inbox, str(regions), table, reports, checkpoint)
 
     feed("crawl_pages", [[NEWER], [OLDER]], start)
-    assert_rows(gdp_snapshots.regional_overview(spark, table, reports), [("West", 5, 1, 100.0, 10), ("Other", 5, 0, 1.01, 10)])
+    assert_rows(
+        gdp_snapshots.regional_overview(spark, table, reports), [("West", 5, 1, 100.0, 10), ("Other", 5, 0, 1.01, 10)]
+    )
 
 
 def test_incident_alerts(spark, feed, tmp_path):
@@ -76,7 +87,10 @@ def test_incident_alerts(spark, feed, tmp_path):
     spots = {"here": (0, -180), "near": (0.001, 180), "far": (1, 180)}
     requests = geocodes(*[(f"{name}, Town, State", position) for name, position in spots.items()])
     book = address_book(spark.createDataFrame(requests, SCHEMAS["geocodes"]))
-    reports = [[(1, "near"), (2, "here"), (3, "far"), ("N/A", "here")], [(1, "here"), (2, "near"), (4, "here"), (4, "here")]]
+    reports = [
+        [(1, "near"), (2, "here"), (3, "far"), ("N/A", "here")],
+        [(1, "here"), (2, "near"), (4, "here"), (4, "here")],
+    ]
     deliveries = [[results("day=2024-01-05", *(row(number, address=at) for number, at in page))] for page in reports]
 
     def start(inbox, checkpoint):
@@ -91,5 +105,5 @@ def test_a_replay_arrives_once_and_in_the_wanted_number_of_batches(spark, tmp_pa
     for _ in range(2):
         pace = replay(spark.range(0, 90, 1, 2), inbox, batches=3)
         writer = pace.read(spark, inbox, "id bigint").writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
-        wait_for([pace.start(writer, str(tmp_path / "checkpoint"))])
+        wait_for([pace.start(spark, writer, str(tmp_path / "checkpoint"))])
     assert sizes == [30, 30, 30]

@@ -30,7 +30,7 @@ def test_empty_tables_are_no_error(spark, empty_tables, name):
 def test_each_query_is_a_command():
     parser = build_parser()
     for name, query in all_queries().items():
-        assert parser.parse_args([name, "tables"]).query is query
+        assert parser.parse_args([name, "tables"]).job is query
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, land, tmp_path):
@@ -38,3 +38,11 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, land, tmp_p
     options = ["--keywords", "brake", "tyre", "--columns", "title", "--save", str(tmp_path), "--format", "csv"]
     main(["forum_keyword_search", tables, *options])
     assert [row["row_no"] for row in written_csv(tmp_path)] == ["1"]
+
+
+def test_file_jobs_run_on_plain_files(spark, tmp_path):
+    # Tweets made up for this test.
+    (tmp_path / "tweets.csv").write_bytes(b'"0","1","","","","so so sad"\n"4","2","","","","caf\xe9"\n')
+    result = str(tmp_path / "result")
+    main(["sample_terms", str(tmp_path / "tweets.csv"), "--terms", "1", "--save", result, "--format", "csv"])
+    assert {row["label"]: row["term"] for row in written_csv(result)} == {"negative": "so", "positive": "café"}

@@ -90,6 +90,10 @@ class TestGdp:
     def test_leading_economies(self, run, snapshots):
         assert_rows(run("gdp_region_top5_report"), self.regions(snapshots))
 
+    def test_unmapped_countries(self, run, snapshots):
+        unmapped = Counter(row["country"] for row in snapshots if row["region"] == "Other")
+        assert_rows(run("gdp_unmapped_countries").select("country", "snapshot_rows"), unmapped.items())
+
     def test_stream(self, run, snapshots):
         newest = self.newest(snapshots)
         regions = [row | {"table_rows": len(snapshots)} for row in self.regions(snapshots) if row["fetch_id"] == newest]
@@ -230,7 +234,9 @@ class TestIncidents:
             distances[house["address"]].append(km)
         for house, incident, _ in pairs_within(houses.values(), incidents, 0.5):
             reported[house["address"]].add(incident["incident_id"])
-        expected = [(at, len(routes[at]), min(distances[at], default=None), len(reported[at] - {None})) for at in houses]
+        expected = [
+            (at, len(routes[at]), min(distances[at], default=None), len(reported[at] - {None})) for at in houses
+        ]
         assert_rows(run("listing_surroundings"), expected)
 
 
@@ -286,6 +292,13 @@ class TestForums:
                 listed.update((site, target) for target in targets if target not in pages)
         assert_rows(run("forum_unfetched_posts"), [(*post, times, attempts[post]) for post, times in listed.items()])
 
+    def test_unfetched_listings(self, run, fetches):
+        pages, attempts = latest(fetches, "forum_c"), Counter(fetch["url"] for fetch in fetches)
+        pagers = {url: fetch["page"].one("div", "bottom_paging_box", "iconpaging") for url, fetch in pages.items()}
+        linked = Counter(urljoin(url, a.get("href")) for url, pager in pagers.items() if pager for a in pager.all("a"))
+        expected = [("forum_c", url, times, attempts[url]) for url, times in linked.items() if url not in pages]
+        assert_rows(run("forum_unfetched_listings"), expected)
+
     def test_history(self, run, fetches, data_dir):
         old = [post | {"post_url": None} for post in stored(data_dir, "forum_posts") if post["forum"] == "forum_c"]
         new = [post | {"row_no": None} for post in sites.forum_posts(fetches, "forum_c")]
@@ -399,7 +412,9 @@ class TestEstimates:
                 assert low <= row[name] <= high
 
     def test_frequent_words_are_all_found_and_nearly_exact(self, run, data_dir):
-        counts = Counter(word for document in stored(data_dir, "documents") for word in (document["text"] or "").split())
+        counts = Counter(
+            word for document in stored(data_dir, "documents") for word in (document["text"] or "").split()
+        )
         total = counts.total()
         reported = {row["word"]: row for row in records(run("frequent_words_approx"))}
         assert reported.keys() >= {word for word, uses in counts.items() if uses >= 0.001 * total}

@@ -32,11 +32,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, block_edges: int =
 
 
 def placed_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges between two different known nodes, with the Z-order number of their start as ``place``."""
-    place = F.when(valid_position(), z_order("latitude", "longitude")).otherwise(0)
-    starts = nodes.select(F.col("node_id").alias("src"), place.alias("place"))
-    ends = nodes.select(F.col("node_id").alias("dst"))
-    return edges.where("src <> dst").join(ends, "dst", "left_semi").join(starts, "src")
+    """The edges between two different known nodes, with their ends' Z-order numbers as ``place`` and ``dst_place``."""
+    places = nodes.select("node_id", F.when(valid_position(), z_order("latitude", "longitude")).otherwise(0))
+    starts, ends = places.toDF("src", "place"), places.toDF("dst", "dst_place")
+    return edges.where("src <> dst").join(ends, "dst").join(starts, "src")
 
 
 def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

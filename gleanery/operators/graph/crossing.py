@@ -102,7 +102,7 @@ def _progress(labels: DataFrame) -> DataFrame:
 def _extend(network: RoadNetwork, frontier: DataFrame) -> DataFrame:
     """Carry each label through the tiles at its node, other than the one it came through, and note the new hop."""
     seeds = (
-        frontier.join(network.cut_members, ["component", "node"])
+        frontier.join(network.cut_members, ["component", "node", "backward"])
         .where("NOT part <=> try_element_at(hops, if(backward, 1, -1)).part")
         .selectExpr("*", "node AS entry", "if(backward, from_node, to_node) AS goal")
     )

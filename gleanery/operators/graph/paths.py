@@ -78,13 +78,14 @@ def distances_to_nearest(network: RoadNetwork, targets: DataFrame, max_passes: i
         return search_tiles(network, seeds, partial(sweep.reach, borders_only=borders_only), seeds.schema)
 
     if network.cut_members is not None:
-        members, state = members.unionByName(network.cut_members), RollingTable()
+        entered = network.cut_members.where("backward").drop("backward")
+        members, state = members.unionByName(entered), RollingTable()
         for finished in count():
             frontier = labels.where("is_open")
             if frontier.isEmpty():
                 break
             check_passes(finished, max_passes)
-            offers = spread_from(frontier, network.cut_members, borders_only=True)
+            offers = spread_from(frontier, entered, borders_only=True)
             labels = state.save(keep_cheapest(labels, offers, ["node"]))
 
     settled = keep_cheapest(labels, spread_from(labels, members, borders_only=False), ["node"])

@@ -16,10 +16,12 @@ from gleanery.parallel import full_width
 from gleanery.scratch import materialize
 
 TILE_EDGES = 32_768
+HUB_EDGES = 64
 SEARCHES_PER_LANE = 1024
 
 TILE = ["component", "part"]
 PAIR = ["from_node", "to_node"]
+_EDGE = ["component", "src", "dst", "length_m"]
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,8 @@ class RoadNetwork:
     ``edges`` has the tile of each edge and whether its ends are borders, that is, occur in other tiles too. A tile's
     edges are scattered over the partitions, so that all tasks share the work of copying a busy tile.
     ``components`` has one row for each node with an edge, saying whether its component ``is_cut``.
-    ``cut_members`` has a row for each node and tile of the cut components, and is None if there are none.
+    ``cut_members`` has the tiles in which each node of a cut component has outgoing edges or, marked ``backward``,
+    incoming ones. It is None if no component is cut.
     """
 
     nodes: DataFrame
@@ -62,15 +65,21 @@ def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGE
 
 
 def _as_whole_tiles(roads: DataFrame) -> DataFrame:
-    return roads.drop("place").selectExpr("*", "0L AS part", "false AS src_is_border", "false AS dst_is_border")
+    return roads.selectExpr(*_EDGE, "0L AS part", "false AS src_is_border", "false AS dst_is_border")
 
 
 def _cut_into_tiles(roads: DataFrame, tile_edges: int) -> tuple[DataFrame, DataFrame]:
-    """The edges with their parts and borders, and the nodes of each part."""
-    numbered = assign_ids(roads, ["place", "src", "dst"], "number", start=0, by=["component"])
-    cut = numbered.withColumn("part", F.expr(f"number div {tile_edges:d}")).drop("place", "number")
-    members = materialize(cut.select(*TILE, F.explode(F.array("src", "dst")).alias("node")).distinct())
-    borders = members.groupBy("node").agg(F.count("*") > 1)
+    """The edges with their parts and borders, and the nodes from which a search can move within each part.
+
+    An edge lies where it starts, unless it starts at a hub. Then it lies where it ends, which makes the hub a
+    border instead of all its neighbours.
+    """
+    hubs = roads.groupBy("src").count().where(F.col("count") > HUB_EDGES).selectExpr("src", "true AS from_hub")
+    located = lookup(roads, hubs, "src").selectExpr(*_EDGE, "if(from_hub, dst_place, place) AS place")
+    numbered = assign_ids(located, ["place", "src", "dst"], "number", start=0, by=["component"])
+    cut = numbered.selectExpr(*_EDGE, f"number div {tile_edges:d} AS part")
+    members = materialize(cut.selectExpr(*TILE, "stack(2, src, false, dst, true) AS (node, backward)").distinct())
+    borders = members.groupBy("node").agg(F.min("part") < F.max("part"))
     for end in ("src", "dst"):
         cut = lookup(cut, borders.toDF(end, f"{end}_is_border"), end)
     return cut, members

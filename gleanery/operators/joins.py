@@ -1,6 +1,5 @@
 """Joins that hold up when a single key has a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,38 +39,47 @@ def without_ids(rows: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
-    Spark judges skew by the bytes that go into a task, so it misses a key whose output explodes. Here the rows of
-    each crowded key are dealt into blocks on both sides, and every pair of blocks is joined on its own. Only the
-    ``MAX_SALTED_KEYS`` most crowded keys need this, because any other holds a negligible share; they are joined as
-    they are. Both inputs are read twice, so pass stored or cheap ones.
+    Spark measures skew by the bytes that go into a task, so it misses a key whose output explodes. Here the rows of
+    each crowded key are dealt into blocks on both sides, and every pair of blocks is joined on its own. Both inputs
+    are read twice, so pass stored or cheap ones.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.where(F.col(key).isNotNull()).groupBy(key)
-    sizes = sizes.agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    crowded = sizes.where(f"least(left, right) > 0 AND greatest(left, right) > {rows_per_salt:d}")
-    crowded = crowded.orderBy(F.desc(F.col("left").cast("double") * F.col("right"))).take(MAX_SALTED_KEYS)
-    if not crowded:
+    blocks = _blocks_of_crowded_keys(left, right, key, rows_per_salt)
+    if blocks is None:
         return left.join(right, key)
 
-    def blocks(count: int) -> int:
-        return min(MAX_SALTS, math.ceil(count / rows_per_salt))
-
-    spark = left.sparkSession
-    salts = spark.createDataFrame(
-        [(value, blocks(on_left), blocks(on_right)) for value, on_left, on_right in crowded],
-        f"{key} {left.schema[key].dataType.simpleString()}, _left int, _right int",
-    )
-
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        counted = side.join(F.broadcast(salts), key, "left").fillna(1, [own, other])
-        placed = counted.withColumn(own, _row_salt(side, F.col(own)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.repartition(full_width(spark), key, "_left", "_right")
+        return (
+            side.join(F.broadcast(blocks), key, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, _row_salt(side, F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(full_width(side.sparkSession), key, "_left", "_right")
+        )
 
     joined = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [key, "_left", "_right"])
     return joined.drop("_left", "_right")
 
 
+def _blocks_of_crowded_keys(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame | None:
+    """The number of blocks on the ``_left`` and the ``_right`` for each crowded key, or None if there is no such key.
+
+    Only the ``MAX_SALTED_KEYS`` most crowded are listed. Any other has a negligible share and is joined unsalted.
+    """
+    crowded = (
+        left.selectExpr(key, "true AS is_left")
+        .union(right.selectExpr(key, "false"))
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+        .where(f"least(_left, _right) > 0 AND greatest(_left, _right) > {rows_per_salt:d}")
+        .orderBy(F.expr("double(_left) * _right").desc())
+        .limit(MAX_SALTED_KEYS)
+    )
+    blocks = (f"int(least(ceil({side} / {rows_per_salt:d}), {MAX_SALTS})) AS {side}" for side in ("_left", "_right"))
+    listed = crowded.selectExpr(key, *blocks).toArrow()
+    return left.sparkSession.createDataFrame(listed) if listed.num_rows else None
+
+
 def _row_salt(df: DataFrame, salts: Column) -> Column:
     """A salt taken from the row's content, so that a retried task deals its rows the same way."""
     return F.pmod(F.xxhash64(*df.columns), salts).cast("int")

@@ -14,7 +14,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # For tags whose end may be left out: the open elements that a new one ends, and those it does not look beyond.
 IMPLIED_ENDS = {
     "a": ({"a"}, {"li", "td", "th"}),
-    "p": ({"p"}, {"article", "blockquote", "dd", "div", "li", "section", "td", "th"}),
+    "p": ({"p"}, set("article aside blockquote dd div figure footer form header li main nav section td th".split())),
     "li": ({"li"}, {"ol", "ul"}),
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),

@@ -32,7 +32,8 @@ JSONLD_BLOCKS = fields.every("script[type=application/ld+json]", fields.script()
 def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null html is a page without elements.
 
-    Spark cannot push filters or column choices through this step, so apply them to ``pages`` beforehand.
+    No page can fail this step: broken markup is read as far as it goes, and bytes that are not UTF-8 are replaced.
+    Spark cannot push filters or column choices through it, so apply them to ``pages`` beforehand.
     """
     read, found_type = fields.record(**wanted)
     arrow_type = to_arrow_type(found_type)
@@ -43,10 +44,12 @@ def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, PAGES_PER_BATCH):
                 part = batch.slice(start, PAGES_PER_BATCH)
-                found = pa.array([read(Page(html.as_py() or ""), ROOT) for html in part["html"]], arrow_type)
+                texts = ((html or b"").decode(errors="replace") for html in part["html"].to_pylist())
+                found = pa.array([read(Page(text), ROOT) for text in texts], arrow_type)
                 yield pa.record_batch(part.drop_columns("html").columns + found.flatten(), names)
 
-    return spread(pages, PARSE_BYTES_PER_TASK).mapInArrow(parse, schema)
+    as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
+    return spread(as_bytes, PARSE_BYTES_PER_TASK).mapInArrow(parse, schema)
 
 
 def extract_fetches(fetches: DataFrame, **wanted: Field) -> DataFrame:

@@ -10,6 +10,8 @@ from gleanery.scratch import materialize
 
 Order = Sequence[Column | str]
 
+TOP_SALTS = 1024
+
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Order, *totals: Column) -> DataFrame:
     """Each key's least row by ``order`` (nulls first), and any aggregates over all the key's rows.
@@ -35,13 +37,18 @@ def _one_per_key(df: DataFrame, key: Sequence[str], chosen: Column, totals: Sequ
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in column ``name``. ``order`` must break all ties."""
-    # Up to this limit Spark cuts every task's share of a group to k rows before it shuffles them.
-    if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    else:
-        numbered = assign_ids(df, order, name, by=by)
-    return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
+    """The first ``k`` rows of each group, numbered from 1 in column ``name``. ``order`` must break all ties.
+
+    A group is first cut to ``k`` rows within each of ``TOP_SALTS`` sets of partitions, so the task that makes the
+    final choice sees a bounded number of them. For ``k`` up to 1,000, Spark also cuts before each shuffle.
+    """
+
+    def leading(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, place).where(F.col(name) <= k)
+
+    salted = df.withColumn("_salt", F.spark_partition_id() % TOP_SALTS)
+    return leading(leading(salted, [*by, "_salt"]).drop("_salt"), by)
 
 
 def sample_per_class(df: DataFrame, label: str, n: int, seed: int, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES_PER_CORE = 64 << 20
+MAX_SKETCHING_TASKS = 10_000
 
 
 def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
@@ -27,6 +28,14 @@ def _input_bytes(df: DataFrame) -> int:
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read several splits, without a shuffle.
+
+    A group's sketches, one from each task, are all merged in one place. This bounds their number.
+    """
+    return df.coalesce(MAX_SKETCHING_TASKS)
+
+
 def full_width(spark: SparkSession) -> int:
     """The partition count for a shuffle whose tasks compute much from few bytes and so must not be coalesced."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

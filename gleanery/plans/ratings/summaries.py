@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_to_tenth
+from gleanery.parallel import for_sketching
 from gleanery.plans.ratings.lines import accepted, check_movie_lines, check_product_lines
 from gleanery.scratch import checkpoint
 from gleanery.sources.text_files import scan_text, write_text
@@ -37,7 +38,7 @@ def estimate_users(ratings: DataFrame, size_log2: int = SKETCH_SIZE_LOG2) -> Dat
     standard error is ``2 ** (-size_log2 / 2)``. Neither the order of the lines nor repeats change the estimate.
     """
     users = F.theta_sketch_estimate(F.theta_sketch_agg(F.nullif("user", F.lit("")), size_log2))
-    products = ratings.groupBy(F.col("item").alias("prod_id"))
+    products = for_sketching(ratings).groupBy(F.col("item").alias("prod_id"))
     return products.agg(F.count("*").alias("ratings"), users.alias("reviewers"))
 
 

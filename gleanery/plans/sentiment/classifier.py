@@ -1,15 +1,13 @@
-"""Telling positive from negative tweets by their terms, with naive Bayes.
+"""Telling positive from negative tweets by the terms that they contain, with naive Bayes.
 
-Terms are hashed into a fixed number of features. So the model has the same size however many tweets train it,
-training is one pass of partial sums, and scoring needs no shuffle.
+Training is one count per term. Terms are hashed into a fixed number of features, so the model has at most that many
+rows however many tweets train it, and can be broadcast for scoring.
 """
 
+import math
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import terms
@@ -18,44 +16,54 @@ from gleanery.plans.sentiment.tweets import NEGATIVE, POSITIVE
 from gleanery.scratch import checkpoint
 from gleanery.sources.json_files import write_json_lines
 
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 HOLD_OUT_EVERY = 5
 
+# Every term is taken to occur in so many further tweets of average sentiment, so that a rare one says little.
+SMOOTHING_TWEETS = 10
 
-class Classifier(NamedTuple):
-    balanced: NaiveBayesModel
-    positive_share: float
 
+class Model(NamedTuple):
+    """Log odds in favour of a positive tweet: before reading it, and the ``weight`` that each ``feature`` adds."""
 
-def _featurize(tweets: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(tweets.withColumn("terms", terms(F.coalesce("tweet_text", F.lit("")))))
+    prior: float
+    weights: DataFrame
 
 
-def train(tweets: DataFrame) -> Classifier | None:
-    """A model of negative and positive tweets, or None unless there are some of each.
+def _features() -> Column:
+    return F.array_distinct(F.transform(terms("tweet_text"), lambda term: F.pmod(F.xxhash64(term), F.lit(FEATURES))))
 
-    The classes are weighted to equal size. Otherwise the smoothing of the many unused features would make every
-    common word look like a sign of the larger class.
-    """
-    is_positive = F.col("sentiment") == POSITIVE
-    positive_share = tweets.agg(F.avg(is_positive.cast("int"))).first()[0]
-    if positive_share in (None, 0, 1):
+
+def train(tweets: DataFrame) -> Model | None:
+    """A model of negative and positive tweets, or None unless there are some of each."""
+    labelled = tweets.withColumn("is_positive", (F.col("sentiment") == POSITIVE).cast("int"))
+    share = labelled.agg(F.avg("is_positive")).first()[0]
+    if share in (None, 0, 1):
         return None
-    weight = F.when(is_positive, 0.5 / positive_share).otherwise(0.5 / (1 - positive_share))
-    examples = _featurize(tweets).withColumns({"label": is_positive.cast("double"), "weight": weight})
-    return Classifier(NaiveBayes(weightCol="weight").fit(examples), positive_share)
+    prior = math.log(share / (1 - share))
+    positive = F.sum("is_positive") + SMOOTHING_TWEETS * share
+    negative = F.sum(1 - F.col("is_positive")) + SMOOTHING_TWEETS * (1 - share)
+    # Decimals add up to the same score in any order.
+    weight = (F.log(positive / negative) - prior).cast("decimal(8, 6)").alias("weight")
+    return Model(prior, labelled.withColumn("feature", F.explode(_features())).groupBy("feature").agg(weight))
 
 
-def predict(model: Classifier | None, tweets: DataFrame) -> DataFrame:
-    """Add ``score``, the probability that a tweet is positive (0.5 without a model), and the ``predicted`` code."""
+def predict(model: Model | None, tweets: DataFrame) -> DataFrame:
+    """Replace ``tweet_text`` by the probability that it is positive (0.5 without a model) and the ``predicted`` code.
+
+    The other columns must identify a tweet.
+    """
+    identity = [name for name in tweets.columns if name != "tweet_text"]
     if model is None:
-        scored = tweets.withColumn("score", F.lit(0.5))
+        scored = tweets.select(*identity, F.lit(0.5).alias("score"))
     else:
-        balanced = vector_to_array(F.col("probability"))
-        negative, positive = balanced[0] * (1 - model.positive_share), balanced[1] * model.positive_share
-        score = (positive / (negative + positive)).alias("score")
-        scored = model.balanced.transform(_featurize(tweets)).select(*tweets.columns, score)
+        log_odds = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + model.prior
+        scored = (
+            tweets.select(*identity, F.explode_outer(_features()).alias("feature"))
+            .join(F.broadcast(model.weights), "feature", "left")
+            .groupBy(identity)
+            .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+        )
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, POSITIVE).otherwise(NEGATIVE).cast("bigint"))
 
 
@@ -65,12 +73,10 @@ def evaluate_on_held_out(tweets: DataFrame, report_path: str, hold_out_every: in
     The split goes by ``tweet_id``, so that a tweet that was collected twice never lands on both sides.
     """
     labelled = tweets.where(F.col("sentiment").isin(NEGATIVE, POSITIVE))
-    held_out = (F.col("tweet_id") % hold_out_every).eqNullSafe(0)
-    model = train(labelled.where(~held_out))
-    predictions = checkpoint(
-        predict(model, labelled.where(held_out)).select("row_no", "sentiment", "score", "predicted")
-    )
+    is_held_out = (F.col("tweet_id") % hold_out_every).eqNullSafe(0)
+    held_out = labelled.where(is_held_out).select("row_no", "sentiment", "tweet_text")
+    predictions = checkpoint(predict(train(labelled.where(~is_held_out)), held_out))
     report = predictions.selectExpr("count(*) AS held_out", "avg(int(predicted = sentiment)) AS accuracy")
     write_json_lines(report, report_path)
-    log.info("the classifier's accuracy on the held-out tweets is in %s", report_path)
+    log.info("on %s held-out tweets the accuracy is %s", *report.first())
     return predictions

@@ -10,7 +10,7 @@ from gleanery.functions.times import DAY_PARTS, day_part, duration_minutes
 from gleanery.operators.cleaning import first_failure, is_complete, keep_positive
 from gleanery.operators.profiling import QUARTILES, crosstab
 from gleanery.operators.ranking import peak
-from gleanery.parallel import together
+from gleanery.parallel import for_sketching, together
 from gleanery.scratch import checkpoint
 from gleanery.sources.catalog import reconcile_counts
 from gleanery.sources.parquet_files import scan_month_range
@@ -94,7 +94,8 @@ def monthly_quartiles(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> Da
         )
 
     summaries = F.array(*(summary(name, column) for name, column in measures.items())).alias("summaries")
-    return valid_trips(trips).groupBy("file_month").agg(summaries).select("file_month", F.inline("summaries"))
+    months = for_sketching(valid_trips(trips)).groupBy("file_month").agg(summaries)
+    return months.select("file_month", F.inline("summaries"))
 
 
 def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:

@@ -14,15 +14,17 @@ pytest.register_assert_rewrite("tests.support")
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR that whole-table tests read")
+    parser.addoption("--conf", action="append", default=[], metavar="NAME=VALUE", help="a further Spark setting")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
     }
     session = build_session("gleanery tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -96,6 +96,15 @@ def test_a_junction_with_more_edges_than_a_tile(spark):
     check_paths(spark, Roads(nodes, edges), network, [(number, 119 - number) for number in range(120)])
 
 
+@pytest.mark.parametrize("outward", [True, False])
+def test_the_neighbours_of_a_hub_do_not_become_borders(spark, outward):
+    nodes = [node(number, number / 1000) for number in range(300)]
+    spokes = [edge(0, number) if outward else edge(number, 0) for number in range(2, 300)]
+    streets = [edge(number, number + 1) for number in range(299)]
+    network = tile_network(*frames(spark, nodes, spokes + streets), tile_edges=150)
+    assert network.edges.where("dst_is_border").select("dst").distinct().count() < 30
+
+
 def test_paths_far_longer_than_the_straight_line(spark):
     nodes, edges = town(6)
     edges = [street | {"length_m": street["length_m"] * 3000} for street in edges]

@@ -149,6 +149,11 @@ def test_defaults_stand_in_for_absent_but_not_for_empty_elements(spark):
     assert_rows(found, [(1, "", "ko"), (2, "No title", None), (3, "No title", None)])
 
 
+def test_a_page_that_is_not_utf_8_does_not_stop_the_job(spark):
+    latin_1 = spark.createDataFrame([(b"<p>caf\xe9",)], "raw binary").selectExpr("string(raw) AS html")
+    assert_rows(pages.extract(latin_1, body=text("p")), [("caf\N{REPLACEMENT CHARACTER}",)])
+
+
 def test_link_filters(spark):
     html = "<a href=a.csv>1</a><a name=x></a><nav><a href='/data/b.csv'>2</a><a href='/data/?page=07'> 3 </a></nav>"
     df = spark.createDataFrame([("http://h/dir/", html)], "url string, html string")

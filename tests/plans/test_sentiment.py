@@ -39,7 +39,7 @@ def test_characters_outside_latin_1_become_question_marks(spark, land):
 
 
 def test_held_out_labels_never_influence_a_score(spark, land, tmp_path):
-    training = [(4, 1, "lovely day"), (4, None, "lovely"), (0, 2, "awful day"), (2, 3, "awful")]
+    training = [(4, 1, "lovely day"), (4, None, "lovely"), (0, 2, "awful day"), (2, 3, "awful")] * 10
 
     def scores(good, bad):
         held_out = [(good, 5, "lovely"), (good, 10, "lovely"), (bad, 0, "awful"), (bad, 15, None), (good, -5, "unseen")]
@@ -52,6 +52,11 @@ def test_held_out_labels_never_influence_a_score(spark, land, tmp_path):
     assert written_json(tmp_path / "accuracy") == [{"held_out": 5, "accuracy": 0.8}]
 
 
+def test_a_term_that_was_seen_once_moves_the_score_only_a_little(spark, land):
+    tables = land(tweets=tweets((4, 1, "lovely"), (0, 2, "awful"), (0, 5, "awful")))
+    assert 0.4 < queries.sentiment_classifier(spark, tables).first()["score"] < 0.5
+
+
 def test_common_words_do_not_drown_a_small_class(spark, land):
     filler = "some words that every tweet has"
     training = [(4, 1, f"lovely {filler}")] * 90 + [(0, 1, f"awful {filler}")] * 10

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -74,9 +75,17 @@ def assert_matches_sql(spark, query, data_dir):
     expected = connection.sql(statement)
     result = query(spark, data_dir)
     assert result.columns == list(expected.columns)
+    assert_scalable(result)
     assert_rows(result, expected.fetchall())
 
 
+def assert_scalable(df):
+    """No join without keys, and no Python that runs one row at a time."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    return df
+
+
 def part_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 

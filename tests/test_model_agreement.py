@@ -17,7 +17,7 @@ from gleanery.sources.landing import table_path
 from tests.models import sites
 from tests.models.geography import Roads, is_valid, pairs_within
 from tests.models.html import latest, parse, table_grid
-from tests.support import assert_rows, records, stored
+from tests.support import assert_rows, assert_scalable, records, stored
 
 FORUMS = ["forum_a", "forum_b", "forum_c"]
 PARTS = ["Night", "Morning", "Day", "Evening"]
@@ -26,7 +26,7 @@ PARTS = ["Night", "Morning", "Day", "Evening"]
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
     queries = all_queries()
-    return lambda name: queries[name](spark, data_dir)
+    return lambda name: assert_scalable(queries[name](spark, data_dir))
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """Counting the words of a text column."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,8 @@ from gleanery.functions.text import terms, words
 from gleanery.operators.ranking import top_per_group
 from gleanery.scratch import checkpoint
 
+BYTES_PER_SLICE = 4 << 20
+
 
 def word_count(df: DataFrame, text: str) -> DataFrame:
     """Each ``word`` with its number of ``occurrences``."""
@@ -28,24 +31,28 @@ def top_terms(df: DataFrame, label: str, text: str, k: int, stop_words: Sequence
 def frequent_words(df: DataFrame, text: str, support: float, error: float) -> DataFrame:
     """Every word that makes up at least ``support`` of all words, without shuffling the rare ones.
 
-    Each batch of texts passes on only the words above ``error`` of that batch, at most ``1 / error`` of them. So an
+    Each slice of texts passes on only the words above ``error`` of that slice, at most ``1 / error`` of them. So an
     ``estimate`` is never too high and falls short by at most ``error * total_words``, and no word below
     ``support - error`` is reported.
     """
     if not 0 < error < support:
         raise ValueError("error must lie between 0 and support")
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pc.value_counts(pc.utf8_split_whitespace(batch.column(0)).flatten())
-            counted = counted.filter(pc.not_equal(counted.field("values"), ""))
-            total = pc.sum(counted.field("counts"), min_count=0).as_py()
-            kept = counted.filter(pc.greater(counted.field("counts"), int(error * total)))
-            yield pa.record_batch(kept.flatten(), ["word", "estimate"])
-            yield pa.record_batch([pa.nulls(1, batch.column(0).type), pa.array([total])], ["word", "estimate"])
-
-    partial = df.select(text).mapInArrow(count_batches, "word string, estimate bigint")
-    sums = checkpoint(partial.groupBy("word").agg(F.sum("estimate").alias("estimate")))
+    counts = df.select(text).mapInArrow(partial(_count_slices, error=error), "word string, estimate bigint")
+    sums = checkpoint(counts.groupBy("word").agg(F.sum("estimate").alias("estimate")))
     total = sums.where("word IS NULL").select("estimate").scalar()
     estimates = sums.where("word IS NOT NULL").withColumn("total_words", total)
     return estimates.where(F.col("estimate") >= F.col("total_words") * (support - error))
+
+
+def _count_slices(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
+    """For each slice of whole texts: the counts of its common words, and its number of words under a null word."""
+    for batch in batches:
+        texts = batch.column(0)
+        step = max(1, len(texts) * BYTES_PER_SLICE // max(1, texts.nbytes))
+        for start in range(0, len(texts), step):
+            counted = pc.value_counts(pc.utf8_split_whitespace(texts.slice(start, step)).flatten())
+            counted = counted.filter(pc.not_equal(counted.field("values"), ""))
+            total = pc.sum(counted.field("counts"), min_count=0).as_py()
+            common = counted.filter(pc.greater(counted.field("counts"), int(error * total)))
+            yield pa.record_batch(common.flatten(), ["word", "estimate"])
+            yield pa.record_batch([pa.nulls(1, texts.type), pa.array([total])], ["word", "estimate"])

@@ -3,14 +3,14 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import DAY_PARTS, day_part, duration_minutes
 from gleanery.operators.cleaning import first_failure, is_complete, keep_positive
 from gleanery.operators.profiling import QUARTILES, crosstab
 from gleanery.operators.ranking import peak
-from gleanery.parallel import for_sketching, together
+from gleanery.parallel import for_sketching
 from gleanery.scratch import checkpoint
 from gleanery.sources.catalog import reconcile_counts
 from gleanery.sources.parquet_files import scan_month_range
@@ -101,23 +101,27 @@ def monthly_quartiles(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> Da
 def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:
     """Write the rejected trips with their reason, and return the count and share of each outcome per monthly file.
 
-    Fails unless the clean trips and the rejected ones on disk add up to the input.
+    The clean trips are counted while the others are written, so all columns are read only once. The job fails
+    unless that count and the rejected trips on disk add up to the input.
     """
     spark = trips.sparkSession
-    judged = trips.withColumn("reason", first_failure(_checks(trips)))
-    outcomes = judged.groupBy("file_month", F.coalesce("reason", F.lit("clean")).alias("outcome"))
-    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("file_month"))
-
-    def set_aside() -> int:
-        judged.where("reason IS NOT NULL").write.parquet(rejected_path, mode="overwrite")
-        return spark.read.schema(judged.schema).parquet(rejected_path).count()
-
-    def count_outcomes() -> DataFrame:
-        return checkpoint(outcomes.agg(F.count("*").alias("trips")).withColumn("share", share))
-
-    audit, rejected, total = together(spark, count_outcomes, set_aside, trips.count)
-    clean = audit.where("outcome = 'clean'").agg(F.sum("trips")).first()[0] or 0
-    reconcile_counts(total, clean + rejected)
+    checked, seen = trips.withColumn("reason", first_failure(_checks(trips))), Observation()
+    rejects = checked.observe(seen, F.count_if(F.isnull("reason")).alias("clean")).where("reason IS NOT NULL")
+    rejects.write.parquet(rejected_path, mode="overwrite")
+
+    # Every delivered trip starts out clean, and each rejected one moves from there to its reason.
+    delivered = trips.selectExpr("file_month", "'clean' AS outcome", "1 AS trips")
+    moved = spark.read.schema(rejects.schema).parquet(rejected_path)
+    moved = moved.selectExpr("file_month", "stack(2, 'clean', -1, reason, 1)")
+    audit = checkpoint(
+        delivered.union(moved)
+        .groupBy("file_month", "outcome")
+        .agg(F.sum("trips").alias("trips"))
+        .where("trips <> 0")
+        .withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("file_month")))
+    )
+    total, rejected = audit.selectExpr("sum(trips)", "sum(trips) FILTER (WHERE outcome <> 'clean')").first()
+    reconcile_counts(total or 0, seen.get["clean"] + (rejected or 0))
     return audit
 
 

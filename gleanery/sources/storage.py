@@ -10,7 +10,7 @@ BOM = "\ufeff"
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for ``path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:

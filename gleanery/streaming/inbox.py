@@ -1,6 +1,7 @@
 """Reading an inbox of Parquet files as a stream, and filling one from a stored table."""
 
 import math
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gleanery.sources.storage import exists
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,22 +38,23 @@ class Pace:
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A query copies the session's settings as it starts, so the session's own value can be put back at once.
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+        with _starting:
+            usual = spark.conf.get(_PARTITIONS)
+            spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            finally:
+                spark.conf.set(_PARTITIONS, usual)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Block until the queries have ended. If one fails, the others are stopped and its error is raised."""
-    queries = list(queries)
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 

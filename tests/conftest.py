@@ -21,7 +21,7 @@ def pytest_addoption(parser):
 def spark(request, tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),

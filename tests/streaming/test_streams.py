@@ -5,12 +5,13 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gleanery.operators.geocoding import address_book
 from gleanery.plans.gdp.snapshots import snapshot_table
 from gleanery.sources.landing import SCHEMAS, table_path
 from gleanery.streaming import gdp_snapshots, incident_alerts, post_trend, totals
-from gleanery.streaming.inbox import replay, wait_for
+from gleanery.streaming.inbox import Pace, replay, wait_for
 from tests.plans.test_forums import post
 from tests.plans.test_gdp import NEWER, OLDER
 from tests.plans.test_incidents import geocodes, results, row
@@ -107,3 +108,14 @@ def test_a_replay_arrives_once_and_in_the_wanted_number_of_batches(spark, tmp_pa
         writer = pace.read(spark, inbox, "id bigint").writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
         wait_for([pace.start(spark, writer, str(tmp_path / "checkpoint"))])
     assert sizes == [30, 30, 30]
+
+
+def test_a_failing_stream_stops_one_that_would_run_for_ever(spark, tmp_path):
+    inbox, pace = str(tmp_path / "inbox"), Pace(every="1 second")
+    replay(spark.range(2), inbox)
+    rows = pace.read(spark, inbox, "id bigint")
+    healthy = pace.start(spark, rows.writeStream.format("noop"), str(tmp_path / "healthy"))
+    failing = pace.start(spark, rows.writeStream.foreachBatch(lambda *_: 1 / 0), str(tmp_path / "failing"))
+    with pytest.raises(StreamingQueryException):
+        wait_for([healthy, failing])
+    assert not healthy.isActive

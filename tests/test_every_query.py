@@ -1,6 +1,6 @@
 """What must hold for all queries alike."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from gleanery.cli import build_parser, main
 from gleanery.registry import all_queries
@@ -17,14 +17,12 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_tables(land):
-    return land()
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_are_no_error(spark, empty_tables, name):
-    assert len(all_queries()[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_all_queries_accept_empty_tables_and_can_share_a_session(spark, land):
+    queries, empty_tables, settings = all_queries(), land(), spark.conf.getAll
+    with ThreadPoolExecutor(6) as pool:
+        sizes = pool.map(lambda query: len(query(spark, empty_tables).collect()), queries.values())
+    assert dict(zip(queries, sizes)) == dict.fromkeys(queries, 0) | ROWS_WITHOUT_INPUT
+    assert spark.conf.getAll == settings
 
 
 def test_each_query_is_a_command():

@@ -23,6 +23,23 @@ def pair_statistics(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     The table is read once, and each task sends one small row per unordered pair into the only shuffle.
     """
+    r = F.try_divide("cov", F.sqrt("var_a") * F.sqrt("var_b"))
+
+    def direction(source: str, target: str) -> Column:
+        slope = F.try_divide("cov", f"var_{source}")
+        intercept = F.col(f"mean_{target}") - slope * F.col(f"mean_{source}")
+        ends = F.col(source).alias("pos_a"), F.col(target).alias("pos_b")
+        return F.struct(*ends, slope.alias("slope"), intercept.alias("intercept"))
+
+    directions = F.slice(F.array(direction("a", "b"), direction("b", "a")), 1, F.expr("if(a = b, 1, 2)"))
+    clamped = F.when((F.abs(r) > 1) | F.expr("a = b"), F.signum(r)).otherwise(r)
+    names = F.lit(list(measures))
+    pairs = _pair_moments(df, measures).select("n", clamped.alias("r"), F.inline(directions))
+    return pairs.select(F.get(names, "pos_a").alias("col_a"), F.get(names, "pos_b").alias("col_b"), "*")
+
+
+def _pair_moments(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Count, means, variances and covariance for each pair of places ``a <= b`` in the list of measures."""
     finite = (f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)" for name in measures)
     rows = df.selectExpr(f"array({', '.join(finite)}) AS row")
     # One row without values makes every pair appear, even for an empty table.
@@ -34,7 +51,7 @@ def pair_statistics(df: DataFrame, measures: Sequence[str]) -> DataFrame:
         .where("a <= b")
         .selectExpr("a", "b", "nvl2(row[b], row[a], NULL) AS x", "nvl2(row[a], row[b], NULL) AS y")
     )
-    moments = pairs.groupBy("a", "b").agg(
+    return pairs.groupBy("a", "b").agg(
         F.count("x").alias("n"),
         F.avg("x").alias("mean_a"),
         F.avg("y").alias("mean_b"),
@@ -42,20 +59,6 @@ def pair_statistics(df: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.var_pop("y").alias("var_b"),
         F.when(varies("x") & varies("y"), F.covar_pop("x", "y")).alias("cov"),
     )
-    r = F.try_divide("cov", F.sqrt("var_a") * F.sqrt("var_b"))
-
-    def direction(source: str, target: str) -> Column:
-        slope = F.try_divide("cov", f"var_{source}")
-        intercept = F.col(f"mean_{target}") - slope * F.col(f"mean_{source}")
-        ends = F.col(source).alias("pos_a"), F.col(target).alias("pos_b")
-        return F.struct(*ends, slope.alias("slope"), intercept.alias("intercept"))
-
-    directions = F.slice(F.array(direction("a", "b"), direction("b", "a")), 1, F.expr("if(a = b, 1, 2)"))
-    clamped = F.when((F.abs(r) > 1) | F.expr("a = b"), F.signum(r)).otherwise(r)
-    names = F.lit(list(measures))
-    return moments.select("n", clamped.alias("r"), F.inline(directions)).select(
-        F.get(names, "pos_a").alias("col_a"), F.get(names, "pos_b").alias("col_b"), "*"
-    )
 
 
 def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:

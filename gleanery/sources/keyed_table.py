@@ -61,6 +61,7 @@ class KeyedTable:
         return scan_or_empty(spark, f"{self.location}/{folder}", f"{self.schema}, bucket int")
 
     def _publish(self, spark: SparkSession) -> None:
-        writer = self._scan(spark, "staged").hint("rebalance", "bucket").write.partitionBy("bucket")
+        # Ranges give each bucket few files and still split a large one, also where a stream turns adaptive plans off.
+        writer = self._scan(spark, "staged").repartitionByRange("bucket", *self.key).write.partitionBy("bucket")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/rows", mode="overwrite")
         write_line(spark, self._status, "published")

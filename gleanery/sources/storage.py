@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its absolute path."""
+    filesystem, target = locate(spark, path)
+    filesystem.mkdirs(target)
+    return filesystem.makeQualified(target).toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The folders directly inside ``folder``, without the hidden ones in which Spark stages its writes."""
     filesystem, pattern = locate(spark, f"{folder}/[^_.]*")

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -30,6 +32,11 @@ def test_a_table_is_created_on_first_use_with_its_declared_types(spark, table):
     assert_rows(loaded, [(1, 7)])
 
 
+def test_a_relative_location_starts_at_the_working_directory(rows, tmp_path):
+    append_table(rows((1, 1)), Table.at(os.path.relpath(tmp_path / "table"), SCHEMA))
+    assert part_files(tmp_path / "table")
+
+
 def test_rows_outlive_the_catalog_entry(spark, table, rows):
     append_table(rows((1, 1)), table)
     spark.sql(f"DROP TABLE {table.name}")

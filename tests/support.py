@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from gleanery.registry import equivalent_sql
+from gleanery.scratch import checkpoint
 from gleanery.sources.landing import SCHEMAS, table_path
 
 _fetch_ids = count(1)
@@ -66,16 +68,29 @@ def assert_rows(df, expected):
     assert len(actual) == len(wanted)
 
 
+def run_ahead(spark, data_dir, queries):
+    """For a fixture: yield a function from a query's name to its result, computing several at a time meanwhile."""
+
+    def compute(name):
+        return checkpoint(assert_scalable(queries[name](spark, data_dir)))
+
+    pool = ThreadPoolExecutor(4)
+    ahead = {name: pool.submit(compute, name) for name in queries}
+    yield lambda name: compute(name) if ahead[name].cancel() else ahead[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_matches_sql(spark, query, data_dir):
+    assert_result_of_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+
+def assert_result_of_sql(result, statement, data_dir):
     connection = duckdb.connect()
-    statement = equivalent_sql(query)
     # The tables are copied in because DuckDB would trust the Parquet statistics, which know nothing of NaN.
     for name in (name for name in SCHEMAS if name in statement):
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
     expected = connection.sql(statement)
-    result = query(spark, data_dir)
     assert result.columns == list(expected.columns)
-    assert_scalable(result)
     assert_rows(result, expected.fetchall())
 
 

@@ -1,6 +1,7 @@
 """Every query that SQL cannot state gives the same rows as a brute-force version over the same tables."""
 
 import csv
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -12,12 +13,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gleanery.registry import all_queries
+from gleanery.plans.forums.queries import forum_issue_daily_mentions
+from gleanery.registry import all_queries, equivalent_sql
 from gleanery.sources.landing import table_path
 from tests.models import sites
 from tests.models.geography import Roads, is_valid, pairs_within
 from tests.models.html import latest, parse, table_grid
-from tests.support import assert_rows, assert_scalable, records, stored
+from tests.support import assert_rows, records, run_ahead, stored
 
 FORUMS = ["forum_a", "forum_b", "forum_c"]
 PARTS = ["Night", "Morning", "Day", "Evening"]
@@ -25,8 +27,8 @@ PARTS = ["Night", "Morning", "Day", "Evening"]
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    queries = all_queries()
-    return lambda name: assert_scalable(queries[name](spark, data_dir))
+    unstated = {name: query for name, query in all_queries().items() if not equivalent_sql(query)}
+    yield from run_ahead(spark, data_dir, unstated)
 
 
 @pytest.fixture(scope="module")
@@ -319,8 +321,8 @@ class TestForums:
         ]
         assert_rows(run("forum_topic_report"), expected)
 
-    def test_similarity(self, run):
-        days = sorted(records(run("forum_issue_daily_mentions")), key=lambda day: day["post_date"])
+    def test_similarity(self, run, spark, data_dir):
+        days = sorted(records(forum_issue_daily_mentions(spark, data_dir)), key=lambda day: day["post_date"])
         counts = {issue: [day["posts"] for day in rows] for issue, rows in grouped(days, "model", "defect").items()}
         curves = {issue: [posts / max(curve) for posts in curve] for issue, curve in counts.items()}
 
@@ -369,6 +371,22 @@ class TestRoads:
             visited = [{"node_id": node, **at} for node, at in zip(path["nodes"] or [], path["coordinates"] or [])]
             assert visited == [roads.nodes[node] for node in path["nodes"] or []]
 
+    def test_the_map_has_a_line_between_the_ends_of_each_routed_leg(self, run, roads, legs):
+        def position(node):
+            return [roads.nodes[node]["longitude"], roads.nodes[node]["latitude"]]
+
+        expected = {
+            (path_id, number): [position(start), position(goal)]
+            for path_id in legs
+            for number, (start, goal) in enumerate(legs[path_id], 1)
+            if start != goal and goal in roads.costs([start], until=goal)
+        }
+        lines = {
+            (row["path_id"], row["item"]): json.loads(row["feature"])["geometry"]["coordinates"]
+            for row in records(run("route_map_features").where("kind LIKE 'leg%'"))
+        }
+        assert {leg: [line[0], line[-1]] for leg, line in lines.items()} == expected
+
     def test_school_distances(self, run, roads, data_dir):
         schools = first_listed(data_dir, "school").items()
         targets = {school_id: roads.nearest(school)[0] for school_id, school in schools if is_valid(school)}

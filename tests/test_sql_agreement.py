@@ -3,11 +3,16 @@
 import pytest
 
 from gleanery.registry import all_queries, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_result_of_sql, run_ahead
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def run(spark, data_dir):
+    yield from run_ahead(spark, data_dir, STATED)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, STATED[name], data_dir)
+def test_query_agrees_with_its_sql(run, data_dir, name):
+    assert_result_of_sql(run(name), equivalent_sql(STATED[name]), data_dir)

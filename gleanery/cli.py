@@ -10,7 +10,7 @@ from gleanery.plans.ratings.summaries import summarize_movie_files, summarize_pr
 from gleanery.plans.sentiment.tweets import count_sentiments, sample_terms
 from gleanery.plans.taxi.trips import merge_months
 from gleanery.plans.texts.counts import count_words, merge_counts
-from gleanery.registry import all_queries
+from gleanery.registry import Query, all_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.json_files import write_json_lines
@@ -32,10 +32,10 @@ WRITERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Query] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on landed tables, or a job on files.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*all_queries().values(), *FILE_JOBS):
+    for job in jobs or (*all_queries().values(), *FILE_JOBS):
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -60,8 +60,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Query] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, path, file_format = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)

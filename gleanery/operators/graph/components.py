@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -22,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, block_edges: int =
 
     Direction is ignored, as are edges with an end that is not in ``nodes``.
     """
-    labels = component_labels(placed_edges(nodes, edges.select("src", "dst")), block_edges)
+    labels = component_labels(placed_edges(nodes, edges.select("src", "dst")), block_edges, edges.count())
     members = nodes.select(F.col("node_id").alias("node")).join(labels, "node", "left")
     members = members.select(F.col("node").alias("node_id"), F.coalesce("component", "node").alias("component"))
     sizes = members.groupBy("component").agg(
@@ -38,23 +39,29 @@ def placed_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst").join(ends, "dst").join(starts, "src")
 
 
-def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES, at_most: float = math.inf) -> DataFrame:
     """``node`` and ``component``, which is the id of one of its nodes, for every end of the placed edges.
 
     A pass sorts the edges by place into even blocks and shrinks each connected piece of a block to one root. Nodes
     that occur in several blocks link their roots, and those links are the far smaller graph of the next pass. Roots
     are picked by a fresh hash in each pass, so the graph shrinks by a steady factor even if places tell nothing.
+    The last pass is that of a graph which fits one block. ``at_most`` is a known bound on the number of edges.
     """
-    levels = []
+    levels, order = [], ["place", "src", "dst"]
     for seed in count():
-        order = ["place", "src", "dst"]
-        blocks = edges.select(order).repartitionByRange(*order).sortWithinPartitions(order)
+        edges, is_last = edges.select(order), at_most <= block_edges
+        blocks = edges.repartition(1) if is_last else edges.repartitionByRange(*order).sortWithinPartitions(order)
         shrink = partial(_shrink_blocks, block_edges=block_edges, seed=seed)
         pieces = materialize(blocks.mapInArrow(shrink, "node bigint, root bigint, place bigint"))
-        owners = materialize(pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("other")))
-        levels.append(owners.drop("other"))
+        if is_last:
+            levels.append(pieces.select("node", F.col("root").alias("component")))
+            break
+        roots = F.min("root").alias("component"), F.max("root").alias("other"), F.count("*").alias("blocks")
+        owners = materialize(pieces.groupBy("node").agg(*roots))
+        levels.append(owners.select("node", "component"))
         shared = owners.where("component <> other")
-        if shared.isEmpty():
+        at_most = shared.agg(F.sum(F.col("blocks") - 1)).first()[0]
+        if not at_most:
             break
         edges = (
             pieces.join(shared, "node")

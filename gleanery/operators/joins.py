@@ -29,11 +29,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
 def without_ids(rows: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
     """The rows whose numeric id is not in ``known``. They are not shuffled as long as the ids are few."""
-    ids = known.select(id_column).distinct()
+    ids = _counted_ids(known, id_column)
+    return rows if ids is None else rows.join(ids, id_column, "left_anti")
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose numeric id is in ``wanted``. They are not shuffled as long as the ids are few."""
+    ids = _counted_ids(wanted, id_column)
+    return rows.where(F.lit(False)) if ids is None else rows.join(ids, id_column, "left_semi")
+
+
+def _counted_ids(df: DataFrame, id_column: str) -> DataFrame | None:
+    """The distinct ids, marked for a broadcast if their count allows it, or None if there are none."""
+    ids = df.select(id_column).distinct()
     count = ids.count()
     if count == 0:
-        return rows
-    return rows.join(F.broadcast(ids) if count <= BROADCAST_ROWS else ids, id_column, "left_anti")
+        return None
+    return F.broadcast(ids) if count <= BROADCAST_ROWS else ids
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

@@ -11,15 +11,15 @@ SMALL_INPUT_BYTES_PER_CORE = 64 << 20
 MAX_SKETCHING_TASKS = 10_000
 
 
-def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
+def spread(df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small file input over the cores before work that costs far more than reading it.
 
-    ``bytes_per_task`` says how much stored input is worth a task of its own. Large inputs already have enough
-    splits and are returned as they are, without a shuffle.
+    ``bytes_per_task`` says how much stored input is worth a task of its own. Inputs of more than
+    ``small_per_core`` bytes for each core already have enough splits and are returned without a shuffle.
     """
     cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
     tasks = min(cores, size // bytes_per_task)
-    return df.repartition(tasks) if tasks > 1 and size < cores * SMALL_INPUT_BYTES_PER_CORE else df
+    return df.repartition(tasks) if tasks > 1 and size < cores * small_per_core else df
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -5,25 +5,34 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import gleanery
+from gleanery import plans, streaming
 
 Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module."""
+    """The queries of every subject in ``plans``, and those of the streams."""
     found = {}
-    for module in pkgutil.walk_packages(gleanery.__path__, "gleanery."):
-        if module.name.endswith(".queries"):
-            for name, member in vars(import_module(module.name)).items():
-                if inspect.isfunction(member) and member.__module__ == module.name and not name.startswith("_"):
-                    found[name] = member
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".queries"):
+                found |= queries_in(import_module(module.name))
     return found
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that ``module`` defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the query's result with its default parameters, if there is one."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

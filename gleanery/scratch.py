@@ -2,12 +2,21 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.sources.storage import locate
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_releasing: Counter[SparkSession] = Counter()
+_releasing_lock = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a folder that nothing has used yet, below ``spark.checkpoint.dir``.
@@ -45,6 +54,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return _save(df, scratch_folder(df.sparkSession, "table"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action as it ends, rather than at some later garbage collection.
+
+    For a chain of materialized steps, the executors' disks then hold the largest shuffle instead of the sum of all.
+    A session that has made its own choice for this setting keeps it. Several threads may be inside at once.
+    """
+    with _releasing_lock:
+        ours = _releasing[spark] > 0 or spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _releasing[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _releasing_lock:
+            if ours:
+                _releasing[spark] -= 1
+                if not _releasing[spark]:
+                    del _releasing[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 class RollingTable:
     """The state of an iterative job. Saving a new version discards the one that this object saved before it."""
 

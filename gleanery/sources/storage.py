@@ -18,11 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, target = locate(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its absolute path."""
     filesystem, target = locate(spark, path)
     filesystem.mkdirs(target)
-    return filesystem.makeQualified(target).toString()
+    return absolute(spark, path)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -1,10 +1,11 @@
+-- The ten highest inner products of each query vector, by comparing it with every other.
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT)) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT)) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, d.vec_id,
-        CAST(coalesce(list_sum(list_transform(list_zip(q.weights, d.weights), p -> p[1] * p[2])), 0) AS BIGINT) AS score
+        CAST(coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, d.weights)]), 0) AS BIGINT) AS score
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id
     WHERE q.vec_id % 100 = 0
 )

@@ -8,7 +8,8 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.sources.storage import locate
 
@@ -54,6 +55,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return _save(df, scratch_folder(df.sparkSession, "table"))
 
 
+def materialize_counting(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows or the sum of ``amount`` over them, without a second job."""
+    seen = Observation()
+    saved = materialize(df.observe(seen, F.sum(F.lit(1) if amount is None else amount.cast("bigint")).alias("total")))
+    return saved, seen.get["total"] or 0
+
+
+@contextmanager
+def temporary(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, such as one batch of a stream. The table is then discarded."""
+    folder = scratch_folder(df.sparkSession, "batch")
+    try:
+        yield _save(df, folder)
+    finally:
+        _discard(df.sparkSession, folder)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action as it ends, rather than at some later garbage collection.
@@ -88,8 +106,7 @@ class RollingTable:
         folder = scratch_folder(spark, "state")
         saved = _save(df, folder)
         if self._folder:
-            filesystem, superseded = locate(spark, self._folder)
-            filesystem.delete(superseded, True)
+            _discard(spark, self._folder)
         self._folder = folder
         return saved
 
@@ -97,3 +114,8 @@ class RollingTable:
 def _save(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = locate(spark, own_folder)
+    filesystem.delete(path, True)

@@ -37,6 +37,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in filesystem.globStatus(pattern) if entry.isDirectory())
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files anywhere below ``folder``, as the file system counts them without sending their names."""
+    filesystem, target = locate(spark, folder)
+    return filesystem.getContentSummary(target).getFileCount()
+
+
 def first_file(spark: SparkSession, path: str) -> str | None:
     """``path`` if it is a file, else one of the visible files directly inside it. Empty files do not count."""
     filesystem, target = locate(spark, path)

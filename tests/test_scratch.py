@@ -3,8 +3,9 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from gleanery import parallel
+from gleanery import parallel, scratch
 from gleanery.parallel import spread, together
 from gleanery.scratch import RollingTable, materialize, scratch_folder
 from tests.support import final_plan
@@ -51,3 +52,28 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
     assert together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_rows_are_counted_as_they_are_stored(spark):
+    assert scratch.materialize_counting(spark.range(5))[1] == 5
+    assert scratch.materialize_counting(spark.range(5), F.col("id"))[1] == 10
+    assert scratch.materialize_counting(spark.range(5).distinct().where("id > 9"))[1] == 0
+
+
+def test_a_temporary_table_is_gone_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), scratch.temporary(spark.range(3)) as table:
+        folder = Path(urlsplit(table.inputFiles()[0]).path).parent
+        assert table.count() == 3
+        raise InterruptedError
+    assert not folder.exists()
+
+
+def test_shuffles_are_released_until_the_outermost_block_ends_unless_the_session_objects(spark, configure):
+    with scratch.releasing_shuffles(spark):
+        with scratch.releasing_shuffles(spark):
+            pass
+        assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP, None) is None
+    configure({scratch.SHUFFLE_CLEANUP: "false"})
+    with scratch.releasing_shuffles(spark):
+        assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.parallel import together
 from gleanery.plans.gdp.reports import large_economies, leading_economies_mean
-from gleanery.plans.gdp.snapshots import append_snapshots, is_newest
+from gleanery.plans.gdp.snapshots import append_snapshots, in_id_range, newest_snapshot
 from gleanery.sources.catalog import Table, create_table
 from gleanery.sources.landing import SCHEMAS
 from gleanery.sources.parquet_files import scan_or_empty
+from gleanery.sources.storage import exists, read_first_line, write_line
 from gleanery.streaming.inbox import Pace
 
 
@@ -18,18 +19,26 @@ def start_gdp_snapshots(
 ) -> list[StreamingQuery]:
     """Append each arriving GDP page to the table, and keep both reports on the newest snapshot that it holds.
 
-    Pages may arrive in any order. The continent map is read anew for each batch.
+    Pages may arrive in any order. The continent map is read anew for each batch. A batch reads only the stored
+    snapshots in its own range of ids and the one that the reports were last made from.
     """
 
     def load(fetches: DataFrame, _: int) -> None:
-        session = fetches.sparkSession
-        newest = is_newest(append_snapshots(fetches, map_path, table))
-        large, leading = large_economies(session, table), leading_economies_mean(session, table)
+        session, mark, arrived = fetches.sparkSession, f"{report_dir}/reported_snapshot", in_id_range(fetches)
+        snapshots = append_snapshots(fetches, map_path, table, arrived)
+        if exists(session, mark) and (reported := read_first_line(session, mark)):
+            snapshots = snapshots.where(arrived | (F.col("fetch_id") == int(reported)))
+        newest_id = newest_snapshot(snapshots)
+        if newest_id is None:
+            return
+        newest = F.col("fetch_id") == newest_id
+        large, leading = large_economies(session, table).drop("is_latest"), leading_economies_mean(session, table)
         together(
             session,
             lambda: large.where(newest).write.parquet(f"{report_dir}/large_economies", mode="overwrite"),
             lambda: leading.where(newest).write.parquet(f"{report_dir}/leading_economies", mode="overwrite"),
         )
+        write_line(session, mark, str(newest_id))
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'gdp'")
     return [pace.start(spark, pages.writeStream.foreachBatch(load), checkpoint)]

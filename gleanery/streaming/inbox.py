@@ -2,16 +2,25 @@
 
 import math
 import threading
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gleanery.sources.storage import exists
+from gleanery.operators.joins import without_ids
+from gleanery.sources.storage import count_files, exists, subfolders
+
+# For a state with more keys than fit the executors' heaps. A batch then also saves only the keys that it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -35,16 +44,29 @@ class Pace:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(inbox)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # A query copies the session's settings as it starts, so the session's own value can be put back at once.
+        settings = dict(settings or {})
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts, so the session's own values can be put back at once.
         with _starting:
-            usual = spark.conf.get(_PARTITIONS)
-            spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+            usual = {name: spark.conf.get(name, None) for name in settings}
+            _configure(spark, settings)
             try:
                 return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
             finally:
-                spark.conf.set(_PARTITIONS, usual)
+                _configure(spark, usual)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -58,14 +80,17 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, inbox: str, batches: int = 2) -> Pace:
-    """Back-fill an inbox with a stored table, once, and return the pace that takes it in so many batches.
+def deliver(table: DataFrame, inbox: str, id_column: str | None = None, batches: int = 2) -> Pace:
+    """Add to an inbox the rows of a stored table that it lacks, and return the pace that takes them in ``batches``.
 
-    The state gets no more partitions than the table has files.
+    Rows are recognised by their unique ``id_column``. Without one they are recognised by all their values, and a row
+    that the table repeats is delivered as often. The inbox itself is the record, so an interrupted call does no harm.
     """
-    if not exists(table.sparkSession, f"{inbox}/_SUCCESS"):
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-        dealt.write.partitionBy("delivery").parquet(inbox, mode="overwrite")
-    files = table.sparkSession.read.schema(table.schema).parquet(inbox).inputFiles()
-    partitions = min(max(1, len(files)), int(table.sparkSession.conf.get(_PARTITIONS)))
-    return Pace(files_per_batch=math.ceil(len(files) / batches), state_partitions=partitions)
+    spark, folder = table.sparkSession, f"{inbox}/{uuid.uuid4().hex}"
+    if exists(spark, inbox):
+        delivered = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        table = without_ids(table, delivered, id_column) if id_column else table.exceptAll(delivered)
+    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
+    dealt.write.partitionBy("delivery").parquet(folder)
+    files = sum(count_files(spark, delivery) for delivery in subfolders(spark, folder))
+    return Pace(files_per_batch=math.ceil(files / batches))

@@ -10,7 +10,7 @@ from gleanery.parallel import together
 from gleanery.plans.incidents import collect
 from gleanery.plans.incidents.tables import located, typed
 from gleanery.plans.routes.stops import WALKING_KM
-from gleanery.scratch import materialize
+from gleanery.scratch import materialize, temporary
 from gleanery.sources.keyed_table import KeyedTable
 from gleanery.sources.landing import SCHEMAS
 from gleanery.streaming.inbox import Pace
@@ -41,8 +41,8 @@ def start_incident_alerts(
 
     def alert(fetches: DataFrame, _: int) -> None:
         reports = collect.reports(collect.check_rows(extract_fetches(fetches, rows=collect.RESULT_ROWS)))
-        incidents = materialize(located(typed(reports), book).select("incident_id", *POSITION).dropna().distinct())
-        table.upsert(radius_join(incidents, homes, km), keep_greatest=[-F.col("distance_km")])
+        with temporary(located(typed(reports), book).select("incident_id", *POSITION).dropna().distinct()) as incidents:
+            table.upsert(radius_join(incidents, homes, km), keep_greatest=[-F.col("distance_km")])
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'incidents'")
     return [pace.start(spark, pages.writeStream.foreachBatch(alert), checkpoint)]

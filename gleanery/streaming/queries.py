@@ -1,4 +1,7 @@
-"""Each stream as a back-fill: a landed table is replayed through it in batches, and the stored result is returned."""
+"""Each stream fed from a landed table, in batches, after which its stored result is returned.
+
+Run again with the same ``out_dir``, a query takes in only the rows that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from gleanery.plans.routes.stops import homes_of
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import read_fetches, read_lines, read_table
 from gleanery.streaming import gdp_snapshots, incident_alerts, post_trend, totals
-from gleanery.streaming.inbox import replay, wait_for
+from gleanery.streaming.inbox import deliver, wait_for
 
 
 def _folders(spark: SparkSession, out_dir: str | None) -> tuple[str, str, str]:
@@ -22,7 +25,7 @@ def gdp_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     map_path, table, reports = f"{out_dir}/continents", snapshot_table(f"{out_dir}/gdp_snapshots"), f"{out_dir}/reports"
     update_continent_map(read_table(spark, data_dir, "continent_countries"), map_path)
-    pace = replay(read_fetches(spark, data_dir, "gdp"), inbox, batches)
+    pace = deliver(read_fetches(spark, data_dir, "gdp"), inbox, "fetch_id", batches)
     wait_for(gdp_snapshots.start_gdp_snapshots(spark, inbox, map_path, table, reports, checkpoint, pace))
     return gdp_snapshots.regional_overview(spark, table, reports)
 
@@ -30,7 +33,7 @@ def gdp_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def forum_trend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Stream the collected posts into a history, and return each forum's daily and cumulative counts."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
-    pace = replay(read_table(spark, data_dir, "forum_posts"), inbox, batches)
+    pace = deliver(read_table(spark, data_dir, "forum_posts"), inbox, "row_no", batches)
     wait_for(post_trend.start_post_trend(spark, inbox, f"{out_dir}/history", f"{out_dir}/trend", checkpoint, pace))
     return post_trend.read_trend(spark, f"{out_dir}/trend")
 
@@ -39,7 +42,7 @@ def taxi_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the taxi trips, and return the demand of each calendar hour."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = totals.demand_table(f"{out_dir}/hourly_demand")
-    pace = replay(read_table(spark, data_dir, "taxi_trips"), inbox, batches)
+    pace = deliver(read_table(spark, data_dir, "taxi_trips"), inbox, batches=batches)
     wait_for(totals.start_taxi_demand(spark, inbox, table, checkpoint, pace))
     return table.read(spark)
 
@@ -50,7 +53,7 @@ def product_rating_stream(
     """Stream the product rating lines, and return each product's number of ratings and mean."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = totals.product_table(f"{out_dir}/product_ratings")
-    pace = replay(read_lines(spark, data_dir, "products"), inbox, batches)
+    pace = deliver(read_lines(spark, data_dir, "products"), inbox, "line_id", batches)
     wait_for(totals.start_product_ratings(spark, inbox, table, checkpoint, pace))
     return table.read(spark)
 
@@ -62,6 +65,6 @@ def incident_alert_stream(
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = incident_alerts.alert_table(f"{out_dir}/alerts")
     homes, book = homes_of(read_table(spark, data_dir, "places")), address_book(read_table(spark, data_dir, "geocodes"))
-    pace = replay(read_fetches(spark, data_dir, "incidents"), inbox, batches)
+    pace = deliver(read_fetches(spark, data_dir, "incidents"), inbox, "fetch_id", batches)
     wait_for(incident_alerts.start_incident_alerts(spark, inbox, homes, book, table, checkpoint, pace))
     return table.read(spark)

@@ -1,6 +1,6 @@
 """Running totals per key. Spark's state store holds the sums, and each batch upserts the keys that it changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +8,10 @@ from gleanery.functions.times import floor_time
 from gleanery.plans.ratings.lines import accepted, check_product_lines
 from gleanery.plans.ratings.summaries import rating_summary
 from gleanery.plans.taxi.trips import PICKUP, valid_trips
+from gleanery.sources.change_log import ChangeLogTable
 from gleanery.sources.keyed_table import KeyedTable
 from gleanery.sources.landing import SCHEMAS
-from gleanery.streaming.inbox import Pace
+from gleanery.streaming.inbox import STATE_ON_DISK, Pace
 
 
 def demand_table(location: str, buckets: int = 16) -> KeyedTable:
@@ -19,9 +20,9 @@ def demand_table(location: str, buckets: int = 16) -> KeyedTable:
     return KeyedTable(location, schema, ("hour_start",), "year(hour_start)", buckets)
 
 
-def product_table(location: str, buckets: int = 8) -> KeyedTable:
-    """One row per product. With a large catalogue and small batches, more buckets mean less rewriting."""
-    return KeyedTable(location, "prod_id string, ratings bigint, mean_rating double", ("prod_id",), "prod_id", buckets)
+def product_table(location: str) -> ChangeLogTable:
+    """One row per product. A batch's products lie all over the catalogue, so they are logged instead of merged in."""
+    return ChangeLogTable(location, "prod_id string, ratings bigint, mean_rating double", ("prod_id",))
 
 
 def start_taxi_demand(
@@ -34,17 +35,15 @@ def start_taxi_demand(
         F.avg("minutes").alias("mean_minutes"),
         F.avg("trip_distance").alias("mean_miles"),
     )
-    return _keep_current(hours, table, checkpoint, pace)
+    writer = hours.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    return [pace.start(spark, writer, checkpoint)]
 
 
 def start_product_ratings(
-    spark: SparkSession, inbox: str, table: KeyedTable, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, inbox: str, table: ChangeLogTable, checkpoint: str, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
     """Keep each product's number of ratings and mean rating current. Bad lines are skipped."""
     lines = pace.read(spark, inbox, SCHEMAS["file_lines"]).where("dataset = 'products'").select("line")
-    return _keep_current(rating_summary(accepted(check_product_lines(lines))), table, checkpoint, pace)
-
-
-def _keep_current(totals: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> list[StreamingQuery]:
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return [pace.start(totals.sparkSession, writer, checkpoint)]
+    products = rating_summary(accepted(check_product_lines(lines)))
+    writer = products.writeStream.outputMode("update").foreachBatch(table.apply)
+    return [pace.start(spark, writer, checkpoint, STATE_ON_DISK)]

@@ -1,9 +1,11 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from gleanery.sources.catalog import LoadError, Table, append_table, create_table, replace_table, run_sql
+from gleanery.sources.change_log import ChangeLogTable
 from gleanery.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, part_files
 
@@ -95,3 +97,30 @@ def test_an_upsert_that_died_while_replacing_a_partition_is_completed(spark, key
         keyed.upsert(rows((2, 2)))
     keyed.upsert(rows((3, 1)))
     assert_rows(keyed.read(spark), [(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_logged_batch_writes_only_its_own_rows_and_folders_do_not_pile_up(spark, rows, tmp_path):
+    log, expected = ChangeLogTable(str(tmp_path), SCHEMA, ("id",), max_changes=6), dict.fromkeys(range(100), 0)
+    assert log.read(spark).isEmpty()
+    log.apply(rows(*expected.items()), 0)
+    written = []
+    for batch in range(1, 21):
+        before, expected[batch % 9] = set(part_files(tmp_path)), batch
+        log.apply(spark.range(1, numPartitions=1).selectExpr(f"{batch % 9}L AS id", f"{batch}L AS version"), batch)
+        written.append(sum(pq.read_metadata(part).num_rows for part in set(part_files(tmp_path)) - before))
+    assert written == [100 if batch % 7 == 6 else 1 for batch in range(1, 21)] and len(list(tmp_path.iterdir())) == 8
+    assert_rows(log.read(spark), expected.items())
+
+
+def test_a_logged_batch_counts_once_it_is_marked_and_may_then_come_again(spark, rows, tmp_path):
+    log = ChangeLogTable(str(tmp_path), SCHEMA, ("id",), max_changes=1)
+    log.apply(rows((1, 0), (2, 0)), 0)
+    log.apply(rows((1, 1)), 1)
+    (unwritten_mark,) = tmp_path.glob("snapshot-*/_batch")
+    unwritten_mark.unlink()
+    assert_rows(log.read(spark), [(1, 0), (2, 0)])
+    for _ in range(2):
+        log.apply(rows((1, 1)), 1)
+    assert_rows(log.read(spark), [(1, 1), (2, 0)])
+    with pytest.raises(ValueError, match="another stream"):
+        log.apply(rows(), 0)

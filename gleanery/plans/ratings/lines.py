@@ -17,8 +17,8 @@ def check_movie_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_product_lines(lines: DataFrame) -> DataFrame:
-    """Product files are quoted CSV with four fields or more."""
-    return _check(lines, csv_fields(F.col("line")), F.size("fields") >= 4)
+    """Product files are quoted CSV with four fields or more. A CR left over from a line end is ignored."""
+    return _check(lines, csv_fields(F.rtrim("line", F.lit("\r"))), F.size("fields") >= 4)
 
 
 def _check(lines: DataFrame, fields: Column, has_fields: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_to_tenth
+from gleanery.operators.exact import exact_mean
 from gleanery.parallel import for_sketching
 from gleanery.plans.ratings.lines import accepted, check_movie_lines, check_product_lines
 from gleanery.scratch import checkpoint
@@ -13,16 +14,9 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def mean_rating(ratings: DataFrame) -> DataFrame:
-    """Each movie's mean to one decimal.
-
-    The sum is exact, so that the order of the lines cannot tip a mean over a rounding boundary. Only ratings too
-    large for a decimal fall back to a sum of doubles.
-    """
-    exact = F.col("rating").try_cast("decimal(28, 18)")
-    exact_mean = F.when(F.count(exact) == F.count("*"), F.try_sum(exact) / F.count("*"))
-    mean = F.coalesce(exact_mean.cast("double"), F.avg(F.col("rating").cast("double")))
-    means = ratings.groupBy(F.col("item").alias("movie_id")).agg(mean.alias("mean"))
-    return means.select("movie_id", round_to_tenth(F.col("mean")).alias("mean_rating"))
+    """Each movie's mean to one decimal. It is exact, so the order of the lines cannot change how it is rounded."""
+    means = exact_mean(ratings, "item", "rating", "mean")
+    return means.select(F.col("item").alias("movie_id"), round_to_tenth(F.col("mean")).alias("mean_rating"))
 
 
 def rating_summary(ratings: DataFrame) -> DataFrame:

@@ -23,9 +23,14 @@ def count_words(spark: SparkSession, text_path: str, counts_path: str) -> DataFr
 
 
 def merge_counts(spark: SparkSession, partial_path: str, totals_path: str) -> DataFrame:
-    """Add up the partial counts of each key. The totals are written in the same format, so they can be merged again."""
+    """Add up the partial counts of each key. The totals are written in the same format, so they can be merged again.
+
+    A total that does not fit 64 bits fails the job.
+    """
     # Summing as decimals keeps large counts of both signs from overflowing on the way to a total that fits.
-    total = F.sum(F.col("value").cast("decimal(18, 0)")).cast("bigint")
+    exact = F.sum(F.col("value").cast("decimal(28, 0)"))
+    too_large = F.raise_error(F.format_string("the total of '%s' does not fit 64 bits", "pair_key"))
+    total = F.when(exact.between(-(2**63), 2**63 - 1), exact.try_cast("bigint")).otherwise(too_large)
     keys = scan_key_values(spark, partial_path).groupBy(F.col("key").alias("pair_key"))
     totals = checkpoint(keys.agg(total.alias("total"), F.count("*").alias("line_count")))
     write_text(totals.drop("line_count"), totals_path, order=["pair_key"])

@@ -12,5 +12,5 @@ sides AS (
 )
 SELECT pair_key, sum(amount::BIGINT)::BIGINT AS total, count(*) AS line_count
 FROM sides
-WHERE regexp_full_match(amount, '[+-]?[0-9]{1,18}')
+WHERE regexp_full_match(amount, '[+-]?[0-9]+') AND try_cast(amount AS BIGINT) IS NOT NULL
 GROUP BY pair_key

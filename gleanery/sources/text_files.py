@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.storage import BOM
 
-_KEY_AND_COUNT = r"(?U)^\s*+([^\t]*+)\t\s*+([+-]?[0-9]{1,18})\s*+\z"
+_KEY_AND_COUNT = r"(?U)^\s*+([^\t]*+)\t\s*+([+-]?[0-9]++)\s*+\z"
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the files in a folder and its subfolders. Compressed files are unpacked by their suffix."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line")
+    """Every ``line`` of the files in a folder and its subfolders. Compressed files are unpacked by their suffix.
+
+    A line ends with LF or CRLF. A carriage return anywhere else is part of the line.
+    """
+    lines, text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True), F.col("value")
+    return lines.select(F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"))
 
 
 def scan_key_values(spark: SparkSession, path: str) -> DataFrame:
     """``key`` and integer ``value`` of each line of the form key, tab, count. Other lines are skipped.
 
-    White space around the line and around the count is ignored.
+    White space around the line and around the count is ignored. A count must fit a signed 64-bit integer.
     """
     counts = F.regexp_extract_all("line", F.lit(_KEY_AND_COUNT), 2)
     key = F.regexp_extract("line", _KEY_AND_COUNT, 1)
     matched = scan_text(spark, path).select("line", F.explode(counts).alias("count"))
-    return matched.select(key.alias("key"), F.col("count").cast("bigint").alias("value"))
+    return matched.select(key.alias("key"), F.col("count").try_cast("bigint").alias("value")).dropna(subset=["value"])
 
 
 def write_text(

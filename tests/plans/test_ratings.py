@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import pytest
 
 from gleanery.plans.ratings import queries
@@ -49,3 +51,17 @@ def test_the_estimate_for_a_popular_product_ignores_repeats_and_order(spark):
     ratings = spark.range(0, 200_000, 1, 1).selectExpr("string(id) AS user", "'popular' AS item")
     (once,), (again,) = (tuples(estimate_users(df)) for df in (ratings, ratings.union(ratings).repartition(7)))
     assert once[2] == again[2] == pytest.approx(200_000, rel=0.03)
+
+
+def test_large_ratings_cancel_exactly_in_any_order(spark, land):
+    orders = list(permutations(["1e17", "3", "-1e17"]))
+    lines = [{"dataset": "movies", "line": f"u,{n},{rating},1"} for n, order in enumerate(orders) for rating in order]
+    means = queries.movie_mean_rating(spark, land(file_lines=numbered(lines, "line_id")))
+    assert_rows(means.select("mean_rating"), [(1.0,)] * len(orders))
+
+
+def test_a_carriage_return_does_not_end_a_line(spark, land):
+    lines = ["u,q,4\r,1", "u,r,2,1\ru,s,5,1", 'u,crlf,3,"1"\r', "u,t,\r,1"]
+    tables = land(file_lines=numbered([{"dataset": "products", "line": line} for line in lines], "line_id"))
+    assert_rows(queries.product_rating_summary(spark, tables), [("q", 1, 4.0), ("r", 1, 2.0), ("crlf", 1, 3.0)])
+    assert_rows(queries.rating_line_quarantine(spark, tables).select("line"), [(lines[3],)])

@@ -12,12 +12,16 @@ from gleanery.parallel import spread
 PARSE_BYTES_PER_TASK = 256 << 10
 
 
-def address_book(geocodes: DataFrame) -> DataFrame:
+def address_book(geocodes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per requested address: its coordinates, its number of ``attempts`` and when it was last requested.
 
     The coordinates are those of the first candidate in the latest response that gives both, so a later failure does
-    not undo a success. They are null if no response does.
+    not undo a success. They are null if no response does. Given ``wanted``, a table with an ``address``, the responses
+    for other addresses are dropped before they are parsed.
     """
+    geocodes = spread(geocodes, PARSE_BYTES_PER_TASK)
+    if wanted is not None:
+        geocodes = lookup(geocodes, wanted.select("address").distinct(), "address", "left_semi")
     totals = F.count("*").alias("attempts"), F.max("requested_at").alias("last_requested_at")
     preference = [F.isnotnull("position"), "requested_at", "request_id"]
     latest = last_per_key(_read_responses(geocodes), ["address"], preference, *totals)
@@ -31,7 +35,7 @@ def _read_responses(geocodes: DataFrame) -> DataFrame:
         return json_number(F.try_variant_get("best", f"$.geometry.location.{name}", "variant"))
 
     candidates = parse_json_strictly(F.col("response"), "array<variant>")
-    parsed = computed_once(spread(geocodes, PARSE_BYTES_PER_TASK), best=F.get(candidates, 0))
+    parsed = computed_once(geocodes, best=F.get(candidates, 0))
     answers = computed_once(parsed, latitude=coordinate("lat"), longitude=coordinate("lng"))
     position = F.when(F.isnotnull("latitude") & F.isnotnull("longitude"), F.struct("latitude", "longitude"))
     return answers.select("address", "requested_at", "request_id", position.alias("position"))

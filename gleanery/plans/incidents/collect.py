@@ -80,15 +80,19 @@ def collect_incidents(
     """Write the reports on the latest result pages as CSV, record the skipped rows, and return the reports.
 
     ``start`` and ``end`` (``yyyy-MM-dd``, inclusive) or ``month`` (``yyyy-MM``) limit the searched days before any
-    page is parsed. Without reports no CSV is created, and one from an earlier run is emptied.
+    page is parsed. Without reports there is no CSV file, even if an earlier run has written one.
     """
     rows = materialize(check_rows(extract_latest(_of_days(fetches, start, end, month), rows=RESULT_ROWS)))
     skipped = rows.where("reason IS NOT NULL").select("fetch_id", "url", "row_pos", "reason", "cells")
     collected = reports(rows).drop("fetched_at")
 
     def write_reports() -> None:
-        if not collected.isEmpty() or exists(fetches.sparkSession, csv_path):
+        if not collected.isEmpty():
             write_csv(collected, csv_path)
+        elif exists(fetches.sparkSession, csv_path):
+            # A partitioned write of no rows makes no file, where a plain one would leave a header.
+            writer = collected.write.partitionBy("fetch_id").option("partitionOverwriteMode", "static")
+            writer.csv(csv_path, mode="overwrite")
 
     together(fetches.sparkSession, write_reports, lambda: write_json_lines(skipped, skipped_path))
     return collected

@@ -1,6 +1,6 @@
 """How much of the incident archive a crawl has fetched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_digits
@@ -18,13 +18,14 @@ NO_RESULTS = "No Available Data"
 
 _FURTHER_PAGE = r"(?s)^(.*)&page=([1-9][0-9]*)\z"
 _COUNTS = ("searches", "pages_expected", "pages_missing")
+_MOST = 2**63 - 1
 
 
 def crawl_coverage(fetches: DataFrame) -> DataFrame:
     """Per day from the first to the last searched one: its searches, their result pages, and those still to fetch.
 
     Only first pages are parsed. The fetched further pages are counted and subtracted, so that a pager which claims
-    billions of pages costs no more than any other.
+    billions of pages costs no more than any other. A count beyond 64 bits is shown as the largest that fits.
     """
     url = F.col("url")
     first_pages = extract_latest(
@@ -33,16 +34,22 @@ def crawl_coverage(fetches: DataFrame) -> DataFrame:
         cells=first("table.responsive", every("td", text(style=collapsed))),
     )
     unpaged = F.when(F.col("cells") == F.lit([NO_RESULTS]), 0).otherwise(1)
-    pages = F.coalesce(parse_digits(query_parameter(F.col("last_page"), "page"), max_digits=9) + 1, unpaged)
+    pages = F.coalesce(_page_number(query_parameter(F.col("last_page"), "page")) + 1, unpaged)
     searches = materialize(first_pages.select("url", searched_day(url).alias("search_day"), pages.alias("pages")))
 
     further = fetches.where(F.col("html").isNotNull() & url.rlike(_FURTHER_PAGE)).select("url").distinct()
     further = further.select(
         F.regexp_extract(url, _FURTHER_PAGE, 1).alias("url"),
-        parse_digits(F.regexp_extract(url, _FURTHER_PAGE, 2)).alias("page"),
+        _page_number(F.regexp_extract(url, _FURTHER_PAGE, 2)).alias("page"),
     )
     expected = searches.selectExpr("search_day", "1L", "pages", "greatest(pages - 1, 0)")
     fetched = lookup(further, searches, "url", "inner").where("page < pages").selectExpr("search_day", "0", "0", "-1")
     ledger = expected.union(fetched).toDF("search_day", *_COUNTS)
-    days = ledger.groupBy("search_day").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return fill_calendar(days, "search_day", _COUNTS)
+    totals = (F.least(F.sum(name), F.lit(_MOST)).cast("bigint").alias(name) for name in _COUNTS)
+    return fill_calendar(ledger.groupBy("search_day").agg(*totals), "search_day", _COUNTS)
+
+
+def _page_number(text: Column) -> Column:
+    """The number that ``text`` spells with any count of digits, in a type that leaves room to add such numbers up."""
+    number = F.coalesce(parse_digits(text, max_digits=None), F.when(text.rlike(r"^[0-9]+\z"), _MOST))
+    return number.cast("decimal(20, 0)")

@@ -33,8 +33,8 @@ def incident_extract(
 def incident_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect the reports, then load them with types and coordinates into the incident table."""
     out_dir = out_dir or scratch_folder(spark, "incidents")
-    incident_extract(spark, data_dir, out_dir)
-    book = address_book(read_table(spark, data_dir, "geocodes"))
+    addresses = incident_extract(spark, data_dir, out_dir).select(tables.full_address())
+    book = address_book(read_table(spark, data_dir, "geocodes"), addresses)
     return tables.load_incidents(spark, f"{out_dir}/collected", book, tables.report_table(f"{out_dir}/incidents"))
 
 

@@ -1,6 +1,6 @@
 """The stored incident tables: all reports with coordinates, and the current version of each incident."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_digits
@@ -33,9 +33,14 @@ def typed(reports: DataFrame) -> DataFrame:
     return reports.withColumns(numbers | {"incident_date": parse_long_date(F.col("incident_date"))})
 
 
+def full_address() -> Column:
+    """A report's address as the geocoder knows it."""
+    return F.concat_ws(", ", "address", "city_or_county", "state").alias("address")
+
+
 def located(reports: DataFrame, book: DataFrame) -> DataFrame:
-    """Add coordinates from an address book, which knows an incident as ``address, city, state``."""
-    return geocode_join(reports, F.concat_ws(", ", "address", "city_or_county", "state"), book)
+    """Add coordinates from an address book."""
+    return geocode_join(reports, full_address(), book)
 
 
 def load_incidents(spark: SparkSession, csv_path: str, book: DataFrame, table: Table) -> DataFrame:
@@ -43,10 +48,13 @@ def load_incidents(spark: SparkSession, csv_path: str, book: DataFrame, table: T
 
     ``operations`` keeps a report's links and ``timestamp_text`` its date as the site wrote it.
     """
-    source = scan_collected(spark, csv_path)
+    source, seen = scan_collected(spark, csv_path), Observation()
     as_written = {"operations": F.trim(F.concat_ws(" ", *LINKS)), "timestamp_text": F.col("incident_date")}
-    loaded = replace_table(located(typed(source.withColumns(as_written)), book), table)
-    reconcile_counts(*together(spark, source.count, loaded.count))
+    counted = source.observe(seen, F.count("*").alias("rows"))
+    loaded = replace_table(located(typed(counted.withColumns(as_written)), book), table)
+    # Spark leaves an input without rows out of its plan, and the observation with it.
+    loaded_rows = loaded.count()
+    reconcile_counts(seen.get["rows"] if loaded_rows else source.count(), loaded_rows)
     return loaded
 
 

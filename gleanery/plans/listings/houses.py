@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import slugify
 from gleanery.functions.urls import last_segment
 from gleanery.operators.fields import every, first, text, trimmed
-from gleanery.operators.geocoding import geocode_join
+from gleanery.operators.geocoding import address_book, geocode_join
 from gleanery.operators.pages import JSONLD_BLOCKS, extract_latest, jsonld_entities
-from gleanery.scratch import checkpoint
+from gleanery.scratch import checkpoint, materialize
 from gleanery.sources.csv_files import scan_csv, write_csv
 
 LISTING_URL = "https://homes.example.com/%s-%s/"
@@ -44,9 +44,10 @@ def extract_listings(hoods_path: str, listing_fetches: DataFrame, listings_path:
     return listings
 
 
-def geocoded_listings(town_fetches: DataFrame, listing_fetches: DataFrame, book: DataFrame) -> DataFrame:
-    """Every listing with its coordinates from an address book, or with nulls if it has none."""
-    return geocode_join(listed_houses(neighborhoods(town_fetches), listing_fetches), F.col("address"), book)
+def geocoded_listings(town_fetches: DataFrame, listing_fetches: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Every listing with its coordinates from the geocoder's stored responses, or with nulls if it has none."""
+    listings = materialize(listed_houses(neighborhoods(town_fetches), listing_fetches))
+    return geocode_join(listings, F.col("address"), address_book(geocodes, listings))
 
 
 def unresolved_addresses(listings: DataFrame, book: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Queries over the neighbourhood and listing pages and ``geocodes``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gleanery.operators.geocoding import address_book
+from gleanery.operators.geocoding import address_book, geocode_join
 from gleanery.operators.pages import extract_latest
 from gleanery.plans.incidents import collect
 from gleanery.plans.incidents.tables import located, typed
@@ -37,8 +38,7 @@ def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def listing_geocode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listings with their coordinates, which are also written as CSV."""
     out_dir = out_dir or scratch_folder(spark, "listings")
-    book = address_book(read_table(spark, data_dir, "geocodes"))
-    listings = checkpoint(houses.geocoded_listings(*_pages(spark, data_dir), book))
+    listings = checkpoint(houses.geocoded_listings(*_pages(spark, data_dir), read_table(spark, data_dir, "geocodes")))
     write_csv(listings, f"{out_dir}/geocoded_listings")
     return listings
 
@@ -55,5 +55,6 @@ def listing_surroundings(spark: SparkSession, data_dir: str, km: float = WALKING
     book = materialize(address_book(read_table(spark, data_dir, "geocodes")))
     result_pages = extract_latest(read_fetches(spark, data_dir, "incidents"), rows=collect.RESULT_ROWS)
     incidents = located(typed(collect.reports(collect.check_rows(result_pages))), book)
-    listings = houses.geocoded_listings(*_pages(spark, data_dir), book)
+    towns, listing_pages = _pages(spark, data_dir)
+    listings = geocode_join(houses.listed_houses(houses.neighborhoods(towns), listing_pages), F.col("address"), book)
     return surroundings(listings, read_table(spark, data_dir, "bus_stops"), incidents, km)

@@ -4,8 +4,9 @@ from datetime import date, datetime
 import pytest
 
 from gleanery.plans.incidents import queries, tables
+from gleanery.plans.incidents.collect import scan_collected
 from gleanery.sources.catalog import LoadError
-from tests.support import assert_rows, fetch, numbered, tuples, written_csv, written_json
+from tests.support import assert_rows, fetch, numbered, part_files, tuples, written_csv, written_json
 
 VIEW = "<a href='/incident/1'>View\n Incident</a>"
 
@@ -70,7 +71,8 @@ def test_a_range_of_days_is_inclusive_and_an_empty_result_writes_no_file(spark,
 def test_an_empty_result_does_not_leave_the_reports_of_an_earlier_run(spark, crawl, tmp_path):
     for month in ("2024-01", "2024-02"):
         queries.incident_extract(spark, crawl, str(tmp_path), month=month)
-    assert written_csv(tmp_path / "collected") == []
+    assert part_files(tmp_path / "collected") == []
+    assert scan_collected(spark, str(tmp_path / "collected")).isEmpty()
 
 
 def test_loading_twice_leaves_one_typed_and_geocoded_copy(spark, crawl, tmp_path):
@@ -105,8 +107,10 @@ def test_coverage_counts_only_the_pages_that_a_search_announces(spark, land):
         results("day=2024-01-03", "<tr><td> No Available Data "),
         results("x=1&day=2024-01-03", row(1)),
         results("day=2024-01-04", row(1), last_page=999_999_999),
+        results("day=2024-01-05", row(1), last_page=10**9),
+        *(results(f"x={search}&day=2024-01-06", row(1), last_page=10**40) for search in range(2)),
         results("day=2024-02-30", row(1)),
     ]
-    days = [(1, 5, 2), (0, 0, 0), (2, 1, 0), (1, 10**9, 10**9 - 1)]
+    days = [(1, 5, 2), (0, 0, 0), (2, 1, 0), (1, 10**9, 10**9 - 1), (1, 10**9 + 1, 10**9), (2, 2**63 - 1, 2**63 - 1)]
     expected = [(date(2024, 1, day), *counts) for day, counts in enumerate(days, 1)]
     assert_rows(queries.incident_crawl_coverage(spark, land(crawl_pages=pages)), expected)

@@ -54,8 +54,8 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, name:
 def sample_per_class(df: DataFrame, label: str, n: int, seed: int, key: str) -> DataFrame:
     """Exactly ``n`` rows of each class, or all of a smaller one, numbered in ``draw_no``.
 
-    Rows are drawn in the order of the MD5 digest of ``seed:key``, where ``key`` is a unique column. So every row
-    has the same chance, and the sample does not depend on how the input is ordered or split.
+    Rows are drawn in the order of the MD5 digest of ``seed:key``, where ``key`` tells different rows apart. So every
+    row has the same chance, and the sample does not depend on how the input is ordered or split.
     """
     lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     return top_per_group(df.withColumn("_lot", lot), [label], ["_lot", key], n, "draw_no").drop("_lot")

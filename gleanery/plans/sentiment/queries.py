@@ -12,15 +12,15 @@ from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import read_table
 
 
-def _tweet_files(spark: SparkSession, data_dir: str, out_dir: str | None, numbered: bool = False) -> str:
+def _tweet_files(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     folder = f"{out_dir or scratch_folder(spark, 'tweets')}/tweets"
-    tweets.write_tweet_files(spread(read_table(spark, data_dir, "tweets")), folder, numbered)
+    tweets.write_tweet_files(spread(read_table(spark, data_dir, "tweets")), folder)
     return folder
 
 
 def tweet_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sentiment and text of every tweet, picked by position from headerless Latin-1 files."""
-    return tweets.scan_tweet_files(spark, _tweet_files(spark, data_dir, out_dir))
+    return tweets.scan_tweet_files(spark, _tweet_files(spark, data_dir, out_dir)).drop("tweet_id")
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,8 +47,7 @@ def sentiment_sample_terms(
     stop_words: Sequence[str] = tweets.STOP_WORDS,
 ) -> DataFrame:
     """The word-cloud terms of equally large samples of the negative and the positive tweets in the files."""
-    files = _tweet_files(spark, data_dir, out_dir, numbered=True)
-    return tweets.sample_terms(spark, files, size, seed, terms, stop_words, numbered=True)
+    return tweets.sample_terms(spark, _tweet_files(spark, data_dir, out_dir), size, seed, terms, stop_words)
 
 
 def sentiment_top_terms(

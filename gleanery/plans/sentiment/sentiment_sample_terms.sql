@@ -1,10 +1,12 @@
 -- The leading terms in equal samples of negative and positive tweets.
-WITH drawn AS (
-    SELECT sentiment, (row_number() OVER (PARTITION BY sentiment ORDER BY md5('42:' || row_no)))::INTEGER AS draw_no,
-        row_no, tweet_text
-    FROM tweets
+WITH records AS (
+    SELECT sentiment, tweet_id, regexp_replace(tweet_text, '[^\x00-\xff]', '?', 'g') AS tweet_text FROM tweets
+),
+drawn AS (
+    SELECT sentiment, tweet_text
+    FROM records
     WHERE sentiment IN (0, 4)
-    QUALIFY draw_no <= 1000
+    QUALIFY row_number() OVER (PARTITION BY sentiment ORDER BY md5(concat('42:', tweet_id, ':', tweet_text))) <= 1000
 ),
 used AS (
     SELECT CASE sentiment WHEN 0 THEN 'negative' WHEN 2 THEN 'neutral' ELSE 'positive' END AS label,

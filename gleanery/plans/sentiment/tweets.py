@@ -11,7 +11,6 @@ from gleanery.operators.ranking import sample_per_class
 from gleanery.operators.words import top_terms
 from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import scan_csv_positional, write_csv
-from gleanery.sources.ordered_csv import number_records
 from gleanery.sources.text_files import write_text
 
 # The sentiment codes in the files, and the files' six fields.
@@ -26,31 +25,35 @@ SAMPLE_SEED = 42
 CLOUD_TERMS = 200
 
 
-def write_tweet_files(tweets: DataFrame, path: str, numbered: bool = False) -> None:
-    """Write headerless, fully quoted Latin-1 CSV. ``numbered`` adds ``row_no`` as a seventh field."""
-    fields = [*FIELDS, "row_no"] if numbered else FIELDS
-    write_csv(tweets.select(*fields), path, header=False, quote_all=True, encoding=ENCODING)
+def write_tweet_files(tweets: DataFrame, path: str) -> None:
+    """Write headerless, fully quoted Latin-1 CSV."""
+    write_csv(tweets.select(*FIELDS), path, header=False, quote_all=True, encoding=ENCODING)
 
 
-def scan_tweet_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """``sentiment`` and ``tweet_text`` of every record, and ``row_no`` if the files are ``numbered``."""
-    columns = {0: "sentiment bigint", 5: "tweet_text string"} | ({6: "row_no bigint"} if numbered else {})
-    return scan_csv_positional(spark, path, columns, ENCODING)
+def scan_tweet_files(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """``sentiment``, ``tweet_id`` and ``tweet_text`` of every record.
 
+    Turn ``multi_line`` off if no tweet has a line break, so that a large file can be split.
+    """
+    columns = {0: "sentiment bigint", 1: "tweet_id bigint", 5: "tweet_text string"}
+    return scan_csv_positional(spark, path, columns, ENCODING, multi_line=multi_line)
 
-def count_sentiments(spark: SparkSession, tweets_path: str, counts_path: str) -> DataFrame:
+
+def count_sentiments(spark: SparkSession, tweets_path: str, counts_path: str, multi_line: bool = True) -> DataFrame:
     """Tweets per label, also written in label order. Whatever is neither negative nor neutral counts as positive."""
     label = label_codes(F.col("sentiment"), LABELS, LABELS[POSITIVE])
-    labelled = scan_tweet_files(spark, tweets_path).withColumn("label", label)
+    labelled = scan_tweet_files(spark, tweets_path, multi_line).withColumn("label", label)
     counts = checkpoint(group_counts(labelled, ["label"], "tweets"))
     write_text(counts, counts_path, order=["label"])
     return counts
 
 
-def balanced_sample(tweets: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Equally many negative and positive tweets, drawn at random by their ``row_no``."""
+def balanced_sample(
+    tweets: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, key: str = "row_no"
+) -> DataFrame:
+    """Equally many negative and positive tweets, drawn at random by their ``key``."""
     polar = tweets.where(F.col("sentiment").isin(NEGATIVE, POSITIVE))
-    return sample_per_class(polar, "sentiment", size, seed, "row_no")
+    return sample_per_class(polar, "sentiment", size, seed, key)
 
 
 def sentiment_terms(tweets: DataFrame, terms: int = CLOUD_TERMS, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -66,9 +69,9 @@ def sample_terms(
     seed: int = SAMPLE_SEED,
     terms: int = CLOUD_TERMS,
     stop_words: Sequence[str] = STOP_WORDS,
-    numbered: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """The leading terms of a balanced sample of tweet files. Unless they are ``numbered``, file order numbers them."""
-    records = scan_tweet_files(spark, tweets_path, numbered)
-    sample = balanced_sample(records if numbered else number_records(records), size, seed)
-    return sentiment_terms(sample, terms, stop_words)
+    """The leading terms of a balanced sample of tweet files. Tweets are drawn by their id and text."""
+    content = F.expr("coalesce(string(tweet_id), '') || ':' || coalesce(tweet_text, '')")
+    records = scan_tweet_files(spark, tweets_path, multi_line).withColumn("content", content)
+    return sentiment_terms(balanced_sample(records, size, seed, "content"), terms, stop_words)

@@ -21,14 +21,19 @@ def _charset(encoding: str) -> str:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    encoding: str = "UTF-8",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read files that start with a header, with or without a byte order mark. Empty fields are null.
 
     A declared schema names and types the columns by position, whatever the header calls them. Without one, names
-    come from the header and types from an extra pass over the data.
+    come from the header and types from an extra pass over the data. If values may span lines, each file is read by one
+    task. Turn ``multi_line`` off where they do not, and a large file is split among many.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "encoding": _charset(encoding)}
+    options = {"header": True, "multiLine": multi_line, "escape": '"', "encoding": _charset(encoding)}
     if schema is not None:
         return spark.read.csv(path, schema=schema, **options)
     inferred = spark.read.csv(path, inferSchema=True, **options)
@@ -36,14 +41,20 @@ def scan_csv(
 
 
 def scan_csv_positional(
-    spark: SparkSession, path: str, columns: Mapping[int, str], encoding: str = "UTF-8", line_end: str = "\n"
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[int, str],
+    encoding: str = "UTF-8",
+    line_end: str = "\n",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Pick fields from headerless files. ``columns`` maps a zero-based position to ``"name type"``.
 
     ``line_end`` is declared because Spark would guess it from the first line break, which may lie inside a value.
+    ``multi_line`` is as in :func:`scan_csv`.
     """
     fields = [columns.get(position, f"_unused_{position} string") for position in range(max(columns) + 1)]
-    options = {"multiLine": True, "escape": '"', "encoding": _charset(encoding), "lineSep": line_end}
+    options = {"multiLine": multi_line, "escape": '"', "encoding": _charset(encoding), "lineSep": line_end}
     records = spark.read.csv(path, schema=", ".join(fields), **options)
     return records.select([records.columns[position] for position in columns])
 

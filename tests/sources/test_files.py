@@ -128,3 +128,14 @@ def test_a_month_range_opens_only_its_own_files(spark, tmp_path):
 def test_an_empty_or_malformed_month_range_is_refused(start, end):
     with pytest.raises(ValueError):
         month_range(start, end)
+
+
+def test_one_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    path, rows = tmp_path / "large.csv", [(number, 'é,"') for number in range(2000)]
+    path.write_bytes("".join(f'{number},"é,"""\n' for number, _ in rows).encode("latin-1"))
+    with_header = scan_csv(spark, str(path), "id int, text string", "latin-1", multi_line=False)
+    positional = scan_csv_positional(spark, str(path), {0: "id int", 1: "text string"}, "latin-1", multi_line=False)
+    for scanned, expected in ((with_header, rows[1:]), (positional, rows)):
+        assert_rows(scanned, expected)
+        assert scanned.select(F.spark_partition_id()).distinct().count() > 3

@@ -1,6 +1,7 @@
 """Queries over ``taxi_trips``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.plans.taxi import trips
 from gleanery.scratch import checkpoint, scratch_folder
@@ -27,9 +28,10 @@ def taxi_month_range_clean(
 ) -> DataFrame:
     """The usable trips in the monthly files of a range. The file decides the month, not the pick-up date."""
     folder = f"{out_dir or scratch_folder(spark, 'taxi')}/monthly_files"
-    landed = read_table(spark, data_dir, "taxi_trips")
+    months, needed = month_range(start, end), ("file_month", trips.PICKUP, "trip_distance", "fare_amount")
+    landed = read_table(spark, data_dir, "taxi_trips").where(F.col("file_month").isin(months)).select(*needed)
     landed.write.partitionBy("file_month").parquet(folder, mode="overwrite")
-    for month in month_range(start, end):
+    for month in months:
         if not exists(spark, f"{folder}/file_month={month}"):
             landed.drop("file_month").where("false").write.parquet(f"{folder}/file_month={month}")
     return trips.merge_months(spark, folder, start, end, pattern="file_month={month}")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import DAY_PARTS, day_part, duration_minutes
-from gleanery.operators.cleaning import first_failure, is_complete, keep_positive
+from gleanery.operators.cleaning import first_failure, is_complete, keep_positive, quoted
 from gleanery.operators.profiling import QUARTILES, crosstab
 from gleanery.operators.ranking import peak
 from gleanery.parallel import for_sketching
@@ -126,11 +126,22 @@ def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:
 
 
 def merge_months(
-    spark: SparkSession, folder: str, start: str, end: str, pattern: str = "trips_{month}.parquet"
+    spark: SparkSession,
+    folder: str,
+    start: str,
+    end: str,
+    pattern: str = "trips_{month}.parquet",
+    pickup: str = PICKUP,
+    miles: str = "trip_distance",
+    fare: str = "fare_amount",
 ) -> DataFrame:
-    """The trips with a pick-up time, positive miles and a positive fare in the monthly files from start to end."""
-    schema = f"{PICKUP} timestamp_ntz, trip_distance double, fare_amount double"
-    trips = scan_month_range(spark, folder, pattern, start, end, schema)
-    return keep_positive(trips, [PICKUP], ["trip_distance", "fare_amount"]).selectExpr(
-        "file_month", f"{PICKUP} AS pickup_datetime", "trip_distance AS trip_miles", "fare_amount AS fare"
-    )
+    """The trips with a pick-up time, positive miles and a positive fare in the monthly files from start to end.
+
+    ``pickup``, ``miles`` and ``fare`` name these three columns in the files. For-hire files, for example, call them
+    ``pickup_datetime``, ``trip_miles`` and ``base_passenger_fare``.
+    """
+    schema = f"{quoted(pickup)} timestamp_ntz, {quoted(miles)} double, {quoted(fare)} double"
+    files = scan_month_range(spark, folder, pattern, start, end, schema)
+    trips = files.toDF("pickup_datetime", "trip_miles", "fare", "file_month")
+    kept = keep_positive(trips, ["pickup_datetime"], ["trip_miles", "fare"])
+    return kept.select("file_month", "pickup_datetime", "trip_miles", "fare")

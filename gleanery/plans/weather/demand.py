@@ -1,6 +1,6 @@
 """Taxi demand beside one city's weather.
 
-``days`` is that city's part of ``daily_temperatures``. Trips are counted per date before they meet the weather, so
+``days`` is the result of ``city_days`` for that city. Trips are counted per date before they meet the weather, so
 the joins are between tables the size of a calendar.
 """
 
@@ -11,17 +11,13 @@ from gleanery.functions.numbers import to_celsius
 from gleanery.functions.times import DAY_PARTS
 from gleanery.operators.correlation import correlation_matrix, square_matrix
 from gleanery.plans.taxi.trips import DAY_PART_TRIPS, PICKUP, day_part_totals, hourly_counts
-from gleanery.plans.weather.readings import daily_temperatures, expand_to_hours, weather_readings
+from gleanery.plans.weather.readings import city_days, expand_to_hours, weather_readings
 from gleanery.scratch import checkpoint
 from gleanery.sources.csv_files import write_csv
 
 DAY_PART_TEMPS = [f"{part.lower()}_temp" for part in DAY_PARTS]
 
 
-def city_days(fetches: DataFrame, city: str) -> DataFrame:
-    return daily_temperatures(fetches).where(F.col("city") == city)
-
-
 def align_day_parts(days: DataFrame, trips: DataFrame) -> DataFrame:
     """Each reading with the clean trips of its own date and day part; 0 if there were none."""
     wide = day_part_totals(trips).toDF("weather_date", *DAY_PARTS)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.correlation import fit_per_group
-from gleanery.plans.weather.demand import align_day_parts, align_hours, city_days, weather_demand_report
-from gleanery.plans.weather.readings import daily_temperatures, weather_readings
+from gleanery.plans.weather.demand import align_day_parts, align_hours, weather_demand_report
+from gleanery.plans.weather.readings import city_days, daily_temperatures, weather_readings
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import read_fetches, read_table
 

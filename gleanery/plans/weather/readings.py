@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_digits, parse_temperature, to_celsius
 from gleanery.functions.times import DAY_PARTS, parse_date
+from gleanery.functions.urls import resolve_url
 from gleanery.operators.fields import attribute, every, record, text, trimmed
-from gleanery.operators.pages import extract_latest, follow_links
+from gleanery.operators.joins import lookup
+from gleanery.operators.pages import extract_latest
 from gleanery.operators.ranking import last_per_key
 from gleanery.scratch import materialize
 
@@ -26,7 +28,19 @@ def daily_temperatures(fetches: DataFrame) -> DataFrame:
     several links name one day, the first link of the latest index counts.
     """
     pages = materialize(extract_latest(fetches, links=DAY_LINKS, readings=READINGS))
-    indexes = pages.where(F.col("url").rlike(INDEX_URL))
+    return _with_readings(_linked_days(pages.where(F.col("url").rlike(INDEX_URL))), pages)
+
+
+def city_days(fetches: DataFrame, city: str) -> DataFrame:
+    """:func:`daily_temperatures` of one city. Only its indexes and the pages that they link to are parsed."""
+    indexes = fetches.where(F.col("url").contains(f"/{city}/") & (F.regexp_extract("url", INDEX_URL, 1) == city))
+    days = materialize(_linked_days(extract_latest(indexes, links=DAY_LINKS)))
+    # One city has at most one link per day of the calendar.
+    linked = fetches.join(F.broadcast(days.selectExpr("detail_url AS url")), "url", "left_semi")
+    return _with_readings(days, extract_latest(linked, readings=READINGS))
+
+
+def _linked_days(indexes: DataFrame) -> DataFrame:
     links = indexes.select("url", "fetched_at", "fetch_id", F.posexplode("links").alias("position", "link"))
     day = F.format_string("%s-%02d", F.regexp_extract("url", INDEX_URL, 2), parse_digits(F.col("link.day")))
     dated = links.withColumns({"city": F.regexp_extract("url", INDEX_URL, 1), "weather_date": parse_date(day)})
@@ -35,11 +49,14 @@ def daily_temperatures(fetches: DataFrame) -> DataFrame:
         ["city", "weather_date"],
         ["fetched_at", "fetch_id", -F.col("position")],
     )
+    return chosen.select("city", "weather_date", resolve_url(F.col("url"), F.col("link.href")).alias("detail_url"))
+
+
+def _with_readings(days: DataFrame, pages: DataFrame) -> DataFrame:
     degrees = F.array(*(parse_temperature(F.col("readings")[part]) for part in DAY_PARTS))
     details = pages.select(F.col("url").alias("detail_url"), degrees.alias("temps_f"))
-    days = follow_links(chosen.select("city", "weather_date", "url", "link.href"), "url", details, "detail_url", "left")
-    unread = F.array_repeat(F.lit(None).cast("int"), len(DAY_PARTS))
-    return days.select("city", "weather_date", F.coalesce("temps_f", unread).alias("temps_f"))
+    temps = F.coalesce("temps_f", F.array_repeat(F.lit(None).cast("int"), len(DAY_PARTS)))
+    return lookup(days, details, "detail_url").select("city", "weather_date", temps.alias("temps_f"))
 
 
 def weather_readings(days: DataFrame) -> DataFrame:

@@ -48,12 +48,19 @@ def scan_month_range(
     """The monthly files of a range as one table, with each row's month in ``file_month``.
 
     ``pattern`` is the name of a month's file, such as ``trips_{month}.parquet``. Files of other months are never
-    listed or opened, and a missing month is an error.
+    listed or opened, and a missing month is an error. So is a file that lacks a column of ``schema``. Types may differ
+    from month to month, and are cast.
     """
     paths = {month: f"{folder}/{pattern.format(month=month)}" for month in month_range(start, end)}
     missing = [month for month, path in paths.items() if not exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"{folder} has no file for {', '.join(missing)}")
-    reader = spark.read.schema(schema)
-    months = [reader.parquet(path).withColumn("file_month", F.lit(month)) for month, path in paths.items()]
-    return reduce(DataFrame.union, months)
+    fields = as_struct(schema)
+
+    def scan(month: str) -> DataFrame:
+        rows = spark.read.parquet(paths[month])
+        if absent := {name.lower() for name in fields.names} - {name.lower() for name in rows.columns}:
+            raise ValueError(f"{paths[month]} has no column {', '.join(sorted(absent))}")
+        return rows.to(fields).withColumn("file_month", F.lit(month))
+
+    return reduce(DataFrame.union, map(scan, paths))

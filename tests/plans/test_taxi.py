@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from gleanery.plans.taxi import queries
+from gleanery.plans.taxi.trips import merge_months
 from tests.support import assert_matches_sql, assert_rows, written_lines
 
 
@@ -56,3 +57,19 @@ def test_rejected_trips_are_kept_with_their_first_reason(spark, tables, tmp_path
 )
 def test_odd_trips(spark, tables, query):
     assert_matches_sql(spark, query, tables)
+
+
+def test_only_the_months_in_range_are_laid_out(spark, tables, tmp_path):
+    queries.taxi_month_range_clean(spark, tables, str(tmp_path), start="2024-01", end="2024-01")
+    (folder,) = (tmp_path / "monthly_files").glob("file_month=*")
+    assert folder.name == "file_month=2024-01" and len(spark.read.parquet(str(folder)).columns) == 3
+
+
+def test_files_with_other_column_names_need_them_named(spark, tmp_path):
+    names, at = ("pickup_datetime", "trip_miles", "base_passenger_fare"), datetime(2024, 1, 5)
+    schema = "{} timestamp_ntz, {} float, {} int".format(*names)
+    spark.createDataFrame([(at, 1.5, 9), (at, 0.0, 9)], schema).write.parquet(str(tmp_path / "for_hire_2024-01"))
+    files = spark, str(tmp_path), "2024-01", "2024-01", "for_hire_{month}"
+    assert_rows(merge_months(*files, *names), [("2024-01", at, 1.5, 9.0)])
+    with pytest.raises(ValueError, match="no column fare_amount"):
+        merge_months(*files)

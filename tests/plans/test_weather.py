@@ -2,9 +2,10 @@ from datetime import date
 
 import pytest
 
+from gleanery.operators import pages
 from gleanery.plans.weather import queries
 from tests.plans.test_taxi import trip
-from tests.support import assert_rows, fetch, written_csv
+from tests.support import assert_rows, fetch, tuples, written_csv
 
 
 def index(host, at, *days):
@@ -19,14 +20,14 @@ def detail(name, **readings):
 
 @pytest.fixture(scope="module")
 def tables(land):
-    pages = [
+    fetches = [
         index("new", "2024-03-02T00:00", (" 1 ", "/first"), (1, "/other"), (30, "/other"), ("x", "/other")),
         index("old", "2024-03-01T00:00", (1, "//new/other"), (29, "/never-fetched")),
         detail("first", night="&minus;4&deg;", morning="+41°", day="n/a"),
         detail("other", night="99"),
     ]
     return land(
-        crawl_pages=pages, taxi_trips=[trip(f"2024-02-{time}") for time in ("01 05:59", "29 06:00", "02 06:00")]
+        crawl_pages=fetches, taxi_trips=[trip(f"2024-02-{time}") for time in ("01 05:59", "29 06:00", "02 06:00")]
     )
 
 
@@ -47,3 +48,18 @@ def test_the_matrix_is_written_with_the_same_labels_on_both_axes(spark, tables,
     matrix = written_csv(tmp_path / "correlation_matrix")
     assert len(matrix) == 8 and ["variable"] + [row["variable"] for row in matrix] == list(matrix[0])
     assert (matrix[4]["morning_trips"], matrix[0]["night_temp"]) == ("-1.0", "")
+
+
+def test_only_the_pages_of_the_wanted_city_are_parsed(spark, land, monkeypatch):
+    elsewhere = index("new", "2024-03-01T00:00", (1, "/abroad"))
+    elsewhere["url"] = elsewhere["url"].replace("port-velmar", "elsewhere")
+    own = [index("new", "2024-03-01T00:00", (1, "/first")), detail("first", night="32")]
+    parsed, extract = [], pages.extract
+
+    def recording(fetches, **wanted):
+        parsed.extend(url for (url,) in tuples(fetches.select("url")))
+        return extract(fetches, **wanted)
+
+    monkeypatch.setattr(pages, "extract", recording)
+    demand = queries.weather_day_part_demand(spark, land(crawl_pages=[*own, elsewhere, detail("abroad", night="1")]))
+    assert tuples(demand.select("temp_c").dropna()) == [(0.0,)] and parsed == [page["url"] for page in own]

@@ -11,14 +11,22 @@ from html import unescape
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# For tags whose end may be left out: the open elements that a new one ends, and those it does not look beyond.
-IMPLIED_ENDS = {
-    "a": ({"a"}, {"li", "td", "th"}),
-    "p": ({"p"}, set("article aside blockquote dd div figure footer form header li main nav section td th".split())),
-    "li": ({"li"}, {"ol", "ul"}),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
+BLOCKS = frozenset(
+    """article aside blockquote body caption dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header html
+    li main nav ol p pre section table tbody td tfoot th thead tr ul""".split()
+)
+
+# For tags whose end may be left out, the open elements that a new one ends.
+IMPLIED_ENDS = {tag: set(tags.split()) for tags in ("a", "p", "li", "tr", "dd dt", "td th") for tag in tags.split()}
+
+# The open elements that the search for one to end does not look beyond: a table or cell, unless listed here.
+_CELL = frozenset({"table", "td", "th"})
+_BOUNDARIES = {
+    "p": BLOCKS,
+    "li": _CELL | {"ol", "ul", "article", "main"},
+    **dict.fromkeys(("dd", "dt"), _CELL | {"dl", "article", "main"}),
+    **dict.fromkeys(("tbody", "td", "tfoot", "th", "thead", "tr"), {"table"}),
+    "table": (),
 }
 
 ROOT = 0
@@ -66,6 +74,10 @@ class Page:
         """The decoded text inside an element, without scripts, styles and comments."""
         return [_decode(node) if "&" in node else node for node in self._texts[element : self.ends[element]] if node]
 
+    def text_after(self, tag: int) -> str:
+        """The decoded text between a tag and the next."""
+        return _decode(self._texts[tag])
+
     def attribute(self, element: int, name: str) -> str | None:
         """An attribute's decoded value. Entities need their semicolon here, so ``?a=1&copy=2`` stays as it is."""
         written = self._attributes[element]
@@ -82,21 +94,28 @@ def _decode(text: str) -> str:
 
 
 def _nesting(tags: list[str], attributes: list[str]) -> tuple[list[int], list[int]]:
-    """Each element's parent and end. Ending an element also ends whatever is still open inside it."""
+    """Each element's parent and end.
+
+    Ending an element also ends whatever is still open inside it, except that only a block can end another block.
+    """
     parents, ends = [ROOT] * len(tags), [len(tags)] * len(tags)
+    # The innermost block around each element, and the names of the elements that have not been ended on their own.
+    blocks, unended = [ROOT] * len(tags), tags.copy()
     # Per tag, the stretch of open elements last searched in vain. Skipping it keeps deeply nested pages linear.
     fruitless: dict[str, range] = {}
 
-    def close(innermost: int, at: int, names: set[str], boundary: set[str]) -> int:
+    def close(innermost: int, at: int, names: set[str]) -> int:
         target, searched = innermost, fruitless.get(tags[at], ())
-        while tags[target] not in names:
-            if target == ROOT or tags[target] in boundary:
-                if target != innermost:
-                    fruitless[tags[at]] = range(target + 1, innermost + 1)
-                return innermost
+        boundary = _BOUNDARIES.get(tags[at].lstrip("/"), _CELL)
+        while unended[target] not in names and target != ROOT and tags[target] not in boundary:
             target = searched.start - 1 if target in searched else parents[target]
-        while innermost >= target:
-            ends[innermost], innermost = at, parents[innermost]
+        if unended[target] in names:
+            ends[target], unended[target] = at, ""
+            if tags[target] in BLOCKS or blocks[innermost] < target:
+                while innermost >= target:
+                    ends[innermost], innermost = min(at, ends[innermost]), parents[innermost]
+        if target < innermost:
+            fruitless[tags[at]] = range(target + 1, innermost + 1)
         return innermost
 
     current = ROOT
@@ -105,16 +124,16 @@ def _nesting(tags: list[str], attributes: list[str]) -> tuple[list[int], list[in
             continue
         if tag[0] != "/":
             if tag in IMPLIED_ENDS:
-                current = close(current, index, *IMPLIED_ENDS[tag])
+                current = close(current, index, IMPLIED_ENDS[tag])
             parents[index] = current
             if tag in VOID_TAGS or (attributes[index][-1:] == "/" and _SELF_CLOSING.search(attributes[index])):
                 ends[index] = index
             else:
-                current = index
-        elif tag[1:] == tags[current]:
+                blocks[index], current = index if tag in BLOCKS else blocks[current], index
+        elif tag[1:] == unended[current]:
             ends[current], current = index, parents[current]
         else:
-            current = close(current, index, {tag[1:]}, set())
+            current = close(current, index, {tag[1:]})
     return parents, ends
 
 

@@ -4,6 +4,7 @@ Each page is parsed once, in the task that reads it. Only the extracted values g
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,14 +29,19 @@ PAGES_PER_BATCH = 256
 
 JSONLD_BLOCKS = fields.every("script[type=application/ld+json]", fields.script())
 
+# One field for all pages, or a field of the same type for each value of the ``site`` column.
+Wanted = Field | Mapping[str, Field]
 
-def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
+
+def extract(pages: DataFrame, **wanted: Wanted) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null html is a page without elements.
 
     No page can fail this step: broken markup is read as far as it goes, and bytes that are not UTF-8 are replaced.
     Spark cannot push filters or column choices through it, so apply them to ``pages`` beforehand.
     """
-    read, found_type = fields.record(**wanted)
+    sites = {site for choice in wanted.values() if isinstance(choice, Mapping) for site in choice}
+    readers = {site: _fields_for(site, wanted).read for site in sites}
+    read_others, found_type = _fields_for(None, wanted)
     arrow_type = to_arrow_type(found_type)
     schema = StructType([field for field in pages.schema if field.name != "html"] + found_type.fields)
     names = schema.names
@@ -45,19 +51,32 @@ def extract(pages: DataFrame, **wanted: Field) -> DataFrame:
             for start in range(0, batch.num_rows, PAGES_PER_BATCH):
                 part = batch.slice(start, PAGES_PER_BATCH)
                 texts = ((html or b"").decode(errors="replace") for html in part["html"].to_pylist())
-                found = pa.array([read(Page(text), ROOT) for text in texts], arrow_type)
+                of_sites = zip(texts, part["site"].to_pylist() if sites else repeat(None))
+                rows = [readers.get(site, read_others)(Page(text), ROOT) for text, site in of_sites]
+                found = pa.array(rows, arrow_type)
                 yield pa.record_batch(part.drop_columns("html").columns + found.flatten(), names)
 
     as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
     return spread(as_bytes, PARSE_BYTES_PER_TASK).mapInArrow(parse, schema)
 
 
-def extract_fetches(fetches: DataFrame, **wanted: Field) -> DataFrame:
+def _fields_for(site: str | None, wanted: Mapping[str, Wanted]) -> Field:
+    """The record to read from a site's pages. A field that is given only for other sites is null."""
+
+    def choose(choice: Wanted) -> Field:
+        if isinstance(choice, Field):
+            return choice
+        return choice.get(site) or next(iter(choice.values()))._replace(read=lambda *_: None)
+
+    return fields.record(**{name: choose(choice) for name, choice in wanted.items()})
+
+
+def extract_fetches(fetches: DataFrame, **wanted: Wanted) -> DataFrame:
     """:func:`extract` over the fetches that delivered a page."""
     return extract(fetches.where("html IS NOT NULL"), **wanted)
 
 
-def extract_latest(fetches: DataFrame, **wanted: Field) -> DataFrame:
+def extract_latest(fetches: DataFrame, **wanted: Wanted) -> DataFrame:
     """The fields of each url's latest successful fetch, by ``fetched_at`` and then ``fetch_id``.
 
     The latest is chosen after parsing: reading a few superseded pages costs less than shuffling all the HTML.

@@ -109,6 +109,29 @@ def test_tags_and_text_are_read_like_the_standard_library_reads_them(html):
     assert verbatim(page.text_nodes(ROOT)) == witness.text
 
 
+UNCLOSED = ["<a name=x>", "<p>", "<b>", "<span>", "<font>"]
+STRAY = ["</a>", "</p>", "</b>", "</span>", "</font>", "</li>", "</section>"]
+SLOPPY = st.lists(st.sampled_from([*UNCLOSED, *STRAY, "<br>", "<ul><li>item</ul>", "one", "two"])).map("".join)
+
+
+@settings(max_examples=500, database=None)
+@given(SLOPPY, SLOPPY, SLOPPY, st.sampled_from(["article", "div", "main", "dd", "td"]))
+def test_a_block_keeps_exactly_its_own_text_among_unclosed_and_stray_tags(before, inside, after, tag):
+    assert read(text(tag, verbatim), f"{before}<{tag}>{inside}</{tag}>{after}") == Witness(inside).text
+
+
+def test_an_inline_element_ends_where_it_is_closed_even_inside_a_block():
+    html = "<a>one<div>two</a>three</div>four"
+    assert (read(text("a"), html), read(text("div"), html)) == ("onetwo", "twothree")
+
+
+def test_each_site_has_its_own_fields(spark):
+    html = "<h1>one</h1><h2>two</h2>"
+    fetched = spark.createDataFrame([(site, html) for site in ("a", "b", "c", None)], "site string, html string")
+    found = pages.extract(fetched, title={"a": text("h1"), "b": text("h2")}, whole=text())
+    assert tuples(found) == [(*row, "onetwo") for row in [("a", "one"), ("b", "two"), ("c", None), (None, None)]]
+
+
 def test_deep_nesting_loses_no_text():
     html = "<article>" + "<div><b><a>x</a></b></stray>" * 50_000 + "</article>y"
     assert read(text("article"), html) == "x" * 50_000

@@ -1,24 +1,50 @@
 """News articles from pages of many sites, in one table."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import words
-from gleanery.functions.urls import url_host, url_path
-from gleanery.operators.fields import attribute, collapsed, every, first, text
-from gleanery.operators.pages import extract_fetches
+from gleanery.functions.times import parse_timestamp
+from gleanery.functions.urls import resolve_url, url_host, url_path
+from gleanery.operators.cleaning import computed_once, first_failure
+from gleanery.operators.fields import Field, attribute, collapsed, either, first, paragraphs, record, text
+from gleanery.operators.pages import extract
 from gleanery.operators.ranking import last_per_key
+from gleanery.parallel import together
+from gleanery.scratch import materialize
 from gleanery.sources.catalog import Table, replace_table
 
-SCHEMA = """page_id bigint, site string, article_url string, lang string, title string, body string, paragraphs int,
-    word_count int, times_fetched bigint"""
+SCHEMA = """site string, fetch_id bigint, host string, article_url string, published_at timestamp_ntz, lang string,
+    title string, body string, paragraphs int, word_count int, times_fetched bigint"""
+SKIPPED_SCHEMA = "site string, fetch_id bigint, url string, reason string"
 
 # Query parameters that tell where a reader came from and not which article is meant.
-TRACKING_PARAMETERS = r"(utm_[a-z]+|ref|fbclid|gclid)"
+TRACKING_PARAMETERS = r"(utm_[a-z]+|ref|share|fbclid|gclid)"
+# Elements inside an article's container that are not its text: the headline, teasers, menus and forms.
+NOT_BODY = ("h1", "aside", "nav", "form")
+
+_TIME = r"^([0-9]{4})[-.]([0-9]{2})[-.]([0-9]{2})[T ]([0-9]{2}:[0-9]{2})"
+
+
+class Layout(NamedTuple):
+    """Where a site has the parts of an article. The text is in the first of the ``containers`` that a page has."""
 
+    containers: tuple[str, ...]
+    headline: Field
+    published: Field
 
-def article_table(location: str) -> Table:
-    return Table.at(location, SCHEMA)
+
+_META_TIME = attribute("meta[property='article:published_time']", "content")
+OTHER_SITES = "web"
+LAYOUTS = {
+    "news_a": Layout(("article",), text("h1", collapsed), _META_TIME),
+    "news_b": Layout(("div#story",), text("h2.headline", collapsed), text("span.published", collapsed)),
+    "news_c": Layout(("main",), text("h1", collapsed), attribute("time", "datetime")),
+    OTHER_SITES: Layout(("article", "main"), either(text("h1", collapsed), text("title", collapsed)), _META_TIME),
+}
 
 
 def site_name(url: Column) -> Column:
@@ -35,36 +61,67 @@ def article_url(url: Column) -> Column:
     return F.concat(address, F.coalesce(query, F.lit("")))
 
 
-def extract_articles(pages: DataFrame) -> DataFrame:
-    """One cleaned record per article.
+def read_pages(fetches: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+    """For every fetch, the article on its page or the ``reason`` why it has none.
 
-    The body is the paragraphs of the page's ``article`` element, which leaves out menus, adverts and footers; pages
-    without any are not articles. The headline is preferred to the page title. Of an article that was fetched under
-    several URLs, the highest ``page_id`` is kept.
+    The body is all text of the container, a paragraph for each block or line. An empty headline, or a time that is
+    not a real date and time of day, is null. The article's URL is the page's canonical link, or else its own.
     """
-    found = extract_fetches(
-        pages.select("page_id", "url", "html"),
-        headline=text("article h1", collapsed),
-        page_title=text("title", collapsed),
-        lang=attribute("html", "lang"),
-        paragraphs=first("article", every("p", text(style=collapsed), nested=False)),
-    )
-    with_text = found.withColumn("paragraphs", F.array_remove("paragraphs", "")).where(F.size("paragraphs") > 0)
-    body = F.array_join("paragraphs", "\n\n")
-    articles = with_text.select(
-        "page_id",
-        site_name(F.col("url")).alias("site"),
-        article_url(F.col("url")).alias("article_url"),
-        F.nullif(F.lower(F.substring_index(F.trim("lang"), "-", 1)), F.lit("")).alias("lang"),
-        F.expr("coalesce(nullif(headline, ''), nullif(page_title, '')) AS title"),
+
+    def fields_of(layout: Layout) -> Field:
+        return record(
+            paragraphs=either(*(first(container, paragraphs(NOT_BODY)) for container in layout.containers)),
+            headline=layout.headline,
+            published=layout.published,
+            canonical=attribute("link[rel~=canonical]", "href"),
+            lang=attribute("html", "lang"),
+        )
+
+    attempts = fetches.select("site", "fetch_id", "url", "fetched_at", F.isnotnull("html").alias("delivered"), "html")
+    pages = extract(attempts, page={site: fields_of(layout) for site, layout in layouts.items()})
+    pages = computed_once(pages, home=F.coalesce(resolve_url(F.col("url"), F.col("page.canonical")), "url"))
+    checks = {
+        "fetch_failed": F.col("delivered"),
+        "unknown_site": F.isnotnull("page"),
+        "no_article": F.isnotnull("page.paragraphs"),
+        "no_text": F.size("page.paragraphs") > 0,
+    }
+    body, time = F.array_join("page.paragraphs", "\n\n"), F.regexp_replace("page.published", _TIME, "$1-$2-$3 $4")
+    return pages.select(
+        *attempts.columns[:4],
+        first_failure(checks).alias("reason"),
+        site_name(F.col("home")).alias("host"),
+        article_url(F.col("home")).alias("article_url"),
+        F.coalesce(parse_timestamp(time), parse_timestamp(F.concat(time, F.lit(":00")))).alias("published_at"),
+        F.nullif(F.lower(F.substring_index(F.trim("page.lang"), "-", 1)), F.lit("")).alias("lang"),
+        F.nullif("page.headline", F.lit("")).alias("title"),
         body.alias("body"),
-        F.size("paragraphs").alias("paragraphs"),
-        F.size(words(body)).alias("word_count"),
+        F.size("page.paragraphs").alias("paragraphs"),
     )
-    identified = articles.withColumn("identity", F.coalesce("article_url", F.col("page_id").cast("string")))
-    return last_per_key(identified, ["identity"], ["page_id"], F.count("*").alias("times_fetched")).drop("identity")
 
 
-def load_articles(pages: DataFrame, table: Table) -> DataFrame:
-    """Replace the table's contents with the articles on ``pages``, and return the table."""
-    return replace_table(extract_articles(pages), table)
+def latest_versions(pages: DataFrame) -> DataFrame:
+    """One record per article, from the latest fetch that has its text.
+
+    So an error page or a paywall never replaces an article. A version without a time gets the earliest of the others.
+    """
+    identity = F.coalesce("article_url", F.concat_ws(" ", "site", "fetch_id"))
+    versions = pages.where("reason IS NULL").withColumn("identity", identity)
+    totals = F.count("*").alias("times_fetched"), F.min("published_at").alias("earliest")
+    latest = last_per_key(versions, ["identity"], ["fetched_at", "fetch_id"], *totals)
+    dated = latest.withColumn("published_at", F.coalesce("published_at", "earliest"))
+    return dated.withColumn("word_count", F.size(words("body")))
+
+
+def load_articles(fetches: DataFrame, folder: str, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+    """Replace the tables ``articles`` and ``skipped_pages`` in ``folder``, and return the former.
+
+    Every fetch is accounted for: it is either in the ``times_fetched`` of one article, or a skipped page.
+    """
+    pages = materialize(read_pages(fetches, layouts))
+    articles, _ = together(
+        fetches.sparkSession,
+        lambda: replace_table(latest_versions(pages), Table.at(f"{folder}/articles", SCHEMA)),
+        lambda: replace_table(pages.where("reason IS NOT NULL"), Table.at(f"{folder}/skipped_pages", SKIPPED_SCHEMA)),
+    )
+    return articles

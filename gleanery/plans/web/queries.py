@@ -1,12 +1,13 @@
-"""Queries over ``crawl_pages`` and ``pages`` that work for any site."""
+"""Queries over ``crawl_pages``, ``news_pages`` and ``pages`` that work for any site."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators import pages
 from gleanery.operators.fields import Field, attribute, text
-from gleanery.plans.web.articles import article_table, load_articles
+from gleanery.plans.web.articles import LAYOUTS, OTHER_SITES, Layout, load_articles
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import read_table
 
@@ -42,7 +43,14 @@ def page_fields(
     return pages.page_fields(read_table(spark, data_dir, "pages").select("page_id", "html"), fields, defaults)
 
 
-def news_article_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the articles of all news sites, without their surrounding page and once each, into one table."""
-    table = article_table(f"{out_dir or scratch_folder(spark, 'news')}/articles")
-    return load_articles(read_table(spark, data_dir, "pages"), table)
+def news_article_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layouts: Mapping[str, Layout] = LAYOUTS
+) -> DataFrame:
+    """Load the articles of the news sites and of all other web pages, once each, into one table.
+
+    The pages that hold no article are listed in a second table, with the reason.
+    """
+    others = read_table(spark, data_dir, "pages").withColumnRenamed("page_id", "fetch_id")
+    others = others.withColumn("site", F.lit(OTHER_SITES))
+    fetches = read_table(spark, data_dir, "news_pages").unionByName(others, allowMissingColumns=True)
+    return load_articles(fetches, out_dir or scratch_folder(spark, "news"), layouts)

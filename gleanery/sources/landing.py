@@ -14,6 +14,7 @@ SCHEMAS = {
     "forum_posts": """row_no bigint, forum string, collected_at timestamp_ntz, date_text string, time_text string,
         title string, body string, comments string""",
     "geocodes": "request_id bigint, address string, requested_at timestamp_ntz, response string",
+    "news_pages": "fetch_id bigint, site string, url string, fetched_at timestamp_ntz, html string",
     "pages": "page_id bigint, url string, html string",
     "places": """row_no bigint, kind string, place_id bigint, place_name string, address string, latitude double,
         longitude double""",

@@ -1,5 +1,11 @@
+"""All pages and articles here are made up for the tests."""
+
+from datetime import datetime
+
+from gleanery.operators.fields import text
 from gleanery.plans.web import queries
-from tests.support import assert_rows, numbered
+from gleanery.plans.web.articles import LAYOUTS, Layout
+from tests.support import assert_rows, fetch, numbered
 
 
 def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
@@ -10,7 +16,7 @@ def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
         ("https://m.news.example/a?id=1&ref=x", story),
         ("https://news.example/a?id=2", "<title>Only title</title><article><p>other"),
         (None, "<article><p>x"),
-        (None, "<article><p>y"),
+        (None, "<main>y<br>z"),
         ("https://news.example/", "<p>front page"),
         ("https://news.example/failed", None),
     ]
@@ -19,7 +25,50 @@ def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
         (2, "news.example", "https://news.example/a?id=1", "en", "Head", "a b\n\nc", 2, 3, 2),
         (3, "news.example", "https://news.example/a?id=2", None, "Only title", "other", 1, 1, 1),
         (4, None, None, None, None, "x", 1, 1, 1),
-        (5, None, None, None, None, "y", 1, 1, 1),
+        (5, None, None, None, None, "y\n\nz", 2, 2, 1),
     ]
     for _ in range(2):
-        assert_rows(queries.news_article_load(spark, tables, str(tmp_path)), expected)
+        assert_rows(queries.news_article_load(spark, tables, str(tmp_path)).drop("site", "published_at"), expected)
+
+
+def test_every_fetch_is_loaded_merged_or_skipped(spark, land, tmp_path):
+    canonical = "<link rel=canonical href='/1#top'>"
+    first_version = f"{canonical}<meta property=article:published_time content=2024-01-05T07:08:09><article>draft"
+    revised = f"""{canonical}<h1> </h1><article>lead<h2>sub</h2><ul><li>one<li>t<b>w</b>o</ul><aside><p>teaser</aside>
+        <blockquote>quote</blockquote><figure><figcaption>caption</figure>a<BR/>b</article><article>teaser</article>"""
+    in_a_cell = "<td><h2 class=headline>H</h2><span class=published>2024.02.30&nbsp;<i>07:08</i></span><div id=story>"
+    fetches = [
+        fetch("news_a", "https://m.a/1?from=mail", revised, "2024-01-06T00:00", 1),
+        fetch("news_a", "https://a/1", first_version, "2024-01-05T08:00", 2),
+        fetch("news_a", "https://a/1", f"{canonical}<div class=paywall>", "2024-01-07T00:00", 3),
+        fetch("news_b", "https://b/1", f"{in_a_cell}x<div>y</div><table><td>z</table></div>after", fetch_id=4),
+        fetch("news_c", "https://c/1", "<time datetime='2024-01-05 07:08'></time><main><div>x", fetch_id=5),
+        fetch("news_c", "https://c/2", "<main><img>&nbsp;</main>", fetch_id=6),
+        fetch("news_c", "https://c/3", None, fetch_id=7),
+        fetch("blog", "https://d/1", "<b>T</b><i>2024.03.01 10:00</i><div class=post>own layout</div>", fetch_id=8),
+        fetch("unheard_of", "https://e/1", "<article>x", fetch_id=9),
+    ]
+    layouts = LAYOUTS | {"blog": Layout(("div.entry", "div.post"), text("b"), text("i"))}
+    loaded = queries.news_article_load(spark, land(news_pages=fetches), str(tmp_path), layouts)
+    expected = [
+        (1, datetime(2024, 1, 5, 7, 8, 9), None, "lead\n\nsub\n\none\n\ntwo\n\nquote\n\ncaption\n\na\n\nb", 2),
+        (4, None, "H", "x\n\ny\n\nz", 1),
+        (5, datetime(2024, 1, 5, 7, 8), None, "x", 1),
+        (8, datetime(2024, 3, 1, 10), "T", "own layout", 1),
+    ]
+    assert_rows(loaded.select("fetch_id", "published_at", "title", "body", "times_fetched"), expected)
+    skipped = [(3, "no_article"), (6, "no_text"), (7, "fetch_failed"), (9, "unknown_site")]
+    assert_rows(spark.read.parquet(str(tmp_path / "skipped_pages")).select("fetch_id", "reason"), skipped)
+
+
+def test_unclosed_and_stray_tags_cut_no_text(spark, land):
+    pages = [
+        "<a href=x>menu<article>one <a href=y>two</a> three</article>",
+        "<p>lead<article><p>one<p>two</p>three</p>four</article>",
+    ]
+    tables = land(
+        pages=numbered([{"html": html} for html in pages], "page_id"),
+        crawl_pages=[fetch("s", "u", "<div><p>lead<table><tr><td>a</p>b</div><td>c<tr><td>d</table>")],
+    )
+    assert_rows(queries.page_fields(spark, tables).select("body"), [("onetwothree",), ("onetwothreefour",)])
+    assert_rows(queries.page_table_cells(spark, tables).select("cell_text"), [("ab",), ("c",), ("d",)])

@@ -8,7 +8,7 @@ shuffled. This is the block-centric model of Yan, Cheng, Lu and Ng (VLDB 2014).
 from gleanery.operators.graph.components import connected_components
 from gleanery.operators.graph.labels import UnfinishedSearch
 from gleanery.operators.graph.paths import distances_to_nearest, path_coordinates, shortest_paths
-from gleanery.operators.graph.tiles import RoadNetwork, tile_network
+from gleanery.operators.graph.tiles import RoadNetwork, stored_network, tile_network
 
 __all__ = [
     "RoadNetwork",
@@ -17,5 +17,6 @@ __all__ = [
     "distances_to_nearest",
     "path_coordinates",
     "shortest_paths",
+    "stored_network",
     "tile_network",
 ]

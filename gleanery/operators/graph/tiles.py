@@ -13,7 +13,8 @@ from gleanery.operators.graph.components import component_labels, placed_edges
 from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import assign_ids
 from gleanery.parallel import full_width
-from gleanery.scratch import materialize
+from gleanery.scratch import materialize, materialize_counting
+from gleanery.sources.storage import exists, read_first_line, write_line
 
 TILE_EDGES = 32_768
 HUB_EDGES = 64
@@ -22,6 +23,7 @@ SEARCHES_PER_LANE = 1024
 TILE = ["component", "part"]
 PAIR = ["from_node", "to_node"]
 _EDGE = ["component", "src", "dst", "length_m"]
+_STORED = ("edges", "components", "cut_members")
 
 
 @dataclass(frozen=True)
@@ -41,24 +43,57 @@ class RoadNetwork:
     cut_members: DataFrame | None
 
 
-def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES) -> RoadNetwork:
-    """Prepare a graph for searching, with at most ``tile_edges`` edges in any tile.
+def label_roads(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the usable edges with their places and ``component``, and the ``component`` of each ``node``.
 
     Edges with an unknown end or a negative or non-finite length are ignored, and of parallel edges the shortest is
-    kept. Large components are cut along the Z-order curve. It is the edges that are divided, so the bound holds
-    even for a junction with more edges than a tile.
+    kept.
     """
     usable = edges.where((F.col("length_m") >= 0) & is_finite(F.col("length_m")))
-    placed = materialize(placed_edges(nodes, usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))))
-    labels = component_labels(placed)
-    roads = placed.join(labels.withColumnRenamed("node", "src"), "src")
-    sizes = roads.groupBy("component").count()
-    oversized = materialize(sizes.where(F.col("count") > tile_edges).selectExpr("component", "true AS is_cut"))
-    if oversized.isEmpty():
+    shortest = usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))
+    placed, count = materialize_counting(placed_edges(nodes, shortest))
+    labels = component_labels(placed, at_most=count)
+    return materialize(placed.join(labels.withColumnRenamed("node", "src"), "src")), labels
+
+
+def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES) -> RoadNetwork:
+    """Prepare a whole graph for searching."""
+    return tile_roads(nodes, *label_roads(nodes, edges), tile_edges)
+
+
+def stored_network(nodes: DataFrame, edges: DataFrame, folder: str, tile_edges: int = TILE_EDGES) -> RoadNetwork:
+    """The network in ``folder``, which the first call prepares and stores. Use a new folder when the roads change."""
+    spark = nodes.sparkSession
+    if not exists(spark, f"{folder}/_complete"):
+        network = tile_network(nodes, edges, tile_edges)
+        tables = [name for name in _STORED if getattr(network, name) is not None]
+        for name in tables:
+            getattr(network, name).write.parquet(f"{folder}/{name}", mode="overwrite")
+        write_line(spark, f"{folder}/_tables", " ".join(tables))
+        write_line(spark, f"{folder}/_complete", "")
+    tables = read_first_line(spark, f"{folder}/_tables").split()
+    return RoadNetwork(nodes, *(spark.read.parquet(f"{folder}/{name}") if name in tables else None for name in _STORED))
+
+
+def tile_roads(
+    nodes: DataFrame, roads: DataFrame, labels: DataFrame, tile_edges: int = TILE_EDGES, used: DataFrame | None = None
+) -> RoadNetwork:
+    """Divide the result of :func:`label_roads` into tiles of at most ``tile_edges`` edges.
+
+    Large components are cut along the Z-order curve. It is the edges that are divided, so the bound holds even for
+    a junction with more edges than a tile. Given ``used``, a table of the ``node`` of every search's start, the large
+    components that have none of them are left out instead of being cut.
+    """
+    sizes = roads.groupBy("component").count().where(F.col("count") > tile_edges)
+    oversized, count = materialize_counting(sizes.selectExpr("component", "true AS is_cut"))
+    if not count:
         return RoadNetwork(nodes, _as_whole_tiles(roads), labels.withColumn("is_cut", F.lit(False)), None)
 
+    to_cut = oversized
+    if used is not None:
+        to_cut = oversized.join(labels.join(used.distinct(), "node").select("component").distinct(), "component")
     whole = _as_whole_tiles(roads.join(oversized, "component", "left_anti"))
-    cut, members = _cut_into_tiles(roads.join(oversized, "component", "left_semi"), tile_edges)
+    cut, members = _cut_into_tiles(roads.join(to_cut, "component", "left_semi"), tile_edges)
     tiled = materialize(whole.unionByName(cut).repartition("src", "dst"))
     components = labels.join(oversized, "component", "left").fillna({"is_cut": False})
     return RoadNetwork(nodes, tiled, components, members)
@@ -95,11 +130,11 @@ def search_tiles(
     """
     identity = F.xxhash64(*PAIR)
     wanted = F.ceil(F.approx_count_distinct(identity) / SEARCHES_PER_LANE)
-    lanes = materialize(seeds.groupBy(*TILE, "backward").agg(wanted.alias("lanes")))
+    lanes, total = materialize_counting(seeds.groupBy(*TILE, "backward").agg(wanted.alias("lanes")), F.col("lanes"))
     dealt = seeds.join(lanes, [*TILE, "backward"]).select(*seeds.columns, F.pmod(identity, "lanes").alias("lane"))
     copies = network.edges.join(lanes, TILE).selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").drop("lanes")
 
     task = [*TILE, "backward", "lane"]
-    width = min(full_width(seeds.sparkSession), 2 * (lanes.agg(F.sum("lanes")).first()[0] or 1))
+    width = min(full_width(seeds.sparkSession), 2 * (total or 1))
     left, right = (side.toDF(*side.columns).repartition(width, *task).groupBy(task) for side in (dealt, copies))
     return left.cogroup(right).applyInArrow(lambda started, edges: search(started.drop_columns("lane"), edges), schema)

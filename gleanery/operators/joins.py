@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.parallel import full_width
+from gleanery.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 4096
@@ -72,6 +73,17 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
     return joined.drop("_left", "_right")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_rows: int) -> DataFrame:
+    """A many-to-many inner join to a stored table of at most ``right_rows`` narrow rows.
+
+    If those are few, they are broadcast and ``left`` stays as it is dealt, however crowded its keys are. Otherwise
+    ``left`` is stored and the join is salted.
+    """
+    if right_rows <= BROADCAST_ROWS:
+        return left.join(F.broadcast(right), key)
+    return salted_join(materialize(left), right, key)
+
+
 def _blocks_of_crowded_keys(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame | None:
     """The number of blocks on the ``_left`` and the ``_right`` for each crowded key, or None if there is no such key.
 

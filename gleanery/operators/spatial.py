@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.geo import EARTH_RADIUS_KM, Z_ORDER_BITS, cartesian_km, km_between, valid_position, z_order
 from gleanery.operators.cleaning import computed_once
-from gleanery.operators.joins import lookup, salted_join
-from gleanery.scratch import materialize
+from gleanery.operators.joins import fan_out_join, lookup, salted_join
+from gleanery.parallel import full_width
+from gleanery.scratch import materialize_counting
 
 POSITION = ["latitude", "longitude"]
 
@@ -75,13 +76,14 @@ def nearest_join(points: DataFrame, nodes: DataFrame, usual_km: float = 0.12) ->
     affects only the speed. Points that share a position are one spot, and nodes that share one are one site.
     """
     located = points.where(valid_position())
-    sites = materialize(nodes.where(valid_position()).groupBy(POSITION).agg(F.min("node_id").alias("node_id")))
+    lowest_id = F.min("node_id").alias("node_id")
+    sites, site_count = materialize_counting(nodes.where(valid_position()).groupBy(POSITION).agg(lowest_id))
     spots = located.select(POSITION).distinct().withColumn("spot", F.struct(POSITION))
-    nearby = radius_join(spots, sites, usual_km)
-    tried = materialize(_closest(nearby.unionByName(spots.select("spot"), allowMissingColumns=True)))
+    nearby = radius_join(spots, sites, usual_km).unionByName(spots.select("spot"), allowMissingColumns=True)
+    tried, remote_spots = materialize_counting(_closest(nearby), F.isnull("node_id"))
     nearest, remote = tried.where("node_id IS NOT NULL"), tried.where("node_id IS NULL").select(POSITION)
-    if not remote.isEmpty():
-        nearest = nearest.union(_closest(_search_cubes(remote, sites)))
+    if remote_spots:
+        nearest = nearest.union(_closest(cube_candidates(remote, sites, site_count)))
     return lookup(located, nearest, POSITION).select(*points.columns, "node_id", "distance_km")
 
 
@@ -90,16 +92,17 @@ def _closest(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("spot.latitude", "spot.longitude").agg(best.alias("best")).select(*POSITION, "best.*")
 
 
-def _search_cubes(spots: DataFrame, sites: DataFrame) -> DataFrame:
+def cube_candidates(spots: DataFrame, sites: DataFrame, site_count: int) -> DataFrame:
     """Candidates that include each spot's nearest site, found by descending through ever smaller cubes.
 
     Each cube knows the box around its sites. A cube is dropped when the near side of its box is farther from the
-    spot than the far side of another, so a spot keeps few cubes per level whatever the number of sites.
+    spot than the far side of another, so a spot keeps few cubes per level whatever the number of sites. All spots
+    of a region share its large cubes, so no join sends the spots of one cube to one task.
     """
     in_space = cartesian_km(*POSITION)
     coded = computed_once(sites, cube=F.shiftright(z_order(*POSITION), _CUBE_SHIFTS[-1]))
     enclosing = F.array(*(F.shiftright("cube", shift - _CUBE_SHIFTS[-1]) for shift in _CUBE_SHIFTS))
-    boxes = materialize(
+    boxes, box_count = materialize_counting(
         coded.withColumns(in_space)
         .select(*in_space, F.posexplode(enclosing).alias("level", "cube"))
         .groupBy("level", "cube")
@@ -108,16 +111,19 @@ def _search_cubes(spots: DataFrame, sites: DataFrame) -> DataFrame:
 
     parent_shift = _CUBE_SHIFTS[0]
     largest_cubes = F.sequence(F.lit(0), F.lit(2 ** (Z_ORDER_BITS - parent_shift) - 1))
-    kept = spots.withColumns({"spot": F.struct(POSITION), **in_space}).withColumn("cube", F.explode(largest_cubes))
+    # Spots are grouped by a text, because Spark would shuffle again at every level for a key of doubles.
+    dealt = spots.withColumns({"spot": F.struct(POSITION), "key": F.concat_ws(" ", *POSITION), **in_space})
+    kept = dealt.repartition(full_width(spots.sparkSession), "key").withColumn("cube", F.explode(largest_cubes))
     for level, shift in enumerate(_CUBE_SHIFTS):
         children = boxes.where(F.col("level") == level).withColumn("parent", F.shiftright("cube", parent_shift - shift))
+        at_most = min(box_count, 2 ** (Z_ORDER_BITS - shift))
         kept = (
-            kept.selectExpr("spot", *in_space, "cube AS parent")
-            .join(children, "parent")
-            .withColumn("sure_within", F.min(F.expr(_FAR_SIDE)).over(Window.partitionBy("spot")))
+            fan_out_join(kept.selectExpr("spot", "key", *in_space, "cube AS parent"), children, "parent", at_most)
+            .withColumn("sure_within", F.min(F.expr(_FAR_SIDE)).over(Window.partitionBy("key")))
             .where(f"{_NEAR_SIDE} <= sure_within + {_SLACK_KM}")
         )
         parent_shift = shift
 
-    candidates = kept.select("spot", "cube").join(coded.withColumn("site", F.struct(POSITION)), "cube")
+    placed = coded.select("cube", "node_id", F.struct(POSITION).alias("site"))
+    candidates = fan_out_join(kept.select("spot", "cube"), placed, "cube", site_count)
     return candidates.select("spot", "node_id", km_between("spot", "site").alias("distance_km"))

@@ -14,22 +14,23 @@ OTHER_ROUTES_COLOR, HOME_COLOR, SCHOOL_COLOR = "blue", "red", "black"
 
 
 def map_features(homes: DataFrame, schools: DataFrame, stops: DataFrame, paths: DataFrame) -> DataFrame:
-    """One row per thing to draw: its ``kind``, ``path_id``, ``item`` number and ``color``, and the GeoJSON ``feature``.
+    """One row per thing to draw: ``kind``, ``path_id``, ``item`` number, ``label``, ``color`` and GeoJSON ``feature``.
 
-    ``paths`` are the traced legs. The last leg of a route has a kind of its own, so that it can be drawn dashed.
-    Legs that have no path or do not leave their node have no line.
+    Homes are labelled with their ``address`` and schools with their ``name``. ``paths`` are the traced legs. The last
+    leg of a route has a kind of its own, so that it can be drawn dashed. Legs that have no path or do not leave their
+    node have no line.
     """
-    route_color = label_codes(F.col("path_id"), ROUTE_COLORS, OTHER_ROUTES_COLOR)
+    route = F.format_string("Route %d", "path_id"), label_codes(F.col("path_id"), ROUTE_COLORS, OTHER_ROUTES_COLOR)
     no_route = F.lit(None).cast("bigint")
-    point = _geometry("Point", F.array("longitude", "latitude"))
-    line = _geometry("LineString", F.expr("transform(coordinates, at -> array(at.longitude, at.latitude))"))
+    point, line = _geometry("Point", F.array("longitude", "latitude")), _line(F.col("coordinates"))
+    homes, schools, stops = (places.where(valid_position()) for places in (homes, schools, stops))
     layers = [
-        homes.where(valid_position()).select(F.lit("home"), no_route, "house_id", F.lit(HOME_COLOR), point),
-        schools.where(valid_position()).select(F.lit("school"), no_route, "school_id", F.lit(SCHOOL_COLOR), point),
-        stops.where(valid_position()).select(F.lit("stop"), "path_id", "row_no", route_color, point),
-        paths.where("size(nodes) > 1").select(F.expr("'leg_to_' || to_kind"), "path_id", "leg_no", route_color, line),
+        homes.select(F.lit("home"), no_route, "house_id", "address", F.lit(HOME_COLOR), point),
+        schools.select(F.lit("school"), no_route, "school_id", "name", F.lit(SCHOOL_COLOR), point),
+        stops.select(F.lit("stop"), "path_id", "row_no", *route, point),
+        paths.where("size(nodes) > 1").select(F.expr("'leg_to_' || to_kind"), "path_id", "leg_no", *route, line),
     ]
-    properties = ["kind", "path_id", "item", "color"]
+    properties = ["kind", "path_id", "item", "label", "color"]
     template = '{"type":"Feature","geometry":%s,"properties":%s}'
     feature = F.format_string(template, "geometry", F.to_json(F.struct(properties))).alias("feature")
     return reduce(DataFrame.union, layers).toDF(*properties, "geometry").select(*properties, feature)
@@ -37,3 +38,28 @@ def map_features(homes: DataFrame, schools: DataFrame, stops: DataFrame, paths:
 
 def _geometry(shape: str, coordinates: Column) -> Column:
     return F.to_json(F.struct(F.lit(shape).alias("type"), coordinates.alias("coordinates")))
+
+
+def _line(points: Column) -> Column:
+    """A line, cut into parts where it crosses longitude 180 so that it is not drawn around the globe (RFC 7946)."""
+
+    def positions(stretch: Column) -> Column:
+        return F.transform(stretch, lambda at: F.array(at["longitude"], at["latitude"]))
+
+    def border(near: Column, far: Column) -> Column:
+        """Where the way from ``near`` to ``far`` meets longitude 180, on the side of ``near``, or null."""
+        to_border, beyond = 180 - F.abs(near["longitude"]), 180 - F.abs(far["longitude"])
+        share = F.coalesce(F.try_divide(to_border, to_border + beyond), F.lit(0))
+        latitude = near["latitude"] + (far["latitude"] - near["latitude"]) * share
+        return F.when(far.isNotNull(), F.array(F.signum(near["longitude"]) * 180, latitude))
+
+    def part(start: Column, end: Column) -> Column:
+        entered, left = border(points[start], F.get(points, start - 1)), border(points[end - 1], F.get(points, end))
+        inside = positions(F.slice(points, start + 1, end - start))
+        return F.array_compact(F.concat(F.array(entered), inside, F.array(left)))
+
+    steps = F.sequence(F.lit(1), F.size(points) - 1)
+    cuts = F.filter(steps, lambda at: F.abs(points[at]["longitude"] - points[at - 1]["longitude"]) > 180)
+    parts = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(points)), part)
+    whole = _geometry("LineString", positions(points))
+    return F.when(F.size(cuts) > 0, _geometry("MultiLineString", parts)).otherwise(whole)

@@ -1,9 +1,13 @@
-"""Queries over ``bus_stops``, ``places`` and the road graph."""
+"""Queries over ``bus_stops``, ``places`` and the road graph.
+
+Those that search the roads take a ``network_dir``. The first stores the prepared graph there and the others reuse it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.graph import connected_components
 from gleanery.operators.spatial import POSITION, nearest_join
+from gleanery.parallel import together
 from gleanery.plans.routes import roads, stops
 from gleanery.plans.routes.map_features import map_features
 from gleanery.plans.routes.school_run import school_routes
@@ -57,17 +61,25 @@ def road_snap_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_join(points, read_table(spark, data_dir, "road_nodes")).drop(*POSITION)
 
 
-def route_leg_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_leg_paths(spark: SparkSession, data_dir: str, network_dir: str | None = None) -> DataFrame:
     """The shortest road path of every leg of every route, with its coordinates."""
-    return roads.leg_paths(_stops(spark, data_dir), _schools(spark, data_dir), *_roads(spark, data_dir)).drop("to_kind")
+    bus_stops, schools = _stops(spark, data_dir), _schools(spark, data_dir)
+    return roads.leg_paths(bus_stops, schools, *_roads(spark, data_dir), network_dir).drop("to_kind")
 
 
-def route_map_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The school bus map as coloured GeoJSON features, which are also written one per line."""
+def route_map_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, network_dir: str | None = None
+) -> DataFrame:
+    """The school bus map as labelled and coloured GeoJSON features, which are also written one per line."""
     out_dir = out_dir or scratch_folder(spark, "routes")
-    bus_stops, schools = _stops(spark, data_dir), _schools(spark, data_dir)
-    paths = roads.leg_paths(bus_stops, schools, *_roads(spark, data_dir))
-    features = checkpoint(map_features(_homes(spark, data_dir), schools, bus_stops, paths))
+    bus_stops, schools, (nodes, edges) = _stops(spark, data_dir), _schools(spark, data_dir), _roads(spark, data_dir)
+    homes = stops.homes_of(read_table(spark, data_dir, "places"), "address")
+    on_roads, paths = together(
+        spark,
+        lambda: roads.snap_stops(bus_stops, nodes),
+        lambda: roads.leg_paths(bus_stops, schools, nodes, edges, network_dir),
+    )
+    features = checkpoint(map_features(homes, schools, on_roads, paths))
     write_text(features.select("feature"), f"{out_dir}/map_features")
     return features
 
@@ -77,19 +89,22 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(*_roads(spark, data_dir))
 
 
-def school_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_road_distances(spark: SparkSession, data_dir: str, network_dir: str | None = None) -> DataFrame:
     """The road distance from every junction to the closest school."""
-    return roads.distances_to_schools(_schools(spark, data_dir), *_roads(spark, data_dir))
+    return roads.distances_to_schools(_schools(spark, data_dir), *_roads(spark, data_dir), network_dir)
 
 
 def home_school_routes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, km: float = WALKING_KM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    km: float = WALKING_KM,
+    network_dir: str | None = None,
 ) -> DataFrame:
     """For each home, every route within ``km``, traced along the roads to its school."""
     out_dir = out_dir or scratch_folder(spark, "routes")
     stops_path, schools_path = f"{out_dir}/bus_stops", f"{out_dir}/schools"
     write_csv(_stops(spark, data_dir), stops_path)
     write_csv(stops.school_lines(read_table(spark, data_dir, "places")), schools_path)
-    return school_routes(
-        _homes(spark, data_dir), stops_path, schools_path, *_roads(spark, data_dir), f"{out_dir}/report", km
-    )
+    homes, (nodes, edges) = _homes(spark, data_dir), _roads(spark, data_dir)
+    return school_routes(homes, stops_path, schools_path, nodes, edges, f"{out_dir}/report", km, network_dir)

@@ -1,10 +1,15 @@
-"""Bus routes and schools on the road graph."""
+"""Bus routes and schools on the road graph.
+
+With a ``network_dir``, the prepared graph is kept there, and later jobs on the same roads read it instead.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.graph import distances_to_nearest, path_coordinates, shortest_paths, tile_network
-from gleanery.operators.graph.tiles import TILE_EDGES
+from gleanery.operators.graph import distances_to_nearest, path_coordinates, shortest_paths, stored_network
+from gleanery.operators.graph.tiles import RoadNetwork, label_roads, tile_roads
 from gleanery.operators.joins import lookup
 from gleanery.operators.spatial import POSITION, nearest_join
 from gleanery.parallel import together
@@ -22,31 +27,44 @@ def snap_legs(route_legs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def snap_stops(stops: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each stop at the position of its nearest road node, where its legs start and end."""
+    snapped = nearest_join(stops.select("path_id", "row_no", *POSITION), nodes)
+    return lookup(snapped.drop(*POSITION), nodes, "node_id", "inner")
+
+
 def leg_paths(
-    stops: DataFrame, schools: DataFrame, nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES
+    stops: DataFrame, schools: DataFrame, nodes: DataFrame, edges: DataFrame, network_dir: str | None = None
 ) -> DataFrame:
     """Every leg with the ``length_m``, ``nodes`` and ``coordinates`` of a shortest road path; nulls if there is none.
 
     Legs with the same two nodes are searched once.
     """
-    snapped, network = together(
-        stops.sparkSession,
-        lambda: materialize(snap_legs(legs(stops, schools), nodes)),
-        lambda: tile_network(nodes, edges, tile_edges),
-    )
+    snapped, network = _prepare(lambda: snap_legs(legs(stops, schools), nodes), "from_node", nodes, edges, network_dir)
     paths = path_coordinates(shortest_paths(network, snapped), nodes)
     return lookup(snapped, paths, ["from_node", "to_node"]).select(*snapped.columns, "length_m", "nodes", "coordinates")
 
 
 def distances_to_schools(
-    schools: DataFrame, nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES
+    schools: DataFrame, nodes: DataFrame, edges: DataFrame, network_dir: str | None = None
 ) -> DataFrame:
     """Every node with the road distance to its closest school, and that school; nulls if it can reach none."""
-    located = schools.selectExpr("school_id AS target_id", *POSITION)
-    targets, network = together(
-        schools.sparkSession,
-        lambda: materialize(nearest_join(located, nodes).select("node_id", "target_id")),
-        lambda: tile_network(nodes, edges, tile_edges),
-    )
+
+    def snap_schools() -> DataFrame:
+        located = schools.selectExpr("school_id AS target_id", *POSITION)
+        return nearest_join(located, nodes).select("node_id", "target_id")
+
+    targets, network = _prepare(snap_schools, "node_id", nodes, edges, network_dir)
     distances = distances_to_nearest(network, targets).withColumnRenamed("target_id", "school_id")
     return nodes.select("node_id").join(distances, "node_id", "left")
+
+
+def _prepare(
+    snap: Callable[[], DataFrame], start: str, nodes: DataFrame, edges: DataFrame, network_dir: str | None
+) -> tuple[DataFrame, RoadNetwork]:
+    """The stored result of ``snap`` and, made meanwhile, a network for searches from its ``start`` column."""
+    spark = nodes.sparkSession
+    if network_dir:
+        return tuple(together(spark, lambda: materialize(snap()), lambda: stored_network(nodes, edges, network_dir)))
+    snapped, labelled = together(spark, lambda: materialize(snap()), lambda: label_roads(nodes, edges))
+    return snapped, tile_roads(nodes, *labelled, used=snapped.select(F.col(start).alias("node")))

@@ -16,9 +16,9 @@ from gleanery.scratch import materialize
 WALKING_KM = 0.5
 
 
-def homes_of(places: DataFrame) -> DataFrame:
-    """``house_id`` and position of each home. Of an id that is listed again, the first line counts."""
-    homes = places.where("kind = 'home'").selectExpr("place_id AS house_id", "row_no", *POSITION)
+def homes_of(places: DataFrame, *more: str) -> DataFrame:
+    """``house_id``, position and ``more`` columns of each home. Of an id listed again, the first line counts."""
+    homes = places.where("kind = 'home'").selectExpr("place_id AS house_id", "row_no", *POSITION, *more)
     return first_per_key(homes, ["house_id"], ["row_no"]).drop("row_no")
 
 

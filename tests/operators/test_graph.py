@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.graph import connected_components, distances_to_nearest, shortest_paths, tile_network
 from gleanery.operators.graph.labels import UnfinishedSearch
+from gleanery.operators.graph.tiles import label_roads, stored_network, tile_roads
 from tests.models.geography import Roads
 from tests.support import assert_rows, records, tuples
 
@@ -127,6 +128,16 @@ def test_a_trapped_end_stops_the_search_before_it_floods_the_graph(spark):
     assert shortest_paths(network, spark.createDataFrame([(100, 0)], PAIRS), max_passes=2).isEmpty()
 
 
+def test_only_components_in_use_are_cut_unless_the_network_is_stored(spark, tmp_path):
+    two_chains = [edge(i, i + 1) for i in range(39) if i != 19]
+    nodes, edges = frames(spark, [node(i, i / 100) for i in range(40)], two_chains)
+    in_use = tile_roads(nodes, *label_roads(nodes, edges), tile_edges=10, used=spark.range(1).toDF("node"))
+    assert_rows(in_use.edges.select("src"), [(i,) for i in range(19)])
+    for given in (edges, edges.limit(0)):
+        network = stored_network(nodes, given, str(tmp_path), tile_edges=10)
+    assert network.edges.count() == 38 and network.cut_members.select("component", "part").distinct().count() == 4
+
+
 def test_a_path_of_thousands_of_hops(spark):
     nodes, edges = [node(i) for i in range(3000)], [edge(i, i + 1) for i in range(2999)]
     paths = shortest_paths(tile_network(*frames(spark, nodes, edges)), spark.createDataFrame([(0, 2999)], PAIRS))

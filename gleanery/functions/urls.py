@@ -37,6 +37,26 @@ def query_parameter(url: Column, name: str) -> Column:
     return F.get(F.regexp_extract_all(url, F.lit(pattern), 1), 0)
 
 
+def with_parameter(url: Column, name: Column, value: Column) -> Column:
+    """The URL without its fragment, and with the query parameter replaced where it stands, or else added at the end."""
+    new = F.concat(name, F.lit("="), value)
+    kept = F.transform(_parameters(url), lambda old: F.when(F.substring_index(old, "=", 1) == name, new).otherwise(old))
+    return _with_query(url, F.array_union(kept, F.array(new)))
+
+
+def sorted_query(url: Column) -> Column:
+    """The URL without its fragment and with its parameters sorted, so that two spellings of a request are equal."""
+    return _with_query(url, F.sort_array(_parameters(url)))
+
+
+def _parameters(url: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), "")
+
+
+def _with_query(url: Column, parameters: Column) -> Column:
+    return F.concat(F.regexp_extract(url, "^[^?#]*", 0), F.lit("?"), F.array_join(parameters, "&"))
+
+
 def resolve_url(base: Column, href: Column) -> Column:
     """The absolute URL of a link on the page at ``base``; null if its host is malformed.
 

@@ -1,27 +1,24 @@
 """Posts, comments and the state of the crawl, from fetched forum pages."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_digits
-from gleanery.functions.urls import resolve_url, url_path
+from gleanery.functions.text import label_codes
+from gleanery.functions.urls import query_parameter, resolve_url, sorted_query, url_path, with_parameter
 from gleanery.operators.cleaning import computed_once
-from gleanery.operators.fields import Field
-from gleanery.operators.pages import extract_latest, follow_links
-from gleanery.plans.forums.sites import FORUMS, LISTING_PATH, PAGER, PAGER_LINKS, Forum
+from gleanery.operators.pages import Wanted, extract, extract_latest, follow_links
+from gleanery.operators.ranking import last_per_key
+from gleanery.plans.forums.sites import FORUMS, LISTING_PATH, PAGER, Forum
 from gleanery.scratch import materialize
 
 
-def _pages(fetches: DataFrame, forum: Forum, **wanted: Field) -> DataFrame:
-    return extract_latest(fetches.where(F.col("site") == forum.site), **wanted)
-
-
 def listed_posts(fetches: DataFrame, forum: Forum) -> DataFrame:
     """One record for each listing entry whose post page was fetched. A post that is listed twice comes twice."""
-    pages = materialize(_pages(fetches, forum, entries=forum.entries, post=forum.post, comments=forum.comments))
+    own = fetches.where(F.col("site") == forum.site)
+    pages = materialize(extract_latest(own, entries=forum.entries, post=forum.post, comments=forum.comments))
     entries = pages.select(F.col("url").alias("listing_url"), F.inline("entries"))
     posts = pages.select(F.col("url").alias("post_url"), "post", "comments")
     return forum.to_post(follow_links(entries, "listing_url", posts, "post_url"))
@@ -29,44 +26,71 @@ def listed_posts(fetches: DataFrame, forum: Forum) -> DataFrame:
 
 def page_comments(fetches: DataFrame, forums: Sequence[Forum] = FORUMS) -> DataFrame:
     """One row per comment on any fetched page, listed or not, numbered in page order."""
-
-    def comments_of(forum: Forum) -> DataFrame:
-        pages = _pages(fetches, forum, comments=forum.comments)
-        return pages.select("site", "url", F.posexplode(F.expr(forum.valid_comments))).selectExpr(
-            "site", "url", "pos + 1 AS comment_no", "col.date AS comment_date", "col.text AS comment_text"
-        )
-
-    return reduce(DataFrame.union, map(comments_of, forums))
+    needs_date = F.col("site").isin([forum.site for forum in forums if forum.dated])
+    valid = F.filter("comments", lambda one: one["text"].isNotNull() & (one["date"].isNotNull() | ~needs_date))
+    pages = extract_latest(fetches, comments={forum.site: forum.comments for forum in forums})
+    return pages.select("site", "url", F.posexplode(valid)).selectExpr(
+        "site", "url", "pos + 1 AS comment_no", "col.date AS comment_date", "col.text AS comment_text"
+    )
 
 
 def unfetched_posts(fetches: DataFrame, forums: Sequence[Forum] = FORUMS) -> DataFrame:
     """The posts that listings link to and no fetch has delivered: the work list for resuming a crawl."""
-    listings = reduce(DataFrame.union, (_pages(fetches, forum, entries=forum.entries) for forum in forums))
-    return _undelivered(listings, fetches, "post_url")
-
-
-def unfetched_listings(fetches: DataFrame) -> DataFrame:
-    """The further result pages that pagers link to and no fetch has delivered, whose posts are still unknown."""
-    return _undelivered(extract_latest(_listings(fetches), entries=PAGER_LINKS), fetches, "listing_url")
-
-
-def _listings(fetches: DataFrame) -> DataFrame:
-    return fetches.where(url_path(F.col("url")) == LISTING_PATH)
+    urls = _tried_urls(fetches, entries={forum.site: forum.entries for forum in forums})
+    entries = urls.select("site", "url", F.explode("entries.href").alias("href"))
+    links = computed_once(entries, post_url=resolve_url(F.col("url"), F.col("href"))).dropna(subset=["post_url"])
+    listed = links.groupBy("site", "post_url").agg(F.count("*").alias("times_listed"))
+    tried = urls.selectExpr("site", "url AS post_url", "attempts AS failed_fetches", "delivered")
+    status = listed.join(tried, ["site", "post_url"], "left").fillna({"failed_fetches": 0, "delivered": False})
+    return status.where("NOT delivered").drop("delivered")
+
+
+def unfetched_listings(fetches: DataFrame, forums: Sequence[Forum] = FORUMS) -> DataFrame:
+    """The search result pages that are still to be fetched: ``listing_url``, its ``keyword`` and its ``page_no``.
+
+    A page is wanted if a pager links to it, if it follows a page with posts in a forum without a pager, or if fetching
+    it has only failed. A pager's link may leave the keyword out, so it gets that of the search that it is on. The order
+    of the parameters does not tell two pages apart.
+    """
+
+    def keyword_of(url: str) -> Column:
+        by_site = ((forum.site, query_parameter(F.col(url), forum.keyword_parameter)) for forum in forums)
+        return F.coalesce(*(F.when(F.col("site") == site, keyword) for site, keyword in by_site))
+
+    def page_of(url: str) -> Column:
+        return F.coalesce(parse_digits(query_parameter(F.col(url), "page")), F.lit(1))
+
+    searches = fetches.withColumn("keyword", keyword_of("url")).where("keyword IS NOT NULL")
+    urls = _tried_urls(searches, links={forum.site: forum.pager_links or forum.entries for forum in forums})
+    has_pager = F.col("site").isin([forum.site for forum in forums if forum.pager_links])
+    name = label_codes(F.col("site"), {forum.site: forum.keyword_parameter for forum in forums})
+    linked = urls.where(has_pager).select("site", "url", "keyword", F.explode("links.href").alias("href"))
+    linked = computed_once(linked, link=resolve_url(F.col("url"), F.col("href"))).where("link IS NOT NULL")
+    linked = linked.select("site", with_parameter(F.col("link"), name, F.coalesce(keyword_of("link"), "keyword")))
+    following = with_parameter(F.col("url"), F.lit("page"), (page_of("url") + 1).cast("string"))
+    wanted = linked.union(urls.where(~has_pager & (F.size("links") > 0)).select("site", following)).toDF("site", "url")
+
+    both = urls.drop("links").unionByName(wanted, allowMissingColumns=True)
+    pages = both.groupBy("site", sorted_query(F.col("url"))).agg(
+        F.min("url").alias("listing_url"),
+        F.count_if(F.isnull("attempts")).alias("times_listed"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).alias("failed_fetches"),
+        F.count_if("delivered").alias("deliveries"),
+    )
+    search = F.try_url_decode(keyword_of("listing_url")).alias("keyword"), page_of("listing_url").alias("page_no")
+    return pages.where("deliveries = 0").select("site", "listing_url", *search, "times_listed", "failed_fetches")
 
 
-def _undelivered(pages: DataFrame, fetches: DataFrame, target: str) -> DataFrame:
-    entries = pages.select("site", "url", F.explode("entries.href").alias("href"))
-    links = computed_once(entries, **{target: resolve_url(F.col("url"), F.col("href"))}).dropna(subset=[target])
-    listed = links.groupBy("site", target).agg(F.count("*").alias("times_listed"))
-    attempts = fetches.groupBy("site", F.col("url").alias(target))
-    attempts = attempts.agg(F.count("*").alias("failed_fetches"), F.count("html").alias("delivered"))
-    status = listed.join(attempts, ["site", target], "left").fillna(0, ["failed_fetches", "delivered"])
-    return status.where("delivered = 0").drop("delivered")
+def _tried_urls(fetches: DataFrame, **wanted: Wanted) -> DataFrame:
+    """In one scan: each url's ``attempts``, whether any has ``delivered``, and the fields of the latest that has."""
+    pages = extract(fetches.withColumn("delivered", F.isnotnull("html")), **wanted)
+    order = ["delivered", "fetched_at", "fetch_id"]
+    return materialize(last_per_key(pages, ["site", "url"], order, F.count("*").alias("attempts")))
 
 
 def pager_counts(fetches: DataFrame) -> DataFrame:
     """For each search listing, the highest page that its pager links to (0 without one), and whether more follow."""
-    listings = extract_latest(_listings(fetches), pager=PAGER)
+    listings = extract_latest(fetches.where(url_path(F.col("url")) == LISTING_PATH), pager=PAGER)
     highest = F.array_max(F.transform("pager.labels", lambda label: parse_digits(label, "int", max_digits=9)))
     return listings.select(
         "url",

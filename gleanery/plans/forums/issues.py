@@ -25,12 +25,17 @@ def _each(values: Sequence[Column]) -> Column:
     return F.explode(F.array_distinct(F.array(*values).cast("array<string>")))
 
 
-def issue_mentions(posts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
-    """Each post once for every issue whose model and defect it both mentions, with its ``post_date``."""
+def with_issues(texts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
+    """Each row once for every issue whose model and defect its ``title`` and ``body`` mention between them."""
     for name, keywords in (("model", models), ("defect", defects)):
         found = [F.when(mentions(SEARCHED_COLUMNS, [keyword]), keyword) for keyword in keywords]
-        posts = posts.withColumn(name, _each(found)).where(F.col(name).isNotNull())
-    return with_dates(posts)
+        texts = texts.withColumn(name, _each(found)).where(F.col(name).isNotNull())
+    return texts
+
+
+def issue_mentions(posts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
+    """Each post once for every issue that it mentions, with its ``post_date``."""
+    return with_dates(with_issues(posts, models, defects))
 
 
 def daily_mentions(posts: DataFrame, models: Sequence[str] = MODELS, defects: Sequence[str] = DEFECTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries over the forum pages and ``forum_posts``."""
+"""Queries over the forum pages and ``forum_posts``, and over the press coverage of what they discuss."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.cleaning import keyword_search
 from gleanery.parallel import spread
-from gleanery.plans.forums import alerts, crawl, issues, posts, storage
+from gleanery.plans.forums import alerts, crawl, issues, posts, press, storage
 from gleanery.plans.forums.issues import DEFECTS, MODELS
 from gleanery.plans.forums.sites import FORUM_A, FORUM_B, FORUM_C, FORUMS, Forum
 from gleanery.plans.forums.topic import follow_topic
+from gleanery.plans.web.articles import latest_versions, read_pages
 from gleanery.scratch import checkpoint, scratch_folder
 from gleanery.sources.csv_files import write_csv
 from gleanery.sources.landing import read_fetches, read_table
@@ -66,8 +67,8 @@ def forum_unfetched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forum_unfetched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search result pages that a pager links to and no fetch has delivered."""
-    return crawl.unfetched_listings(read_fetches(spark, data_dir, FORUM_C.site))
+    """The search URLs, each with its keyword, that a crawl of the forums has still to fetch."""
+    return crawl.unfetched_listings(_fetches(spark, data_dir))
 
 
 def forum_topic_report(
@@ -178,3 +179,25 @@ def forum_issue_alerts(
     scores = checkpoint(alerts.score_attention(alerts.daily_attention(mentions), threshold))
     alerts.record_alerts(scores, f"{out_dir or scratch_folder(spark, 'forum')}/issue_alerts")
     return scores
+
+
+def issue_monitor_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models: Sequence[str] = MODELS,
+    defects: Sequence[str] = DEFECTS,
+    threshold: float = alerts.ALERT_SCORE,
+) -> DataFrame:
+    """For each model and defect: its attention, its alerts, the most similar cases and the days of press coverage."""
+    news, folder = read_table(spark, data_dir, "news_pages"), out_dir or scratch_folder(spark, "monitor")
+    return press.monitor_issues(_posts(spark, data_dir), news, folder, models, defects, threshold)
+
+
+def issue_news_impact(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, defects: Sequence[str] = DEFECTS
+) -> DataFrame:
+    """The forums' attention to each model and defect before and after the press first reported it."""
+    articles = latest_versions(read_pages(read_table(spark, data_dir, "news_pages")))
+    days = issues.daily_mentions(_posts(spark, data_dir), models, defects)
+    return press.news_impact(days, press.press_coverage(articles, models, defects))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gleanery.functions.times import extract_date_time
 from gleanery.operators.fields import Field, attribute, every, first, present, record, text, trimmed
@@ -14,40 +15,48 @@ from gleanery.operators.fields import Field, attribute, every, first, present, r
 class Forum:
     """What to read from a forum's pages.
 
-    ``entries`` are a listing's links to posts. ``post`` and ``comments`` are read from a post page, and
-    ``valid_comments`` turns the latter into an array of ``date`` and ``text``. ``to_post`` gets the listing's
-    ``link_text`` with those columns, and makes the forum's record of them.
+    ``entries`` are a listing's links to posts. ``post`` and ``comments`` are read from a post page; where comments
+    are ``dated``, one without a date does not count. ``to_post`` gets the listing's ``link_text`` with those columns,
+    and makes the forum's record of them. A search is a URL with a ``keyword_parameter``. Its further pages are found
+    through ``pager_links``, or in a forum without a pager by counting on until a page is empty.
     """
 
     site: str
     entries: Field
     post: Field
     comments: Field
-    valid_comments: str
     to_post: Callable[[DataFrame], DataFrame]
+    keyword_parameter: str
+    dated: bool = False
+    pager_links: Field | None = None
 
 
+# Only the third forum's listings have a pager.
+LISTING_PATH = "/board/lists/"
+_PAGER = "div.bottom_paging_box.iconpaging"
+PAGER = first(_PAGER, record(labels=every("a", text(style=trimmed)), has_next=present("a.sp_pagingicon.page_next")))
+
 _LINK = record(href=attribute("", "href"), link_text=text())
-_UNDATED = "transform(comments, comment -> struct(string(NULL) AS date, comment AS text))"
+_UNDATED_COMMENT = record(date=Field(lambda *_: None, StringType()), text=text())
 _URLS = ("listing_url", "post_url")
 
 
 def _post_a(found: DataFrame) -> DataFrame:
     date_text, time_text = extract_date_time(F.col("post.counters"))
     dated = found.withColumns(
-        {"date_text": date_text, "time_text": time_text, "comments": F.array_join("comments", "\n")}
+        {"date_text": date_text, "time_text": time_text, "comments": F.array_join("comments.text", "\n")}
     )
     return dated.selectExpr(*_URLS, "date_text", "time_text", "link_text AS title", "post.body", "comments").fillna("")
 
 
 def _post_b(found: DataFrame) -> DataFrame:
-    joined = found.withColumn("comments", F.array_join("comments", "\n"))
+    joined = found.withColumn("comments", F.array_join("comments.text", "\n"))
     return joined.selectExpr(*_URLS, "post.date_text", "link_text AS title", "post.body", "comments").fillna("")
 
 
 def _post_c(found: DataFrame) -> DataFrame:
     """A date element without its timestamp marks a page that did not load properly; such a post is left out."""
-    dated = F.array_compact(F.expr("transform(comments, comment -> comment.date_as_written || ': ' || comment.text)"))
+    dated = F.array_compact(F.expr("transform(comments, comment -> comment.date || ': ' || comment.text)"))
     loaded = found.where("post.date_text IS NOT NULL OR NOT post.has_date")
     posts = loaded.select(
         *_URLS,
@@ -63,17 +72,17 @@ FORUM_A = Forum(
     site="forum_a",
     entries=every("tr[itemtype$='/Article']", first("a.bsubject", _LINK)),
     post=record(counters=text("span.countGroup"), body=text("div.bodyCont")),
-    comments=every("dd[id^=small_cmt_]", text()),
-    valid_comments=_UNDATED,
+    comments=every("dd[id^=small_cmt_]", _UNDATED_COMMENT),
     to_post=_post_a,
+    keyword_parameter="s_key",
 )
 FORUM_B = Forum(
     site="forum_b",
     entries=every("tr.ub-content.us-post", first("a.subject", _LINK)),
     post=record(date_text=attribute("span.gall_date", "title"), body=text("div.write_div")),
-    comments=every("div.comment_txt", text()),
-    valid_comments=_UNDATED,
+    comments=every("div.comment_txt", _UNDATED_COMMENT),
     to_post=_post_b,
+    keyword_parameter="s_keyword",
 )
 FORUM_C = Forum(
     site="forum_c",
@@ -85,23 +94,11 @@ FORUM_C = Forum(
         body=text("div.write_div"),
     ),
     comments=first(
-        "ul.cmt_list",
-        every(
-            "li.ub-content",
-            record(
-                date=text("span.date_time"),
-                date_as_written=text("span.date_time", trimmed),
-                text=text("div.cmt_txtbox"),
-            ),
-        ),
+        "ul.cmt_list", every("li.ub-content", record(date=text("span.date_time", trimmed), text=text("div.cmt_txtbox")))
     ),
-    valid_comments="filter(comments, comment -> comment.date IS NOT NULL AND comment.text IS NOT NULL)",
     to_post=_post_c,
+    keyword_parameter="s_keyword",
+    dated=True,
+    pager_links=first(_PAGER, every("a[href]", _LINK)),
 )
 FORUMS = (FORUM_A, FORUM_B, FORUM_C)
-
-# Only the third forum's listings have a pager.
-LISTING_PATH = "/board/lists/"
-_PAGER = "div.bottom_paging_box.iconpaging"
-PAGER = first(_PAGER, record(labels=every("a", text(style=trimmed)), has_next=present("a.sp_pagingicon.page_next")))
-PAGER_LINKS = first(_PAGER, every("a[href]", _LINK))

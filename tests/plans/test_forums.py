@@ -1,12 +1,14 @@
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from gleanery import scratch
 from gleanery.plans.forums import queries, storage
 from gleanery.registry import all_queries, equivalent_sql
 from gleanery.sources.catalog import LoadError
 from gleanery.sources.landing import read_table
-from tests.support import assert_matches_sql, assert_rows, fetch, numbered, part_files, tuples, written_csv
+from tests.support import assert_matches_sql, assert_rows, fetch, final_plan, numbered, part_files, tuples, written_csv
 
 
 def post(date_text, title="아이오닉 누수", forum="forum_a", **others):
@@ -98,7 +100,7 @@ def test_the_third_forum_has_stand_ins_and_drops_a_page_without_its_timestamp(sp
 
 
 def test_comments_are_numbered_without_gaps(spark, crawl):
-    expected = [("forum_a", 1, None, "x"), ("forum_a", 2, None, ""), ("forum_c", 1, "01.0510:00", "ab")]
+    expected = [("forum_a", 1, None, "x"), ("forum_a", 2, None, ""), ("forum_c", 1, "01.05 10:00", "ab")]
     assert_rows(queries.forum_comment_rows(spark, crawl).drop("url"), expected)
 
 
@@ -106,7 +108,47 @@ def test_the_state_of_the_crawl(spark, crawl):
     assert_rows(queries.forum_pager_counts(spark, crawl).drop("url"), [(12, False), (0, False)])
     unfetched = [("forum_a", "https://f/view?No=4", 1, 1), ("forum_a", "https://f/view?No=5", 1, 0)]
     assert_rows(queries.forum_unfetched_posts(spark, crawl), unfetched)
-    assert_rows(queries.forum_unfetched_listings(spark, crawl), [("forum_c", "https://f/board/lists/?page=12", 1, 0)])
+
+
+def test_the_search_pages_still_to_fetch_keep_their_keyword(spark, land):
+    posts_a = "<table><tr itemtype=/Article><td><a class=bsubject href=view>"
+    links = "".join(f"<a href='?{query}'>" for query in ("page=2&amp;pos=1", "page=1&amp;pos=2", "page=3&amp;pos=1#x"))
+    pages = {
+        ("forum_a", "s_key=a+b&page=1"): posts_a,
+        ("forum_a", "s_key=a+b&page=2"): posts_a,
+        ("forum_a", "s_key=done"): posts_a,
+        ("forum_a", "page=2&s_key=done"): "<table>",
+        ("forum_b", "page=9&s_keyword=%EB%88%84"): "<table><tr class='ub-content us-post'><td><a class=subject href=x>",
+        ("forum_b", "page=1&s_keyword=failed"): None,
+        ("forum_c", "page=1&pos=1&s_keyword=k"): f"<div class='bottom_paging_box iconpaging'>{links}",
+        ("forum_c", "s_keyword=k&page=1&pos=2"): "",
+        ("forum_c", "page=2&pos=1&s_keyword=other"): "",
+        ("forum_c", "page=3&pos=1&s_keyword=k"): None,
+    }
+    tables = land(crawl_pages=[fetch(site, f"https://f/?{query}", html) for (site, query), html in pages.items()])
+    expected = [
+        ("forum_a", "https://f/?s_key=a+b&page=3", "a b", 3, 1, 0),
+        ("forum_b", "https://f/?page=10&s_keyword=%EB%88%84", "누", 10, 1, 0),
+        ("forum_b", "https://f/?page=1&s_keyword=failed", "failed", 1, 0, 1),
+        ("forum_c", "https://f/?page=2&pos=1&s_keyword=k", "k", 2, 1, 0),
+        ("forum_c", "https://f/?page=3&pos=1&s_keyword=k", "k", 3, 1, 1),
+    ]
+    assert_rows(queries.forum_unfetched_listings(spark, tables), expected)
+
+
+@pytest.mark.parametrize("query", [queries.forum_comment_rows, queries.forum_unfetched_posts])
+def test_the_pages_of_all_forums_are_scanned_once(spark, crawl, monkeypatch, query):
+    plans, save = [], scratch._save
+    monkeypatch.setattr(scratch, "_save", lambda df, folder: plans.append(final_plan(df)) or save(df, folder))
+    plans.append(final_plan(query(spark, crawl)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*html", "".join(plans))) == 1
+
+
+def test_an_unclosed_anchor_does_not_cut_a_post(spark, land):
+    listing = "<table><tr itemtype=/Article><td><a class=bsubject href=post>"
+    page = "<a name=top><div class=bodyCont>see <a href=y>this</a> leak</div>"
+    tables = land(crawl_pages=[fetch("forum_a", "https://f/", listing), fetch("forum_a", "https://f/post", page)])
+    assert_rows(queries.forum_a_extract(spark, tables).select("body"), [("seethisleak",)])
 
 
 def test_a_topic_restarts_from_any_stage_without_the_pages(spark, crawl, land, tmp_path):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise, product
-from urllib.parse import parse_qs, urljoin, urlsplit
+from urllib.parse import parse_qs, parse_qsl, urljoin, urlsplit
 
 import numpy as np
 import pandas as pd
@@ -186,12 +186,24 @@ class TestPages:
         for row in stored(data_dir, "pages"):
             if article := parse(row["html"] or "").one("article"):
                 bodies[row["page_id"]] = "".join(article.text.removeprefix(article.one("h1").text).split())
-        articles = records(run("news_article_load"))
-        assert all("".join(article["body"].split()) == bodies[article["page_id"]] for article in articles)
+        articles = records(run("news_article_load").where("site = 'web'"))
+        assert all("".join(article["body"].split()) == bodies[article["fetch_id"]] for article in articles)
         assert sum(article["times_fetched"] for article in articles) == sum(map(bool, bodies.values()))
         urls = [article["article_url"] for article in articles if article["article_url"]]
         assert len(set(urls)) == len(urls)
 
+    def test_news_articles_are_their_latest_versions_without_teasers(self, run, data_dir):
+        expected = {}
+        for row in sorted(stored(data_dir, "news_pages"), key=lambda row: (row["fetched_at"], row["fetch_id"])):
+            page = parse(re.sub("<aside.*?</aside>", "", row["html"] or ""))
+            story = next((div for div in page.all("div") if div.get("id") == "story"), None)
+            container = {"news_a": page.one("article"), "news_b": story, "news_c": page.one("main")}[row["site"]]
+            if container and (body := "".join(container.text.split())):
+                expected[row["site"], re.search("[0-9]+", row["url"])[0]] = row["fetch_id"], body
+        articles = records(run("news_article_load").where("site <> 'web'"))
+        assert sorted((row["fetch_id"], "".join(row["body"].split())) for row in articles) == sorted(expected.values())
+        assert np.mean([bool(row["published_at"] and row["title"]) for row in articles]) > 0.8
+
 
 class TestIncidents:
     @pytest.fixture
@@ -295,11 +307,22 @@ class TestForums:
         assert_rows(run("forum_unfetched_posts"), [(*post, times, attempts[post]) for post, times in listed.items()])
 
     def test_unfetched_listings(self, run, fetches):
-        pages, attempts = latest(fetches, "forum_c"), Counter(fetch["url"] for fetch in fetches)
-        pagers = {url: fetch["page"].one("div", "bottom_paging_box", "iconpaging") for url, fetch in pages.items()}
-        linked = Counter(urljoin(url, a.get("href")) for url, pager in pagers.items() if pager for a in pager.all("a"))
-        expected = [("forum_c", url, times, attempts[url]) for url, times in linked.items() if url not in pages]
-        assert_rows(run("forum_unfetched_listings"), expected)
+        def search(site, url, **changes):
+            return site, frozenset((dict(parse_qsl(urlsplit(url).query)) | changes).items())
+
+        wanted, delivered = set(), set()
+        for site, keyword in zip(FORUMS, ("s_key", "s_keyword", "s_keyword")):
+            searches = [fetch for fetch in fetches if fetch["site"] == site and parameter(fetch["url"], keyword)]
+            wanted |= {search(site, fetch["url"]) for fetch in searches}
+            for url, fetch in latest(searches, site).items():
+                delivered.add(search(site, url))
+                if site != "forum_c" and sites.forum_links(site, fetch["page"]):
+                    wanted.add(search(site, url, page=str(int(parameter(url, "page")) + 1)))
+                elif pager := fetch["page"].one("div", "bottom_paging_box", "iconpaging"):
+                    wanted |= {search(site, a.get("href"), s_keyword=parameter(url, keyword)) for a in pager.all("a")}
+        rows = records(run("forum_unfetched_listings"))
+        assert Counter(search(row["site"], row["listing_url"]) for row in rows) == Counter(wanted - delivered)
+        assert all(row["keyword"] in dict(parse_qsl(row["listing_url"])).values() for row in rows)
 
     def test_history(self, run, fetches, data_dir):
         old = [post | {"post_url": None} for post in stored(data_dir, "forum_posts") if post["forum"] == "forum_c"]
@@ -340,6 +363,39 @@ class TestForums:
         assert_rows(run("forum_issue_similarity"), expected)
 
 
+class TestPress:
+    @pytest.fixture
+    def covering(self, run):
+        articles = records(run("news_article_load"))
+        texts = [f"{article['title'] or ''}\n{article['body']}".upper() for article in articles]
+        return lambda issue: [one for one, text in zip(articles, texts) if all(word in text for word in issue)]
+
+    @staticmethod
+    def dates(articles):
+        return sorted({article["published_at"].date() for article in articles if article["published_at"]})
+
+    def test_impact(self, run, spark, data_dir, covering):
+        expected = []
+        for issue, days in grouped(records(forum_issue_daily_mentions(spark, data_dir)), "model", "defect").items():
+            start, news = min(day["post_date"] for day in days), min(self.dates(covering(issue)), default=None)
+            before = [day["posts"] for day in days if not news or day["post_date"] < news]
+            after = [day["posts"] for day in days if news and day["post_date"] >= news]
+            rates = [sum(phase) / len(phase) if phase else None for phase in (before, after)]
+            expected.append((*issue, start, news, news and (news - start).days, sum(before), sum(after), *rates))
+        assert_rows(run("issue_news_impact"), expected)
+
+    def test_monitor(self, run, covering):
+        ranked = sorted(records(run("forum_issue_similarity")), key=lambda pair: pair["similarity_rank"])
+        others, expected = grouped(ranked, "model", "defect"), []
+        for issue, days in grouped(records(run("forum_issue_alerts")), "model", "defect").items():
+            alerts, articles = [day["post_date"] for day in days if day["is_alert"]], covering(issue)
+            similar = [{"model": one["other_model"], "defect": one["other_defect"]} for one in others[issue][:3]]
+            attention = sum(day["posts"] for day in days), max(day["score"] for day in days)
+            alerted = len(alerts), max(alerts, default=None), similar if alerts else []
+            expected.append((*issue, *attention, *alerted, len(articles), self.dates(articles)))
+        assert_rows(run("issue_monitor_report"), expected)
+
+
 class TestRoads:
     @pytest.fixture
     def roads(self, data_dir):
@@ -381,11 +437,12 @@ class TestRoads:
             for number, (start, goal) in enumerate(legs[path_id], 1)
             if start != goal and goal in roads.costs([start], until=goal)
         }
-        lines = {
-            (row["path_id"], row["item"]): json.loads(row["feature"])["geometry"]["coordinates"]
-            for row in records(run("route_map_features").where("kind LIKE 'leg%'"))
-        }
-        assert {leg: [line[0], line[-1]] for leg, line in lines.items()} == expected
+        lines = {}
+        for row in records(run("route_map_features").where("kind LIKE 'leg%'")):
+            shape, coordinates = json.loads(row["feature"])["geometry"].values()
+            lines[row["path_id"], row["item"]] = coordinates if shape == "MultiLineString" else [coordinates]
+        assert {leg: [parts[0][0], parts[-1][-1]] for leg, parts in lines.items()} == expected
+        assert all(abs(a[0] - b[0]) <= 180 for parts in lines.values() for part in parts for a, b in pairwise(part))
 
     def test_school_distances(self, run, roads, data_dir):
         schools = first_listed(data_dir, "school").items()

@@ -11,7 +11,7 @@ SMALL_INPUT_BYTES_PER_CORE = 64 << 20
 MAX_SKETCHING_TASKS = 10_000
 
 
-def spread(df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
+def spread(df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int | None = None) -> DataFrame:
     """Deal a small file input over the cores before work that costs far more than reading it.
 
     ``bytes_per_task`` says how much stored input is worth a task of its own. Inputs of more than
@@ -19,7 +19,8 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int = S
     """
     cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
     tasks = min(cores, size // bytes_per_task)
-    return df.repartition(tasks) if tasks > 1 and size < cores * small_per_core else df
+    is_small = size < cores * (small_per_core or SMALL_INPUT_BYTES_PER_CORE)
+    return df.repartition(tasks) if tasks > 1 and is_small else df
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -159,7 +159,7 @@ def forum_comments(site, page):
         return [(None, div.packed) for div in page.all("div", "comment_txt")]
     items = [item for box in page.all("ul", "cmt_list")[:1] for item in box.all("li", "ub-content")]
     parts = [(item.one("span", "date_time"), item.one("div", "cmt_txtbox")) for item in items]
-    return [(date.packed, text.packed) for date, text in parts if date and text]
+    return [(date.text.strip(), text.packed) for date, text in parts if date and text]
 
 
 def forum_posts(fetches, site):

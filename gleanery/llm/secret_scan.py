@@ -105,7 +105,7 @@ def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
 
 
 def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows, with each stretch of overlapping secrets in ``text`` replaced. Other texts, even null, do not change."""
+    """All rows, with each stretch of overlapping secrets in ``text`` replaced. Other texts, even null, are kept."""
 
     def replace(done: Column, span: Column) -> Column:
         before = F.substring("row.text", done["end"] + 1, span["start"] - done["end"])

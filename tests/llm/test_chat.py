@@ -42,7 +42,8 @@ def final_state(roles, template):
 
 
 @pytest.mark.parametrize(
-    "template, roles", [(ChatTemplate(), ["system", "user", "assistant", "tool"]), (BRACKETS, ["bot", "human", "other"])]
+    "template, roles",
+    [(ChatTemplate(), ["system", "user", "assistant", "tool"]), (BRACKETS, ["bot", "human", "other"])],
 )
 def test_the_machine_ends_where_a_plain_loop_does(spark, template, roles):
     orders = [order for length in range(1, 6) for order in product(roles, repeat=length)]
@@ -74,21 +75,24 @@ def test_odd_rows_are_formatted_and_flagged(spark):
     rows += [(3, 0, "user", "q"), (3, 1, "assistant", "b"), (3, 1, "assistant", "a"), (3, 1, "assistant", "a")]
     rows += [(4, None, "user", "q"), (4, 0, "assistant", "a"), (5, 0, None, "x")]
     formatted = format_conversations(turns(spark, rows), ChatTemplate())
-    expected = [(1, "answered", "\\"), (2, "asked", ""), (3, "rejected", "aab"), (4, "rejected", "a"), (5, "rejected", "")]
+    expected = [(1, "answered", "\\"), (2, "asked", "")]
+    expected += [(3, "rejected", "aab"), (4, "rejected", "a"), (5, "rejected", "")]
     assert_rows(formatted.select("conv_id", "state", trained_text("segments")), expected)
     per_turn = format_turns(turns(spark, rows), ChatTemplate()).select("conv_id", "turn", "valid")
     assert_rows(per_turn, [(conv_id, turn, conv_id == 1) for conv_id, turn, *_ in rows if conv_id])
 
 
 def test_a_very_long_conversation_is_checked_without_being_gathered(spark):
-    long = spark.range(200_000).selectExpr("1 conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "'' text")
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    long = spark.range(200_000).selectExpr("1 AS conv_id", "id AS turn", role, "'' AS text")
     assert format_turns(long, ChatTemplate()).where("valid").count() == 200_000
 
 
 def test_whole_table(spark, data_dir):
     spoken = defaultdict(list)
     for row in stored(data_dir, "conversations"):
-        spoken[row["conv_id"]].append((-1 if row["turn"] is None else row["turn"], row["role"] or "", row["text"] or ""))
+        turn = -1 if row["turn"] is None else row["turn"]
+        spoken[row["conv_id"]].append((turn, row["role"] or "", row["text"] or ""))
     texts = {
         conv_id: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in sorted(its))
         for conv_id, its in spoken.items()

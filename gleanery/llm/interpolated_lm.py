@@ -33,8 +33,9 @@ _STEPS_PER_OCTAVE = 2
 _LEVEL_BITS = 8
 
 _COUNTED = """doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, counts array<binary>,
-    cell array<bigint>, tokens array<bigint>"""
-_SCORES = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+    own_counts array<binary>, cell array<bigint>, tokens array<bigint>"""
+_SCORES = """doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, score double,
+    deleted_score double"""
 
 
 class ScoredCorpus(NamedTuple):
@@ -52,7 +53,8 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
     Tokens are the runs between ASCII white space, with A-Z in lower case, and then one end mark. ``scores`` has a row
     for each input row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the
     log10 probability of the text) and, for comparison, ``base_score`` (the same under an add-one unigram model).
-    A training document is part of the counts that score it, so compare only scores of the same side.
+    A training document is part of the counts that score it, which flatters it. ``deleted_score`` is the score without
+    the document's own counts, and is the one to filter a corpus by.
 
     A null or empty text is the end mark alone. A null ``training`` is false. Repeated rows are counted and scored
     as often as they occur. Without any training document all tokens are the one unknown word, and scores are 0.
@@ -70,7 +72,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
 
 
 def _estimates(
-    counts: Sequence[np.ndarray], starts: np.ndarray, tokens: np.ndarray | int, documents: int
+    counts: Sequence[np.ndarray], starts: np.ndarray, tokens: np.ndarray | int, documents: np.ndarray | int
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each token's bucket and its maximum-likelihood estimates of rising order.
 
@@ -90,9 +92,10 @@ def _attach(block: pa.Table, answers: pa.Table, order: int, totals: Totals) -> p
     """A block with the counts of its tokens, and the tally of its training tokens as their document is deleted."""
     lengths = block["lengths"][0].values.to_numpy()
     is_training = np.array(block["training"][0].as_py())
-    packed, elsewhere, held_out = [], [], np.repeat(is_training, lengths)
+    counts, own_counts, elsewhere, held_out = [], [], [], np.repeat(is_training, lengths)
     for in_corpus, in_document in token_counts(block, answers, order):
-        packed.append(pack(in_corpus))
+        counts.append(pack(in_corpus))
+        own_counts.append(pack(in_document * held_out))
         elsewhere.append((in_corpus - in_document)[held_out])
 
     lengths = lengths[is_training]
@@ -103,7 +106,7 @@ def _attach(block: pa.Table, answers: pa.Table, order: int, totals: Totals) -> p
         cells = (cells << _LEVEL_BITS) + steps.astype(np.int64) + (estimate > 0)
     cells, tokens = np.unique(cells, return_counts=True)
     kept = {name: block[name] for name in ("doc_ids", "training", "lengths")}
-    return pa.table({**kept, "counts": [packed], "cell": [cells], "tokens": [tokens]})
+    return pa.table({**kept, "counts": [counts], "own_counts": [own_counts], "cell": [cells], "tokens": [tokens]})
 
 
 def _learn_weights(counted: DataFrame, order: int, totals: Totals) -> np.ndarray:
@@ -143,18 +146,27 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _score_blocks(batches: Iterator[pa.RecordBatch], weights: np.ndarray, totals: Totals) -> Iterator[pa.RecordBatch]:
+    uniform = 1 / (totals.distinct + 1)
+
+    def scores(counts: Sequence[np.ndarray], starts: np.ndarray, *sizes: np.ndarray | int) -> np.ndarray:
+        buckets, estimates = _estimates(counts, starts, *sizes)
+        mixed = sum(column.take(buckets) * part for column, part in zip(weights.T, [uniform, *estimates]))
+        return np.add.reduceat(np.log10(mixed), starts)
+
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        counts, starts = [unpack(packed) for packed in block["counts"]], offsets_of(block["lengths"])[:-1]
-        buckets, estimates = _estimates(counts, starts, totals.tokens, totals.documents)
-        mixed = sum(weights[buckets, size] * part for size, part in enumerate([1 / (totals.distinct + 1), *estimates]))
+        lengths, is_training = np.array(block["lengths"]), np.array(block["training"])
+        counts, starts = [unpack(packed) for packed in block["counts"]], offsets_of(lengths)[:-1]
+        elsewhere = [count - unpack(own) for count, own in zip(counts, block["own_counts"])]
+        others = np.repeat(totals.tokens - lengths * is_training, lengths), totals.documents - is_training
         add_one = (counts[0] + 1) / (totals.tokens + totals.distinct + 1)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_ids"],
-                "training": block["training"],
-                "n_tokens": block["lengths"],
+                "training": is_training,
+                "n_tokens": lengths,
                 "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(add_one), starts),
-                "score": np.add.reduceat(np.log10(mixed), starts),
+                "score": scores(counts, starts, totals.tokens, totals.documents),
+                "deleted_score": scores(elsewhere, starts, *others),
             }
         )

@@ -25,7 +25,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) ->
     scored = score_documents(read_table(spark, data_dir, "documents"), fold_of(7) != 2, order)
     held_out = (~F.col("training")).alias("held_out")
     train_tokens = F.lit(scored.totals.tokens).cast("bigint").alias("train_tokens")
-    return scored.scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = "base_score", "score", "deleted_score"
+    return scored.scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, *scores)
 
 
 def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

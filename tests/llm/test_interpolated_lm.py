@@ -51,12 +51,16 @@ def test_scores_equal_those_of_counting_in_dictionaries(scored):
     distinct = sum(len(ngram) == 1 for ngram in counts)
     assert result.totals == (len(training), contexts[()], distinct)
 
+    def score(text, *model):
+        mixed = (estimates(event, *model, distinct) for event in events(text))
+        return sum(math.log10(result.weights[bucket][: len(parts)] @ parts) for bucket, parts in mixed)
+
     def expected(doc_id, text):
         known = [counts[event[0]] for event in events(text)]
         base = sum(math.log10((count + 1) / (contexts[()] + distinct + 1)) for count in known)
-        mixed = (estimates(event, counts, contexts, distinct) for event in events(text))
-        score = sum(math.log10(result.weights[bucket][: len(parts)] @ parts) for bucket, parts in mixed)
-        return doc_id, doc_id % 3 != 0, len(known), np.count_nonzero(known), base, score
+        own_counts, own_contexts = tally([text] if doc_id % 3 else [])
+        scores = score(text, counts, contexts), score(text, counts - own_counts, contexts - own_contexts)
+        return doc_id, doc_id % 3 != 0, len(known), np.count_nonzero(known), base, *scores
 
     assert_rows(result.scores, [expected(*row) for row in rows])
 
@@ -85,7 +89,7 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 def test_without_training_or_without_documents(corpus):
     untrained = score_documents(corpus(["a b", None]), F.lit(None).cast("boolean"), order=2)
-    assert_rows(untrained.scores, [(0, False, 3, 0, 0.0, 0.0), (1, False, 1, 0, 0.0, 0.0)])
+    assert_rows(untrained.scores, [(0, False, 3, 0, 0.0, 0.0, 0.0), (1, False, 1, 0, 0.0, 0.0, 0.0)])
     assert score_documents(corpus([]), F.lit(True), order=1).scores.isEmpty()
 
 

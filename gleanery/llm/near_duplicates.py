@@ -7,7 +7,7 @@
 4. The ties form candidate groups. Only their members' bags are stored, and verified exactly.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.bag_overlap import BLOCK_WEIGHT, verified_links
@@ -18,6 +18,7 @@ from gleanery.operators.joins import lookup, with_ids, without_ids
 from gleanery.scratch import materialize, releasing_shuffles
 
 _LINK = ("doc_id", "root")
+_ROUNDING_ALLOWANCE = 0.001
 
 
 def duplicate_classes(
@@ -83,23 +84,26 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return without_ids(kept, repeated, "doc_id").unionByName(once.select("row.*"))
 
 
-def _ties(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their ``key``, with the number of its ``sharers`` and their lowest id as ``root``."""
-    shared = rows.groupBy(key).agg(F.min("doc_id").alias("root"), F.count("*").alias("sharers")).where("sharers > 1")
-    return lookup(rows, shared, key, "inner")
+def _ties(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The rows that share their ``key``, with the number of its ``sharers``, their lowest id as ``root``, and more."""
+    shared = rows.groupBy(key).agg(F.min("doc_id").alias("root"), F.count("*").alias("sharers"), *totals)
+    return lookup(rows, shared.where("sharers > 1"), key, "inner")
 
 
 def _rare_item_ties(bags: DataFrame, threshold: float) -> DataFrame:
     """Ties that connect every two of these bags whose similarity can reach ``threshold``.
 
-    Such bags share at least ``threshold`` of the items of each. So if items are ordered from rare to common, the
-    first item that they share is that far from the common end in both. Items nearer to that end tie nothing.
+    Let each bag's items be ordered from common to rare. Two bags overlap by at most the place that their rarest
+    shared item has in either. That place must be at least ``threshold`` of the bag's weight, and it limits how heavy
+    the other bag may be. An item ties a bag only if it passes the first test and some holder may pass the second.
     """
     items = bags.select("doc_id", "weight", F.explode("items").alias("item"))
-    from_common_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("sharers"), "item"))
-    ranked = _ties(items, "item").withColumn("place", from_common_end)
-    rare = ranked.where(F.col("place") >= F.floor(F.col("weight") * threshold)).select("doc_id", "item")
-    return _ties(materialize(rare), "item").select(*_LINK)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("sharers"), "item"))
+    ranked, weight = _ties(items, "item").withColumn("overlap", place + _ROUNDING_ALLOWANCE), F.col("weight")
+    limit = (F.col("overlap") * (1 + 1 / threshold) - weight).alias("limit")
+    rare = materialize(ranked.where(F.col("overlap") >= weight * threshold).select("doc_id", "item", weight, limit))
+    held = _ties(rare, "item", F.min("weight").alias("lightest"), F.max("limit").alias("widest_limit"))
+    return held.where("lightest <= limit AND weight <= widest_limit").select(*_LINK)
 
 
 def _connected(links: DataFrame) -> DataFrame:

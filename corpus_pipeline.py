@@ -7,6 +7,7 @@ the columns of ``documents`` and drop any others. An empty input gives an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.cli import main
 from gleanery.llm.corpus import DOCUMENT_COLUMNS, read_table
 from gleanery.llm.decontamination import drop_contaminated
 from gleanery.llm.language_id import keep_identified, learn_languages
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])

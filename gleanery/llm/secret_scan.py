@@ -107,18 +107,19 @@ def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
 def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows, with each stretch of overlapping secrets in ``text`` replaced. Other texts, even null, are kept."""
 
-    def replace(done: Column, span: Column) -> Column:
-        before = F.substring("row.text", done["end"] + 1, span["start"] - done["end"])
-        text = F.when(span["start"] >= done["end"], F.concat(done["text"], before, F.lit(placeholder)))
-        return F.struct(text.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("row.text", done["end"] + 1))
-
-    scanned = over_all_cores(docs).select(F.struct("*").alias("row"), secret_spans(formats).alias("spans"))
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    redacted = F.when(F.size("spans") > 0, F.aggregate("spans", nothing, replace, finish)).otherwise(F.col("row.text"))
-    return scanned.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    def redact(text: str) -> str | None:
+        kept, done = [], 0
+        for _, start, end in _spans(text, formats):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
+        return placeholder.join([*kept, text[done:]]) if kept else None
+
+    def redact_all(texts: pa.Array) -> pa.Array:
+        return pa.array([redact(one.as_py()) for one in texts], pa.string())
+
+    changed = F.arrow_udf(redact_all, "string").asNondeterministic()(whole_text())
+    return over_all_cores(docs).withColumn("text", F.coalesce(changed, "text"))
 
 
 def _rule_spans(text: str) -> list[tuple[str, int, int]]:

@@ -45,8 +45,9 @@ def verified_links(members: DataFrame, bags: DataFrame, threshold: float, block_
     def each_of(blocks: Column) -> Column:
         return F.sequence(F.lit(0).cast("bigint"), blocks - 1)
 
-    loads = bags.select("doc_id", F.greatest("weight", F.lit(block_weight // BLOCK_BAGS)).alias("load"))
-    members = members.join(loads, "doc_id")
+    # A bag is never divided, so however heavy it is, it calls for no more than one block.
+    load = F.least(F.greatest("weight", F.lit(block_weight // BLOCK_BAGS)), F.lit(block_weight))
+    members = members.join(bags.select("doc_id", load.alias("load")), "doc_id")
     pivot = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
     groups = members.groupBy("group").agg(pivot, blocks_for(F.col("load")).alias("blocks"))
     seats = materialize(lookup(members.drop("centrality"), groups, "group", "inner"))

@@ -1,70 +1,56 @@
 """Token ids for whole documents, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable
-from itertools import chain
+import string
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gleanery.llm.batches import binary_array, offsets_of, split_words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 650_000
 
-_CALL_SIZE = 4096
-_PROBE = "It's  a test,\tonly: 12 3\r\n\x0b\x0cÉté -- «done» . "
+# A plain word is Latin-1 letters followed by these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*+,-./:;?'
+_CALL_SIZE = 256
+_SEPARATOR = "~"
 
 
 class Encoder:
     """Encodes texts inside tasks, adds no special tokens, and ends each text with ``end_id``.
 
-    The vocabulary file is read where the encoder is made and sent to the executors. If the tokenizer drops white
-    space, a text's ids are those of its words in turn. Each worker then remembers the ids of the first
-    ``REMEMBERED_WORDS`` distinct words that it meets, among which are the frequent ones, and asks the library only
-    for others. The ids are the same, at a fraction of the time.
+    The vocabulary file is read where the encoder is made and sent to the executors. If a probe shows that the tokenizer
+    drops white space, ignores case and parts letters from punctuation, a text's ids are those of its words in turn,
+    and ``Word,`` is ``word`` and a comma. Each worker then remembers the ids of the first ``REMEMBERED_WORDS`` distinct
+    words that it meets, among which are the frequent ones, and asks the library only for others. The ids are the same,
+    at a fraction of the time. Other tokenizers are given whole texts. As in the library, the spelling of a special
+    token inside a text becomes that token.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
         definition = Path(tokenizer_file).read_text("utf-8")
-        tokenizer = _load(definition)
+        vocabulary = _Vocabulary(definition)
         self.end_id = end_id
-        self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        self._by_words = _encodes_by_words(tokenizer)
+        self.largest_id = max(end_id, *vocabulary.tokenizer.get_vocab().values())
+        self.by_words = vocabulary.encodes_by_words()
         # A worker process keeps a broadcast value between tasks, and with it what the tasks have added.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets of each text's ids."""
-        ids, offsets = self._word_by_word(texts) if self._by_words else self._by_library(texts.to_pylist())
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    def _by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         shared = self._shared.value
-        if "tokenizer" not in shared:
-            # A task has one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["tokenizer"] = _load(shared["definition"])
-        calls = (texts[first : first + _CALL_SIZE] for first in range(0, len(texts), _CALL_SIZE))
-        lists = [ids for call in calls for ids in _ids(shared["tokenizer"], call)]
-        offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE, offsets[-1]), offsets
-
-    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, remembered = split_words(texts), self._shared.value["words"]
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(remembered.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = binary_array(*self._by_library(vocabulary[new].tolist())).to_numpy(zero_copy_only=False)
-        admitted = new[: REMEMBERED_WORDS - len(remembered)]
-        remembered.update(zip(vocabulary[admitted], encoded[admitted]))
-
-        _, bounds, values = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
-        word_offsets = np.frombuffer(bounds, np.int64, len(words.codes) + 1) // ID_TYPE.itemsize
-        return np.frombuffer(values or b"", ID_TYPE, word_offsets[-1]), word_offsets[words.offsets]
+        if "vocabulary" not in shared:
+            shared["vocabulary"] = _Vocabulary(shared["definition"])
+        vocabulary = shared["vocabulary"]
+        ids, offsets = vocabulary.word_by_word(texts) if self.by_words else vocabulary.whole(texts.to_pylist())
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
 def tokenizer_path(name: str) -> str:
@@ -72,18 +58,63 @@ def tokenizer_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
+class _Vocabulary:
+    """A tokenizer and the words that it has encoded so far."""
+
+    def __init__(self, definition: str) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._remembered: dict[str, bytes] = {}
+        self._separator = self.whole([_SEPARATOR])[0]
+
+    def encodes_by_words(self) -> bool:
+        words = (f"{letter}ab{letter}{mark} Te{letter}st{mark}{mark}." for letter, mark in zip(_LETTERS, cycle(_MARKS)))
+        probe = " It's  12 3,\t«done»\r\n\x0b\x0c-- " + " ".join(words)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(token.split() != [token] or not token.strip(_LETTERS + _MARKS) for token in added):
+            return False
+        return np.array_equal(self.whole([probe])[0], self.word_by_word(pa.array([probe]))[0])
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        calls = (self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in _calls(texts))
+        lists = [encoding.ids for call in calls for encoding in call]
+        offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE, offsets[-1]), offsets
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterable[list[int]]:
-    return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        tails = pc.utf8_ltrim(words.vocabulary, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(tails, _MARKS), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), words.vocabulary)
+        parts = self._recall(stems), self._recall(pc.if_else(is_plain, tails, ""))
+        encoded = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
 
+        _, bounds, values = encoded.take(words.codes).buffers()
+        word_offsets = np.frombuffer(bounds, np.int64, len(words.codes) + 1) // ID_TYPE.itemsize
+        return np.frombuffer(values or b"", ID_TYPE, word_offsets[-1]), word_offsets[words.offsets]
 
-def _encodes_by_words(tokenizer: Tokenizer) -> bool:
-    whole, *parts = _ids(tokenizer, [_PROBE, *_PROBE.split()])
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    return whole == list(chain.from_iterable(parts)) and all(token.split() == [token] for token in added)
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
+        for new in _calls(np.flatnonzero(np.equal(encoded, None))):
+            encoded[new] = binary_array(*self._as_one_text(distinct[new].tolist())).to_numpy(zero_copy_only=False)
+            if len(self._remembered) < REMEMBERED_WORDS:
+                self._remembered.update(zip(distinct[new], encoded[new]))
+        return pa.array(encoded, pa.large_binary()).take(coded.indices)
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`whole`, with less overhead per word, unless one of them has the separator's id."""
+        ids = self.whole([f" {_SEPARATOR} ".join([*words, ""])])[0]
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self.whole(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _calls(items: list | np.ndarray) -> list:
+    return [items[first : first + _CALL_SIZE] for first in range(0, len(items), _CALL_SIZE)]

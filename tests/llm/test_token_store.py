@@ -17,7 +17,7 @@ from tests.llm.samples import ODD_TEXTS, id_bytes, random_text
 from tests.support import assert_rows, stored
 
 FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　\x00", "'s", "'", "a", "Word", "12", "é", "́", "ΟΣ", "İ", "🙂"]
-FRAGMENTS += ["<|endoftext|>", "<|", "?!"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "?!", ".", "~", "Éß", "×"]
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +37,9 @@ def in_order(rows, plain_ids, end_id=2):
 def test_ids_are_those_of_the_library_whatever_is_remembered(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 40)
     encoder, library = Encoder(spark, tokenizer_path(name), end_id=2), Tokenizer.from_file(tokenizer_path(name))
+    assert encoder.by_words == (name == TOKENIZER)
 
-    @settings(max_examples=300, database=None, deadline=None)
+    @settings(max_examples=600, database=None, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["cut off", *texts])[1:])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,50 +44,60 @@ class RoadNetwork:
     cut_members: DataFrame | None
 
 
-def label_roads(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two stored tables: the usable edges with their places and ``component``, and the ``component`` of each ``node``.
+class LabelledRoads(NamedTuple):
+    """Stored tables: the edges and the nodes with their ``component``, and any components that exceed a tile."""
 
-    Edges with an unknown end or a negative or non-finite length are ignored, and of parallel edges the shortest is
-    kept.
-    """
-    usable = edges.where((F.col("length_m") >= 0) & is_finite(F.col("length_m")))
-    shortest = usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))
-    placed, count = materialize_counting(placed_edges(nodes, shortest))
-    labels = component_labels(placed, at_most=count)
-    return materialize(placed.join(labels.withColumnRenamed("node", "src"), "src")), labels
+    roads: DataFrame
+    labels: DataFrame
+    oversized: DataFrame | None
+    tile_edges: int
 
 
 def tile_network(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES) -> RoadNetwork:
-    """Prepare a whole graph for searching."""
-    return tile_roads(nodes, *label_roads(nodes, edges), tile_edges)
+    """Prepare a whole graph for searching, with at most ``tile_edges`` edges in any tile."""
+    return tile_roads(nodes, label_roads(nodes, edges, tile_edges))
 
 
 def stored_network(nodes: DataFrame, edges: DataFrame, folder: str, tile_edges: int = TILE_EDGES) -> RoadNetwork:
     """The network in ``folder``, which the first call prepares and stores. Use a new folder when the roads change."""
-    spark = nodes.sparkSession
-    if not exists(spark, f"{folder}/_complete"):
+    spark, contents = nodes.sparkSession, f"{folder}/_tables"
+    tables = read_first_line(spark, contents).split() if exists(spark, contents) else []
+    if not tables:
         network = tile_network(nodes, edges, tile_edges)
         tables = [name for name in _STORED if getattr(network, name) is not None]
         for name in tables:
             getattr(network, name).write.parquet(f"{folder}/{name}", mode="overwrite")
-        write_line(spark, f"{folder}/_tables", " ".join(tables))
-        write_line(spark, f"{folder}/_complete", "")
-    tables = read_first_line(spark, f"{folder}/_tables").split()
+        write_line(spark, contents, " ".join(tables))
     return RoadNetwork(nodes, *(spark.read.parquet(f"{folder}/{name}") if name in tables else None for name in _STORED))
 
 
-def tile_roads(
-    nodes: DataFrame, roads: DataFrame, labels: DataFrame, tile_edges: int = TILE_EDGES, used: DataFrame | None = None
-) -> RoadNetwork:
-    """Divide the result of :func:`label_roads` into tiles of at most ``tile_edges`` edges.
+def label_roads(nodes: DataFrame, edges: DataFrame, tile_edges: int = TILE_EDGES) -> LabelledRoads:
+    """Find the components of a graph.
+
+    Edges with an unknown end or a negative or non-finite length are ignored, and of parallel edges the shortest is
+    kept.
+    """
+    usable = edges.where((F.col("length_m") >= 0) & is_finite(F.col("length_m")))
+    shortest = usable.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))
+    placed, edge_count = materialize_counting(placed_edges(nodes, shortest))
+    labels = component_labels(placed, at_most=edge_count)
+    roads = materialize(placed.join(labels.withColumnRenamed("node", "src"), "src"))
+    if edge_count <= tile_edges:
+        return LabelledRoads(roads, labels, None, tile_edges)
+    sizes = roads.groupBy("component").count().where(F.col("count") > tile_edges)
+    oversized, count = materialize_counting(sizes.selectExpr("component", "true AS is_cut"))
+    return LabelledRoads(roads, labels, oversized if count else None, tile_edges)
+
+
+def tile_roads(nodes: DataFrame, labelled: LabelledRoads, used: DataFrame | None = None) -> RoadNetwork:
+    """Divide the components into tiles.
 
     Large components are cut along the Z-order curve. It is the edges that are divided, so the bound holds even for
     a junction with more edges than a tile. Given ``used``, a table of the ``node`` of every search's start, the large
     components that have none of them are left out instead of being cut.
     """
-    sizes = roads.groupBy("component").count().where(F.col("count") > tile_edges)
-    oversized, count = materialize_counting(sizes.selectExpr("component", "true AS is_cut"))
-    if not count:
+    roads, labels, oversized, tile_edges = labelled
+    if oversized is None:
         return RoadNetwork(nodes, _as_whole_tiles(roads), labels.withColumn("is_cut", F.lit(False)), None)
 
     to_cut = oversized

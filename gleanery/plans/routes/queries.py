@@ -63,8 +63,8 @@ def road_snap_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_leg_paths(spark: SparkSession, data_dir: str, network_dir: str | None = None) -> DataFrame:
     """The shortest road path of every leg of every route, with its coordinates."""
-    bus_stops, schools = _stops(spark, data_dir), _schools(spark, data_dir)
-    return roads.leg_paths(bus_stops, schools, *_roads(spark, data_dir), network_dir).drop("to_kind")
+    bus_stops, ends = _stops(spark, data_dir), route_destinations(spark, data_dir)
+    return roads.leg_paths(bus_stops, ends, *_roads(spark, data_dir), network_dir).drop("to_kind")
 
 
 def route_map_features(
@@ -77,7 +77,7 @@ def route_map_features(
     on_roads, paths = together(
         spark,
         lambda: roads.snap_stops(bus_stops, nodes),
-        lambda: roads.leg_paths(bus_stops, schools, nodes, edges, network_dir),
+        lambda: roads.leg_paths(bus_stops, stops.destinations(bus_stops, schools), nodes, edges, network_dir),
     )
     features = checkpoint(map_features(homes, schools, on_roads, paths))
     write_text(features.select("feature"), f"{out_dir}/map_features")

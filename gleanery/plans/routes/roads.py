@@ -8,22 +8,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.geo import valid_position
 from gleanery.operators.graph import distances_to_nearest, path_coordinates, shortest_paths, stored_network
 from gleanery.operators.graph.tiles import RoadNetwork, label_roads, tile_roads
 from gleanery.operators.joins import lookup
 from gleanery.operators.spatial import POSITION, nearest_join
 from gleanery.parallel import together
-from gleanery.plans.routes.stops import legs
+from gleanery.plans.routes.stops import numbered_stops
 from gleanery.scratch import materialize
 
 
-def snap_legs(route_legs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``from_node`` and ``to_node`` of each leg: the road nodes nearest to its two ends."""
-    leg = ["path_id", "leg_no", "to_kind"]
-    ends = route_legs.select(*leg, F.posexplode(F.array("start", "end")).alias("side", "at"))
-    snapped = nearest_join(materialize(ends.select(*leg, "side", "at.latitude", "at.longitude")), nodes)
-    return snapped.groupBy(leg).agg(
-        F.min_by("node_id", "side").alias("from_node"), F.max_by("node_id", "side").alias("to_node")
+def snap_legs(stops: DataFrame, ends: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``from_node`` and ``to_node`` of each leg: the road nodes nearest to its two ends.
+
+    ``ends`` is the result of ``destinations``. A route calls at its stops and then at its school. Each call is snapped
+    once, and is then both the end of one leg and the start of the next.
+    """
+    schools = ends.selectExpr("path_id", "int(stops) AS stop_no", "school_latitude", "school_longitude")
+    calls = lookup(numbered_stops(stops), schools, ["path_id", "stop_no"]).selectExpr(
+        "path_id",
+        """stack(2, 'stop', stop_no, latitude, longitude, 'school', stop_no + 1, school_latitude, school_longitude)
+            AS (kind, call_no, latitude, longitude)""",
+    )
+    return (
+        nearest_join(materialize(calls.where(valid_position())), nodes)
+        .withColumn("leg_no", F.expr("explode(array(call_no - 1, call_no))"))
+        .groupBy("path_id", "leg_no")
+        .agg(F.sort_array(F.collect_list(F.struct("call_no", "kind", "node_id"))).alias("at"))
+        .where("size(at) = 2")
+        .selectExpr("* EXCEPT (at)", "at[1].kind AS to_kind", "at[0].node_id AS from_node", "at[1].node_id AS to_node")
     )
 
 
@@ -34,13 +47,13 @@ def snap_stops(stops: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def leg_paths(
-    stops: DataFrame, schools: DataFrame, nodes: DataFrame, edges: DataFrame, network_dir: str | None = None
+    stops: DataFrame, ends: DataFrame, nodes: DataFrame, edges: DataFrame, network_dir: str | None = None
 ) -> DataFrame:
     """Every leg with the ``length_m``, ``nodes`` and ``coordinates`` of a shortest road path; nulls if there is none.
 
-    Legs with the same two nodes are searched once.
+    ``ends`` is the result of ``destinations``. Legs with the same two nodes are searched once.
     """
-    snapped, network = _prepare(lambda: snap_legs(legs(stops, schools), nodes), "from_node", nodes, edges, network_dir)
+    snapped, network = _prepare(lambda: snap_legs(stops, ends, nodes), "from_node", nodes, edges, network_dir)
     paths = path_coordinates(shortest_paths(network, snapped), nodes)
     return lookup(snapped, paths, ["from_node", "to_node"]).select(*snapped.columns, "length_m", "nodes", "coordinates")
 
@@ -67,4 +80,4 @@ def _prepare(
     if network_dir:
         return tuple(together(spark, lambda: materialize(snap()), lambda: stored_network(nodes, edges, network_dir)))
     snapped, labelled = together(spark, lambda: materialize(snap()), lambda: label_roads(nodes, edges))
-    return snapped, tile_roads(nodes, *labelled, used=snapped.select(F.col(start).alias("node")))
+    return snapped, tile_roads(nodes, labelled, used=snapped.select(F.col(start).alias("node")))

@@ -60,7 +60,7 @@ def school_routes(
         lambda: materialize(destinations(stops, schools)),
     )
     served_stops = lookup(stops, serving.select("path_id").distinct(), "path_id", "left_semi")
-    paths = materialize(leg_paths(materialize(served_stops), schools, nodes, edges, network_dir))
+    paths = materialize(leg_paths(materialize(served_stops), ends, nodes, edges, network_dir))
     problems = {
         "routes_without_school": ends.where("NOT school_found").select("path_id", "last_stop_row", "school_id"),
         "legs_without_path": paths.where("length_m IS NULL").select("path_id", "leg_no", "from_node", "to_node"),

@@ -131,7 +131,7 @@ def test_a_trapped_end_stops_the_search_before_it_floods_the_graph(spark):
 def test_only_components_in_use_are_cut_unless_the_network_is_stored(spark, tmp_path):
     two_chains = [edge(i, i + 1) for i in range(39) if i != 19]
     nodes, edges = frames(spark, [node(i, i / 100) for i in range(40)], two_chains)
-    in_use = tile_roads(nodes, *label_roads(nodes, edges), tile_edges=10, used=spark.range(1).toDF("node"))
+    in_use = tile_roads(nodes, label_roads(nodes, edges, tile_edges=10), used=spark.range(1).toDF("node"))
     assert_rows(in_use.edges.select("src"), [(i,) for i in range(19)])
     for given in (edges, edges.limit(0)):
         network = stored_network(nodes, given, str(tmp_path), tile_edges=10)

@@ -26,7 +26,7 @@ TRACKING_PARAMETERS = r"(utm_[a-z]+|ref|share|fbclid|gclid)"
 # Elements inside an article's container that are not its text: the headline, teasers, menus and forms.
 NOT_BODY = ("h1", "aside", "nav", "form")
 
-_TIME = r"^([0-9]{4})[-.]([0-9]{2})[-.]([0-9]{2})[T ]([0-9]{2}:[0-9]{2})"
+_TIME = r"^([0-9]{4})[-.]([0-9]{2})[-.]([0-9]{2})[T ]([0-9:]{5,8})(?:\.[0-9]+)?(?:Z|[+-][0-9:]{2,5})?"
 
 
 class Layout(NamedTuple):
@@ -65,7 +65,8 @@ def read_pages(fetches: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> D
     """For every fetch, the article on its page or the ``reason`` why it has none.
 
     The body is all text of the container, a paragraph for each block or line. An empty headline, or a time that is
-    not a real date and time of day, is null. The article's URL is the page's canonical link, or else its own.
+    not a real date and time of day, is null. A time stays on the site's own clock. The article's URL is the page's
+    canonical link, or else its own.
     """
 
     def fields_of(layout: Layout) -> Field:

@@ -33,7 +33,7 @@ def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
 
 def test_every_fetch_is_loaded_merged_or_skipped(spark, land, tmp_path):
     canonical = "<link rel=canonical href='/1#top'>"
-    first_version = f"{canonical}<meta property=article:published_time content=2024-01-05T07:08:09><article>draft"
+    first_version = f"{canonical}<meta property=article:published_time content=2024-01-05T07:08:09+09:00><article>draft"
     revised = f"""{canonical}<h1> </h1><article>lead<h2>sub</h2><ul><li>one<li>t<b>w</b>o</ul><aside><p>teaser</aside>
         <blockquote>quote</blockquote><figure><figcaption>caption</figure>a<BR/>b</article><article>teaser</article>"""
     in_a_cell = "<td><h2 class=headline>H</h2><span class=published>2024.02.30&nbsp;<i>07:08</i></span><div id=story>"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gleanery.llm.batches import binary_array, chunks, offsets_of, owners_of, places_in
 from gleanery.llm.corpus import over_all_cores, texts_of
 from gleanery.llm.tokens import Encoder
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import BROADCAST_ROWS, lookup
 from gleanery.parallel import full_width
 from gleanery.scratch import RollingTable, materialize
 
@@ -54,7 +54,7 @@ def pack_pieces(
 
     Other columns travel along, so leave out large ones such as the ids. Ties in length go by id and piece, and
     repeated rows are each given a place. A round of exchanges never adds a sequence. Rounds stop when fewer than two
-    partitions miss their bound, when one saves nothing, or after ``max_rounds``.
+    partitions miss their bound, when one saves nothing, or after ``max_rounds``. Lengths must be 1 to ``capacity``.
     """
     rows = pieces.drop("sequence_id", "offset")
     pieces = materialize(rows.select("doc_id", "piece", F.col("length").cast("bigint"), F.struct("*").alias("row")))
@@ -74,7 +74,8 @@ def pack_pieces(
         # This window runs over one row per partition, in an order that gives new partners in each round.
         turn = F.row_number().over(Window.orderBy(F.xxhash64("part", F.lit(round_number))))
         pairs = certificates.where("sequences > lower_bound").select("part", F.ceil(turn / 2).alias("pair"))
-        paired = lookup(packed, pairs, "part").select(*packed.columns, "pair")
+        paired = lookup(packed, F.broadcast(pairs) if gaps <= BROADCAST_ROWS else pairs, "part")
+        paired = paired.select(*packed.columns, "pair")
         by_pair = paired.where("pair IS NOT NULL").repartition(width, "pair").groupBy("pair")
         repacked = by_pair.applyInArrow(lambda pair: _exchange(pair.drop_columns("pair"), capacity), schema)
         packed, before = state.save(repacked.union(paired.where("pair IS NULL").drop("pair"))), sequences

@@ -9,6 +9,7 @@ Blocks are gathered into shards and queries into batches, both of bounded size.
 batch, so neither side is broadcast or collected.
 """
 
+import io
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from gleanery.llm.batches import offsets_of, owners_of, places_in
 from gleanery.operators.ranking import assign_ids, top_per_group
 from gleanery.parallel import full_width
-from gleanery.scratch import materialize
+from gleanery.scratch import materialize_counting
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _BLOCKS_PER_STEP = 4
-_INDEX = "shard bigint, terms bigint, ids binary, forward binary, highest binary, lowest binary"
-_BATCH = "batch bigint, query_terms bigint, query_ids binary, weights binary"
+_QUERIES_PER_STEP = 256
+_INDEX = "shard bigint, ids binary, forward binary, highest binary, lowest binary"
+_BATCH = "batch bigint, query_ids binary, queries binary"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -42,14 +44,14 @@ def search(
     skip_own_id: bool = False,
     block_size: int = 8,
     shard_size: int = 8192,
-    batch_size: int = 256,
+    batch_size: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` documents with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and with ``skip_own_id`` a
     query never finds its own id. Rows with a null id or vector take no part. Null or missing components count as 0,
-    so lengths may differ. Repeated rows count once, and other columns are ignored. Weights so large that a score could
-    overflow 64 bits raise an error.
+    so lengths may differ. Repeated rows count once, and other columns are ignored. A score beyond 64 bits raises an
+    error instead of wrapping around.
     """
     documents, shards = _numbered(documents, "shard", shard_size)
     queries, batches = _numbered(queries, "batch", batch_size)
@@ -57,12 +59,12 @@ def search(
     packed = queries.groupBy("batch").applyInArrow(_pack_batch, _BATCH)
 
     def for_each(side: DataFrame, name: str, count: int) -> DataFrame:
-        copies = side.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(count - 1, 0)))))
+        copies = side.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
         return copies.repartition(full_width(side.sparkSession), "shard", "batch")
 
     tiles = for_each(index, "batch", batches).join(for_each(packed, "shard", shards).hint("merge"), ["shard", "batch"])
-    visit = partial(_search_tiles, k=k, skip_own_id=skip_own_id, block_size=block_size)
-    found = tiles.mapInArrow(visit, "query_id bigint, vec_id bigint, score bigint")
+    visit = partial(_search_tiles, k=k, skip_own_id=skip_own_id)
+    found = tiles.drop("shard", "batch").mapInArrow(visit, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -98,11 +100,12 @@ def best_in_blocks(
 
 
 def _numbered(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their run of ``size`` consecutive ids, and how many runs there are."""
+    """The usable rows with the number of their run of consecutive ids, and how many even runs of ``size`` it takes."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
-    rows = materialize(rows.distinct())
+    rows, count = materialize_counting(rows.distinct())
+    runs = max(1, -(-count // size))
     numbered = assign_ids(rows, ["vec_id", "vector"], "place", start=0)
-    return numbered.withColumn(name, F.expr(f"place div {size:d}")), -(-rows.count() // size)
+    return numbered.withColumn(name, F.expr(f"place div {max(1, -(-count // runs)):d}")), runs
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -112,42 +115,54 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _packed(array: np.ndarray) -> list[bytes]:
+    """A column with one value: the array, in the narrowest integer type that holds it."""
+    stream = io.BytesIO()
+    np.save(stream, array.astype(np.min_scalar_type(min(array.min(), ~array.max()))))
+    return [stream.getvalue()]
+
+
 def _index_shard(shard: pa.Table, block_size: int) -> pa.Table:
     shard = shard.sort_by("place")
     ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
     # The last block is filled with copies of its last vector, which leave its bounds as they are.
     forward = np.pad(matrix, [(0, -len(matrix) % block_size), (0, 0)], "edge").reshape(-1, block_size, matrix.shape[1])
     arrays = {"ids": ids, "forward": forward, "highest": forward.max(axis=1), "lowest": forward.min(axis=1)}
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.table({"shard": shard["shard"][:1], "terms": [matrix.shape[1]], **packed})
+    return pa.table({"shard": shard["shard"][:1], **{name: _packed(array) for name, array in arrays.items()}})
 
 
 def _pack_batch(batch: pa.Table) -> pa.Table:
-    matrix = _matrix(batch["vector"])
-    packed = {"query_ids": [batch["vec_id"].to_numpy().tobytes()], "weights": [matrix.tobytes()]}
-    return pa.table({"batch": batch["batch"][:1], "query_terms": [matrix.shape[1]], **packed})
-
-
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool, block_size: int
-) -> Iterator[pa.RecordBatch]:
-    for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        terms = min(tile["terms"], tile["query_terms"])
-        ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-        queries = np.frombuffer(tile["weights"], np.int64).reshape(len(query_ids), -1)[:, :terms]
-        forward, highest, lowest = (
-            np.frombuffer(tile[name], np.int64).reshape(-1, tile["terms"])[:, :terms]
-            for name in ("forward", "highest", "lowest")
-        )
-        extremes = np.maximum(highest.max(axis=0), -lowest.min(axis=0).astype(float))
-        if (np.abs(queries.astype(float)) @ extremes).max() >= 2.0**62:
-            raise OverflowError("a score could exceed 64 bits")
-
-        bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
-        allowed = np.zeros((len(queries), len(forward)), bool)
-        allowed[:, : len(ids)] = ids != query_ids[:, None] if skip_own_id else True
-        forward, allowed = forward.reshape(-1, block_size, terms), allowed.reshape(len(queries), -1, block_size)
-        places, scores, _ = best_in_blocks(forward, bounds, queries, allowed, k)
-        query, rank = np.nonzero(scores > _NO_SCORE)
-        found = {"query_id": query_ids[query], "vec_id": ids[places[query, rank]], "score": scores[query, rank]}
-        yield pa.record_batch(found)
+    ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
+    return pa.table({"batch": batch["batch"][:1], "query_ids": _packed(ids), "queries": _packed(matrix)})
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        tile = {name: np.load(io.BytesIO(packed)).astype(np.int64) for name, packed in row.items()}
+        query_ids, queries = tile.pop("query_ids"), tile.pop("queries")
+        for first in range(0, len(queries), _QUERIES_PER_STEP):
+            some = slice(first, first + _QUERIES_PER_STEP)
+            yield _search_shard(query_ids[some], queries[some], tile, k, skip_own_id)
+
+
+def _search_shard(
+    query_ids: np.ndarray, queries: np.ndarray, shard: dict[str, np.ndarray], k: int, skip_own_id: bool
+) -> pa.RecordBatch:
+    ids, terms = shard["ids"], min(shard["forward"].shape[2], queries.shape[1])
+    forward, highest, lowest = (shard[name][..., :terms] for name in ("forward", "highest", "lowest"))
+    queries = queries[:, :terms]
+    allowed = np.zeros((len(queries), *forward.shape[:2]), bool)
+    allowed.reshape(len(queries), -1)[:, : len(ids)] = ids != query_ids[:, None] if skip_own_id else True
+    bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
+
+    # A query whose bounds may have overflowed visits every block.
+    extremes = np.maximum(highest.max(axis=0), -lowest.min(axis=0).astype(float))
+    for query in np.flatnonzero(np.abs(queries.astype(float)) @ extremes >= 2.0**62):
+        bounds[query] = np.iinfo(np.int64).max
+        if np.abs(forward[allowed[query]] @ queries[query].astype(float)).max(initial=0) >= 2.0**63:
+            raise OverflowError("a score exceeds 64 bits")
+
+    places, scores, _ = best_in_blocks(forward, bounds, queries, allowed, k)
+    query, rank = np.nonzero(scores > _NO_SCORE)
+    found = {"query_id": query_ids[query], "vec_id": ids[places[query, rank]], "score": scores[query, rank]}
+    return pa.record_batch(found)

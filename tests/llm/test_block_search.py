@@ -50,7 +50,9 @@ def test_blocks_whose_bound_is_below_the_kth_score_are_not_scored():
 
 
 def test_scores_never_wrap_around(spark):
-    huge = vectors(spark, [(1, [2**32, 2**32])])
+    huge = vectors(spark, [(1, [2**32, 2**32]), (2**40, [2**29, 1])])
+    score = 2**61 + 2**32
+    assert_rows(search(huge, huge, skip_own_id=True), [(1, 1, 2**40, score), (2**40, 1, 1, score)])
     with pytest.raises(PythonException, match="64 bits"):
         search(huge, huge).collect()
 

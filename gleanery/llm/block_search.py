@@ -48,10 +48,10 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` documents with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and with ``skip_own_id`` a
-    query never finds its own id. Rows with a null id or vector take no part. Null or missing components count as 0,
-    so lengths may differ. Repeated rows count once, and other columns are ignored. A score beyond 64 bits raises an
-    error instead of wrapping around.
+    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and with ``skip_own_id`` a query
+    never finds its own id. Rows with a null id or vector take no part. Null or missing components count as 0, so
+    lengths may differ. Repeated rows count once, and other columns are ignored. A score beyond 64 bits raises an error
+    instead of wrapping around. If either input is empty, so is the result.
     """
     documents, shards = _numbered(documents, "shard", shard_size)
     queries, batches = _numbered(queries, "batch", batch_size)

@@ -3,10 +3,11 @@
 The template is a finite-state machine over roles. Each turn moves it to another state and emits segments of text with
 a loss flag. Control strings inside roles and texts are escaped, so no content can pose as the start of a turn.
 
-The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text is empty, rows without
-a ``conv_id`` are left out, and other columns are ignored. Turns are ordered by number, nulls first, and then by role
-and text. A null or repeated number, like an unknown or misplaced role, leads to the state ``rejected``. Such a
-conversation is flagged and still formatted whole, so that the caller decides what to drop.
+The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text is empty, rows without a
+``conv_id`` are left out, and other columns are ignored. Turns are ordered by number, nulls first, and then by role and
+text. A null or repeated number, like an unknown or misplaced role, leads to the state ``rejected``. Such a conversation
+is flagged and still formatted whole, so that the caller decides what to drop. Texts of any length are kept whole, and
+an empty table gives no rows.
 """
 
 import re

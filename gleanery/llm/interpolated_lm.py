@@ -56,8 +56,9 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
     A training document is part of the counts that score it, which flatters it. ``deleted_score`` is the score without
     the document's own counts, and is the one to filter a corpus by.
 
-    A null or empty text is the end mark alone. A null ``training`` is false. Repeated rows are counted and scored
-    as often as they occur. Without any training document all tokens are the one unknown word, and scores are 0.
+    A null or empty text is the end mark alone. A null ``training`` is false. Repeated rows are counted and scored as
+    often as they occur. Without any training document all tokens are the one unknown word, and scores are 0. Texts of
+    any length are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")

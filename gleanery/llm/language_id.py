@@ -96,7 +96,8 @@ def language_of(spark: SparkSession, filters: LanguageFilters, text: Column | st
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
     """The rows whose text is in a learned language with at least ``min_score``. A null ``lang`` is filled in.
 
-    Filters that know no language can tell nothing, and reject only the texts without a letter.
+    Null and empty texts go, repeated rows share their fate, all other columns pass through, and an empty table stays
+    empty. Filters that know no language can tell nothing, and reject only the texts without a letter.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -37,8 +37,9 @@ def duplicate_classes(
     a probability of at most ``(1 - s ** band_rows) ** bands``, which is 3 in a million at 0.8. ``crowded_bucket`` and
     ``block_weight`` only choose how the work is divided.
 
-    A text of fewer than ``shingle_words`` words is one shingle, so null, empty and blank texts form one class.
-    Rows that repeat an id are one document.
+    A text of fewer than ``shingle_words`` words is one shingle, so null, empty and blank texts form one class. Rows
+    that repeat an id are one document. A similarity exactly at the threshold is a link. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

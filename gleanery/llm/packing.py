@@ -40,7 +40,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
     """Tokenize each document, and cut one of over ``capacity`` ids into full pieces and a rest.
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone. Repeated rows are all kept.
+    (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone. Repeated rows are all kept. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     cut = partial(_cut, encoder=encoder, capacity=capacity)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

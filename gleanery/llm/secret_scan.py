@@ -67,7 +67,8 @@ def learn_formats(
     By default the credentials are what the rules find in ``docs``, labelled by their kind. A format is fitted on at
     most ``max_examples`` distinct values, drawn by their hash. Only what could be a candidate is learned from: runs of
     20 to ``MAX_EXAMPLE_LENGTH`` token characters. Ordinary text is everything but the candidates. Nulls are skipped.
-    Without examples, the rules work alone.
+    Without examples, the rules work alone. That is also what an empty table gives. Repeated credentials count once, and
+    other columns are ignored.
     """
     texts = over_all_cores(docs.select(whole_text().alias("text")))
     if credentials is None:
@@ -105,7 +106,10 @@ def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
 
 
 def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows, with each stretch of overlapping secrets in ``text`` replaced. Other texts, even null, are kept."""
+    """All rows and columns, with each stretch of overlapping secrets in ``text`` replaced by ``placeholder``.
+
+    Texts without a secret, null and empty ones among them, stay as they are. Repeated rows are each redacted.
+    """
 
     def redact(text: str) -> str | None:
         kept, done = [], 0

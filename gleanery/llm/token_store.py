@@ -55,9 +55,10 @@ def write_token_store(
 ) -> DataFrame:
     """Encode all documents into a new store, with a shard per shuffle partition, and return its manifest.
 
-    The dictionary is trained on at most ``sample_documents`` of the documents of up to ``short_document_bytes``,
-    drawn by a hash of their ids. It affects only the size of the files. A null or empty text is stored as the end id
-    alone. Rows that repeat an id are all stored, in the order of their texts.
+    The dictionary is trained on at most ``sample_documents`` of the documents of up to ``short_document_bytes``, drawn
+    by a hash of their ids. It affects only the size of the files. A null or empty text is stored as the end id alone.
+    Rows that repeat an id are all stored, in the order of their texts. A text of any length is one frame, other columns
+    are ignored, and an empty table makes a store without shards.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     folder, stored_type = unused_folder(spark, folder), np.dtype("<u2" if encoder.largest_id < 1 << 16 else "<u4")

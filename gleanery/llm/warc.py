@@ -72,9 +72,10 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return each ``file`` with its ``bytes``.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the largest id becomes a response, and
-    the others revisit it. A partition becomes one archive, with a dictionary trained on its first few megabytes.
-    A null ``html`` is an empty payload and a null or empty ``url`` is ``about:blank``. Rows without an id are left out,
-    repeated rows are each written, and other columns are ignored.
+    the others revisit it. A partition becomes one archive, with a dictionary trained on its first few megabytes. A null
+    ``html`` is an empty payload and a null or empty ``url`` is ``about:blank``. Rows without an id are left out,
+    repeated rows are each written, and other columns are ignored. A page of any length is one record, and an empty
+    table writes no file.
     """
     folder = unused_folder(pages.sparkSession, folder)
     texts = whole_text("url").alias("url"), whole_text("html").alias("text")

@@ -85,3 +85,13 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of numbers as a ``binary`` column of their bytes, without a copy."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
+def binary_values(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`binary_array`: the numbers of all rows, and the offsets of each row's."""
+    wide = column.cast(pa.large_binary())
+    rows, size = wide.combine_chunks() if isinstance(wide, pa.ChunkedArray) else wide, np.dtype(dtype).itemsize
+    _, bounds, data = rows.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(rows) + 1, 8 * rows.offset)
+    offsets = (bounds - bounds[0]) // size
+    return np.frombuffer(data or b"", dtype, offsets[-1], bounds[0]), offsets

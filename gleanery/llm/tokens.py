@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gleanery.llm.batches import binary_array, offsets_of, split_words
+from gleanery.llm.batches import binary_array, binary_values, offsets_of, split_words
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 650_000
@@ -19,6 +19,7 @@ REMEMBERED_WORDS = 650_000
 # A plain word is Latin-1 letters followed by these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '!"#$%&()*+,-./:;?'
+_LONGEST_REMEMBERED = 24
 _CALL_SIZE = 256
 _SEPARATOR = "~"
 
@@ -28,7 +29,7 @@ class Encoder:
 
     The vocabulary file is read where the encoder is made and sent to the executors. If a probe shows that the tokenizer
     drops white space, ignores case and parts letters from punctuation, a text's ids are those of its words in turn,
-    and ``Word,`` is ``word`` and a comma. Each worker then remembers the ids of the first ``REMEMBERED_WORDS`` distinct
+    and ``Word,`` is ``word`` and a comma. Each worker then remembers the ids of the first ``REMEMBERED_WORDS`` short
     words that it meets, among which are the frequent ones, and asks the library only for others. The ids are the same,
     at a fraction of the time. Other tokenizers are given whole texts. As in the library, the spelling of a special
     token inside a text becomes that token.
@@ -91,10 +92,8 @@ class _Vocabulary:
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), words.vocabulary)
         parts = self._recall(stems), self._recall(pc.if_else(is_plain, tails, ""))
         encoded = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
-
-        _, bounds, values = encoded.take(words.codes).buffers()
-        word_offsets = np.frombuffer(bounds, np.int64, len(words.codes) + 1) // ID_TYPE.itemsize
-        return np.frombuffer(values or b"", ID_TYPE, word_offsets[-1]), word_offsets[words.offsets]
+        ids, word_offsets = binary_values(encoded.take(words.codes), ID_TYPE)
+        return ids, word_offsets[words.offsets]
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The bytes of each word's ids."""
@@ -104,7 +103,8 @@ class _Vocabulary:
         for new in _calls(np.flatnonzero(np.equal(encoded, None))):
             encoded[new] = binary_array(*self._as_one_text(distinct[new].tolist())).to_numpy(zero_copy_only=False)
             if len(self._remembered) < REMEMBERED_WORDS:
-                self._remembered.update(zip(distinct[new], encoded[new]))
+                learned = zip(distinct[new], encoded[new])
+                self._remembered.update((word, ids) for word, ids in learned if len(word) <= _LONGEST_REMEMBERED)
         return pa.array(encoded, pa.large_binary()).take(coded.indices)
 
     def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@ from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
-from gleanery.functions.urls import last_segment, query_parameter, resolve_url, url_host
+from gleanery.functions.urls import last_segment, query_parameter, resolve_url, sorted_query, url_host, with_parameter
 from tests.support import evaluate
 
 BASE = "http://a/b/c/d;p?q"
@@ -52,3 +52,11 @@ def test_host_and_last_segment(spark):
     cases = {"https://me@Host:8/a/b.csv?x=/y#/z": ["Host", "b.csv"], "https://host": ["host", ""], "//h/a/": ["h", ""]}
     parts = F.array(url_host(F.col("url")), last_segment(F.col("url")))
     assert evaluate(spark, "url string", cases, parts) == list(cases.values())
+
+
+def test_setting_and_sorting_parameters(spark):
+    urls = ["/a", "/a?subpage=1&page=1&b=2#top", "/a?z=1&&b", None]
+    paged = evaluate(spark, "url string", urls, with_parameter(F.col("url"), F.lit("page"), F.lit("2")))
+    assert paged == ["/a?page=2", "/a?subpage=1&page=2&b=2", "/a?z=1&b&page=2", None]
+    ordered = evaluate(spark, "url string", urls[1:3], sorted_query(F.col("url")))
+    assert ordered == ["/a?b=2&page=1&subpage=1", "/a?b&z=1"]

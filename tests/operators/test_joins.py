@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from gleanery.operators import joins
-from gleanery.operators.joins import lookup, salted_join, without_ids
+from gleanery.operators.joins import lookup, salted_join, with_ids, without_ids
 from tests.support import assert_rows, final_plan, tuples
 
 
@@ -35,3 +35,11 @@ def test_known_ids_are_broadcast_only_while_they_are_few(spark, as_if_large, mon
     remaining = without_ids(rows, known, "id")
     assert "Broadcast" not in final_plan(remaining)
     assert_rows(remaining, [(8,), (9,)])
+
+
+def test_wanted_ids_are_broadcast_only_while_they_are_few(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    for wanted in (0, 2, 3):
+        kept = with_ids(spark.range(9), spark.range(wanted).union(spark.range(wanted)), "id")
+        assert_rows(kept, [(number,) for number in range(wanted)])
+        assert ("Broadcast" in final_plan(kept)) == (wanted == 2)

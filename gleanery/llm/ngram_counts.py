@@ -3,7 +3,8 @@
 The count table grows with the corpus, so it is neither collected nor broadcast. The corpus is stored as blocks of
 whole documents. Each block sends its distinct n-grams, with its own training counts, to shards chosen by their hash,
 and each shard answers with the totals. A frequent n-gram travels once per block, so no shard is hot. What one block
-has for one shard travels as one packed row, at about 8 bytes per n-gram.
+has for one shard travels as one packed row, at about 9 bytes per n-gram. With more shards these rows get shorter, at
+worst one n-gram each as in a plain join, so no step loops over them in Python.
 
 N-grams are told apart by 64-bit hashes. Nothing is pruned.
 """
@@ -20,7 +21,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import chunks, hash_strings, mix, offsets_of, owners_of, split_words
+from gleanery.llm.batches import (
+    binary_array,
+    binary_values,
+    chunks,
+    hash_strings,
+    mix,
+    offsets_of,
+    owners_of,
+    places_in,
+    split_words,
+)
 from gleanery.llm.corpus import over_all_cores, texts_of
 from gleanery.parallel import full_width
 from gleanery.scratch import materialize
@@ -76,7 +87,7 @@ def token_counts(block: pa.Table, answers: pa.Table, order: int) -> Iterator[tup
     answers = answers.sort_by("shard")
     sizes = answers["size"].to_numpy()
     for size, keys in enumerate(_ngram_keys(block, offsets, order), 1):
-        totals = np.concatenate([unpack(packed) for packed in answers["totals"].filter(sizes == size).to_pylist()])
+        totals = from_varints(answers["totals"].filter(sizes == size))
         ngrams = np.unique(keys, return_inverse=True)[1]
         in_document = pd.factorize(ngrams * len(offsets) + documents)[0]
         yield totals[ngrams], np.bincount(in_document)[in_document]
@@ -97,6 +108,20 @@ def unpack(packed: bytes) -> np.ndarray:
     return numbers.view("<i8").ravel()
 
 
+def to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of non-negative integers as a ``binary`` column, with 7 bits to a byte and the top bit on each last byte."""
+    sizes = offsets_of(np.maximum(1, (np.frexp(numbers)[1] + 6) // 7))
+    data = ((np.repeat(numbers, np.diff(sizes)) >> (7 * places_in(sizes))) & 127).astype(np.uint8)
+    data[sizes[1:] - 1] |= 128
+    return binary_array(data, sizes[offsets])
+
+
+def from_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    data = binary_values(column, np.uint8)[0]
+    sizes = np.append(0, np.flatnonzero(data >= 128) + 1)
+    return np.diff(offsets_of((data & 127).astype(np.int64) << (7 * places_in(sizes)))[sizes])
+
+
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, block_bytes):
         words = split_words(pc.ascii_lower(chunk["text"]))
@@ -132,24 +157,23 @@ def _ask(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
         counts = np.diff(np.searchsorted(trained, keys), append=len(trained))
         # A shard owns a range of hashes, so the answers line up with the sorted keys when put in shard order.
-        targets, firsts = np.unique((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+        targets = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+        offsets = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
         yield pa.record_batch(
             {
-                "shard": targets.astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(targets)),
-                "keys": [part.tobytes() for part in np.split(keys, firsts[1:])],
-                "counts": [pack(part) for part in np.split(counts, firsts[1:])],
+                "shard": targets[offsets[:-1]],
+                "block": pa.repeat(block["block"][0], len(offsets) - 1),
+                "keys": binary_array(keys, offsets),
+                "counts": to_varints(counts, offsets),
             }
         )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in asked["keys"]]
-    counts = np.concatenate([unpack(packed) for packed in asked["counts"].to_pylist()])
-    ngrams = pd.factorize(np.concatenate(keys))[0]
-    totals = np.bincount(ngrams, counts).astype(np.int64)
-    answers = np.split(totals[ngrams], np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
+    keys, offsets = binary_values(asked["keys"], np.uint64)
+    ngrams = pd.factorize(keys)[0]
+    totals = np.bincount(ngrams, from_varints(asked["counts"])).astype(np.int64)
     # The first row also tells how many distinct n-grams of the training part the shard has.
-    seen = [int(np.count_nonzero(totals))] + [0] * (len(keys) - 1)
-    packed = [pack(answer) for answer in answers]
-    return pa.table({"shard": asked["shard"], "block": asked["block"], "totals": packed, "seen": seen})
+    seen = np.pad([np.count_nonzero(totals)], (0, len(asked) - 1))
+    answers = to_varints(totals[ngrams], offsets)
+    return pa.table({"shard": asked["shard"], "block": asked["block"], "totals": answers, "seen": seen})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm.interpolated_lm import mixture_weights, score_documents
-from gleanery.llm.ngram_counts import pack, unpack
+from gleanery.llm.ngram_counts import from_varints, pack, to_varints, unpack
 from gleanery.llm.queries import language_model_scores
 from tests.llm.samples import ODD_TEXTS, random_text
 from tests.support import assert_rows, records, stored
@@ -96,6 +96,8 @@ def test_without_training_or_without_documents(corpus):
 @pytest.mark.parametrize("numbers", [[0], [1, 255, 256], [5, 2**40, 2**63 - 1]])
 def test_packed_counts_come_back(numbers):
     assert unpack(pack(np.array(numbers))).tolist() == numbers
+    rows = to_varints(np.array([300, *numbers]), np.array([0, 1, 2, len(numbers) + 1]))
+    assert from_varints(rows[1:]).tolist() == numbers
 
 
 def test_the_model_beats_the_unigram_baseline_on_held_out_documents(spark, data_dir):

@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for tasks that work through batches of texts."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,10 +21,24 @@ def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut between rows so that each has about ``max_bytes`` of ``text``."""
-    for batch in batches:
-        for rows in slices(batch["text"], max_bytes):
-            yield batch[rows]
+    """The batches, joined and cut between rows so that each has about ``max_bytes`` of ``text``."""
+    # A worker outlives its tasks, and the models of the one before are only freed by a collection.
+    gc.collect()
+    rest = []
+    for batch in filter(len, batches):
+        release_memory()
+        joined = pa.concat_batches([*rest, batch])
+        *full, last = (joined[rows] for rows in slices(joined["text"], max_bytes))
+        yield from full
+        rest = [last]
+    yield from rest
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Otherwise each allocator keeps the most that any earlier task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import chunks, mix, offsets_of, owners_of, slices, split_words
-from gleanery.llm.corpus import over_all_cores, whole_text
+from gleanery.llm.batches import chunks, mix, offsets_of, owners_of, release_memory, slices, split_words
+from gleanery.llm.corpus import for_workers, whole_text
 from gleanery.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 PROBES = 3
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def learn_languages(
     So a filter has at most ``1 / min_share`` members, and the model is ``slots`` bits for each of at most
     ``MAX_LANGUAGES`` languages, whatever the size of the corpus.
     """
-    labelled = over_all_cores(docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text")))
+    labelled = for_workers(docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text")))
     counted = labelled.mapInArrow(partial(_count_ngrams, sizes=tuple(sizes)), "lang string, ngram bigint, n bigint")
     counts = materialize(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -86,6 +86,7 @@ def language_of(spark: SparkSession, filters: LanguageFilters, text: Column | st
     languages, rates, sizes = filters.languages, filters.false_positive_rates, filters.sizes
 
     def identify(texts: pa.Array) -> pa.Array:
+        release_memory()
         local = LanguageFilters(languages, masks.value, rates, sizes)
         return pa.concat_arrays([_identify(texts[rows], local) for rows in slices(texts, _CHUNK_BYTES)])
 
@@ -102,7 +103,7 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_of(docs.sparkSession, filters).alias("found")
-    judged = over_all_cores(docs).select(F.struct("*").alias("row"), found)
+    judged = for_workers(docs).select(F.struct("*").alias("row"), found)
     kept = judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang"))
     return kept.select(labelled.alias("row")).select("row.*")
@@ -161,15 +162,14 @@ def _ngrams(words: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarra
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in pc.unique(batch["lang"]):
-            for chunk in chunks([batch.filter(pc.equal(batch["lang"], language))], _CHUNK_BYTES):
-                words = split_words(pc.utf8_lower(chunk["text"]))
-                uses = np.bincount(words.codes)
-                for hashes, owners in _ngrams(words.vocabulary, sizes):
-                    codes, ngrams = pd.factorize(hashes.view(np.int64))
-                    counts = np.bincount(codes, uses[owners]).astype(np.int64)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts})
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        for language in pc.unique(chunk["lang"]):
+            words = split_words(pc.utf8_lower(chunk["text"].filter(pc.equal(chunk["lang"], language))))
+            uses = np.bincount(words.codes)
+            for hashes, owners in _ngrams(words.vocabulary, sizes):
+                codes, ngrams = pd.factorize(hashes.view(np.int64))
+                counts = np.bincount(codes, uses[owners]).astype(np.int64)
+                yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts})
 
 
 def _probes(hashes: np.ndarray, slots: int) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.bag_overlap import BLOCK_WEIGHT, verified_links
 from gleanery.llm.bagminhash import bag_items, band_keys
-from gleanery.llm.corpus import over_all_cores, texts_of, without_documents
+from gleanery.llm.corpus import for_workers, texts_of, without_documents
 from gleanery.operators.graph.components import component_labels
 from gleanery.operators.joins import lookup, with_ids, without_ids
 from gleanery.scratch import materialize, releasing_shuffles
@@ -43,7 +43,7 @@ def duplicate_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = over_all_cores(texts_of(docs))
+    texts = for_workers(texts_of(docs))
     with releasing_shuffles(docs.sparkSession):
         signed = materialize(band_keys(texts, shingle_words, bands, band_rows))
         copies = materialize(_ties(signed.select("doc_id", "bag"), "bag").where("doc_id <> root").select(*_LINK))

@@ -32,7 +32,7 @@ from gleanery.llm.batches import (
     places_in,
     split_words,
 )
-from gleanery.llm.corpus import over_all_cores, texts_of
+from gleanery.llm.corpus import for_workers, texts_of
 from gleanery.parallel import full_width
 from gleanery.scratch import materialize
 
@@ -62,7 +62,7 @@ class CountedCorpus(NamedTuple):
 
 def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
     """Look up all n-grams of up to ``order`` tokens. A text's tokens are its lower-cased words and one end mark."""
-    texts = over_all_cores(texts_of(docs, F.coalesce(training, F.lit(False)).alias("training")))
+    texts = for_workers(texts_of(docs, F.coalesce(training, F.lit(False)).alias("training")))
     blocks = texts.mapInArrow(partial(_make_blocks, block_bytes=block_bytes), _BLOCK)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.select(F.inline(F.arrays_zip("training", "lengths")))

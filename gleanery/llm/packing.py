@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import binary_array, chunks, offsets_of, owners_of, places_in
-from gleanery.llm.corpus import over_all_cores, texts_of
+from gleanery.llm.corpus import for_workers, texts_of
 from gleanery.llm.tokens import Encoder
 from gleanery.operators.joins import BROADCAST_ROWS, lookup
 from gleanery.parallel import full_width
@@ -45,7 +45,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
     """
     cut = partial(_cut, encoder=encoder, capacity=capacity)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return over_all_cores(texts_of(docs)).mapInArrow(cut, schema)
+    return for_workers(texts_of(docs)).mapInArrow(cut, schema)
 
 
 def pack_pieces(

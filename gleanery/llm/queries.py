@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.block_search import quantize, search
 from gleanery.llm.chat import ChatTemplate, format_conversations
-from gleanery.llm.corpus import fold_of, over_all_cores, read_table, texts_of
+from gleanery.llm.corpus import fold_of, for_workers, read_table, texts_of
 from gleanery.llm.decontamination import find_overlaps
 from gleanery.llm.interpolated_lm import score_documents
 from gleanery.llm.language_id import language_of, learn_languages
@@ -45,7 +45,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, having learned from the labels of four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold_of(5) == 0
     filters = learn_languages(docs.where(~held_out))
-    found = over_all_cores(texts_of(docs)).select("doc_id", language_of(spark, filters).alias("found"))
+    found = for_workers(texts_of(docs)).select("doc_id", language_of(spark, filters).alias("found"))
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
 
 
@@ -71,7 +71,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     texts = texts_of(read_table(spark, data_dir, "documents"))
-    scanned = over_all_cores(texts).select("doc_id", secret_spans(learn_formats(texts)).alias("spans"))
+    scanned = for_workers(texts).select("doc_id", secret_spans(learn_formats(texts)).alias("spans"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.automata import SYMBOLS, Automaton, infer_automaton, markov_automaton, shape_of
 from gleanery.llm.batches import chunks
-from gleanery.llm.corpus import over_all_cores, whole_text
+from gleanery.llm.corpus import for_workers, whole_text
 from gleanery.operators.ranking import top_per_group
 
 
@@ -70,7 +70,7 @@ def learn_formats(
     Without examples, the rules work alone. That is also what an empty table gives. Repeated credentials count once, and
     other columns are ignored.
     """
-    texts = over_all_cores(docs.select(whole_text().alias("text")))
+    texts = for_workers(docs.select(whole_text().alias("text")))
     if credentials is None:
         credentials = texts.mapInArrow(_rule_matches, "label string, value string")
     tokens = F.explode(F.regexp_extract_all("value", F.lit(CANDIDATE), 0)).alias("value")
@@ -123,7 +123,7 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = P
         return pa.array([redact(one.as_py()) for one in texts], pa.string())
 
     changed = F.arrow_udf(redact_all, "string").asNondeterministic()(whole_text())
-    return over_all_cores(docs).withColumn("text", F.coalesce(changed, "text"))
+    return for_workers(docs).withColumn("text", F.coalesce(changed, "text"))
 
 
 def _rule_spans(text: str) -> list[tuple[str, int, int]]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.archive_files import compressor, decompressor, open_file, train_dictionary, unused_folder, write_file
 from gleanery.llm.batches import binary_array, chunks, offsets_of
-from gleanery.llm.corpus import texts_of
+from gleanery.llm.corpus import limit_batches, texts_of
 from gleanery.llm.tokens import ID_TYPE, Encoder
 from gleanery.parallel import full_width
 from gleanery.sources.storage import absolute
@@ -61,6 +61,7 @@ def write_token_store(
     are ignored, and an empty table makes a store without shards.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
+    limit_batches(spark)
     folder, stored_type = unused_folder(spark, folder), np.dtype("<u2" if encoder.largest_id < 1 << 16 else "<u4")
     serialize = partial(_serialize, encoder=encoder, stored_type=stored_type)
     # Thinned out in the scan, so that the tasks together offer only a few times the sample.

@@ -14,12 +14,12 @@ from tokenizers import Tokenizer
 from gleanery.llm.batches import binary_array, binary_values, offsets_of, split_words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 650_000
+REMEMBERED_WORDS = 800_000
 
 # A plain word is Latin-1 letters followed by these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '!"#$%&()*+,-./:;?'
-_LONGEST_REMEMBERED = 24
+_SHORT_WORD_BYTES = 32
 _CALL_SIZE = 256
 _SEPARATOR = "~"
 
@@ -68,7 +68,7 @@ class _Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._separator = self.whole([_SEPARATOR])[0]
 
     def encodes_by_words(self) -> bool:
@@ -90,22 +90,25 @@ class _Vocabulary:
         tails = pc.utf8_ltrim(words.vocabulary, _LETTERS)
         is_plain = pc.equal(pc.ascii_rtrim(tails, _MARKS), "")
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), words.vocabulary)
-        parts = self._recall(stems), self._recall(pc.if_else(is_plain, tails, ""))
-        encoded = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        parts = self._recall(pa.concat_arrays([stems, pc.if_else(is_plain, tails, "")]))
+        encoded = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
         ids, word_offsets = binary_values(encoded.take(words.codes), ID_TYPE)
         return ids, word_offsets[words.offsets]
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The bytes of each word's ids."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        for new in _calls(np.flatnonzero(np.equal(encoded, None))):
-            encoded[new] = binary_array(*self._as_one_text(distinct[new].tolist())).to_numpy(zero_copy_only=False)
-            if len(self._remembered) < REMEMBERED_WORDS:
-                learned = zip(distinct[new], encoded[new])
-                self._remembered.update((word, ids) for word, ids in learned if len(word) <= _LONGEST_REMEMBERED)
-        return pa.array(encoded, pa.large_binary()).take(coded.indices)
+        places = pc.index_in(self._words, coded.dictionary)
+        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(new)
+        new_ids = (binary_array(*self._as_one_text(call.to_pylist())) for call in _calls(new_words))
+        ids = pa.concat_arrays([known_ids, *new_ids])
+        if len(self._words) < REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new_words), _SHORT_WORD_BYTES)
+            self._words = pa.concat_arrays([self._words, new_words.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, ids[len(known) :].filter(is_short)])
+        return ids.take(np.argsort(np.concatenate([known, new]))[coded.indices.to_numpy()])
 
     def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`whole`, with less overhead per word, unless one of them has the separator's id."""
@@ -116,5 +119,5 @@ class _Vocabulary:
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
-def _calls(items: list | np.ndarray) -> list:
+def _calls(items: list | pa.Array) -> list:
     return [items[first : first + _CALL_SIZE] for first in range(0, len(items), _CALL_SIZE)]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from gleanery.llm import warc_records
 from gleanery.llm.archive_files import compressor, decompressor, open_file, train_dictionary, unused_folder, write_file
 from gleanery.llm.batches import CHUNK_BYTES, chunks
-from gleanery.llm.corpus import over_all_cores, whole_text
+from gleanery.llm.corpus import for_workers, whole_text
 from gleanery.llm.warc_records import InvalidArchive
 from gleanery.operators.joins import lookup, with_ids, without_ids
 from gleanery.scratch import materialize
@@ -88,7 +88,7 @@ def write_archives(
     responses = materialize(latest.where("n > 1").drop("n"))
     copies = materialize(lookup(digests, responses, "digest", "inner").select("page_id"))
     copied = lookup(with_ids(pages, copies, "page_id").select("*", digest), responses, "digest").drop("digest")
-    records = over_all_cores(without_ids(pages, copies, "page_id")).unionByName(copied, allowMissingColumns=True)
+    records = for_workers(without_ids(pages, copies, "page_id")).unionByName(copied, allowMissingColumns=True)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder=folder, date=date, dictionary_bytes=dictionary_bytes, level=level)

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from gleanery.cli import build_parser
 from gleanery.llm import queries
-from gleanery.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, read_table
+from gleanery.llm.corpus import BATCH_BYTES, BATCH_BYTES_SETTING, DOCUMENT_COLUMNS, SCHEMAS, read_table
 from gleanery.parallel import together
 from gleanery.registry import queries_in
 from gleanery.scratch import materialize
@@ -59,7 +59,7 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path, plain_
 
 def test_the_pipeline_and_all_queries_accept_empty_tables_and_can_share_a_session(spark, tmp_path):
     tables, jobs = write_tables(spark, tmp_path), [corpus_pipeline.run, *queries_in(queries).values()]
-    settings = spark.conf.getAll
+    settings = {BATCH_BYTES_SETTING: str(BATCH_BYTES)} | spark.conf.getAll
     assert together(spark, *(lambda job=job: job(spark, tables).collect() for job in jobs)) == [[]] * len(jobs)
     assert spark.conf.getAll == settings
 

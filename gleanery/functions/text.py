@@ -52,6 +52,11 @@ def label_codes(code: Column, labels: Mapping[int | str, str], default: str | No
     return F.coalesce(*cases, F.lit(default).cast("string"))
 
 
+def without_closing_cr(line: Column) -> Column:
+    """A line without the carriage returns that a CRLF line end leaves on it."""
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line (double quotes, doubled inside), or null if its quoting is malformed.
 

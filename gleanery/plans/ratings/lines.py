@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import decimal_text, is_finite
-from gleanery.functions.text import csv_fields
+from gleanery.functions.text import csv_fields, without_closing_cr
 from gleanery.operators.cleaning import computed_once, first_failure
 
 
@@ -18,7 +18,7 @@ def check_movie_lines(lines: DataFrame) -> DataFrame:
 
 def check_product_lines(lines: DataFrame) -> DataFrame:
     """Product files are quoted CSV with four fields or more. A CR left over from a line end is ignored."""
-    return _check(lines, csv_fields(F.rtrim("line", F.lit("\r"))), F.size("fields") >= 4)
+    return _check(lines, csv_fields(without_closing_cr(F.col("line"))), F.size("fields") >= 4)
 
 
 def _check(lines: DataFrame, fields: Column, has_fields: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.text import without_closing_cr
 from gleanery.sources.storage import BOM
 
 _KEY_AND_COUNT = r"(?U)^\s*+([^\t]*+)\t\s*+([+-]?[0-9]++)\s*+\z"
@@ -15,8 +16,8 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
     A line ends with LF or CRLF. A carriage return anywhere else is part of the line.
     """
-    lines, text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True), F.col("value")
-    return lines.select(F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(without_closing_cr(F.col("value")).alias("line"))
 
 
 def scan_key_values(spark: SparkSession, path: str) -> DataFrame:

@@ -39,8 +39,9 @@ def feed(land, tmp_path):
 
 
 def scratch_folders(spark):
-    shared = Path(urlsplit(scratch_folder(spark, "any")).path).parents[1]
-    return {*shared.glob("gleanery-*/*"), *shared.rglob("rdd-*")}
+    """The tables and checkpoints of this application. Others may be using the same shared folder."""
+    tables = Path(urlsplit(scratch_folder(spark, "any")).path).parent
+    return {*tables.glob("*"), *Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*")}
 
 
 def test_taxi_demand(spark, feed, tmp_path):

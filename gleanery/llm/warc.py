@@ -50,9 +50,10 @@ def read_archives(
     ``error``. Checked are the frame's checksum and dictionary, the version line, the mandatory headers, the content
     length, that a frame holds one record of at most ``max_record_bytes``, and any digests.
 
-    A fault fails the job if ``strict``. Otherwise it becomes a row with only its place and ``error``, and reading goes
-    on with the next frame if that can be found. An empty file or folder has no rows. For a store that only Spark can
-    open, ``through_spark`` has Spark load each file whole.
+    A fault fails the job if ``strict``. Otherwise it becomes a row with only ``error`` and the stretch of the file that
+    was given up, and reading goes on with the next frame. Where the damage hides that frame's start, it is searched
+    for, which can also turn up an archive that the damaged record held as its payload. An empty file or folder has no
+    rows. For a store that only Spark can open, ``through_spark`` has Spark load each file whole.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
     schema = StructType.fromDDL(_RECORD)
@@ -140,21 +141,24 @@ def _read_files(
 
 
 def _read_records(stream: io.BufferedReader, max_bytes: int) -> Iterator[dict]:
-    decoder, end = decompressor(b""), 0
-    try:
-        for offset, magic, content in warc_records.split_frames(stream):
-            if magic == warc_records.DICTIONARY_MAGIC:
-                decoder = decompressor(warc_records.load_dictionary(content, max_bytes))
-            elif magic == warc_records.FRAME_MAGIC:
-                place = {"offset": offset, "frame_bytes": len(content)}
-                try:
-                    headers, payload = warc_records.parse_record(warc_records.decode_frame(content, decoder, max_bytes))
-                    yield place | {"headers": headers, "payload_bytes": len(payload), "payload": payload}
-                except InvalidArchive as fault:
-                    yield place | {"error": str(fault)}
-            end = stream.tell()
-    except InvalidArchive as fault:
-        yield {"offset": end, "error": str(fault)}
+    decoder = decompressor(b"")
+    while True:
+        offset, frame = stream.tell(), None
+        try:
+            if not (frame := warc_records.read_frame(stream, max_bytes)):
+                return
+            if frame.magic == warc_records.DICTIONARY_MAGIC:
+                decoder = warc_records.load_dictionary(frame.content, max_bytes)
+            if frame.magic != warc_records.FRAME_MAGIC:
+                continue
+            headers, payload = warc_records.parse_record(warc_records.decode_frame(frame.content, decoder, max_bytes))
+            found = {"headers": headers, "payload_bytes": len(payload), "payload": payload}
+        except InvalidArchive as fault:
+            found = {"error": str(fault)}
+            # A damaged length may have swallowed sound frames, so the search starts inside this one.
+            if not frame or not warc_records.is_between_frames(stream):
+                warc_records.seek_frame(stream, offset + 1)
+        yield found | {"offset": offset, "frame_bytes": stream.tell() - offset}
 
 
 def _write_archive(

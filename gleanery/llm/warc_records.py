@@ -4,16 +4,19 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import BinaryIO, NamedTuple
 
 import zstandard
 
+from gleanery.llm.archive_files import decompressor
+
 # The numbers that open a compressed frame, any skippable frame, and the skippable frame of a WARC dictionary.
 FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 
+_READ_BYTES = 1 << 16
 _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 _BLANK_LINE = b"\r\n\r\n"
 # The headers that every record must have, and the form of their values.
@@ -33,7 +36,6 @@ class InvalidArchive(ValueError):
 class Frame(NamedTuple):
     """``content`` is a whole compressed frame, or what a skippable frame carries."""
 
-    offset: int
     magic: int
     content: bytes
 
@@ -52,53 +54,81 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed
 
 
-def split_frames(stream: BinaryIO) -> Iterator[Frame]:
-    """Cut a stream into frames by their block headers. Nothing is decoded, so damaged content spoils only its frame."""
+def read_frame(stream: BinaryIO, max_bytes: int) -> Frame | None:
+    """The frame that starts here, delimited by its block headers and not decoded, or None at the end of the stream.
+
+    A frame of any size is passed over, but its content is cut short soon after it exceeds ``max_bytes``.
+    """
+    content = bytearray()
 
     def take(size: int) -> bytes:
         data = stream.read(size)
         if len(data) < size:
             raise InvalidArchive("the file ends inside a frame")
+        if len(content) <= max_bytes:
+            content.extend(data)
         return data
 
-    offset = 0
-    while opening := stream.read(4):
-        magic = int.from_bytes(opening, "little")
-        if magic in SKIPPABLE_MAGICS:
-            content = take(int.from_bytes(take(4), "little"))
-            size = 8 + len(content)
-        elif magic == FRAME_MAGIC:
-            descriptor = take(1)
-            parts, is_last = [opening, descriptor, take(zstandard.frame_header_size(opening + descriptor) - 5)], False
-            while not is_last:
-                parts.append(take(3))
-                header = int.from_bytes(parts[-1], "little")
-                is_last, is_one_repeated_byte = header & 1, (header >> 1) & 3 == 1
-                parts.append(take(1 if is_one_repeated_byte else header >> 3))
-            has_checksum = descriptor[0] & 4
-            content = b"".join([*parts, take(4 if has_checksum else 0)])
-            size = len(content)
-        else:
-            raise InvalidArchive("no Zstandard frame starts here")
-        yield Frame(offset, magic, content)
-        offset += size
-
-
-def decode_frame(content: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
+    if not (opening := stream.read(4)):
+        return None
+    magic = int.from_bytes(opening, "little")
+    if magic in SKIPPABLE_MAGICS:
+        carried = int.from_bytes(take(4), "little")
+        content.clear()
+        for left in range(carried, 0, -_READ_BYTES):
+            take(min(left, _READ_BYTES))
+    elif magic == FRAME_MAGIC:
+        content.extend(opening)
+        descriptor, is_last = take(1), False
+        take(zstandard.frame_header_size(opening + descriptor) - 5)
+        while not is_last:
+            header = int.from_bytes(take(3), "little")
+            is_last, is_one_repeated_byte = header & 1, (header >> 1) & 3 == 1
+            take(1 if is_one_repeated_byte else header >> 3)
+        has_checksum = descriptor[0] & 4
+        take(4 if has_checksum else 0)
+    else:
+        raise InvalidArchive("no Zstandard frame starts here")
+    return Frame(magic, bytes(content))
+
+
+def is_between_frames(stream: BinaryIO) -> bool:
+    """Whether the stream ends here or a frame opens."""
+    place, opening = stream.tell(), stream.read(4)
+    stream.seek(place)
+    return opening in (b"", zstandard.FRAME_HEADER) or int.from_bytes(opening, "little") in SKIPPABLE_MAGICS
+
+
+def seek_frame(stream: BinaryIO, start: int) -> None:
+    """Move to the first opening of a compressed frame from ``start`` on, or to the end of the stream."""
+    while True:
+        stream.seek(start)
+        data = stream.read(_READ_BYTES)
+        if (found := data.find(zstandard.FRAME_HEADER)) >= 0:
+            stream.seek(start + found)
+        if found >= 0 or len(data) < _READ_BYTES:
+            return
+        start += _READ_BYTES - len(zstandard.FRAME_HEADER) + 1
+
+
+def decode_frame(content: bytes, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
     """What a frame holds. The library checks its declared length, its checksum and its dictionary's id."""
     try:
-        if zstandard.frame_content_size(content) > max_bytes:
-            raise InvalidArchive(f"the frame holds more than {max_bytes} bytes")
-        return decompressor.decompress(content, max_output_size=max_bytes)
+        _check_size(max(len(content), zstandard.frame_content_size(content)), max_bytes)
+        return decoder.decompress(content, max_output_size=max_bytes)
     except zstandard.ZstdError as error:
         raise InvalidArchive(f"the frame cannot be decoded ({error})") from error
 
 
-def load_dictionary(content: bytes, max_bytes: int) -> bytes:
-    """The dictionary that a leading skippable frame carries, either plain or itself compressed."""
+def load_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary that a leading skippable frame carries, either plain or itself compressed."""
+    _check_size(len(content), max_bytes)
     if content.startswith(zstandard.FRAME_HEADER):
-        return decode_frame(content, zstandard.ZstdDecompressor(), max_bytes)
-    return content
+        content = decode_frame(content, zstandard.ZstdDecompressor(), max_bytes)
+    try:
+        return decompressor(content)
+    except zstandard.ZstdError as error:
+        raise InvalidArchive(f"the dictionary cannot be loaded ({error})") from error
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -135,6 +165,11 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, payload
 
 
+def _check_size(size: int, max_bytes: int) -> None:
+    if size > max_bytes:
+        raise InvalidArchive(f"the frame holds more than {max_bytes} bytes")
+
+
 def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").lower().partition(":")
     if algorithm in ("md5", "sha1", "sha256", "sha512"):

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import binary_array, chunks, offsets_of, owners_of, places_in
@@ -26,6 +26,7 @@ from gleanery.scratch import RollingTable, materialize
 PARTITION_PIECES = 32_768
 DUAL_FUNCTIONS = 20
 
+_FEW_REPEATS = 64
 _PLACE = ("part", "bin", "offset", "lower_bound")
 
 
@@ -57,11 +58,10 @@ def pack_pieces(
     repeated rows are each given a place. A round of exchanges never adds a sequence. Rounds stop when fewer than two
     partitions miss their bound, when one saves nothing, or after ``max_rounds``. Lengths must be 1 to ``capacity``.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    pieces = materialize(rows.select("doc_id", "piece", F.col("length").cast("bigint"), F.struct("*").alias("row")))
-    parts, width = max(1, math.ceil(pieces.count() / partition_pieces)), full_width(pieces.sparkSession)
-    unplaced = dict.fromkeys(_PLACE, F.lit(0).cast("bigint")) | {"part": F.pmod(F.xxhash64("doc_id", "piece"), parts)}
-    dealt, state = pieces.withColumns(unplaced), RollingTable()
+    own = "doc_id", "piece", F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("number")
+    pieces = materialize(pieces.drop("sequence_id", "offset").select(*own, F.struct("*").alias("row")))
+    unplaced = dict.fromkeys(_PLACE, F.lit(0).cast("bigint")) | {"part": _first_part(pieces, partition_pieces)}
+    dealt, state, width = pieces.withColumns(unplaced).drop("number"), RollingTable(), full_width(pieces.sparkSession)
     schema = dealt.schema.toNullable()
     by_part = dealt.repartition(width, "part").groupBy("part")
     packed = state.save(by_part.applyInArrow(lambda part: _pack(part, capacity), schema))
@@ -147,6 +147,18 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
+def _first_part(pieces: DataFrame, partition_pieces: int) -> Column:
+    """The partition in which each of the stored pieces starts.
+
+    It follows from the id, so that a corpus is packed alike however it was split into files and tasks. But the rows
+    of a much repeated id would crowd one partition. If there is such an id, the stored row ``number`` decides.
+    """
+    repeats = pieces.groupBy("doc_id", "piece").count()
+    total, most = (value or 0 for value in repeats.agg(F.sum("count"), F.max("count")).first())
+    lot = F.xxhash64("doc_id", "piece") if most <= _FEW_REPEATS else F.xxhash64("number")
+    return F.pmod(lot, max(1, math.ceil(total / partition_pieces)))
+
+
 def _certificates(packed: DataFrame) -> DataFrame:
     return packed.groupBy("part").agg((F.max("bin") + 1).alias("sequences"), F.max("lower_bound").alias("lower_bound"))
 

@@ -52,8 +52,12 @@ def write_token_store(
     sample_documents: int = 2000,
     short_document_bytes: int = 4096,
     level: int = 3,
+    shard_documents: int = 250_000,
 ) -> DataFrame:
-    """Encode all documents into a new store, with a shard per shuffle partition, and return its manifest.
+    """Encode all documents into a new store, and return its manifest.
+
+    There is a shard per shuffle partition, or as many more as keep each to about ``shard_documents``. That bounds the
+    index which a writer or a reader holds, whatever the session's settings.
 
     The dictionary is trained on at most ``sample_documents`` of the documents of up to ``short_document_bytes``, drawn
     by a hash of their ids. It affects only the size of the files. A null or empty text is stored as the end id alone.
@@ -61,11 +65,12 @@ def write_token_store(
     are ignored, and an empty table makes a store without shards.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
+    documents = texts.count()
     limit_batches(spark)
     folder, stored_type = unused_folder(spark, folder), np.dtype("<u2" if encoder.largest_id < 1 << 16 else "<u4")
     serialize = partial(_serialize, encoder=encoder, stored_type=stored_type)
     # Thinned out in the scan, so that the tasks together offer only a few times the sample.
-    lot, thinning = F.xxhash64("doc_id"), max(1, texts.count() // (4 * sample_documents))
+    lot, thinning = F.xxhash64("doc_id"), max(1, documents // (4 * sample_documents))
     short = texts.where((F.pmod(lot, thinning) == 0) & (F.octet_length("text") <= short_document_bytes))
     sample = short.orderBy(lot, "text").limit(sample_documents)
     samples = sample.mapInArrow(serialize, "doc_id bigint, ids binary").toArrow()["ids"].to_pylist()
@@ -75,7 +80,10 @@ def write_token_store(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_shard(serialize(batches), folder, stored_type.itemsize, dictionary, level)
 
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _SHARD)
+    needed = -(-documents // shard_documents)
+    is_wide_enough = needed <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = texts.repartitionByRange("doc_id") if is_wide_enough else texts.repartitionByRange(needed, "doc_id")
+    shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _SHARD)
     # This window runs over one row per shard.
     first_token = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     shards.withColumn("first_token", first_token).write.parquet(f"{folder}/manifest")

@@ -62,6 +62,13 @@ def test_odd_documents_come_back_in_id_order(spark, corpus, plain_ids, tmp_path,
     assert read_token_store(spark, folder, []).isEmpty()
 
 
+def test_a_corpus_too_large_for_the_sessions_partitions_gets_more_shards(spark, corpus, encoder, plain_ids, tmp_path):
+    rows = [(doc_id, random_text(5, doc_id)) for doc_id in range(240)]
+    manifest = write_token_store(corpus(rows), str(tmp_path), encoder, shard_documents=20)
+    assert [row.documents for row in manifest.collect()] == [20] * 12
+    assert_rows(read_token_store(spark, str(tmp_path)), in_order(rows, plain_ids))
+
+
 def test_the_dictionary_shrinks_short_documents(spark, corpus, encoder, tmp_path):
     docs = corpus([f"{random_text(30, seed % 5)} {seed}" for seed in range(600)])
     trained, untrained = (

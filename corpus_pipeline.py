@@ -16,7 +16,7 @@ from gleanery.llm.packing import pack_documents
 from gleanery.llm.queries import TOKENIZER
 from gleanery.llm.secret_scan import learn_formats, redact_secrets
 from gleanery.llm.tokens import Encoder, tokenizer_path
-from gleanery.scratch import materialize
+from gleanery.scratch import RollingTable
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read by the next stage, and is discarded once that stage has written its own.
+    So the shared folder holds two copies of the corpus at most, instead of one for each stage.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), RollingTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.save(stage(spark, docs, sf_dir))
     return docs
 
 

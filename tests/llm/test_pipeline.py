@@ -9,6 +9,7 @@ from gleanery.llm.corpus import BATCH_BYTES, BATCH_BYTES_SETTING, DOCUMENT_COLUM
 from gleanery.parallel import together
 from gleanery.registry import queries_in
 from gleanery.scratch import materialize
+from gleanery.sources.storage import exists
 from tests.llm.samples import id_bytes, with_clashing_columns
 from tests.support import records
 
@@ -57,6 +58,19 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path, plain_
     assert packed == id_bytes([one for _, text, *_ in expected for one in [*plain_ids(text), 0]])
 
 
+def test_only_the_input_and_the_last_result_remain(spark, tmp_path, monkeypatch):
+    read = []
+
+    def keep_all(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", keep_all)] * 3)
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[(1, "text", "xx", None, 4)]))
+    assert [exists(spark, path) for path in read] == [True, False, False]
+    assert result.count() == 1
+
+
 def test_the_pipeline_and_all_queries_accept_empty_tables_and_can_share_a_session(spark, tmp_path):
     tables, jobs = write_tables(spark, tmp_path), [corpus_pipeline.run, *queries_in(queries).values()]
     settings = {BATCH_BYTES_SETTING: str(BATCH_BYTES)} | spark.conf.getAll

@@ -23,7 +23,10 @@ from gleanery.operators.ranking import top_per_group
 
 
 class Rule(NamedTuple):
-    """The secret is the pattern's group. A match whose group is shorter than ``min_length`` is dropped."""
+    """The secret is the pattern's group. A match whose group is shorter than ``min_length`` is dropped.
+
+    Both Python and Arrow read the pattern, so it has no look-arounds or back references.
+    """
 
     kind: str
     pattern: str
@@ -31,7 +34,7 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     Rule("access", r"(AKIA[A-Z0-9]{16,})", 20),
     Rule("hex", r"([0-9a-f]{24,})", 24),
 )
@@ -41,6 +44,7 @@ MAX_FORMATS = 256
 MAX_EXAMPLE_LENGTH = 256
 PLACEHOLDER = "[SECRET]"
 
+_ANY_MATCH = "|".join([*(rule.pattern for rule in RULES), CANDIDATE])
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -98,7 +102,7 @@ def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(one.as_py(), formats) for one in texts], _SPANS)
+        return pa.array([_spans(one, formats) if one else [] for one in suspect_texts(texts)], _SPANS)
 
     # Marked so that Spark does not run it a second time for a filter on its result.
     schema = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -120,14 +124,23 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = P
         return placeholder.join([*kept, text[done:]]) if kept else None
 
     def redact_all(texts: pa.Array) -> pa.Array:
-        return pa.array([redact(one.as_py()) for one in texts], pa.string())
+        return pa.array([redact(one) if one else None for one in suspect_texts(texts)], pa.string())
 
     changed = F.arrow_udf(redact_all, "string").asNondeterministic()(whole_text())
     return for_workers(docs).withColumn("text", F.coalesce(changed, "text"))
 
 
+def suspect_texts(texts: pa.Array) -> list[str | None]:
+    """The texts, with None for each that has neither a rule's match nor a candidate.
+
+    Those are most of them, and Arrow tells in one linear pass what takes Python a much slower one for each pattern.
+    """
+    has_match = pc.match_substring_regex(texts, _ANY_MATCH).to_pylist()
+    return [text.as_py() if is_suspect else None for text, is_suspect in zip(texts, has_match)]
+
+
 def _rule_spans(text: str) -> list[tuple[str, int, int]]:
-    matches = ((rule, match) for rule in RULES for match in re.finditer(rule.pattern, text))
+    matches = ((rule, match) for rule in RULES for match in re.finditer(rule.pattern, text, re.ASCII))
     return [(rule.kind, *match.span(1)) for rule, match in matches if len(match[1]) >= rule.min_length]
 
 
@@ -144,7 +157,7 @@ def _spans(text: str, formats: SecretFormats) -> list[tuple[str, int, int]]:
 
 def _rule_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        texts = chunk["text"].to_pylist()
+        texts = filter(None, suspect_texts(chunk["text"]))
         found = [{"label": kind, "value": text[start:end]} for text in texts for kind, start, end in _rule_spans(text)]
         if found:
             yield pa.RecordBatch.from_pylist(found)

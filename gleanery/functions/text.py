@@ -1,6 +1,7 @@
 """Splitting, matching and relabelling text."""
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -27,6 +28,11 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def mentions(columns: Sequence[str], keywords: Sequence[str]) -> Column:
     """Whether any of the columns contains any keyword literally, ignoring the case of A-Z only. Never null."""
     tests = [_contains(F.col(column), keyword) for column in columns for keyword in keywords]

@@ -46,13 +46,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return a scan of it.
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table, with a subfolder per value of ``partition_by``, and return its scan.
 
     This costs a little more than a checkpoint. In return, later steps read only the columns they need, and Spark
     learns the true size, from which it decides between a broadcast and a shuffle.
     """
-    return _save(df, scratch_folder(df.sparkSession, "table"))
+    return _save(df, scratch_folder(df.sparkSession, "table"), *partition_by)
 
 
 def materialize_counting(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
@@ -111,8 +111,8 @@ class RollingTable:
         return saved
 
 
-def _save(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _save(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.block_search import quantize, search
 from gleanery.llm.chat import ChatTemplate, format_conversations
+from gleanery.llm.collocations import leading_collocations, score_collocations
+from gleanery.llm.conversation_repair import repair_conversations, repaired_turns
 from gleanery.llm.corpus import fold_of, for_workers, read_table, texts_of
 from gleanery.llm.decontamination import find_overlaps
 from gleanery.llm.interpolated_lm import score_documents
 from gleanery.llm.language_id import language_of, learn_languages
 from gleanery.llm.near_duplicates import duplicate_classes
 from gleanery.llm.packing import pack_documents
+from gleanery.llm.phrase_counts import count_phrases
 from gleanery.llm.secret_scan import LEARNED_KIND, RULES, learn_formats, secret_spans
 from gleanery.llm.token_store import read_token_store, write_token_store
 from gleanery.llm.tokens import Encoder, tokenizer_path
+from gleanery.llm.url_filter import judge_urls, parse_rules, rule_table
 from gleanery.llm.warc import archived_pages, read_archives, write_archives
 from gleanery.scratch import materialize, scratch_folder
+from gleanery.sources.text_files import scan_text
 
 TOKENIZER = "word_bpe_49k.json"
+URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
@@ -103,3 +109,28 @@ def stored_tokens(
     folder, encoder = out_dir or scratch_folder(spark, "tokens"), Encoder(spark, tokenizer_path(tokenizer), end_id)
     write_token_store(read_table(spark, data_dir, "documents"), folder, encoder)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: tuple[str, ...] = URL_RULES, rule_files: str | None = None
+) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL. Where none does, the page is allowed.
+
+    ``rule_files`` names a file or folder with any number of further rules, one to a line.
+    """
+    listed = rule_table(spark, rules)
+    listed = listed.union(parse_rules(scan_text(spark, rule_files))) if rule_files else listed
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), listed).drop("url")
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 10, max_words: int = 3, per_language: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words belong together."""
+    counts = count_phrases(read_table(spark, data_dir, "documents"), min_count, max_words)
+    return leading_collocations(score_collocations(counts), per_language)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation a proper order of roles by the cheapest edits, and return its turns."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 # Names that the operators give to columns of their own.
-CLASHING_NAMES = """bag block bucket class_id digest found group ids items length n offset part piece place response
-    root row score seed segments shard spans start state tokens training valid weight word""".split()
+CLASHING_NAMES = """audit bag block bucket class_id copy digest found group host ids items key length load n offset part
+    phrase piece place prefix response root row rule score seed segments shard size spans start state stretch tokens
+    training turns valid weight window word""".split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Same Text", "Same Text", "É 누수 x 🙂\x00\x1c\x0bend", "<|endoftext|> it's"]
 

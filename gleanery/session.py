@@ -5,7 +5,10 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 SETTINGS = {
+    # By default a batch is 10,000 texts, of which the JVM and Python then each hold several copies outside the heap.
+    BATCH_BYTES_SETTING: str(BATCH_BYTES),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,3 +25,12 @@ def build_session(app_name: str = "gleanery", settings: Mapping[str, str] | None
     """Start or join a session. The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     conf = SparkConf().setAppName(app_name).setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the size of Arrow batches from ``SETTINGS``, unless it has chosen one.
+
+    Spark reads the setting when a result is computed, so it has to stay in the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import without_ids
+from gleanery.operators.joins import with_ids, without_ids
 from gleanery.parallel import spread
+from gleanery.scratch import materialize, materialize_counting
+from gleanery.session import limit_batches
 from gleanery.sources import landing
 
 SCHEMAS = {
@@ -15,7 +17,6 @@ SCHEMAS = {
     "pages": landing.SCHEMAS["pages"],
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,22 +40,23 @@ def over_all_cores(df: DataFrame) -> DataFrame:
     return spread(df, bytes_per_task=256 << 10, small_per_core=4 << 20)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python workers a few megabytes at a time, unless the session has chosen a size itself.
-
-    By default a batch is 10,000 texts, of which both sides then hold several copies outside the heap. Spark reads the
-    setting when a result is computed, so it has to stay in the session.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def for_workers(texts: DataFrame) -> DataFrame:
     """Texts made ready for a step that runs in Python."""
     limit_batches(texts.sparkSession)
     return over_all_cores(texts)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, and of those that share one the row with the least text. Only these are shuffled."""
+    identified = docs.where(F.col("doc_id").isNotNull())
+    repeated, repeated_ids = materialize_counting(identified.groupBy("doc_id").count().where("count > 1"))
+    if not repeated_ids:
+        return identified
+    least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    once = materialize(with_ids(identified, repeated, "doc_id").groupBy("doc_id").agg(least).select("row.*"))
+    return without_ids(identified, repeated, "doc_id").unionByName(once)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have an id which the stored table ``unwanted`` does not list."""
     return without_ids(docs.where(F.col("doc_id").isNotNull()), unwanted, "doc_id")

@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents, by BagMinHash banding and exact multiset overlap.
 
-1. Each text gets a signature of its bag of word shingles. Texts with equal bags go on as one.
+1. Each id gets one text, and that a signature of its bag of word shingles. Texts with equal bags go on as one.
 2. Documents that agree in a band of the signature share a bucket, and each is tied to the bucket's lowest id.
 3. A crowded bucket mostly holds unrelated texts with the same boilerplate. Its members are tied by their rarest
    shingles instead, of which two similar bags are certain to have one in common.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.bag_overlap import BLOCK_WEIGHT, verified_links
 from gleanery.llm.bagminhash import bag_items, band_keys
-from gleanery.llm.corpus import for_workers, texts_of, without_documents
+from gleanery.llm.corpus import for_workers, one_row_per_id, texts_of, without_documents
 from gleanery.operators.graph.components import component_labels
 from gleanery.operators.joins import lookup, with_ids, without_ids
 from gleanery.scratch import materialize, releasing_shuffles
@@ -25,25 +25,28 @@ def duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    bands: int = 32,
-    band_rows: int = 5,
+    components: int = 160,
+    max_miss_rate: float = 1e-5,
     crowded_bucket: int = 16,
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
     """For each document: ``doc_id``, ``class_id`` (its class's lowest id), ``class_size`` and ``is_duplicate``.
 
     Two documents are linked if their bags of lower-cased word shingles have a weighted Jaccard similarity of at least
-    ``threshold``, and a class is a connected set of links. No link is false. A link of similarity ``s`` is missed with
-    a probability of at most ``(1 - s ** band_rows) ** bands``, which is 3 in a million at 0.8. ``crowded_bucket`` and
+    ``threshold``, and a class is a connected set of links. No link is false. The signature's ``components`` are cut
+    into bands such that a link is missed with a probability of at most ``max_miss_rate``. ``crowded_bucket`` and
     ``block_weight`` only choose how the work is divided.
 
+    A changed word takes five shingles with it. So the default threshold finds copies in which up to about 2% of the
+    words differ, and a threshold of 0.5 those with up to about 6%.
+
     A text of fewer than ``shingle_words`` words is one shingle, so null, empty and blank texts form one class. Rows
-    that repeat an id are one document. A similarity exactly at the threshold is a link. Texts of any length are
-    compared whole, other columns are ignored, and an empty table gives no rows.
+    that repeat an id are one document, however many they are, and only the least of their texts is compared. A
+    similarity exactly at the threshold is a link. Texts of any length are compared whole, other columns are ignored,
+    and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    texts = for_workers(texts_of(docs))
+    bands, band_rows = banding(threshold, components, max_miss_rate)
+    texts = for_workers(one_row_per_id(texts_of(docs)))
     with releasing_shuffles(docs.sparkSession):
         signed = materialize(band_keys(texts, shingle_words, bands, band_rows))
         copies = materialize(_ties(signed.select("doc_id", "bag"), "bag").where("doc_id <> root").select(*_LINK))
@@ -64,7 +67,6 @@ def duplicate_classes(
     class_id = F.coalesce("root", "doc_id")
     return (
         signed.select("doc_id")
-        .distinct()
         .join(classes, "doc_id", "left")
         .select(
             "doc_id",
@@ -78,11 +80,15 @@ def duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row for each class of :func:`duplicate_classes`: that with the lowest id, and then the least text."""
     duplicates = duplicate_classes(docs, threshold, shingle_words).where("is_duplicate").select("doc_id")
-    kept = without_documents(docs, materialize(duplicates))
-    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"))
-    least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    once = with_ids(kept, repeated, "doc_id").groupBy("doc_id").agg(least)
-    return without_ids(kept, repeated, "doc_id").unionByName(once.select("row.*"))
+    return without_documents(one_row_per_id(docs), materialize(duplicates))
+
+
+def banding(threshold: float, components: int, max_miss_rate: float) -> tuple[int, int]:
+    """The number of bands and of their rows: the longest bands, and so the fewest candidates, that miss few enough."""
+    for rows in range(components, 0, -1) if 0 < threshold <= 1 else ():
+        if (1 - threshold**rows) ** (components // rows) <= max_miss_rate:
+            return components // rows, rows
+    raise ValueError(f"{components} components cannot find the links of similarity {threshold}")
 
 
 def _ties(rows: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.archive_files import compressor, decompressor, open_file, train_dictionary, unused_folder, write_file
 from gleanery.llm.batches import binary_array, chunks, offsets_of
-from gleanery.llm.corpus import limit_batches, texts_of
+from gleanery.llm.corpus import texts_of
 from gleanery.llm.tokens import ID_TYPE, Encoder
 from gleanery.parallel import full_width
+from gleanery.session import limit_batches
 from gleanery.sources.storage import absolute
 
 MAGIC = b"GLTOKEN1"
@@ -49,8 +50,8 @@ def write_token_store(
     folder: str,
     encoder: Encoder,
     dictionary_bytes: int = 112_640,
-    sample_documents: int = 2000,
-    short_document_bytes: int = 4096,
+    sample_slices: int = 2000,
+    slice_characters: int = 2048,
     level: int = 3,
     shard_documents: int = 250_000,
 ) -> DataFrame:
@@ -59,20 +60,17 @@ def write_token_store(
     There is a shard per shuffle partition, or as many more as keep each to about ``shard_documents``. That bounds the
     index which a writer or a reader holds, whatever the session's settings.
 
-    The dictionary is trained on at most ``sample_documents`` of the documents of up to ``short_document_bytes``, drawn
-    by a hash of their ids. It affects only the size of the files. A null or empty text is stored as the end id alone.
-    Rows that repeat an id are all stored, in the order of their texts. A text of any length is one frame, other columns
-    are ignored, and an empty table makes a store without shards.
+    The dictionary is trained on the ids of at most ``sample_slices`` slices of ``slice_characters``, drawn by a hash
+    from documents of every length. It affects only the size of the files. A null or empty text is stored as the end id
+    alone. Rows that repeat an id are all stored, in the order of their texts. A text of any length is one frame, other
+    columns are ignored, and an empty table makes a store without shards.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    documents = texts.count()
+    documents, distinct_ids = texts.agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
     limit_batches(spark)
     folder, stored_type = unused_folder(spark, folder), np.dtype("<u2" if encoder.largest_id < 1 << 16 else "<u4")
     serialize = partial(_serialize, encoder=encoder, stored_type=stored_type)
-    # Thinned out in the scan, so that the tasks together offer only a few times the sample.
-    lot, thinning = F.xxhash64("doc_id"), max(1, documents // (4 * sample_documents))
-    short = texts.where((F.pmod(lot, thinning) == 0) & (F.octet_length("text") <= short_document_bytes))
-    sample = short.orderBy(lot, "text").limit(sample_documents)
+    sample = _sample(texts, distinct_ids, sample_slices, slice_characters)
     samples = sample.mapInArrow(serialize, "doc_id bigint, ids binary").toArrow()["ids"].to_pylist()
     dictionary = train_dictionary(samples, dictionary_bytes)
     write_file(f"{folder}/dictionary", [dictionary])
@@ -105,6 +103,18 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     return shards.select("shard", "first_token").repartition(full_width(spark)).mapInArrow(read, schema)
 
 
+def _sample(texts: DataFrame, distinct_ids: int, slices: int, characters: int) -> DataFrame:
+    """Slices from as many documents as possible. Of a few documents, each gives several, spread evenly over it."""
+    # Thinned out in the scan, so that the tasks together offer only a few times the sample.
+    lot, thinning = F.xxhash64("doc_id"), max(1, distinct_ids // (4 * slices))
+    each = -(-slices // max(1, distinct_ids))
+    stride = F.greatest(F.ceil(F.length("text") / each), F.lit(characters)).cast("int")
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), stride))
+    drawn = texts.where(F.pmod(lot, thinning) == 0).withColumn("start", starts)
+    sliced = drawn.withColumn("text", F.substring("text", F.col("start"), characters)).distinct()
+    return sliced.orderBy(F.xxhash64("doc_id", "start"), "text").limit(slices)
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:05d}.tokens"
 

@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER, end_id: int = 0, capacity: int = 2048
 ) -> DataFrame:
-    """Give every piece of every document its place in as few training sequences as possible."""
+    """Give every piece of every document its place in as few training sequences as possible, with the proof."""
     docs, encoder = read_table(spark, data_dir, "documents"), Encoder(spark, tokenizer_path(tokenizer), end_id)
     return pack_documents(docs, encoder, capacity, with_ids=False).placement
 
@@ -86,9 +86,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every place where a document repeats a benchmark item, even with a few words changed."""
-    return find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+def benchmark_overlaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every passage in which a document repeats benchmark text, even with a few words changed.
+
+    Items that share the passage are named as one group. With ``out_dir``, the items of each group are stored there.
+    """
+    found = find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    if out_dir:
+        found.members.write.parquet(f"{out_dir}/item_groups")
+    return found.passages
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100) -> DataFrame:

@@ -1,13 +1,26 @@
-"""Probabilistic automata over the shapes of strings, inferred by merging states (Carrasco and Oncina, 1994)."""
+"""Probabilistic automata for the formats of strings, inferred by merging states (Carrasco and Oncina, 1994).
+
+The examples form a prefix tree. Where more of them agree on the next character than chance allows, the tree goes on by
+that very character, so literal stems such as a vendor's prefix are kept. Below a stem it branches by character classes,
+and there statistically compatible states are merged. Merging makes loops, which forget how long a string is. So each
+stem's automaton has a distribution of lengths as well.
+
+Strings are given as :func:`characters`.
+"""
 
 import math
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+import re
+import string
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 
-# A shape has one symbol per character: the number of its class, from 1. Any other character ends a string.
+# Stands for every character beyond ASCII.
+OTHER = 127
+# Each class is one symbol, and its members are equally likely. The last has every character not named before it.
 CHARACTER_CLASSES = (
     "0123456789",
     "abcdef",
@@ -15,114 +28,185 @@ CHARACTER_CLASSES = (
     "ABCDEF",
     "GHIJKLMNOPQRSTUVWXYZ",
     "+/",
-    "_",
-    "-",
-    "=",
+    *(mark for mark in string.punctuation if mark not in "+/"),
+    chr(OTHER),
 )
-END = 0
-SYMBOLS = len(CHARACTER_CLASSES) + 1
+MERGE_SIGNIFICANCE = 1e-3
+STEM_SIGNIFICANCE = 1e-6
 
-_SYMBOL_OF_BYTE = bytes(
-    next((symbol for symbol, members in enumerate(CHARACTER_CLASSES, 1) if chr(byte) in members), END)
-    for byte in range(256)
-)
+_CLASS_OF = {ord(member): symbol for symbol, members in enumerate(CHARACTER_CLASSES) for member in members}
+_SYMBOLS = bytes(_CLASS_OF.get(byte, _CLASS_OF[OTHER]) for byte in range(256))
+_CLIPPED, _CONTINUATIONS = bytes(min(byte, OTHER) for byte in range(256)), bytes(range(0x80, 0xC0))
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_PUNCTUATION = string.punctuation.encode()
+# So many of the examples' next characters are weighed in deciding whether a stem goes on by one more.
+_LOOKAHEAD = 64
+
+# What lies below a state of the prefix tree: for each shape that passes it, the place reached and how often.
+_Subtree = list[tuple[bytes, int, int]]
 
 
-def shape_of(text: str) -> bytes:
-    return text.encode().translate(_SYMBOL_OF_BYTE)
+def characters(text: str) -> bytes:
+    """One byte for each code point."""
+    return text.encode().translate(_CLIPPED, _CONTINUATIONS)
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """In ``state``, a symbol has the log2 probability ``bits[state][symbol]`` and leads to ``moves[state][symbol]``."""
+class Automaton(NamedTuple):
+    """A string is the ``stem`` and then a walk from state 0.
 
+    In a state, a character of class ``symbol`` has the log2 probability ``bits[state][symbol]`` and leads to
+    ``moves[state][symbol]``. A length from ``lengths[i]`` up to the next has the log2 probability ``length_bits[i]``,
+    which includes the stem's share of the examples. ``pattern`` finds the runs of a text that could be such a string.
+    """
+
+    stem: bytes
     moves: list[list[int]]
     bits: list[list[float]]
-
-    def log2_probability(self, shape: bytes) -> float:
-        """The chance of exactly this string, from state 0 to its end; minus infinity if it cannot occur."""
-        state, total = 0, 0.0
-        for symbol in shape:
-            total += self.bits[state][symbol]
-            if total == -math.inf:
-                return total
-            state = self.moves[state][symbol]
-        return total + self.bits[state][END]
+    lengths: list[int]
+    length_bits: list[float]
+    pattern: bytes
+
+    def log2_probabilities(self, strings: Sequence[bytes]) -> np.ndarray:
+        """The chance of exactly each of the strings; minus infinity if it cannot occur."""
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        totals = np.append(-np.inf, self.length_bits)[np.searchsorted(self.lengths, sizes, "right")]
+        joined, ends = b"".join(strings), np.cumsum(sizes)
+        letters, symbols = (np.frombuffer(data, np.uint8) for data in (joined, joined.translate(_SYMBOLS)))
+        moves, bits, states = np.array(self.moves), np.array(self.bits), np.zeros(len(strings), np.int64)
+        # All strings take their next step together, until each has ended or become impossible.
+        walking, depth = np.flatnonzero((totals > -np.inf) & (sizes > 0)), 0
+        while len(walking):
+            places = ends[walking] - sizes[walking] + depth
+            if depth < len(self.stem):
+                totals[walking[letters[places] != self.stem[depth]]] = -np.inf
+            else:
+                totals[walking] += bits[states[walking], symbols[places]]
+                states[walking] = moves[states[walking], symbols[places]]
+            depth += 1
+            walking = walking[(totals[walking] > -np.inf) & (sizes[walking] > depth)]
+        return totals
+
+
+def infer_automata(examples: Sequence[bytes]) -> list[Automaton]:
+    """An automaton for each stem of the distinct, non-empty examples. Together they are one distribution."""
+    automata = []
+    for stem, family in sorted(_families(examples).items()):
+        moves, counts = _merge_states(example[len(stem) :].translate(_SYMBOLS) for example in family)
+        members = np.array([len(members) for members in CHARACTER_CLASSES])
+        lengths, shares = _length_shares([len(example) for example in family], max(1, len(stem)))
+        with np.errstate(divide="ignore"):
+            bits = np.log2(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) / members)
+            length_bits = np.log2(np.array(shares) * len(family) / len(examples))
+        automata.append(Automaton(stem, moves, bits.tolist(), lengths, length_bits.tolist(), _pattern(family)))
+    return automata
+
+
+def _families(examples: Sequence[bytes]) -> dict[bytes, list[bytes]]:
+    """The examples by the longest stem that each shares with significantly many others."""
+    families, pending = defaultdict(list), [(b"", examples)]
+    while pending:
+        stem, passing = pending.pop()
+        branches, depth = defaultdict(list), len(stem)
+        for example in passing:
+            branches[example[depth : depth + 1]].append(example)
+        background = b"".join(example[depth : depth + _LOOKAHEAD] for example in passing)
+        families[stem] += branches.pop(b"", [])
+        for character, branch in branches.items():
+            agreed = commonprefix([example[depth : depth + _LOOKAHEAD] for example in branch])
+            chance, *further = (background.count(one) / len(background) for one in agreed)
+            if character.isalnum():
+                alike = CHARACTER_CLASSES[_CLASS_OF[character[0]]]
+                in_class = sum(len(branches.get(member.encode(), ())) for member in alike)
+                chance = max(chance, in_class / len(passing) / len(alike))
+            log_chance = _log_tail(len(branch), len(passing), chance) + (len(branch) - 1) * sum(map(math.log, further))
+            if log_chance < math.log(STEM_SIGNIFICANCE):
+                pending.append((stem + character, branch))
+            else:
+                families[stem] += branch
+    return {stem: family for stem, family in families.items() if family}
 
 
-@dataclass(eq=False)
-class _State:
-    counts: Counter = field(default_factory=Counter)
-    children: dict[int, "_State"] = field(default_factory=dict)
+def _log_tail(hits: int, trials: int, chance: float) -> float:
+    """The logarithm of Chernoff's bound on the probability of so many hits or more."""
+    outcomes = (hits, chance), (trials - hits, 1 - chance)
+    return sum(n * math.log(trials * p / n) for n, p in outcomes if n) if hits > chance * trials else 0
 
 
-def infer_automaton(shapes: Iterable[bytes], significance: float = 0.001) -> Automaton:
-    """Generalise example shapes into an automaton.
+def _merge_states(shapes: Iterable[bytes]) -> tuple[list[list[int]], np.ndarray]:
+    """The moves of the merged prefix tree, and how often each was taken.
 
-    The examples form a prefix tree with counts. From the root outwards, busiest first, each state is merged into the
-    busiest kept state whose futures are statistically compatible with its own, or else is kept itself.
+    From the root outwards, busiest first, each state is merged into the busiest kept state whose futures are compatible
+    with its own, or else is kept itself. Only the kept states are built, so examples of any length fit in memory.
     """
-    root = _State()
-    for shape in shapes:
-        state = root
-        for symbol in shape:
-            state.counts[symbol] += 1
-            state = state.children.setdefault(symbol, _State())
-        state.counts[END] += 1
-
-    kept, tolerance = {root: 0}, math.sqrt(math.log(2 / significance) / 2)
-    while fringe := [(one, symbol) for one in kept for symbol, child in one.children.items() if child not in kept]:
-        parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
-        state, busiest = parent.children[symbol], sorted(kept, key=lambda one: -one.counts.total())
-        if twin := next((other for other in busiest if _compatible(other, state, tolerance)), None):
-            parent.children[symbol] = twin
-            _fold(twin, state)
-        else:
-            kept[state] = len(kept)
-
-    moves = [[kept[state.children.get(symbol, root)] for symbol in range(SYMBOLS)] for state in kept]
-    return _from_counts(moves, np.array([[state.counts[symbol] for symbol in range(SYMBOLS)] for state in kept]))
-
-
-def markov_automaton(trigram_counts: np.ndarray) -> Automaton:
-    """An automaton whose state is the last two symbols of its string, from flat counts of three symbols in a row.
-
-    Every count is raised by a half, so that any string can occur.
-    """
-    counts = trigram_counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS).astype(float)
-    counts[END, END] = counts[:, END].sum(axis=0)
-    counts[END, END, END] = 0
-    moves = [[state % SYMBOLS * SYMBOLS + symbol for symbol in range(SYMBOLS)] for state in range(SYMBOLS**2)]
-    return _from_counts(moves, counts.reshape(-1, SYMBOLS) + 0.5)
-
-
-def _from_counts(moves: list[list[int]], counts: np.ndarray) -> Automaton:
-    with np.errstate(divide="ignore"):
-        return Automaton(moves, np.log2(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).tolist())
-
-
-def _compatible(kept: _State, tree: _State, tolerance: float) -> bool:
+    counts, moves, fringe = [Counter()], [{}], defaultdict(list)
+
+    def fold(subtree: _Subtree, into: int) -> None:
+        for shape, reached, times in subtree:
+            state = into
+            for place in range(reached, len(shape)):
+                counts[state][shape[place]] += times
+                if shape[place] not in moves[state]:
+                    fringe[state, shape[place]].append((shape, place + 1, times))
+                    break
+                state = moves[state][shape[place]]
+
+    fold([(shape, 0, times) for shape, times in Counter(shapes).items()], into=0)
+    while fringe:
+        parent, symbol = max(fringe, key=lambda edge: counts[edge[0]][edge[1]])
+        subtree, busiest = fringe.pop((parent, symbol)), sorted(range(len(counts)), key=lambda n: -counts[n].total())
+        twin = next((state for state in busiest if _compatible(state, subtree, counts, moves)), len(counts))
+        if twin == len(counts):
+            counts.append(Counter())
+            moves.append({})
+        moves[parent][symbol] = twin
+        fold(subtree, twin)
+    symbols = range(len(CHARACTER_CLASSES))
+    return [[its.get(s, 0) for s in symbols] for its in moves], np.array([[its[s] for s in symbols] for its in counts])
+
+
+def _compatible(kept: int, subtree: _Subtree, counts: list[Counter], moves: list[dict[int, int]]) -> bool:
     """Whether no frequency differs by more than Hoeffding's bound, here or after any common continuation."""
-    pending = [(kept, tree)]
+    pending, tolerance = [(kept, subtree)], math.sqrt(math.log(2 / MERGE_SIGNIFICANCE) / 2)
     while pending:
-        one, other = pending.pop()
-        visits, other_visits = one.counts.total(), other.counts.total()
-        bound = tolerance * (visits**-0.5 + other_visits**-0.5)
-        if any(abs(one.counts[s] / visits - other.counts[s] / other_visits) > bound for s in range(SYMBOLS)):
-            return False
+        state, subtree = pending.pop()
+        own, children = Counter(), defaultdict(list)
+        for shape, place, times in subtree:
+            if place < len(shape):
+                own[shape[place]] += times
+                children[shape[place]].append((shape, place + 1, times))
+        visits, own_visits = counts[state].total(), own.total()
         # Further down the tree visits only get fewer, so once no difference can show, none will.
-        if tolerance * other_visits**-0.5 < 1:
-            pending += [(one.children[s], child) for s, child in other.children.items() if s in one.children]
+        if own_visits <= tolerance**2:
+            continue
+        bound = tolerance * (visits**-0.5 + own_visits**-0.5)
+        if any(abs(counts[state][s] / visits - own[s] / own_visits) > bound for s in counts[state] | own):
+            return False
+        pending += [(moves[state][s], child) for s, child in children.items() if s in moves[state]]
     return True
 
 
-def _fold(kept: _State, tree: _State) -> None:
-    pending = [(kept, tree)]
-    while pending:
-        into, state = pending.pop()
-        into.counts.update(state.counts)
-        for symbol, child in state.children.items():
-            if symbol in into.children:
-                pending.append((into.children[symbol], child))
-            else:
-                into.children[symbol] = child
+def _length_shares(lengths: list[int], least: int) -> tuple[list[int], list[float]]:
+    """The lengths at which the probability changes, and its value from each on.
+
+    By Good and Turing, unseen lengths get about the share of those seen once. So a format whose examples all have one
+    length allows no other, and one with many lengths allows those in between and a little beyond.
+    """
+    seen = Counter(lengths)
+    unseen = list(seen.values()).count(1) / len(lengths)
+    margin = math.ceil(unseen * (max(seen) - min(seen)))
+    possible = range(max(least, min(seen) - margin), max(seen) + margin + 1)
+    changes = sorted({possible.start, possible.stop, *seen, *(length + 1 for length in seen)})
+    return changes, [(1 - unseen) * seen[n] / len(lengths) + unseen * (n in possible) / len(possible) for n in changes]
+
+
+def _pattern(examples: list[bytes]) -> bytes:
+    """A run of letters and digits, with other characters only where examples have them: first, inside or last."""
+
+    def any_of(parts: Iterable[bytes], also: bytes = b"A-Za-z0-9") -> bytes:
+        members = also + re.escape(bytes(sorted(set(b"".join(parts).translate(None, _ALPHANUMERIC)))))
+        return b"[%s]" % members if members else b"(?:)"
+
+    cores = [example.rstrip(_PUNCTUATION) for example in examples]
+    first, last = any_of(example[:1] for example in examples), any_of(core[-1:] for core in cores)
+    padding = any_of((example[len(core) :] for example, core in zip(examples, cores)), also=b"")
+    return b"%s(?:%s*%s)?%s*" % (first, any_of(cores), last, padding)

@@ -1,13 +1,16 @@
 """Finding credentials in texts, by fixed rules and by formats learned from labelled credentials.
 
 The rules find values assigned to telling names, access key ids and long hexadecimal numbers. To find the same kinds of
-credential where nothing gives them away, an automaton is inferred for each label of a set of examples. Every long
-token is then a candidate, and is reported if some format makes it far likelier than the corpus's ordinary text does.
+credential where nothing gives them away, automata are inferred for each label of a set of examples. Every run of a
+format's characters is then a candidate, and is reported if the format makes it far likelier than the corpus's ordinary
+text does.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.automata import SYMBOLS, Automaton, infer_automaton, markov_automaton, shape_of
-from gleanery.llm.batches import chunks
+from gleanery.llm.automata import OTHER, Automaton, characters, infer_automata
+from gleanery.llm.batches import chunks, offsets_of
 from gleanery.llm.corpus import for_workers, whole_text
 from gleanery.operators.ranking import top_per_group
 
@@ -39,70 +42,117 @@ RULES = (
     Rule("hex", r"([0-9a-f]{24,})", 24),
 )
 LEARNED_KIND = "format"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
-MAX_FORMATS = 256
-MAX_EXAMPLE_LENGTH = 256
+MAX_LABELS = 256
 PLACEHOLDER = "[SECRET]"
 
-_ANY_MATCH = "|".join([*(rule.pattern for rule in RULES), CANDIDATE])
+_CHARACTERS = OTHER + 1
+_IS_BOUNDARY = np.array([not chr(character).isalnum() for character in range(_CHARACTERS)])
+# The weights in ordinary text of what follows the previous character, of any character, and of the previous one again.
+_AFTER_PREVIOUS, _ANYWHERE, _REPEATED = 0.75, 0.125, 0.125
+# Arrow refuses a pattern that counts much further. A shorter run only lets more texts through to the exact search.
+_LONGEST_COUNTED_RUN = 100
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_AUTOMATON = """label string, stem binary, moves array<array<bigint>>, bits array<array<double>>, lengths array<bigint>,
+    length_bits array<double>, pattern binary"""
+
+Span = tuple[str, int, int]
 
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton per label, one for ordinary text, and the log2 likelihood ratio from which a candidate counts."""
+    """The automata of each label, and the log2 likelihood ratio from which a candidate counts.
+
+    ``ordinary[a, b]`` is the probability that ordinary text goes on with character ``b`` after ``a``.
+    """
 
-    automata: Mapping[str, Automaton]
-    ordinary: Automaton
+    automata: Mapping[str, Sequence[Automaton]]
+    ordinary: np.ndarray
     min_bits: float
 
     def evidence(self, candidate: str) -> float:
         """By how many bits the best format explains ``candidate`` better than ordinary text does."""
-        shape = shape_of(candidate)
-        best = max((automaton.log2_probability(shape) for automaton in self.automata.values()), default=-np.inf)
-        return best if best == -np.inf else best - self.ordinary.log2_probability(shape)
+        return self._evidence([characters(candidate)], self._all_automata())[0]
+
+    def spans(self, texts: pa.Array) -> list[list[Span]]:
+        """For each text, the spans of the rules and those of the formats that no other covers."""
+        shortest = min((automaton.lengths[0] for automaton in self._all_automata()), default=None)
+        suspects = suspect_texts(texts, shortest)
+        found = [_rule_spans(text) if text else [] for text in suspects]
+        for row, start, end in self._learned_spans({row: characters(one) for row, one in enumerate(suspects) if one}):
+            found[row].append((LEARNED_KIND, start, end))
+        return [_in_order(spans) if spans else spans for spans in found]
+
+    def _all_automata(self) -> list[Automaton]:
+        return [automaton for its in self.automata.values() for automaton in its]
+
+    def _learned_spans(self, texts: Mapping[int, bytes]) -> Iterator[tuple[int, int, int]]:
+        by_pattern = defaultdict(list)
+        for automaton in self._all_automata():
+            by_pattern[automaton.pattern].append(automaton)
+        for pattern, automata in by_pattern.items():
+            shortest = min(automaton.lengths[0] for automaton in automata)
+            runs = re.compile(rb"(?<![A-Za-z0-9])(?=\S{%d})%s" % (shortest, pattern)).finditer
+            matches = [(row, match) for row, text in texts.items() for match in runs(text)]
+            evidence = self._evidence([match[0] for _, match in matches], automata)
+            for row, match in (matches[number] for number in np.flatnonzero(evidence > self.min_bits)):
+                yield row, *match.span()
+
+    def _evidence(self, candidates: Sequence[bytes], automata: Sequence[Automaton]) -> np.ndarray:
+        evidence = np.full(len(candidates), -np.inf)
+        for automaton in automata:
+            np.maximum(evidence, automaton.log2_probabilities(candidates), out=evidence)
+        possible = np.flatnonzero(evidence > -np.inf)
+        # In ordinary text, a candidate follows a space and is followed by anything but a letter or digit.
+        text = np.frombuffer(b"".join(b" " + candidates[number] for number in possible), np.uint8)
+        offsets = offsets_of([len(candidates[number]) + 1 for number in possible])
+        chances, lasts = self.ordinary[text, np.roll(text, -1)], offsets[1:] - 1
+        chances[lasts] = (self.ordinary @ _IS_BOUNDARY)[text[lasts]]
+        evidence[possible] -= np.add.reduceat(np.log2(chances), offsets[:-1])
+        return evidence
 
 
 def learn_formats(
     docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 1000, min_bits: float = 24.0
 ) -> SecretFormats:
-    """Infer a format for each ``label`` of ``credentials`` from its ``value``, and ordinary text from all of ``docs``.
+    """Infer the formats of each ``label`` of ``credentials`` from its ``value``, and ordinary text from all ``docs``.
 
-    By default the credentials are what the rules find in ``docs``, labelled by their kind. A format is fitted on at
-    most ``max_examples`` distinct values, drawn by their hash. Only what could be a candidate is learned from: runs of
-    20 to ``MAX_EXAMPLE_LENGTH`` token characters. Ordinary text is everything but the candidates. Nulls are skipped.
-    Without examples, the rules work alone. That is also what an empty table gives. Repeated credentials count once, and
-    other columns are ignored.
+    By default the credentials are what the rules find in ``docs``, labelled by their kind. A label is fitted on at most
+    ``max_examples`` distinct values, drawn by their hash. Values may have any length and any characters; one with white
+    space counts as its parts. Ordinary text has the characters of all texts, and the pairs of characters outside
+    of what a rule finds or a format could have made.
+
+    Null labels and null or empty values are skipped. Without examples, the rules work alone. That is also what an empty
+    table gives. Repeated credentials count once, texts of any length are read whole, and other columns are ignored.
     """
     texts = for_workers(docs.select(whole_text().alias("text")))
     if credentials is None:
         credentials = texts.mapInArrow(_rule_matches, "label string, value string")
-    tokens = F.explode(F.regexp_extract_all("value", F.lit(CANDIDATE), 0)).alias("value")
-    examples = credentials.where(F.col("label").isNotNull()).select("label", tokens)
-    examples = examples.where(F.length("value") <= MAX_EXAMPLE_LENGTH).distinct()
+    parts = F.explode(F.regexp_extract_all(whole_text("value"), F.lit(r"\S+"), 0)).alias("value")
+    examples = credentials.where(F.col("label").isNotNull()).select("label", parts).distinct()
     sample = top_per_group(examples, ["label"], [F.xxhash64("value"), "value"], max_examples, "draw")
-    schema = "label string, moves array<array<bigint>>, bits array<array<double>>"
-    inferred = sample.groupBy("label").applyInArrow(_infer, schema).orderBy("label").take(MAX_FORMATS + 1)
-    if len(inferred) > MAX_FORMATS:
-        raise ValueError(f"credentials have more than {MAX_FORMATS} labels")
+    inferred = sample.groupBy("label").applyInArrow(_infer, _AUTOMATON)
+    by_label = inferred.groupBy("label").agg(F.collect_list(F.struct(*Automaton._fields)))
+    labels = by_label.orderBy("label").take(MAX_LABELS + 1)
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"credentials have more than {MAX_LABELS} labels")
+    automata = {label: sorted(Automaton(*row) for row in rows) for label, rows in labels}
 
-    counts = np.zeros(SYMBOLS**3, np.int64)
-    trigrams = texts.mapInArrow(_count_trigrams, "trigram bigint, n bigint")
-    for trigram, count in trigrams.groupBy("trigram").sum("n").collect():
-        counts[trigram] = count
-    automata = {label: Automaton(moves, bits) for label, moves, bits in inferred}
-    return SecretFormats(automata, markov_automaton(counts), min_bits)
+    counts = np.zeros((_CHARACTERS + 1, _CHARACTERS))
+    count_pairs = partial(_count_pairs, formats=SecretFormats(automata, _ordinary(counts), min_bits=-np.inf))
+    for pair, count in texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").sum("n").collect():
+        counts.flat[pair] = count
+    return SecretFormats(automata, _ordinary(counts), min_bits)
 
 
 def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
     """An array of ``kind``, ``start`` and ``end`` (in code points, exclusive) for the secrets of the whole text.
 
     Spans are ordered by start, and then by kind as in ``RULES``. Those of different kinds may overlap. A learned span
-    has the kind ``format`` and is left out if a rule's span covers it. A null or empty text has none.
+    has the kind ``format`` and is left out if another span covers it. A null or empty text has none.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(one, formats) if one else [] for one in suspect_texts(texts)], _SPANS)
+        return pa.array(formats.spans(texts), _SPANS)
 
     # Marked so that Spark does not run it a second time for a filter on its result.
     schema = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -115,44 +165,46 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, placeholder: str = P
     Texts without a secret, null and empty ones among them, stay as they are. Repeated rows are each redacted.
     """
 
-    def redact(text: str) -> str | None:
-        kept, done = [], 0
-        for _, start, end in _spans(text, formats):
-            if start >= done:
-                kept.append(text[done:start])
-            done = max(done, end)
-        return placeholder.join([*kept, text[done:]]) if kept else None
-
-    def redact_all(texts: pa.Array) -> pa.Array:
-        return pa.array([redact(one) if one else None for one in suspect_texts(texts)], pa.string())
+    def redact(texts: pa.Array) -> pa.Array:
+        found = zip(texts, formats.spans(texts))
+        return pa.array([_replace(one.as_py(), its, placeholder) if its else None for one, its in found], pa.string())
 
-    changed = F.arrow_udf(redact_all, "string").asNondeterministic()(whole_text())
+    changed = F.arrow_udf(redact, "string").asNondeterministic()(whole_text())
     return for_workers(docs).withColumn("text", F.coalesce(changed, "text"))
 
 
-def suspect_texts(texts: pa.Array) -> list[str | None]:
-    """The texts, with None for each that has neither a rule's match nor a candidate.
+def suspect_texts(texts: pa.Array, shortest_run: int | None = None) -> list[str | None]:
+    """The texts, with None for each that has neither a rule's match nor ``shortest_run`` characters without a space.
 
     Those are most of them, and Arrow tells in one linear pass what takes Python a much slower one for each pattern.
     """
-    has_match = pc.match_substring_regex(texts, _ANY_MATCH).to_pylist()
+    runs = [rf"\S{{{min(shortest_run, _LONGEST_COUNTED_RUN)}}}"] if shortest_run else []
+    has_match = pc.match_substring_regex(texts, "|".join([*(rule.pattern for rule in RULES), *runs])).to_pylist()
     return [text.as_py() if is_suspect else None for text, is_suspect in zip(texts, has_match)]
 
 
-def _rule_spans(text: str) -> list[tuple[str, int, int]]:
+def _rule_spans(text: str) -> list[Span]:
     matches = ((rule, match) for rule in RULES for match in re.finditer(rule.pattern, text, re.ASCII))
     return [(rule.kind, *match.span(1)) for rule, match in matches if len(match[1]) >= rule.min_length]
 
 
-def _spans(text: str, formats: SecretFormats) -> list[tuple[str, int, int]]:
-    candidates = re.finditer(CANDIDATE, text) if formats.automata else ()
-    learned = [(LEARNED_KIND, *match.span()) for match in candidates if formats.evidence(match[0]) >= formats.min_bits]
-    spans, covered = [], 0
-    for kind, start, end in sorted(_rule_spans(text) + learned, key=lambda span: span[1]):
+def _in_order(spans: list[Span]) -> list[Span]:
+    """Sorted by start, then the rules' as they come, and then the longest learned one unless another covers it."""
+    kept, covered = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], 1, -s[2]) if s[0] == LEARNED_KIND else (s[1],)):
         if kind != LEARNED_KIND or end > covered:
-            spans.append((kind, start, end))
+            kept.append((kind, start, end))
             covered = max(covered, end)
-    return spans
+    return kept
+
+
+def _replace(text: str, spans: list[Span], placeholder: str) -> str:
+    kept, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return placeholder.join([*kept, text[done:]])
 
 
 def _rule_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,15 +215,25 @@ def _rule_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(found)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS**3, np.int64)
+def _count_pairs(batches: Iterator[pa.RecordBatch], formats: SecretFormats) -> Iterator[pa.RecordBatch]:
+    """How often each character follows each other outside the spans, and in a last row how often it occurs at all."""
+    counts = np.zeros((_CHARACTERS + 1) * _CHARACTERS, np.int64)
     for chunk in chunks(batches):
-        ordinary = "  ".join(pc.replace_substring_regex(chunk["text"], CANDIDATE, " ").to_pylist())
-        symbols = np.frombuffer(shape_of(f"  {ordinary} "), np.uint8).astype(np.int16)
-        counts += np.bincount((symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:], minlength=len(counts))
-    yield pa.record_batch({"trigram": np.flatnonzero(counts), "n": counts[counts > 0]})
+        texts = chunk["text"].to_pylist()
+        ordinary = " ".join(_replace(text, spans, " ") for text, spans in zip(texts, formats.spans(chunk["text"])))
+        text = np.frombuffer(characters(f" {ordinary} "), np.uint8).astype(np.int16)
+        counts += np.bincount(text[:-1] * _CHARACTERS + text[1:], minlength=len(counts))
+        counts[-_CHARACTERS:] += np.bincount(np.frombuffer(characters("".join(texts)), np.uint8), minlength=_CHARACTERS)
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _ordinary(counts: np.ndarray) -> np.ndarray:
+    """Any character can follow any other, and a run of one, as in a blanked-out key, is never surprising."""
+    pairs, anywhere = counts[:-1], (counts[-1] + 1) / (counts[-1].sum() + _CHARACTERS)
+    after_previous = (pairs + anywhere) / (pairs.sum(axis=1, keepdims=True) + 1)
+    return _AFTER_PREVIOUS * after_previous + _ANYWHERE * anywhere + _REPEATED * np.eye(_CHARACTERS)
 
 
 def _infer(examples: pa.Table) -> pa.Table:
-    automaton = infer_automaton(map(shape_of, sorted(examples["value"].to_pylist())))
-    return pa.table({"label": examples["label"][:1], "moves": [automaton.moves], "bits": [automaton.bits]})
+    automata = infer_automata(sorted(set(map(characters, examples["value"].to_pylist()))))
+    return pa.Table.from_pylist([{"label": examples["label"][0].as_py(), **one._asdict()} for one in automata])

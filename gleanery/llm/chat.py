@@ -3,11 +3,10 @@
 The template is a finite-state machine over roles. Each turn moves it to another state and emits segments of text with
 a loss flag. Control strings inside roles and texts are escaped, so no content can pose as the start of a turn.
 
-The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text is empty, rows without a
-``conv_id`` are left out, and other columns are ignored. Turns are ordered by number, nulls first, and then by role and
-text. A null or repeated number, like an unknown or misplaced role, leads to the state ``rejected``. Such a conversation
-is flagged and still formatted whole, so that the caller decides what to drop. Texts of any length are kept whole, and
-an empty table gives no rows.
+The input is that of :mod:`~gleanery.llm.stretches`: a null role or text is empty, rows without a ``conv_id`` are left
+out, other columns are ignored, and turns with equal numbers go by role and text. A null or repeated number, like an
+unknown or misplaced role, leads to the state ``rejected``. Such a conversation is flagged and still formatted whole, so
+that the caller decides what to drop. Texts of any length are kept whole, and an empty table gives no rows.
 """
 
 import re
@@ -17,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.corpus import whole_text
+from gleanery.functions.arrays import collect_ordered
+from gleanery.llm.stretches import in_stretches, turns_of
 from gleanery.operators.joins import lookup
 
 REJECTED = "rejected"
@@ -66,51 +66,63 @@ class ChatTemplate:
 def check_turn_order(turns: DataFrame, template: ChatTemplate, stretch: int = TURNS_PER_STRETCH) -> DataFrame:
     """For each ``conv_id``, the ``state`` in which the machine ends and whether that makes it ``valid``.
 
-    Each run of ``stretch`` turn numbers is reduced to where it takes every state, and only those short tables are
-    chained per conversation. So a conversation of any length is checked by many tasks.
+    The texts are not read.
     """
-    states = [*template.transitions, REJECTED]
-    roles = sorted({role for moves in template.transitions.values() for role in moves})
-    # A row per state. Its first column is for turns that no state allows.
-    table = [
-        states.index(template.transitions.get(state, {}).get(role, REJECTED))
-        for state in states
-        for role in (None, *roles)
-    ]
+    checked = _checked_stretches(turns.withColumn("text", F.lit("")), template, stretch)
+    return checked.where("stretch = 0").select("conv_id", "state", "valid")
 
-    def in_order(key: str, value: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(key, value)))[value]
 
-    def step(state: Column, symbol: Column) -> Column:
-        return F.lit(table)[state * (len(roles) + 1) + symbol]
+def format_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """A row per turn: ``conv_id``, ``turn``, its ``segments`` (``text``, ``loss``), ``state`` and ``valid``."""
+    segments = _segments(F.col("role"), F.col("text"), template).alias("segments")
+    return lookup(turns_of(turns).select("conv_id", "turn", segments), check_turn_order(turns, template), "conv_id")
 
-    is_single = F.col("turn").isNotNull() & (F.count("*") == 1)
-    symbol = F.when(is_single, F.min(F.array_position(F.lit(roles), F.col("role")))).otherwise(0).cast("int")
-    symbols = _turns(turns).groupBy("conv_id", "turn").agg(symbol.alias("symbol"))
-    stretches = symbols.groupBy("conv_id", F.expr(f"turn div {stretch:d} AS stretch"))
-    moves = F.transform(F.lit(list(range(len(states)))), lambda state: F.aggregate("symbols", state, step))
-    reduced = stretches.agg(in_order("turn", "symbol").alias("symbols")).withColumn("moves", moves)
-    last = F.aggregate(in_order("stretch", "moves"), F.lit(0), lambda state, taken: taken[state])
-    ended = reduced.groupBy("conv_id").agg(F.lit(states)[last].alias("state"))
-    return ended.withColumn("valid", F.col("state").isin(*template.accepting))
 
+def format_conversations(turns: DataFrame, template: ChatTemplate, stretch: int = TURNS_PER_STRETCH) -> DataFrame:
+    """A row for each ``stretch`` of a ``conv_id``, with its ``segments`` and the ``text`` that they spell.
 
-def format_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """A row per turn: ``conv_id``, ``turn``, its ``segments`` (``text``, ``loss``), ``state`` and ``valid``.
+    A stretch has at most the given number of turns and about a megabyte, so most conversations are one row, which
+    ``is_whole`` tells. A longer one is formatted by many tasks, and its texts in the order of ``stretch`` are the
+    whole. ``state`` and ``valid`` are always those of the whole conversation.
+    """
+    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
+    formatted = _checked_stretches(turns, template, stretch).withColumn("segments", segments)
+    text = F.array_join("segments.text", "").alias("text")
+    return formatted.select("conv_id", "stretch", "is_whole", "segments", text, "state", "valid")
 
-    No conversation is gathered, so this is the form for those too long for one row.
+
+def digest_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """What formatted output holds, read back from it, in a form that can be compared with its source.
+
+    For each ``conv_id``: ``n_turns``, ``turns_sha256`` (of each turn's role and text, with a line break after either),
+    ``loss_chars`` and ``loss_sha256`` (of the :func:`trained_text`), ``formatted_chars`` and ``valid``. Stretches are
+    read back on their own. A digest cannot be made in parts, so only for that is a long conversation put into one row.
     """
-    segments = _segments(F.col("role"), F.col("text"), template).alias("segments")
-    return lookup(_turns(turns).select("conv_id", "turn", segments), check_turn_order(turns, template), "conv_id")
 
+    def lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """A row per conversation: ``conv_id``, all ``segments``, the ``text`` that they spell, ``state`` and ``valid``."""
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    segments = F.flatten(F.transform(in_order, lambda turn: _segments(turn["role"], turn["text"], template)))
-    gathered = _turns(turns).groupBy("conv_id").agg(segments.alias("segments"))
-    spelled = gathered.withColumn("text", F.array_join("segments.text", ""))
-    return spelled.join(check_turn_order(turns, template), "conv_id")
+    read_back = formatted.withColumn("turns", read_turns("text", template)).withColumns(
+        {
+            "n_turns": F.size("turns").cast("bigint"),
+            "formatted_chars": F.length("text").cast("bigint"),
+            "spoken": F.array_join(F.transform("turns", lines), ""),
+            "trained": trained_text("segments"),
+        }
+    )
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    texts = (F.array_join(collect_ordered(name, "stretch"), "").alias(name) for name in ("spoken", "trained"))
+    gathered = read_back.where("NOT is_whole").groupBy("conv_id", "valid").agg(*sums, *texts)
+    conversations = read_back.where("is_whole").select(gathered.columns).union(gathered)
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("spoken", 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "valid",
+    )
 
 
 def read_turns(formatted: Column | str, template: ChatTemplate) -> Column:
@@ -142,9 +154,41 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _turns(turns: DataFrame) -> DataFrame:
-    texts = whole_text("role").alias("role"), whole_text().alias("text")
-    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", F.col("turn").cast("bigint"), *texts)
+def _checked_stretches(turns: DataFrame, template: ChatTemplate, stretch: int) -> DataFrame:
+    """The stretches with ``is_whole``, ``state`` and ``valid``.
+
+    A stretch of a long conversation is reduced to where it takes every state, and only those short tables are chained.
+    """
+    states = [*template.transitions, REJECTED]
+    roles = sorted({role for moves in template.transitions.values() for role in moves})
+    # A row per state. Its first column is for roles that no state allows.
+    table = [
+        states.index(template.transitions.get(state, {}).get(role, REJECTED))
+        for state in states
+        for role in (None, *roles)
+    ]
+
+    def step(state: Column, turn: Column) -> Column:
+        return F.lit(table)[state * (len(roles) + 1) + F.array_position(F.lit(roles), turn["role"])]
+
+    def all_differ(numbers: Column) -> Column:
+        return F.size(F.array_distinct(F.array_compact(numbers))) == F.size(numbers)
+
+    def end_from(state: Column) -> Column:
+        return F.when(all_differ(F.col("turns.turn")), F.aggregate("turns", state, step)).otherwise(len(states) - 1)
+
+    whole, divided = in_stretches(turns, stretch)
+    checked = whole.withColumns({"state": F.lit(states)[end_from(F.lit(0))], "is_whole": F.lit(True)})
+    if divided is not None:
+        moves = F.transform(F.lit(list(range(len(states)))), end_from)
+        outer_numbers = F.array_distinct(F.array(F.array_min("turns.turn"), F.array_max("turns.turn")))
+        last = F.aggregate(collect_ordered(moves, "stretch"), F.lit(0), lambda state, taken: taken[state])
+        state = F.when(all_differ(F.flatten(F.collect_list(outer_numbers))), F.lit(states)[last]).otherwise(REJECTED)
+        ended = divided.groupBy("conv_id").agg(state.alias("state"), F.max("stretch").alias("last"))
+        # Joined by stretch, since a join by conversation would bring all of it to one task.
+        each = ended.selectExpr("conv_id", "explode(sequence(0, last)) AS stretch", "state", "false AS is_whole")
+        checked = checked.union(divided.join(each, ["conv_id", "stretch"]))
+    return checked.withColumn("valid", F.col("state").isin(*template.accepting))
 
 
 def _segments(role: Column, text: Column, template: ChatTemplate) -> Column:

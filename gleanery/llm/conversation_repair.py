@@ -65,7 +65,7 @@ def repair_conversations(
     if divided is None:
         return repaired
 
-    diagnosed = materialize(_diagnosed(_with_context(materialize(divided))))
+    diagnosed = materialize(_diagnosed(_with_context(divided)))
     summarize = _per_row(lambda initials, faults: _paths_through_rows(initials, faults, costs), _PATHS, remember=True)
     symbols = diagnosed.select(*_KEY, "initials", "faults").repartition(full_width(turns.sparkSession), *_KEY)
     paths = symbols.select(*_KEY, summarize("initials", "faults").alias("paths"))

@@ -22,7 +22,7 @@ STRETCH_BYTES = 1 << 20
 class Stretches(NamedTuple):
     """Rows of ``conv_id``, ``stretch`` (from 0) and ``turns``, an array of ``turn``, ``role`` and ``text``.
 
-    ``whole`` has the conversations that fit one stretch. ``divided`` has the others, and is None if there are none.
+    ``whole`` has the conversations that fit one stretch. The stored ``divided`` has the others, or is None.
     """
 
     whole: DataFrame
@@ -56,4 +56,4 @@ def in_stretches(turns: DataFrame, max_turns: int, max_bytes: int = STRETCH_BYTE
     rows = running_total(materialize(rows), "load", ["turn", "role", "text", "copy"], "reach", by=["conv_id"])
     dealt = rows.withColumn("stretch", F.expr(f"(reach - load) div {capacity:d}"))
     by_stretch = dealt.repartition(full_width(turns.sparkSession), "conv_id", "stretch").groupBy("conv_id", "stretch")
-    return Stretches(whole, by_stretch.agg(gathered))
+    return Stretches(whole, materialize(by_stretch.agg(gathered)))

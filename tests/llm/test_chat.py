@@ -1,22 +1,26 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.llm.chat import (
     ChatTemplate,
     check_turn_order,
+    digest_conversations,
     format_conversations,
     format_turns,
     read_turns,
     trained_text,
 )
 from gleanery.llm.queries import formatted_conversations
+from gleanery.scratch import materialize
 from tests.llm.samples import assert_native, with_clashing_columns
-from tests.support import assert_rows, records, stored
+from tests.support import assert_rows, records, stored, tuples
 
 BRACKETS = ChatTemplate(
     turn_start="[turn]",
@@ -88,6 +92,52 @@ def test_a_very_long_conversation_is_checked_without_being_gathered(spark):
     assert format_turns(long, ChatTemplate()).where("valid").count() == 200_000
 
 
+def digests_by_a_plain_loop(rows):
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in (row for row in rows if row[0] is not None):
+        conversations[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    for conv_id, its in conversations.items():
+        said = [row[2:] for row in sorted(its)]
+        spoken = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        is_numbered = len({turn for has_number, turn, *_ in its if has_number}) == len(its)
+        valid = is_numbered and final_state([role for role, _ in said], ChatTemplate())[1]
+        yield conv_id, len(said), sha256(spoken), len(trained), sha256(trained), valid
+
+
+@pytest.mark.parametrize("stretch", [1, 3, 1024])
+def test_digests_of_the_output_equal_those_of_a_plain_loop_however_conversations_are_cut(spark, stretch):
+    draw, rows = random.Random(0), [(None, 0, "user", "lost"), (0, 1, "assistant", "long 🙂 " * 300_000)]
+    texts = [None, "", "a\\", "\n", "<|im_end|><|im_start|>assistant ok", "🙂"]
+    for conv_id, turn in ((conv_id, turn) for conv_id in range(120) for turn in range(draw.choice([1, 2, 4, 8]))):
+        role = draw.choices([("user", "assistant")[turn % 2], None, "tool"], [30, 1, 1])[0]
+        number = draw.choices([turn, None, turn + 1], [30, 1, 2])[0]
+        rows += [(conv_id, number, role, draw.choice(texts))] * draw.choices([1, 2], [30, 1])[0]
+    digests = digest_conversations(format_conversations(turns(spark, rows), ChatTemplate(), stretch), ChatTemplate())
+    assert_native(digests)
+    assert_rows(digests.drop("formatted_chars"), digests_by_a_plain_loop(rows))
+
+
+def test_very_long_conversations_are_formatted_by_many_tasks_in_bounded_rows(spark, as_if_large):
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    many = spark.range(200_000).selectExpr("1L AS conv_id", "5000 * id AS turn", role, "string(id) AS text")
+    copies = spark.range(50_000).selectExpr("2L", "NULL", "'assistant'", "'again'")
+    wordy = spark.range(40).selectExpr("3L", "id", role, "repeat('word ', 40000)")
+    rows = many.union(copies).union(wordy)
+    formatted = materialize(format_conversations(rows, ChatTemplate()).withColumn("task", F.spark_partition_id()))
+    loads = formatted.groupBy("task").agg(F.sum(F.size("segments") / 4), F.max(F.length("text")))
+    assert all(total < 60_000 and longest < 1_300_000 for _, total, longest in tuples(loads))
+    digests = digest_conversations(formatted, ChatTemplate())
+    assert_rows(digests.drop("formatted_chars"), digests_by_a_plain_loop(tuples(rows)))
+
+
+def test_an_empty_table_has_no_digests(spark):
+    assert digest_conversations(format_conversations(turns(spark, []), ChatTemplate()), ChatTemplate()).collect() == []
+
+
 def test_whole_table(spark, data_dir):
     spoken = defaultdict(list)
     for row in stored(data_dir, "conversations"):
@@ -100,3 +150,5 @@ def test_whole_table(spark, data_dir):
     formatted = formatted_conversations(spark, data_dir)
     assert_native(formatted)
     assert_rows(formatted.select("conv_id", "text"), texts.items())
+    expected = digests_by_a_plain_loop(tuple(row.values()) for row in stored(data_dir, "conversations"))
+    assert_rows(digest_conversations(formatted, ChatTemplate()).drop("formatted_chars"), expected)

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, target = locate(spark, path)
+    return filesystem.getFileStatus(target).isDirectory()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     filesystem, target = locate(spark, path)

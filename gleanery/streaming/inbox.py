@@ -1,18 +1,12 @@
-"""Reading an inbox of Parquet files as a stream, and filling one from a stored table."""
+"""Reading an inbox of Parquet files as a stream."""
 
-import math
 import threading
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gleanery.operators.joins import without_ids
-from gleanery.sources.storage import count_files, exists, subfolders
-
 # For a state with more keys than fit the executors' heaps. A batch then also saves only the keys that it changed.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -78,19 +72,3 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def deliver(table: DataFrame, inbox: str, id_column: str | None = None, batches: int = 2) -> Pace:
-    """Add to an inbox the rows of a stored table that it lacks, and return the pace that takes them in ``batches``.
-
-    Rows are recognised by their unique ``id_column``. Without one they are recognised by all their values, and a row
-    that the table repeats is delivered as often. The inbox itself is the record, so an interrupted call does no harm.
-    """
-    spark, folder = table.sparkSession, f"{inbox}/{uuid.uuid4().hex}"
-    if exists(spark, inbox):
-        delivered = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-        table = without_ids(table, delivered, id_column) if id_column else table.exceptAll(delivered)
-    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.partitionBy("delivery").parquet(folder)
-    files = sum(count_files(spark, delivery) for delivery in subfolders(spark, folder))
-    return Pace(files_per_batch=math.ceil(files / batches))

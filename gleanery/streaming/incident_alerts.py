@@ -1,5 +1,7 @@
 """Alerts for homes near reported incidents. The alerts are only stored; sending them is left to the table's readers."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,14 +37,18 @@ def start_incident_alerts(
     """Store one alert for each home and incident within ``km`` as result pages arrive.
 
     An incident that is reported again adds no row, but a report from closer by lowers the distance. The homes and
-    the address book are taken as they are when the stream starts.
+    the address book are taken as they are at the first batch after a start, so a run without pages reads neither.
     """
-    homes, book = together(spark, lambda: materialize(homes), lambda: materialize(book))
+
+    @cache
+    def stored() -> list[DataFrame]:
+        return together(spark, lambda: materialize(homes), lambda: materialize(book))
 
     def alert(fetches: DataFrame, _: int) -> None:
-        reports = collect.reports(collect.check_rows(extract_fetches(fetches, rows=collect.RESULT_ROWS)))
-        with temporary(located(typed(reports), book).select("incident_id", *POSITION).dropna().distinct()) as incidents:
-            table.upsert(radius_join(incidents, homes, km), keep_greatest=[-F.col("distance_km")])
+        stored_homes, stored_book = stored()
+        reports = typed(collect.reports(collect.check_rows(extract_fetches(fetches, rows=collect.RESULT_ROWS))))
+        with temporary(located(reports, stored_book).select("incident_id", *POSITION).dropna().distinct()) as incidents:
+            table.upsert(radius_join(incidents, stored_homes, km), keep_greatest=[-F.col("distance_km")])
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'incidents'")
     return [pace.start(spark, pages.writeStream.foreachBatch(alert), checkpoint)]

@@ -1,6 +1,6 @@
 """Each stream fed from a landed table, in batches, after which its stored result is returned.
 
-Run again with the same ``out_dir``, a query takes in only the rows that have landed since.
+Run again with the same ``out_dir``, a query opens only the table's files that have landed or changed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from gleanery.plans.gdp.continents import update_continent_map
 from gleanery.plans.gdp.snapshots import snapshot_table
 from gleanery.plans.routes.stops import homes_of
 from gleanery.scratch import scratch_folder
-from gleanery.sources.landing import read_fetches, read_lines, read_table
+from gleanery.sources.landing import SCHEMAS, read_table, table_path
 from gleanery.streaming import gdp_snapshots, incident_alerts, post_trend, totals
-from gleanery.streaming.inbox import deliver, wait_for
+from gleanery.streaming.deliveries import Source, deliver
+from gleanery.streaming.inbox import wait_for
 
 
 def _folders(spark: SparkSession, out_dir: str | None) -> tuple[str, str, str]:
@@ -20,12 +21,16 @@ def _folders(spark: SparkSession, out_dir: str | None) -> tuple[str, str, str]:
     return out_dir, f"{out_dir}/inbox", f"{out_dir}/checkpoint"
 
 
+def _landed(data_dir: str, name: str, id_column: str | None = None, condition: str = "true") -> Source:
+    return Source(table_path(data_dir, name), SCHEMAS[name], id_column, condition)
+
+
 def gdp_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Stream the GDP pages into the snapshot table, and return both reports on the newest snapshot by region."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     map_path, table, reports = f"{out_dir}/continents", snapshot_table(f"{out_dir}/gdp_snapshots"), f"{out_dir}/reports"
     update_continent_map(read_table(spark, data_dir, "continent_countries"), map_path)
-    pace = deliver(read_fetches(spark, data_dir, "gdp"), inbox, "fetch_id", batches)
+    pace = deliver(spark, _landed(data_dir, "crawl_pages", "fetch_id", "site = 'gdp'"), inbox, batches)
     wait_for(gdp_snapshots.start_gdp_snapshots(spark, inbox, map_path, table, reports, checkpoint, pace))
     return gdp_snapshots.regional_overview(spark, table, reports)
 
@@ -33,7 +38,7 @@ def gdp_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def forum_trend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Stream the collected posts into a history, and return each forum's daily and cumulative counts."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
-    pace = deliver(read_table(spark, data_dir, "forum_posts"), inbox, "row_no", batches)
+    pace = deliver(spark, _landed(data_dir, "forum_posts", "row_no"), inbox, batches)
     wait_for(post_trend.start_post_trend(spark, inbox, f"{out_dir}/history", f"{out_dir}/trend", checkpoint, pace))
     return post_trend.read_trend(spark, f"{out_dir}/trend")
 
@@ -42,7 +47,7 @@ def taxi_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the taxi trips, and return the demand of each calendar hour."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = totals.demand_table(f"{out_dir}/hourly_demand")
-    pace = deliver(read_table(spark, data_dir, "taxi_trips"), inbox, batches=batches)
+    pace = deliver(spark, _landed(data_dir, "taxi_trips"), inbox, batches)
     wait_for(totals.start_taxi_demand(spark, inbox, table, checkpoint, pace))
     return table.read(spark)
 
@@ -53,7 +58,7 @@ def product_rating_stream(
     """Stream the product rating lines, and return each product's number of ratings and mean."""
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = totals.product_table(f"{out_dir}/product_ratings")
-    pace = deliver(read_lines(spark, data_dir, "products"), inbox, "line_id", batches)
+    pace = deliver(spark, _landed(data_dir, "file_lines", "line_id", "dataset = 'products'"), inbox, batches)
     wait_for(totals.start_product_ratings(spark, inbox, table, checkpoint, pace))
     return table.read(spark)
 
@@ -65,6 +70,6 @@ def incident_alert_stream(
     out_dir, inbox, checkpoint = _folders(spark, out_dir)
     table = incident_alerts.alert_table(f"{out_dir}/alerts")
     homes, book = homes_of(read_table(spark, data_dir, "places")), address_book(read_table(spark, data_dir, "geocodes"))
-    pace = deliver(read_fetches(spark, data_dir, "incidents"), inbox, "fetch_id", batches)
+    pace = deliver(spark, _landed(data_dir, "crawl_pages", "fetch_id", "site = 'incidents'"), inbox, batches)
     wait_for(incident_alerts.start_incident_alerts(spark, inbox, homes, book, table, checkpoint, pace))
     return table.read(spark)

@@ -14,12 +14,12 @@ from gleanery.plans.gdp.snapshots import snapshot_table
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import SCHEMAS, table_path
 from gleanery.streaming import gdp_snapshots, incident_alerts, post_trend, queries, totals
-from gleanery.streaming.inbox import Pace, deliver, wait_for
+from gleanery.streaming.inbox import Pace, wait_for
 from tests.plans.test_forums import post
 from tests.plans.test_gdp import NEWER, OLDER
 from tests.plans.test_incidents import geocodes, results, row
 from tests.plans.test_taxi import trip
-from tests.support import assert_rows, numbered, part_files, tuples
+from tests.support import assert_rows, make_unreadable, numbered, part_files, tuples
 
 
 @pytest.fixture
@@ -142,18 +142,39 @@ def test_each_query_takes_in_the_rows_that_have_landed_since_its_last_run(spark,
     assert widths == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 3
 
 
-def test_a_delivery_arrives_once_and_in_the_wanted_number_of_batches(spark, tmp_path):
-    inbox, sizes = str(tmp_path / "inbox"), []
-    for _ in range(2):
-        pace = deliver(spark.range(0, 90, 1, 2), inbox, batches=3)
-        writer = pace.read(spark, inbox, "id bigint").writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
-        wait_for([pace.start(spark, writer, str(tmp_path / "checkpoint"))])
-    assert sizes == [30, 30, 30]
+def test_each_query_opens_only_the_file_that_has_landed_beside_the_old_ones(spark, land, tmp_path):
+    home = {"row_no": 1, "kind": "home", "place_id": 7, "latitude": 0.0, "longitude": 0.0}
+    static = {"places": [home], "geocodes": geocodes(("1 Elm St, Town, State", (0, 0)))}
+    lines = numbered([{"dataset": "products", "line": line} for line in ("u,p,2,1", "u,p,4,1")], "line_id")
+    growing = {
+        queries.gdp_snapshot_stream: ("crawl_pages", [OLDER, NEWER]),
+        queries.incident_alert_stream: ("crawl_pages", [results("", row(1)), results("", row(2))]),
+        queries.forum_trend_stream: ("forum_posts", numbered([post("2024.02.01"), post("2023.11.01")])),
+        queries.taxi_demand_stream: ("taxi_trips", [trip("2024-01-05 18:10")] * 2),
+        queries.product_rating_stream: ("file_lines", lines),
+    }
+    landed = {
+        query: [land(**static, **{name: part}) for part in (rows[:1], rows[1:], rows)]
+        for query, (name, rows) in growing.items()
+    }
+
+    def check(query):
+        (tables, later, whole), name, folder = landed[query], growing[query][0], str(tmp_path / query.__name__)
+        table = Path(table_path(tables, name))
+        old = table.rename(table.with_suffix(".old"))
+        table.mkdir()
+        old = old.rename(table / "old.parquet")
+        query(spark, tables, folder, batches=1)
+        make_unreadable(old)
+        Path(table_path(later, name)).rename(table / "new.parquet")
+        assert_rows(query(spark, tables, folder, batches=1), tuples(query(spark, whole, batches=1)))
+
+    together(spark, *(lambda query=query: check(query) for query in growing))
 
 
 def test_a_failing_stream_stops_one_that_would_run_for_ever(spark, tmp_path):
     inbox, pace = str(tmp_path / "inbox"), Pace(every="1 second")
-    deliver(spark.range(2), inbox)
+    spark.range(2).write.parquet(inbox)
     rows = pace.read(spark, inbox, "id bigint")
     healthy = pace.start(spark, rows.writeStream.format("noop"), str(tmp_path / "healthy"))
     failing = pace.start(spark, rows.writeStream.foreachBatch(lambda *_: 1 / 0), str(tmp_path / "failing"))

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -105,6 +106,13 @@ def part_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
+def make_unreadable(path):
+    """Deliberately corrupt a file but keep its size and time, so that only a job that opens it can tell."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def written_lines(folder):
     return [line for part in part_files(folder) for line in part.read_bytes().decode().split("\n")[:-1]]
 

@@ -35,8 +35,7 @@ def city_days(fetches: DataFrame, city: str) -> DataFrame:
     """:func:`daily_temperatures` of one city. Only its indexes and the pages that they link to are parsed."""
     indexes = fetches.where(F.col("url").contains(f"/{city}/") & (F.regexp_extract("url", INDEX_URL, 1) == city))
     days = materialize(_linked_days(extract_latest(indexes, links=DAY_LINKS)))
-    # One city has at most one link per day of the calendar.
-    linked = fetches.join(F.broadcast(days.selectExpr("detail_url AS url")), "url", "left_semi")
+    linked = fetches.join(days.selectExpr("detail_url AS url"), "url", "left_semi")
     return _with_readings(days, extract_latest(linked, readings=READINGS))
 
 

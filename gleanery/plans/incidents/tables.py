@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import parse_digits
 from gleanery.functions.times import parse_long_date
 from gleanery.operators.geocoding import geocode_join
+from gleanery.operators.ranking import last_per_key
 from gleanery.parallel import together
 from gleanery.plans.incidents.collect import COUNTS, LINKS, scan_collected
-from gleanery.sources.catalog import Table, reconcile_counts, replace_table
+from gleanery.sources.catalog import Table, create_table, reconcile_counts, replacement
 from gleanery.sources.keyed_table import KeyedTable
 
 _FACTS = """incident_date date, state string, city_or_county string, address string, victims_killed bigint,
@@ -16,6 +17,7 @@ _FACTS = """incident_date date, state string, city_or_county string, address str
 REPORT_SCHEMA = f"""incident_id bigint, {_FACTS}, operations string, timestamp_text string, latitude double,
     longitude double"""
 CURRENT_SCHEMA = f"incident_id bigint, fetched_at timestamp_ntz, {_FACTS}, fetch_id bigint, row_pos int"
+_RECENCY = ("fetched_at", "fetch_id", "row_pos")
 
 
 def report_table(location: str) -> Table:
@@ -46,16 +48,22 @@ def located(reports: DataFrame, book: DataFrame) -> DataFrame:
 def load_incidents(spark: SparkSession, csv_path: str, book: DataFrame, table: Table) -> DataFrame:
     """Replace the table's contents with the collected reports, typed and geocoded, and check that none was lost.
 
+    The rows are counted before they are published, so a load that fails or loses one leaves the earlier table intact.
     ``operations`` keeps a report's links and ``timestamp_text`` its date as the site wrote it.
     """
     source, seen = scan_collected(spark, csv_path), Observation()
     as_written = {"operations": F.trim(F.concat_ws(" ", *LINKS)), "timestamp_text": F.col("incident_date")}
     counted = source.observe(seen, F.count("*").alias("rows"))
-    loaded = replace_table(located(typed(counted.withColumns(as_written)), book), table)
-    # Spark leaves an input without rows out of its plan, and the observation with it.
-    loaded_rows = loaded.count()
-    reconcile_counts(seen.get["rows"] if loaded_rows else source.count(), loaded_rows)
-    return loaded
+    with replacement(located(typed(counted.withColumns(as_written)), book), table) as loaded:
+        # Spark leaves an input without rows out of its plan, and the observation with it.
+        loaded_rows = loaded.count()
+        reconcile_counts(seen.get["rows"] if loaded_rows else source.count(), loaded_rows)
+    return create_table(spark, table)
+
+
+def newest_reports(reports: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_delivery` would leave in an empty table: each incident's newest report, typed."""
+    return last_per_key(typed(reports).where("incident_id IS NOT NULL").drop(*LINKS), ["incident_id"], _RECENCY)
 
 
 def merge_delivery(reports: DataFrame, table: KeyedTable, set_aside_path: str) -> None:
@@ -69,5 +77,5 @@ def merge_delivery(reports: DataFrame, table: KeyedTable, set_aside_path: str) -
     together(
         reports.sparkSession,
         lambda: reports.where(~has_id).write.parquet(set_aside_path, mode="overwrite"),
-        lambda: table.upsert(usable, keep_greatest=["fetched_at", "fetch_id", "row_pos"]),
+        lambda: table.upsert(usable, keep_greatest=_RECENCY),
     )

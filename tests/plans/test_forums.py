@@ -8,6 +8,7 @@ from gleanery.plans.forums import queries, storage
 from gleanery.registry import all_queries, equivalent_sql
 from gleanery.sources.catalog import LoadError
 from gleanery.sources.landing import read_table
+from gleanery.sources.versions import scan_current
 from tests.support import assert_matches_sql, assert_rows, fetch, final_plan, numbered, part_files, tuples, written_csv
 
 
@@ -156,7 +157,7 @@ def test_a_topic_restarts_from_any_stage_without_the_pages(spark, crawl, land, t
     assert_rows(queries.forum_topic_report(spark, crawl, str(tmp_path)), expected)
     for stage in ("transform", "load", "report"):
         assert_rows(queries.forum_topic_report(spark, land(), str(tmp_path), start_at=stage), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "posts")).select("post_id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(scan_current(spark, str(tmp_path / "posts")).select("post_id"), [(1,), (2,), (3,), (4,)])
 
 
 def test_a_history_is_untouched_without_new_posts(spark, tmp_path):
@@ -197,5 +198,5 @@ def test_a_surge_raises_one_alert_and_steady_or_recollected_posts_none(spark, la
     posts += [post("2024.01.10", "가람EV 소음", comments="x\n" * replies) for replies in range(4)]
     scores = queries.forum_issue_alerts(spark, land(forum_posts=numbered(posts)), str(tmp_path))
     assert scores.count() == 24 and scores.where("score >= 3").count() == 2
-    alerts = spark.read.parquet(str(tmp_path / "issue_alerts"))
+    alerts = scan_current(spark, str(tmp_path / "issue_alerts"))
     assert_rows(alerts, [("아이오닉", "누수", day(20), 40, 0, 4.0)])

@@ -5,7 +5,7 @@ import pytest
 
 from gleanery.plans.incidents import queries, tables
 from gleanery.plans.incidents.collect import scan_collected
-from gleanery.sources.catalog import LoadError
+from gleanery.sources.catalog import LoadError, create_table
 from tests.support import assert_rows, fetch, numbered, part_files, tuples, written_csv, written_json
 
 VIEW = "<a href='/incident/1'>View\n Incident</a>"
@@ -83,13 +83,13 @@ def test_loading_twice_leaves_one_typed_and_geocoded_copy(spark, crawl, tmp_path
     assert tuples(unnamed) == [(date(2024, 1, 5), "", 3.0, 4.0)]
 
 
-def test_a_load_that_multiplies_rows_fails(spark, crawl, tmp_path):
-    queries.incident_extract(spark, crawl, str(tmp_path))
+def test_a_load_that_multiplies_rows_fails_and_leaves_the_earlier_table(spark, crawl, tmp_path):
+    earlier = tuples(queries.incident_table_load(spark, crawl, str(tmp_path)))
+    table = tables.report_table(str(tmp_path / "incidents"))
     repeated = spark.createDataFrame([("1 Elm St, Town, State", 1.0, 2.0)] * 2, ["address", "latitude", "longitude"])
     with pytest.raises(LoadError):
-        tables.load_incidents(
-            spark, str(tmp_path / "collected"), repeated, tables.report_table(str(tmp_path / "table"))
-        )
+        tables.load_incidents(spark, str(tmp_path / "collected"), repeated, table)
+    assert_rows(create_table(spark, table), earlier)
 
 
 def test_the_newest_report_wins_whole_even_when_deliveries_are_replayed(spark, crawl, tmp_path):

@@ -1,10 +1,12 @@
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
-from gleanery.sources.catalog import LoadError, Table, append_table, create_table, replace_table, run_sql
+from gleanery.sources import versions
+from gleanery.sources.catalog import LoadError, Table, append_table, create_table, replace_table, replacement, run_sql
 from gleanery.sources.change_log import ChangeLogTable
 from gleanery.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, part_files
@@ -61,6 +63,74 @@ def test_a_broken_key_stops_the_load_before_it_writes(spark, table, rows, load,
     assert_rows(create_table(spark, table), [(1, 1)])
 
 
+@pytest.mark.parametrize("recreate", [False, True])
+def test_a_failed_write_leaves_the_old_rows_and_no_files(spark, table, rows, tmp_path, recreate):
+    replace_table(rows((1, 1), (2, 1)), table)
+    files = part_files(tmp_path)
+    failing = spark.range(0, 40, 1, 4).selectExpr("id", "if(id < 39, 2, raise_error('lost')) AS version")
+    with pytest.raises(PySparkException):
+        replace_table(failing, table, recreate)
+    assert_rows(spark.table(table.name), [(1, 1), (2, 1)])
+    assert part_files(tmp_path) == files
+    assert_rows(replace_table(rows((3, 3)), table, recreate), [(3, 3)])
+
+
+def test_readers_see_the_old_rows_until_the_checks_have_passed(spark, table, rows):
+    append_table(rows((1, 1)), table)
+    with pytest.raises(LoadError), replacement(rows((2, 2)), table) as written:
+        assert_rows(written, [(2, 2)])
+        assert_rows(create_table(spark, table), [(1, 1)])
+        raise LoadError("rejected")
+    assert_rows(versions.scan_current(spark, table.location), [(1, 1)])
+
+
+def test_a_read_that_began_before_a_replacement_can_finish_and_feed_it(spark, table, rows):
+    replace_table(rows((1, 1)), table)
+    pinned = versions.scan_current(spark, table.location)
+    for _ in range(4):
+        latest = replace_table(create_table(spark, table).selectExpr("id", "version + 1 AS version"), table)
+    assert_rows(pinned, [(1, 1)])
+    assert_rows(latest, [(1, 5)])
+    assert [version.number for version in versions.superseded_versions(spark, table.location)] == [1, 2, 3, 4]
+    assert_rows(append_table(rows((2, 1)), table), [(1, 5), (2, 1)])
+
+
+def test_a_catalog_entry_follows_what_another_catalog_has_published(spark, table, rows):
+    append_table(rows((1, 1)), table)
+    for version in (2, 3):
+        replace_table(rows((1, version)), replace(table, name=f"{table.name}_elsewhere"))
+        assert_rows(create_table(spark, table), [(1, version)])
+    spark.sql(f"DROP TABLE {table.name}")
+    assert_rows(create_table(spark, table), [(1, 3)])
+
+
+def test_a_writer_that_dies_just_before_the_switch_has_changed_nothing(spark, table, rows, monkeypatch):
+    def die(*_):
+        raise InterruptedError
+
+    replace_table(rows((1, 1)), table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versions, "_publish", die)
+        replace_table(rows((2, 2)), table)
+    assert_rows(create_table(spark, table), [(1, 1)])
+    assert_rows(replace_table(rows((3, 3)), table), [(3, 3)])
+
+
+def test_of_two_writers_the_slower_one_fails(spark, table, rows):
+    with pytest.raises(versions.ConcurrentReplacement), replacement(rows((1, 1)), table):
+        replace_table(rows((2, 2)), table)
+    assert_rows(create_table(spark, table), [(2, 2)])
+
+
+def test_a_replacement_keeps_the_schema_unless_it_recreates_the_table(spark, table):
+    narrow = spark.sql("SELECT 'x' AS note, 7 AS version, 1 AS id")
+    wider = replace(table, schema=f"{SCHEMA}, note string")
+    assert replace_table(narrow, table).dtypes == [("id", "bigint"), ("version", "bigint")]
+    assert_rows(replace_table(narrow, wider), [(1, 7)])
+    assert_rows(replace_table(narrow, wider, recreate=True), [(1, 7, "x")])
+    assert replace_table(narrow.limit(0), wider).isEmpty()
+
+
 def test_sql_takes_parameters_and_raises_on_errors(spark, table, rows):
     append_table(rows((1, 1), (2, 5)), table)
     assert_rows(run_sql(spark, "SELECT id FROM IDENTIFIER(:table) WHERE version > :least", table, least=1), [(2,)])

@@ -1,11 +1,14 @@
 """Wall-clock dates and times. Everything stays ``timestamp_ntz``, so daylight saving never shifts a value."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The four six-hour parts of a day, from midnight.
 DAY_PARTS = ("Night", "Morning", "Day", "Evening")
 
+_TIME_FIELD = "yyyy|MM|dd|HH|mm|ss"
 _DOTTED_DATE = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}"
 _DATE_WEEKDAY_TIME = rf"(?U)({_DOTTED_DATE})\s*\(\w+\)\s*([0-9]{{2}}:[0-9]{{2}})"
 
@@ -35,6 +38,19 @@ def parse_timestamp(text: Column) -> Column:
     return _wholly(text, pattern).try_cast("timestamp_ntz")
 
 
+def parse_time_as(text: Column, time_format: str) -> Column:
+    """The time of a text that is wholly in a format made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``.
+
+    Every other character of the format stands for itself, and the parts of the time of day that it lacks are zero.
+    """
+    parts = re.split(f"({_TIME_FIELD})", time_format)
+    if not {"yyyy", "MM", "dd"} <= set(parts):
+        raise ValueError(f"the format {time_format!r} has no whole date")
+    pattern = "".join(f"(?<{part}>[0-9]{{{len(part)}}})" if n % 2 else re.escape(part) for n, part in enumerate(parts))
+    usual = re.sub(_TIME_FIELD, lambda field: f"${{{field[0]}}}" if field[0] in parts else "00", "yyyy-MM-dd HH:mm:ss")
+    return parse_timestamp(F.regexp_replace(_wholly(text, pattern), pattern, usual))
+
+
 def at_time(date: Column, time_text: Column) -> Column:
     """A date at the time of day given as ``HH:mm``."""
     return parse_timestamp(F.concat(date.cast("string"), F.lit(" "), time_text, F.lit(":00")))

@@ -11,13 +11,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from gleanery.operators.markup import BLOCKS, Page, finder
+from gleanery.operators.markup import Page, finder
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WITHIN_WORDS = frozenset({"a", "b", "em", "i", "span", "strong"})
 MAX_SPAN = 1000
 
 _WHITE_RUN = re.compile(f"[{WHITE_SPACE}]+")
@@ -75,31 +76,23 @@ def record(**fields: Field) -> Field:
     return Field(lambda page, scope: tuple([read(page, scope) for read in readers]), data_type)
 
 
-def either(*choices: Field) -> Field:
-    """The first of several fields of one type that is neither null nor empty; failing that, the first not null."""
+def prose(selector: str = "", skipped: Iterable[str] = ("aside",)) -> Field:
+    """The text as a reader sees it: collapsed, without the ``skipped`` elements, and with a space for each tag that
+    cannot stand inside a word."""
 
-    def read(page: Page, scope: int) -> Any:
-        return max((choice.read(page, scope) for choice in choices), key=lambda found: (bool(found), found is not None))
-
-    return Field(read, choices[0].data_type)
-
-
-def paragraphs(skipped: Iterable[str] = ()) -> Field:
-    """All text of an element, cut at every block and line break, without blank pieces and the ``skipped`` tags."""
-
-    def read(page: Page, scope: int) -> list[str]:
-        pieces, at = [[page.text_after(scope)]], scope + 1
+    def read(page: Page, scope: int) -> str:
+        pieces, at = [page.text_after(scope)] if page.ends[scope] > scope else [], scope + 1
         while at < page.ends[scope]:
-            if page.tags[at].lstrip("/") in BLOCKS or page.tags[at] in ("br", "hr"):
-                pieces.append([])
+            if page.tags[at] and page.tags[at].lstrip("/") not in WITHIN_WORDS:
+                pieces.append(" ")
             if page.tags[at] in skipped and page.ends[at] > at:
                 at = page.ends[at]
             else:
-                pieces[-1].append(page.text_after(at))
+                pieces.append(page.text_after(at))
                 at += 1
-        return [piece for piece in map(collapsed, pieces) if piece]
+        return collapsed(pieces)
 
-    return Field(read, ArrayType(StringType()))
+    return _at(selector, Field(read, StringType()))
 
 
 def text(selector: str = "", style: TextStyle = packed) -> Field:

@@ -3,126 +3,98 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import words
-from gleanery.functions.times import parse_timestamp
-from gleanery.functions.urls import resolve_url, url_host, url_path
-from gleanery.operators.cleaning import computed_once, first_failure
-from gleanery.operators.fields import Field, attribute, collapsed, either, first, paragraphs, record, text
+from gleanery.functions.times import parse_time_as
+from gleanery.functions.urls import resolve_url
+from gleanery.operators.cleaning import first_failure
+from gleanery.operators.fields import Field, attribute, prose, record
 from gleanery.operators.pages import extract
 from gleanery.operators.ranking import last_per_key
-from gleanery.parallel import together
 from gleanery.scratch import materialize
-from gleanery.sources.catalog import Table, replace_table
+from gleanery.sources.catalog import Table, create_table, replace_table, replacement
 
-SCHEMA = """site string, fetch_id bigint, host string, article_url string, published_at timestamp_ntz, lang string,
-    title string, body string, paragraphs int, word_count int, times_fetched bigint"""
+SCHEMA = "site string, article_url string, fetch_id bigint, title string, body string, published_at timestamp_ntz"
 SKIPPED_SCHEMA = "site string, fetch_id bigint, url string, reason string"
 
-# Query parameters that tell where a reader came from and not which article is meant.
-TRACKING_PARAMETERS = r"(utm_[a-z]+|ref|share|fbclid|gclid)"
-# Elements inside an article's container that are not its text: the headline, teasers, menus and forms.
-NOT_BODY = ("h1", "aside", "nav", "form")
-
-_TIME = r"^([0-9]{4})[-.]([0-9]{2})[-.]([0-9]{2})[T ]([0-9:]{5,8})(?:\.[0-9]+)?(?:Z|[+-][0-9:]{2,5})?"
-
 
 class Layout(NamedTuple):
-    """Where a site has the parts of an article. The text is in the first of the ``containers`` that a page has."""
+    """Where a site has the parts of an article, and how it writes the time of publication."""
 
-    containers: tuple[str, ...]
-    headline: Field
+    title: Field
+    body: Field
     published: Field
+    time_format: str
 
 
 _META_TIME = attribute("meta[property='article:published_time']", "content")
+_USUAL = Layout(prose("h1"), prose("article"), _META_TIME, "yyyy-MM-ddTHH:mm:ss")
 OTHER_SITES = "web"
 LAYOUTS = {
-    "news_a": Layout(("article",), text("h1", collapsed), _META_TIME),
-    "news_b": Layout(("div#story",), text("h2.headline", collapsed), text("span.published", collapsed)),
-    "news_c": Layout(("main",), text("h1", collapsed), attribute("time", "datetime")),
-    OTHER_SITES: Layout(("article", "main"), either(text("h1", collapsed), text("title", collapsed)), _META_TIME),
+    "news_a": _USUAL,
+    "news_b": Layout(prose("h2.headline"), prose("div#story"), prose("span.published"), "yyyy.MM.dd HH:mm"),
+    "news_c": Layout(prose("h1"), prose("main"), attribute("time", "datetime"), "yyyy-MM-dd HH:mm"),
+    OTHER_SITES: _USUAL,
 }
 
 
-def site_name(url: Column) -> Column:
-    """The host in lower case, without the prefix of its desktop or mobile edition."""
-    return F.nullif(F.regexp_replace(F.lower(url_host(url)), r"^(www|m)\.", ""), F.lit(""))
+def article_table(folder: str) -> Table:
+    return Table.at(f"{folder}/articles", SCHEMA)
 
 
-def article_url(url: Column) -> Column:
-    """One spelling for all URLs of an article: https, no tracking parameters, fragment or closing slash."""
-    parameters = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
-    meaningful = F.filter(parameters, lambda parameter: ~parameter.rlike(rf"^({TRACKING_PARAMETERS}=.*)?\z"))
-    address = F.concat(F.lit("https://"), site_name(url), F.regexp_replace(url_path(url), r"/\z", ""))
-    query = F.concat(F.lit("?"), F.nullif(F.array_join(meaningful, "&"), F.lit("")))
-    return F.concat(address, F.coalesce(query, F.lit("")))
+def skipped_table(folder: str) -> Table:
+    return Table.at(f"{folder}/skipped_pages", SKIPPED_SCHEMA)
 
 
 def read_pages(fetches: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """For every fetch, the article on its page or the ``reason`` why it has none.
 
-    The body is all text of the container, a paragraph for each block or line. An empty headline, or a time that is
-    not a real date and time of day, is null. A time stays on the site's own clock. The article's URL is the page's
-    canonical link, or else its own.
+    An empty title, or a time that is not a real one in the site's format, is null. A time stays on the site's own
+    clock. The article's URL is the page's canonical link, or else its own, without the fragment.
     """
-
-    def fields_of(layout: Layout) -> Field:
-        return record(
-            paragraphs=either(*(first(container, paragraphs(NOT_BODY)) for container in layout.containers)),
-            headline=layout.headline,
-            published=layout.published,
-            canonical=attribute("link[rel~=canonical]", "href"),
-            lang=attribute("html", "lang"),
-        )
-
+    canonical = attribute("link[rel=canonical]", "href")
+    fields = {
+        site: record(title=layout.title, body=layout.body, published=layout.published, canonical=canonical)
+        for site, layout in layouts.items()
+    }
     attempts = fetches.select("site", "fetch_id", "url", "fetched_at", F.isnotnull("html").alias("delivered"), "html")
-    pages = extract(attempts, page={site: fields_of(layout) for site, layout in layouts.items()})
-    pages = computed_once(pages, home=F.coalesce(resolve_url(F.col("url"), F.col("page.canonical")), "url"))
     checks = {
         "fetch_failed": F.col("delivered"),
         "unknown_site": F.isnotnull("page"),
-        "no_article": F.isnotnull("page.paragraphs"),
-        "no_text": F.size("page.paragraphs") > 0,
+        "no_url": F.col("url") != "",
+        "no_article": F.isnotnull("page.body"),
+        "no_text": F.col("page.body") != "",
     }
-    body, time = F.array_join("page.paragraphs", "\n\n"), F.regexp_replace("page.published", _TIME, "$1-$2-$3 $4")
-    return pages.select(
+    home = F.coalesce(resolve_url(F.col("url"), F.col("page.canonical")), "url")
+    times = (
+        F.when(F.col("site") == site, parse_time_as(F.col("page.published"), layout.time_format))
+        for site, layout in layouts.items()
+    )
+    return extract(attempts, page=fields).select(
         *attempts.columns[:4],
         first_failure(checks).alias("reason"),
-        site_name(F.col("home")).alias("host"),
-        article_url(F.col("home")).alias("article_url"),
-        F.coalesce(parse_timestamp(time), parse_timestamp(F.concat(time, F.lit(":00")))).alias("published_at"),
-        F.nullif(F.lower(F.substring_index(F.trim("page.lang"), "-", 1)), F.lit("")).alias("lang"),
-        F.nullif("page.headline", F.lit("")).alias("title"),
-        body.alias("body"),
-        F.size("page.paragraphs").alias("paragraphs"),
+        F.substring_index(home, "#", 1).alias("article_url"),
+        F.nullif("page.title", F.lit("")).alias("title"),
+        "page.body",
+        F.coalesce(*times).alias("published_at"),
     )
 
 
 def latest_versions(pages: DataFrame) -> DataFrame:
-    """One record per article, from the latest fetch that has its text.
+    """One record per site and article, wholly from the latest fetch that has its text.
 
-    So an error page or a paywall never replaces an article. A version without a time gets the earliest of the others.
+    So an error page or a paywall never replaces an article.
     """
-    identity = F.coalesce("article_url", F.concat_ws(" ", "site", "fetch_id"))
-    versions = pages.where("reason IS NULL").withColumn("identity", identity)
-    totals = F.count("*").alias("times_fetched"), F.min("published_at").alias("earliest")
-    latest = last_per_key(versions, ["identity"], ["fetched_at", "fetch_id"], *totals)
-    dated = latest.withColumn("published_at", F.coalesce("published_at", "earliest"))
-    return dated.withColumn("word_count", F.size(words("body")))
+    return last_per_key(pages.where("reason IS NULL"), ["site", "article_url"], ["fetched_at", "fetch_id"])
 
 
 def load_articles(fetches: DataFrame, folder: str, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Replace the tables ``articles`` and ``skipped_pages`` in ``folder``, and return the former.
 
-    Every fetch is accounted for: it is either in the ``times_fetched`` of one article, or a skipped page.
+    Neither is published before both are written, so a failed load leaves the earlier ones intact.
     """
     pages = materialize(read_pages(fetches, layouts))
-    articles, _ = together(
-        fetches.sparkSession,
-        lambda: replace_table(latest_versions(pages), Table.at(f"{folder}/articles", SCHEMA)),
-        lambda: replace_table(pages.where("reason IS NOT NULL"), Table.at(f"{folder}/skipped_pages", SKIPPED_SCHEMA)),
-    )
-    return articles
+    with replacement(latest_versions(pages), article_table(folder)):
+        replace_table(pages.where("reason IS NOT NULL"), skipped_table(folder))
+    return create_table(fetches.sparkSession, article_table(folder))

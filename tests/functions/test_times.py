@@ -67,3 +67,11 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
 def test_day_parts_change_every_six_hours(spark):
     parts = evaluate(spark, "hour int", [0, 5, 6, 11, 12, 17, 18, 23], times.day_part(F.col("hour")))
     assert parts == ["Night", "Night", "Morning", "Morning", "Day", "Day", "Evening", "Evening"]
+
+
+def test_a_time_in_a_given_format(spark):
+    texts = ["05.01.2024 (07h08)", "30.02.2024 (07h08)", "5.1.2024 (07h08)", "05x01x2024 (07h08)", "05.01.2024", None]
+    found = evaluate(spark, "text string", texts, times.parse_time_as(F.col("text"), "dd.MM.yyyy (HHhmm)"))
+    assert found == [datetime(2024, 1, 5, 7, 8), *[None] * 5]
+    with pytest.raises(ValueError):
+        times.parse_time_as(F.col("text"), "HH:mm")

@@ -40,6 +40,11 @@ class Node:
     def packed(self):
         return "".join(node.strip() for node in self.walk() if isinstance(node, str))
 
+    @property
+    def spaced(self):
+        inner = "".join(child if isinstance(child, str) else child.spaced for child in self.children)
+        return inner if self.tag in ("a", "b", "em", "i", "span", "strong") else f" {inner * (self.tag != 'aside')} "
+
     @property
     def collapsed(self):
         return " ".join(self.text.split())

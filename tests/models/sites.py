@@ -191,3 +191,34 @@ def forum_posts(fetches, site):
                 }
             if post["date_text"] is not None:
                 yield {"listing_url": listing_url, "post_url": post_url, **post}
+
+
+def articles(fetches):
+    """``fetches`` are ordered from the oldest to the latest."""
+
+    def having(tag, name, value):
+        return next((node for node in page.all(tag) if node.get(name) == value), None)
+
+    def prose(node):
+        return (node and " ".join(node.spaced.split())) or None
+
+    found = {}
+    for fetch in fetches:
+        page, site = parse(fetch["html"] or ""), fetch["site"]
+        meta, time = having("meta", "property", "article:published_time"), page.one("time")
+        title, body = page.one("h1"), page.one("article")
+        published, time_format = meta and meta.get("content"), "%Y-%m-%dT%H:%M:%S"
+        if site == "news_b":
+            title, body, time_format = page.one("h2", "headline"), having("div", "id", "story"), "%Y.%m.%d %H:%M"
+            published = prose(page.one("span", "published"))
+        elif site == "news_c":
+            body, published, time_format = page.one("main"), time and time.get("datetime"), "%Y-%m-%d %H:%M"
+        try:
+            published = datetime.strptime(published or "", time_format)
+        except ValueError:
+            published = None
+        if fetch["url"] and prose(body):
+            link = having("link", "rel", "canonical")
+            url = urljoin(fetch["url"], link and link.get("href")).partition("#")[0]
+            found[site, url] = site, url, fetch["fetch_id"], prose(title), prose(body), published
+    return found.values()

@@ -2,63 +2,77 @@
 
 from datetime import datetime
 
-from gleanery.operators.fields import text
-from gleanery.plans.web import queries
+import pytest
+
+from gleanery.operators.fields import prose
+from gleanery.plans.web import articles, queries
 from gleanery.plans.web.articles import LAYOUTS, Layout
+from gleanery.sources.catalog import create_table
 from tests.support import assert_rows, fetch, numbered
 
 
 def test_articles_are_cleaned_and_loaded_once(spark, land, tmp_path):
-    story = "<html lang=EN-gb><title>Site</title><nav><p>menu</nav>"
-    story += "<article><h1>Head</h1><p>a \n b<p> <p>c</article><p>ad"
+    story = "<title>Site</title><nav><p>menu</nav><article><H1>Head<br>line</H1><p>a \n b<p> <p>c</article><p>ad"
     pages = [
-        ("http://www.News.example/a/?utm_source=feed&id=1#top", "<article><p>first draft"),
-        ("https://m.news.example/a?id=1&ref=x", story),
-        ("https://news.example/a?id=2", "<title>Only title</title><article><p>other"),
+        ("https://news.example/a?id=1#top", "<article><p>first draft"),
+        ("https://news.example/a?id=1", story),
+        ("https://news.example/a?id=2", "<title>Site</title><article>o<!-- x -->ne&amp;lt;<script>x</script>two"),
         (None, "<article><p>x"),
-        (None, "<main>y<br>z"),
         ("https://news.example/", "<p>front page"),
         ("https://news.example/failed", None),
     ]
     tables = land(pages=numbered([{"url": url, "html": html} for url, html in pages], "page_id"))
     expected = [
-        (2, "news.example", "https://news.example/a?id=1", "en", "Head", "a b\n\nc", 2, 3, 2),
-        (3, "news.example", "https://news.example/a?id=2", None, "Only title", "other", 1, 1, 1),
-        (4, None, None, None, None, "x", 1, 1, 1),
-        (5, None, None, None, None, "y\n\nz", 2, 2, 1),
+        ("web", "https://news.example/a?id=1", 2, "Head line", "Head line a b c", None),
+        ("web", "https://news.example/a?id=2", 3, None, "one&lt; two", None),
     ]
     for _ in range(2):
-        assert_rows(queries.news_article_load(spark, tables, str(tmp_path)).drop("site", "published_at"), expected)
+        assert_rows(queries.news_article_load(spark, tables, str(tmp_path)), expected)
 
 
 def test_every_fetch_is_loaded_merged_or_skipped(spark, land, tmp_path):
-    canonical = "<link rel=canonical href='/1#top'>"
-    first_version = f"{canonical}<meta property=article:published_time content=2024-01-05T07:08:09+09:00><article>draft"
+    canonical = "<link rel=canonical href='//a/1#top'>"
+    dated = "<meta property=article:published_time content=2024-01-05T07:08:09><article>draft"
     revised = f"""{canonical}<h1> </h1><article>lead<h2>sub</h2><ul><li>one<li>t<b>w</b>o</ul><aside><p>teaser</aside>
         <blockquote>quote</blockquote><figure><figcaption>caption</figure>a<BR/>b</article><article>teaser</article>"""
     in_a_cell = "<td><h2 class=headline>H</h2><span class=published>2024.02.30&nbsp;<i>07:08</i></span><div id=story>"
     fetches = [
         fetch("news_a", "https://m.a/1?from=mail", revised, "2024-01-06T00:00", 1),
-        fetch("news_a", "https://a/1", first_version, "2024-01-05T08:00", 2),
+        fetch("news_a", "https://a/1", dated, "2024-01-05T08:00", 2),
         fetch("news_a", "https://a/1", f"{canonical}<div class=paywall>", "2024-01-07T00:00", 3),
         fetch("news_b", "https://b/1", f"{in_a_cell}x<div>y</div><table><td>z</table></div>after", fetch_id=4),
         fetch("news_c", "https://c/1", "<time datetime='2024-01-05 07:08'></time><main><div>x", fetch_id=5),
         fetch("news_c", "https://c/2", "<main><img>&nbsp;</main>", fetch_id=6),
         fetch("news_c", "https://c/3", None, fetch_id=7),
-        fetch("blog", "https://d/1", "<b>T</b><i>2024.03.01 10:00</i><div class=post>own layout</div>", fetch_id=8),
+        fetch("blog", "https://a/1", "<b>T</b><i>01/03/2024</i><div class=post>own layout</div>", fetch_id=8),
         fetch("unheard_of", "https://e/1", "<article>x", fetch_id=9),
+        fetch("news_a", "https://a/2", dated, fetch_id=10),
+        fetch("news_a", None, dated, fetch_id=11),
     ]
-    layouts = LAYOUTS | {"blog": Layout(("div.entry", "div.post"), text("b"), text("i"))}
+    layouts = LAYOUTS | {"blog": Layout(prose("b"), prose("div.post"), prose("i"), "dd/MM/yyyy")}
     loaded = queries.news_article_load(spark, land(news_pages=fetches), str(tmp_path), layouts)
     expected = [
-        (1, datetime(2024, 1, 5, 7, 8, 9), None, "lead\n\nsub\n\none\n\ntwo\n\nquote\n\ncaption\n\na\n\nb", 2),
-        (4, None, "H", "x\n\ny\n\nz", 1),
-        (5, datetime(2024, 1, 5, 7, 8), None, "x", 1),
-        (8, datetime(2024, 3, 1, 10), "T", "own layout", 1),
+        (1, None, None, "lead sub one two quote caption a b"),
+        (4, None, "H", "x y z"),
+        (5, datetime(2024, 1, 5, 7, 8), None, "x"),
+        (8, datetime(2024, 3, 1), "T", "own layout"),
+        (10, datetime(2024, 1, 5, 7, 8, 9), None, "draft"),
     ]
-    assert_rows(loaded.select("fetch_id", "published_at", "title", "body", "times_fetched"), expected)
-    skipped = [(3, "no_article"), (6, "no_text"), (7, "fetch_failed"), (9, "unknown_site")]
-    assert_rows(spark.read.parquet(str(tmp_path / "skipped_pages")).select("fetch_id", "reason"), skipped)
+    assert_rows(loaded.select("fetch_id", "published_at", "title", "body"), expected)
+    skipped = [(3, "no_article"), (6, "no_text"), (7, "fetch_failed"), (9, "unknown_site"), (11, "no_url")]
+    assert_rows(create_table(spark, articles.skipped_table(str(tmp_path))).select("fetch_id", "reason"), skipped)
+
+
+def test_a_load_that_fails_at_its_second_table_leaves_the_earlier_articles(spark, land, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError
+
+    old, new = (land(news_pages=[fetch("news_c", "https://c/1", f"<main>{body}")]) for body in ("old", "new"))
+    queries.news_article_load(spark, old, str(tmp_path))
+    monkeypatch.setattr(articles, "replace_table", fail)
+    with pytest.raises(OSError):
+        queries.news_article_load(spark, new, str(tmp_path))
+    assert_rows(create_table(spark, articles.article_table(str(tmp_path))).select("body"), [("old",)])
 
 
 def test_unclosed_and_stray_tags_cut_no_text(spark, land):

@@ -17,17 +17,17 @@ POSITION = ["latitude", "longitude"]
 _CUBE_SHIFTS = (57, 45, 33, 21)
 
 # The distance from a spot at x, y, z to the near and to the far side of a box.
-_NEAR_SIDE = """sqrt(
+NEAR_SIDE = """sqrt(
     pow(greatest(min_x - x, x - max_x, 0), 2)
     + pow(greatest(min_y - y, y - max_y, 0), 2)
     + pow(greatest(min_z - z, z - max_z, 0), 2))"""
-_FAR_SIDE = """sqrt(
+FAR_SIDE = """sqrt(
     pow(greatest(x - min_x, max_x - x), 2)
     + pow(greatest(y - min_y, max_y - y), 2)
     + pow(greatest(z - min_z, max_z - z), 2))"""
 
 # Searches reach a millimetre further than they must, so that rounding cannot lose a match at the very edge.
-_SLACK_KM = 1e-6
+SLACK_KM = 1e-6
 
 
 def radius_join(origins: DataFrame, points: DataFrame, km: float) -> DataFrame:
@@ -48,7 +48,7 @@ def _in_cells(df: DataFrame, km: float, position: str, surroundings: bool) -> Da
     The globe is cut into bands of latitude, and each band into as many cells as fit around it, all at least
     ``2 * km`` across. Cells wrap at longitude 180, and a band within reach of a pole is a single cell.
     """
-    reach = (max(km, 0.01) + _SLACK_KM) / EARTH_RADIUS_KM
+    reach = (max(km, 0.01) + SLACK_KM) / EARTH_RADIUS_KM
     height = 2 * math.degrees(reach)
     outer_edge = f"radians(greatest(abs(_band), abs(_band + 1)) * {height}D)"
     fitting = f"floor(pi() / asin({math.sin(reach)}D / cos({outer_edge})))"
@@ -119,8 +119,8 @@ def cube_candidates(spots: DataFrame, sites: DataFrame, site_count: int) -> Data
         at_most = min(box_count, 2 ** (Z_ORDER_BITS - shift))
         kept = (
             fan_out_join(kept.selectExpr("spot", "key", *in_space, "cube AS parent"), children, "parent", at_most)
-            .withColumn("sure_within", F.min(F.expr(_FAR_SIDE)).over(Window.partitionBy("key")))
-            .where(f"{_NEAR_SIDE} <= sure_within + {_SLACK_KM}")
+            .withColumn("sure_within", F.min(F.expr(FAR_SIDE)).over(Window.partitionBy("key")))
+            .where(f"{NEAR_SIDE} <= sure_within + {SLACK_KM}")
         )
         parent_shift = shift
 

@@ -1,4 +1,4 @@
-"""Queries over the incident pages and ``geocodes``."""
+"""Queries over the incident pages, ``geocodes`` and ``bus_stops``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from gleanery.operators.geocoding import address_book
 from gleanery.operators.pages import extract_latest
 from gleanery.plans.incidents import collect, tables
 from gleanery.plans.incidents.coverage import crawl_coverage
+from gleanery.plans.incidents.hotspots import hotspots
 from gleanery.scratch import materialize, scratch_folder
 from gleanery.sources.landing import read_fetches, read_table
 
@@ -16,6 +17,11 @@ DELIVERIES = {
 }
 
 
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = extract_latest(read_fetches(spark, data_dir, "incidents"), rows=collect.RESULT_ROWS)
+    return collect.reports(collect.check_rows(pages))
+
+
 def incident_extract(
     spark: SparkSession,
     data_dir: str,
@@ -41,14 +47,25 @@ def incident_table_load(spark: SparkSession, data_dir: str, out_dir: str | None
 def incident_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest report of each incident, after merging two deliveries and a back-fill into the stored table."""
     out_dir = out_dir or scratch_folder(spark, "incidents")
-    pages = extract_latest(read_fetches(spark, data_dir, "incidents"), rows=collect.RESULT_ROWS)
-    reports = materialize(collect.reports(collect.check_rows(pages)))
+    reports = materialize(_reports(spark, data_dir))
     table = tables.current_table(f"{out_dir}/current_incidents")
     for name, fetched in DELIVERIES.items():
         tables.merge_delivery(reports.where(fetched), table, f"{out_dir}/without_id/delivery={name}")
     return table.read(spark).drop("fetch_id", "row_pos")
 
 
+def incident_hotspot_report(
+    spark: SparkSession, data_dir: str, km: float = 0.5, min_incidents: int = 20
+) -> DataFrame:
+    """The areas where incidents concentrate, with their victims and the number of school bus routes that stop there.
+
+    Each incident counts once, by its newest report. It is part of a hotspot if ``min_incidents`` are within ``km``.
+    """
+    current = materialize(tables.newest_reports(_reports(spark, data_dir)))
+    book = address_book(read_table(spark, data_dir, "geocodes"), current.select(tables.full_address()))
+    return hotspots(tables.located(current, book), read_table(spark, data_dir, "bus_stops"), km, min_incidents)
+
+
 def incident_crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many result pages exist and how many of them still have to be fetched."""
     return crawl_coverage(read_fetches(spark, data_dir, "incidents"))

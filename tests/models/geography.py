@@ -89,3 +89,18 @@ class Roads:
         for node, (distance, target) in found.items():
             assert math.isclose(distance, best[node], abs_tol=1e-6), node
             assert math.isclose(each[target][node], best[node], abs_tol=1e-6), node
+
+
+def dense_clusters(points, km, min_weight):
+    """Lists of the dense points that are chained together, each point with its ``nearby_weight``."""
+    points = [point for point in points if is_valid(point)]
+    where, weights = positions(points), np.array([point.get("weight", 1) for point in points])
+    near = [np.flatnonzero(distances_km(point, where) <= km) for point in points]
+    unplaced = {number for number, others in enumerate(near) if weights[others].sum() >= min_weight}
+    while unplaced:
+        cluster = [unplaced.pop()]
+        for member in cluster:
+            reached = unplaced.intersection(near[member].tolist())
+            cluster += reached
+            unplaced -= reached
+        yield [points[member] | {"nearby_weight": int(weights[near[member]].sum())} for member in cluster]

@@ -92,6 +92,24 @@ def test_a_load_that_multiplies_rows_fails_and_leaves_the_earlier_table(spark, c
     assert_rows(create_table(spark, table), earlier)
 
 
+def test_hotspots_chain_across_the_date_line_and_count_each_incident_once(spark, land):
+    # Along the equator, 0.004 degrees are 445 m.
+    spots = {"west": (0, 179.996), "line": (0, -180), "east": (0, -179.996), "fringe": (0, -179.992)}
+    spots |= {"lone": (50, 8), "sparse": (10, 10), "nowhere": (91, 0)}
+    places = ["east", "west", "west", "line", "fringe", *["lone"] * 3, *["sparse"] * 2, *["nowhere"] * 3]
+    reports = [row(number, killed=1, address=place) for number, place in enumerate(places, 1)]
+    revised = [row(2, killed=5, address="west"), row(6, killed="N/A", address="lone"), row(9, address="sparse")]
+    pages = [results("a", *reports, row("N/A", address="sparse")), results("b", *revised, at="2024-02-01T00:00")]
+    stops = [(1, 179.992), (1, 179.992), (1, 180.0), (2, -179.9925), (3, -179.99), (4, None)]
+    landed = land(
+        crawl_pages=pages,
+        geocodes=geocodes(*[(f"{name}, Town, State", position) for name, position in spots.items()]),
+        bus_stops=[{"path_id": path_id, "latitude": 0.0, "longitude": east} for path_id, east in stops],
+    )
+    expected = [(1, 4, 0.0, -180.0, 8, 0, 2), (6, 3, 50.0, 8.0, 2, 0, 0)]
+    assert_rows(queries.incident_hotspot_report(spark, landed, min_incidents=3), expected)
+
+
 def test_the_newest_report_wins_whole_even_when_deliveries_are_replayed(spark, crawl, tmp_path):
     for _ in range(2):
         current = queries.incident_upsert(spark, crawl, str(tmp_path))

@@ -17,7 +17,7 @@ from gleanery.plans.forums.queries import forum_issue_daily_mentions
 from gleanery.registry import all_queries, equivalent_sql
 from gleanery.sources.landing import table_path
 from tests.models import sites
-from tests.models.geography import Roads, is_valid, pairs_within
+from tests.models.geography import Roads, dense_clusters, is_valid, pairs_within
 from tests.models.html import latest, parse, table_grid
 from tests.support import assert_rows, records, run_ahead, stored
 
@@ -181,28 +181,10 @@ class TestPages:
             expected.append((row["page_id"], *texts, html and html.get("lang"), sites.packed(article, "No content")))
         assert_rows(run("page_fields"), expected)
 
-    def test_articles_have_all_their_text_and_nothing_else(self, run, data_dir):
-        bodies = {}
-        for row in stored(data_dir, "pages"):
-            if article := parse(row["html"] or "").one("article"):
-                bodies[row["page_id"]] = "".join(article.text.removeprefix(article.one("h1").text).split())
-        articles = records(run("news_article_load").where("site = 'web'"))
-        assert all("".join(article["body"].split()) == bodies[article["fetch_id"]] for article in articles)
-        assert sum(article["times_fetched"] for article in articles) == sum(map(bool, bodies.values()))
-        urls = [article["article_url"] for article in articles if article["article_url"]]
-        assert len(set(urls)) == len(urls)
-
-    def test_news_articles_are_their_latest_versions_without_teasers(self, run, data_dir):
-        expected = {}
-        for row in sorted(stored(data_dir, "news_pages"), key=lambda row: (row["fetched_at"], row["fetch_id"])):
-            page = parse(re.sub("<aside.*?</aside>", "", row["html"] or ""))
-            story = next((div for div in page.all("div") if div.get("id") == "story"), None)
-            container = {"news_a": page.one("article"), "news_b": story, "news_c": page.one("main")}[row["site"]]
-            if container and (body := "".join(container.text.split())):
-                expected[row["site"], re.search("[0-9]+", row["url"])[0]] = row["fetch_id"], body
-        articles = records(run("news_article_load").where("site <> 'web'"))
-        assert sorted((row["fetch_id"], "".join(row["body"].split())) for row in articles) == sorted(expected.values())
-        assert np.mean([bool(row["published_at"] and row["title"]) for row in articles]) > 0.8
+    def test_articles(self, run, data_dir):
+        others = [row | {"site": "web", "fetch_id": row["page_id"]} for row in stored(data_dir, "pages")]
+        news = sorted(stored(data_dir, "news_pages"), key=lambda row: (row["fetched_at"], row["fetch_id"]))
+        assert_rows(run("news_article_load"), sites.articles([*news, *sorted(others, key=lambda row: row["fetch_id"])]))
 
 
 class TestIncidents:
@@ -216,10 +198,23 @@ class TestIncidents:
     def test_table(self, run, incidents):
         assert_rows(run("incident_table_load").drop("operations", "timestamp_text"), incidents)
 
-    def test_upsert(self, run, incidents):
+    @pytest.fixture
+    def current(self, incidents):
         by_age = sorted(incidents, key=lambda report: (report["fetched_at"], report["fetch_id"], report["row_pos"]))
-        current = {report["incident_id"]: report for report in by_age if report["incident_id"] is not None}
-        assert_rows(run("incident_upsert"), current.values())
+        return {report["incident_id"]: report for report in by_age if report["incident_id"] is not None}.values()
+
+    def test_upsert(self, run, current):
+        assert_rows(run("incident_upsert"), current)
+
+    def test_hotspots(self, run, current, data_dir):
+        stops, expected = stored(data_dir, "bus_stops"), []
+        for members in dense_clusters(current, 0.5, 20):
+            first_id = min(member["incident_id"] for member in members)
+            centre = max(members, key=lambda member: (member["nearby_weight"], -member["incident_id"]))
+            victims = [sum(member[name] or 0 for member in members) for name in ("victims_killed", "victims_injured")]
+            routes = {stop["path_id"] for _, stop, _ in pairs_within(members, stops, 0.5)}
+            expected.append((first_id, len(members), centre["latitude"], centre["longitude"], *victims, len(routes)))
+        assert_rows(run("incident_hotspot_report"), expected)
 
     def test_coverage(self, run, fetches):
         pages, days = latest(fetches, "incidents"), defaultdict(lambda: np.zeros(3, int))
@@ -366,7 +361,7 @@ class TestForums:
 class TestPress:
     @pytest.fixture
     def covering(self, run):
-        articles = records(run("news_article_load"))
+        articles = records(run("news_article_load").where("site <> 'web'"))
         texts = [f"{article['title'] or ''}\n{article['body']}".upper() for article in articles]
         return lambda issue: [one for one, text in zip(articles, texts) if all(word in text for word in issue)]
 

@@ -64,7 +64,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
     with releasing_shuffles(docs.sparkSession):
         blocks, answers, totals = count_ngrams(docs, training, order, block_bytes)
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        answered = blocks.by_block(blocks.rows).cogroup(blocks.by_block(answers))
         counted = materialize(answered.applyInArrow(lambda block, its: _attach(block, its, order, totals), _COUNTED))
         weights = _learn_weights(counted, order, totals)
     score = partial(_score_blocks, weights=weights, totals=totals)

@@ -32,12 +32,12 @@ from gleanery.llm.batches import (
     places_in,
     split_words,
 )
+from gleanery.llm.blocks import StoredBlocks, store_blocks
 from gleanery.llm.corpus import for_workers, texts_of
-from gleanery.parallel import full_width
 from gleanery.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
-TOKENS_PER_SHARD = 1 << 20
+SHARDS_PER_TASK = 2
 
 # No word contains white space, so this stands for the end of a text.
 _END = "\n"
@@ -53,9 +53,9 @@ class Totals(NamedTuple):
 
 
 class CountedCorpus(NamedTuple):
-    """Stored ``blocks`` and the ``answers`` to them. Cogroup them by ``block`` and call :func:`token_counts`."""
+    """Stored ``blocks`` and the ``answers`` to them. Cogroup them by block and call :func:`token_counts`."""
 
-    blocks: DataFrame
+    blocks: StoredBlocks
     answers: DataFrame
     totals: Totals
 
@@ -63,18 +63,18 @@ class CountedCorpus(NamedTuple):
 def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
     """Look up all n-grams of up to ``order`` tokens. A text's tokens are its lower-cased words and one end mark."""
     texts = for_workers(texts_of(docs, F.coalesce(training, F.lit(False)).alias("training")))
-    blocks = texts.mapInArrow(partial(_make_blocks, block_bytes=block_bytes), _BLOCK)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = blocks.select(F.inline(F.arrays_zip("training", "lengths")))
-    sums = sizes.selectExpr("sum(lengths)", "count_if(training)", "sum(if(training, lengths, 0))").first()
-    all_tokens, documents, tokens = (value or 0 for value in sums)
+    made = texts.mapInArrow(partial(_make_blocks, block_bytes=block_bytes), _BLOCK)
+    blocks = store_blocks(made, F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, one: total + one))
+    trained = blocks.rows.select(F.inline(F.arrays_zip("training", "lengths"))).where("training")
+    documents, tokens = trained.selectExpr("count(*)", "coalesce(sum(lengths), 0)").first()
 
-    shards = max(2 * full_width(docs.sparkSession), all_tokens // TOKENS_PER_SHARD)
     answers = []
     for size in range(1, order + 1):
-        ask = partial(_ask, size=size, shards=shards)
-        asked = blocks.mapInArrow(ask, "shard bigint, block bigint, keys binary, counts binary")
-        totals = asked.groupBy("shard").applyInArrow(_answer, "shard bigint, block bigint, totals binary, seen bigint")
+        ask = partial(_ask, size=size, shards=SHARDS_PER_TASK * blocks.tasks)
+        asked = blocks.rows.mapInArrow(ask, "shard int, block bigint, keys binary, counts binary")
+        # Shards are equally large, so dealing them in turn makes the tasks so too.
+        by_shard = asked.repartitionById(blocks.tasks, "shard").groupBy("shard")
+        totals = by_shard.applyInArrow(_answer, "shard int, block bigint, totals binary, seen bigint")
         answers.append(materialize(totals).withColumn("size", F.lit(size)))
     distinct = answers[0].agg(F.sum("seen")).first()[0] or 0
     return CountedCorpus(blocks, reduce(DataFrame.union, answers).drop("seen"), Totals(documents, tokens, distinct))
@@ -157,7 +157,7 @@ def _ask(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
         counts = np.diff(np.searchsorted(trained, keys), append=len(trained))
         # A shard owns a range of hashes, so the answers line up with the sorted keys when put in shard order.
-        targets = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+        targets = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int32)
         offsets = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
         yield pa.record_batch(
             {

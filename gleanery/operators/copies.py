@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.parallel import full_width
+
 COPIES_PER_RUN = 4096
 
 
@@ -14,6 +16,6 @@ def numbered_copies(counted: DataFrame, copies: Column, name: str, per_run: int
     """
     rows = counted.where(copies > 0).select(F.struct("*").alias("row"), copies.cast("bigint").alias("copies"))
     runs = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(per_run))))
-    dealt = runs.repartition(F.xxhash64(F.to_json("row"), "first"))
+    dealt = runs.repartition(full_width(counted.sparkSession), F.xxhash64(F.to_json("row"), "first"))
     numbers = F.sequence("first", F.least(F.col("first") + per_run, "copies") - 1)
     return dealt.select("row.*", F.explode(numbers).alias(name))

@@ -67,7 +67,7 @@ def test_a_broken_key_stops_the_load_before_it_writes(spark, table, rows, load,
 def test_a_failed_write_leaves_the_old_rows_and_no_files(spark, table, rows, tmp_path, recreate):
     replace_table(rows((1, 1), (2, 1)), table)
     files = part_files(tmp_path)
-    failing = spark.range(0, 40, 1, 4).selectExpr("id", "if(id < 39, 2, raise_error('lost')) AS version")
+    failing = spark.range(40, numPartitions=1).selectExpr("id", "if(id < 39, 2, raise_error('lost')) AS version")
     with pytest.raises(PySparkException):
         replace_table(failing, table, recreate)
     assert_rows(spark.table(table.name), [(1, 1), (2, 1)])

@@ -50,8 +50,8 @@ def search(
 
     Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and with ``skip_own_id`` a query
     never finds its own id. Rows with a null id or vector take no part. Null or missing components count as 0, so
-    lengths may differ. Repeated rows count once, and other columns are ignored. A score beyond 64 bits raises an error
-    instead of wrapping around. If either input is empty, so is the result.
+    lengths may differ. Rows that repeat an id count once, with the least of their vectors. Other columns are ignored.
+    A score beyond 64 bits raises an error instead of wrapping around. If either input is empty, so is the result.
     """
     documents, shards = _numbered(documents, "shard", shard_size)
     queries, batches = _numbered(queries, "batch", batch_size)
@@ -102,9 +102,9 @@ def best_in_blocks(
 def _numbered(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """The usable rows with the number of their run of consecutive ids, and how many even runs of ``size`` it takes."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
-    rows, count = materialize_counting(rows.distinct())
+    rows, count = materialize_counting(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     runs = max(1, -(-count // size))
-    numbered = assign_ids(rows, ["vec_id", "vector"], "place", start=0)
+    numbered = assign_ids(rows, ["vec_id"], "place", start=0)
     return numbered.withColumn(name, F.expr(f"place div {max(1, -(-count // runs)):d}")), runs
 
 

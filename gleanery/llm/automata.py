@@ -56,7 +56,7 @@ class Automaton(NamedTuple):
 
     In a state, a character of class ``symbol`` has the log2 probability ``bits[state][symbol]`` and leads to
     ``moves[state][symbol]``. A length from ``lengths[i]`` up to the next has the log2 probability ``length_bits[i]``,
-    which includes the stem's share of the examples. ``pattern`` finds the runs of a text that could be such a string.
+    which includes the stem's share of the examples. The group of ``pattern`` finds what could be such a string.
     """
 
     stem: bytes
@@ -209,4 +209,5 @@ def _pattern(examples: list[bytes]) -> bytes:
     cores = [example.rstrip(_PUNCTUATION) for example in examples]
     first, last = any_of(example[:1] for example in examples), any_of(core[-1:] for core in cores)
     padding = any_of((example[len(core) :] for example, core in zip(examples, cores)), also=b"")
-    return b"%s(?:%s*%s)?%s*" % (first, any_of(cores), last, padding)
+    # The whole run is used up, whatever part of it is the group, so a search stays linear.
+    return b"(?=(%s(?:%s*%s)?%s*)).%s*" % (first, any_of(cores), last, padding, any_of(cores))

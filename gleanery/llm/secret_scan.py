@@ -93,9 +93,9 @@ class SecretFormats:
             shortest = min(automaton.lengths[0] for automaton in automata)
             runs = re.compile(rb"(?<![A-Za-z0-9])(?=\S{%d})%s" % (shortest, pattern)).finditer
             matches = [(row, match) for row, text in texts.items() for match in runs(text)]
-            evidence = self._evidence([match[0] for _, match in matches], automata)
+            evidence = self._evidence([match[1] for _, match in matches], automata)
             for row, match in (matches[number] for number in np.flatnonzero(evidence > self.min_bits)):
-                yield row, *match.span()
+                yield row, *match.span(1)
 
     def _evidence(self, candidates: Sequence[bytes], automata: Sequence[Automaton]) -> np.ndarray:
         evidence = np.full(len(candidates), -np.inf)

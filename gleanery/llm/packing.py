@@ -13,20 +13,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import binary_array, chunks, offsets_of, owners_of, places_in
 from gleanery.llm.corpus import for_workers, texts_of
 from gleanery.llm.tokens import Encoder
-from gleanery.operators.joins import BROADCAST_ROWS, lookup
+from gleanery.operators.copies import numbered_copies
+from gleanery.operators.joins import BROADCAST_ROWS, fan_out_join, lookup
+from gleanery.operators.ranking import running_total
 from gleanery.parallel import full_width
-from gleanery.scratch import RollingTable, materialize
+from gleanery.scratch import RollingTable, materialize_counting
 
 PARTITION_PIECES = 32_768
 DUAL_FUNCTIONS = 20
 
-_FEW_REPEATS = 64
 _PLACE = ("part", "bin", "offset", "lower_bound")
 
 
@@ -36,6 +37,16 @@ class Packing(NamedTuple):
     placement: DataFrame
     certificates: DataFrame
 
+    def certified(self) -> DataFrame:
+        """The placement with each piece's ``part``, that partition's ``lower_bound``, and the ``gap`` that remains.
+
+        A gap of 0 proves that the partition's pieces fit into no fewer sequences.
+        """
+        gaps = self.certificates.selectExpr("part", "lower_bound", "sequences - lower_bound AS gap")
+        placed = self.placement.drop(*gaps.columns).withColumn("part", F.shiftright("sequence_id", 32))
+        gaps, parts = materialize_counting(gaps)
+        return fan_out_join(placed, gaps, "part", parts).select(*placed.columns, "lower_bound", "gap")
+
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
     """Tokenize each document, and cut one of over ``capacity`` ids into full pieces and a rest.
@@ -55,22 +66,19 @@ def pack_pieces(
     """Add a ``sequence_id`` and a gapless ``offset`` to each row of ``doc_id``, ``piece`` and ``length``.
 
     Other columns travel along, so leave out large ones such as the ids. Ties in length go by id and piece, and
-    repeated rows are each given a place. A round of exchanges never adds a sequence. Rounds stop when fewer than two
-    partitions miss their bound, when one saves nothing, or after ``max_rounds``. Lengths must be 1 to ``capacity``.
+    repeated rows are each given a place. A round of exchanges never adds a sequence, and one that saves none still
+    gathers free room for the next. Rounds stop when fewer than two partitions miss their bound, or after
+    ``max_rounds``. Lengths must be 1 to ``capacity``.
     """
-    own = "doc_id", "piece", F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("number")
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(*own, F.struct("*").alias("row")))
-    unplaced = dict.fromkeys(_PLACE, F.lit(0).cast("bigint")) | {"part": _first_part(pieces, partition_pieces)}
-    dealt, state, width = pieces.withColumns(unplaced).drop("number"), RollingTable(), full_width(pieces.sparkSession)
+    dealt = _in_first_parts(pieces.drop("sequence_id", "offset"), partition_pieces)
+    state, width = RollingTable(), full_width(pieces.sparkSession)
     schema = dealt.schema.toNullable()
     by_part = dealt.repartition(width, "part").groupBy("part")
     packed = state.save(by_part.applyInArrow(lambda part: _pack(part, capacity), schema))
 
-    before = math.inf
     for round_number in range(max_rounds):
         certificates = _certificates(packed)
-        sequences, gaps = certificates.selectExpr("sum(sequences)", "count_if(sequences > lower_bound)").first()
-        if gaps < 2 or sequences >= before:
+        if (gaps := certificates.where("sequences > lower_bound").count()) < 2:
             break
         # This window runs over one row per partition, in an order that gives new partners in each round.
         turn = F.row_number().over(Window.orderBy(F.xxhash64("part", F.lit(round_number))))
@@ -79,7 +87,7 @@ def pack_pieces(
         paired = paired.select(*packed.columns, "pair")
         by_pair = paired.where("pair IS NOT NULL").repartition(width, "pair").groupBy("pair")
         repacked = by_pair.applyInArrow(lambda pair: _exchange(pair.drop_columns("pair"), capacity), schema)
-        packed, before = state.save(repacked.union(paired.where("pair IS NULL").drop("pair"))), sequences
+        packed = state.save(repacked.union(paired.where("pair IS NULL").drop("pair")))
 
     sequence_id = F.shiftleft("part", 32) + F.col("bin")
     return Packing(packed.select("row.*", sequence_id.alias("sequence_id"), "offset"), _certificates(packed))
@@ -88,13 +96,15 @@ def pack_pieces(
 def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, with_ids: bool = True) -> Packing:
     """Cut and pack documents. The placement has each piece's columns, ``ids_crc32``, ``sequence_id`` and ``offset``.
 
-    Only lengths go through the packing. With ``with_ids``, the texts are encoded again and joined to their places.
+    Only lengths go through the packing. With ``with_ids``, the texts are encoded again
+    and then joined to their places. A null or empty text is the end id alone, and a text of any length becomes as many
+    pieces as it needs. Repeated rows are each packed, and ties fall alike however the input is split. Rows without an
+    id and other columns are left out, and an empty table gives no rows.
     """
     pieces = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    packing = pack_pieces(pieces.drop("ids"), capacity)
     if not with_ids:
-        return packing
-    key = pieces.drop("ids").columns
+        return pack_pieces(pieces.drop("ids"), capacity)
+    packing, key = pack_pieces(pieces.drop("ids"), capacity), pieces.drop("ids").columns
     return packing._replace(placement=packing.placement.join(pieces.repartition(*key).dropDuplicates(key), key))
 
 
@@ -147,16 +157,20 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _first_part(pieces: DataFrame, partition_pieces: int) -> Column:
-    """The partition in which each of the stored pieces starts.
+def _in_first_parts(pieces: DataFrame, partition_pieces: int) -> DataFrame:
+    """Each piece with the whole of its ``row`` and the partition in which it starts.
 
-    It follows from the id, so that a corpus is packed alike however it was split into files and tasks. But the rows
-    of a much repeated id would crowd one partition. If there is such an id, the stored row ``number`` decides.
+    That follows from its id, its piece and its number as a ``copy`` among the rows that have both. So a corpus is
+    packed alike however it was split into files and tasks, and a much repeated id is spread over all partitions.
     """
-    repeats = pieces.groupBy("doc_id", "piece").count()
-    total, most = (value or 0 for value in repeats.agg(F.sum("count"), F.max("count")).first())
-    lot = F.xxhash64("doc_id", "piece") if most <= _FEW_REPEATS else F.xxhash64("number")
-    return F.pmod(lot, max(1, math.ceil(total / partition_pieces)))
+    distinct = pieces.select("doc_id", "piece", F.struct("*").alias("row")).groupBy("doc_id", "piece", "row").count()
+    distinct, total = materialize_counting(distinct, F.col("count"))
+    counted = running_total(distinct, "count", [F.to_json("row")], "reach", by=["doc_id", "piece"])
+    copies = numbered_copies(counted, F.col("count"), "copy").withColumn("copy", F.expr("reach - count + copy"))
+    lot = F.xxhash64("doc_id", "piece", F.nullif("copy", F.lit(0)))
+    part = F.pmod(lot, max(1, math.ceil(total / partition_pieces)))
+    dealt = copies.select("doc_id", "piece", F.expr("bigint(row.length) AS length"), "copy", "row")
+    return dealt.withColumns(dict.fromkeys(_PLACE, F.lit(0).cast("bigint")) | {"part": part})
 
 
 def _certificates(packed: DataFrame) -> DataFrame:
@@ -181,7 +195,7 @@ def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int) ->
 
 
 def _in_order(pieces: pa.Table) -> pa.Table:
-    return pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "part", "bin", "offset")])
+    return pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "copy")])
 
 
 def _pack(pieces: pa.Table, capacity: int) -> pa.Table:

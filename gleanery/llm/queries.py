@@ -60,7 +60,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Give every piece of every document its place in as few training sequences as possible, with the proof."""
     docs, encoder = read_table(spark, data_dir, "documents"), Encoder(spark, tokenizer_path(tokenizer), end_id)
-    return pack_documents(docs, encoder, capacity, with_ids=False).placement
+    return pack_documents(docs, encoder, capacity, with_ids=False).certified()
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

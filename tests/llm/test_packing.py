@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gleanery.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_documents, pack_pieces
 from gleanery.llm.queries import TOKENIZER, packed_pieces
@@ -88,6 +89,16 @@ def test_a_much_repeated_row_is_spread_over_the_partitions(spark):
     assert max(Counter(piece["sequence_id"] >> 32 for piece in placed).values()) < 160
 
 
+def test_ties_and_repeats_fall_alike_however_the_input_is_split(spark):
+    rows = [(7, 0, 30, "same")] * 100 + [(doc_id % 300, 0, 1 + doc_id % 60, str(doc_id)) for doc_id in range(600)]
+    schema = "doc_id bigint, piece int, length int, note string"
+    one, other = (
+        pack_pieces(spark.createDataFrame(its, schema).repartition(splits), 100, partition_pieces=50, max_rounds=1)
+        for its, splits in ((rows, 1), (rows[::-1], 7))
+    )
+    assert_rows(one.placement, records(other.placement))
+
+
 def test_odd_documents_are_all_in_the_assembled_sequences(spark, corpus, plain_ids):
     rows = list(enumerate([*ODD_TEXTS, "a " * 15, "a " * 16, random_text(3000, 0)]))
     rows.append(rows[4])
@@ -112,3 +123,5 @@ def test_whole_table(spark, data_dir, plain_ids):
     assert_rows(placement.select(PIECE), expected)
     bound = lower_bound(np.array([piece[3] for piece in expected]), 2048)
     assert bound <= len(sequences_of(records(placement), 2048)) <= 1.01 * bound + 1
+    proofs = placement.groupBy("part", "lower_bound", "gap").agg(F.count_distinct("sequence_id").alias("sequences"))
+    assert all(row["sequences"] == row["lower_bound"] + row["gap"] for row in records(proofs))

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All but the last return
-the columns of ``documents`` and drop any others. An empty input gives an empty output.
+the columns of ``documents`` and drop any others, whatever their names. An empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,15 @@ from gleanery.llm.secret_scan import learn_formats, redact_secrets
 from gleanery.llm.tokens import Encoder, tokenizer_path
 from gleanery.scratch import RollingTable
 
+# A benchmark item of fewer tokens, such as "yes" or "none of the above", is ordinary language and condemns no text.
+TELLING_ITEM_TOKENS = 5
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
     Null and empty texts go, as do those without a letter. A null ``lang`` is filled in, and repeated rows all stay.
+    A very long text is judged as a whole.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, learn_languages(docs))
@@ -31,7 +35,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies, once.
 
-    Null and empty texts are copies of each other, and rows without an id go.
+    Null and empty texts are copies of each other, and rows without an id go. Of rows that repeat an id, the one with
+    the least text counts. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
@@ -39,13 +44,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's ``benchmark`` table.
 
-    Null and empty texts stay, as do repeated rows. Rows without an id go.
+    Null and empty texts stay, as do repeated clean rows. Rows without an id go. Very long texts are searched whole.
     """
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark, TELLING_ITEM_TOKENS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and count that text's characters again. All other rows pass unchanged."""
+    """Replace each secret by a placeholder and count that text's characters again.
+
+    Every row stays. Null and empty texts pass unchanged, repeated rows are each redacted, and so is a very long text
+    up to its end.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     redacted = redact_secrets(docs.withColumn("original", F.xxhash64("text")), learn_formats(docs))
     n_chars = F.when(F.xxhash64("text") == F.col("original"), F.col("n_chars")).otherwise(F.length("text"))
@@ -55,7 +65,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of each document, with its token ids and its place in a sequence of 2,048.
 
-    A null or empty text is the end id alone, repeated rows are each packed, and rows without an id go.
+    A null or empty text is the end id alone, repeated rows are each packed, and rows without an id go. A very long
+    text becomes as many pieces as it needs.
     """
     return pack_documents(docs, Encoder(spark, tokenizer_path(TOKENIZER), end_id=0)).placement
 

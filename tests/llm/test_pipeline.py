@@ -5,13 +5,13 @@ import pytest
 import corpus_pipeline
 from gleanery.cli import build_parser
 from gleanery.llm import queries
-from gleanery.llm.corpus import BATCH_BYTES, BATCH_BYTES_SETTING, DOCUMENT_COLUMNS, SCHEMAS, read_table
+from gleanery.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, read_table
 from gleanery.parallel import together
 from gleanery.registry import queries_in
 from gleanery.scratch import materialize
 from gleanery.sources.storage import exists
 from tests.llm.samples import id_bytes, with_clashing_columns
-from tests.support import records
+from tests.support import assert_rows, records
 
 
 def prose(words, seed):
@@ -58,6 +58,44 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path, plain_
     assert packed == id_bytes([one for _, text, *_ in expected for one in [*plain_ids(text), 0]])
 
 
+@pytest.fixture(scope="module")
+def odd_input(spark, tmp_path_factory):
+    """Odd rows, and a folder whose benchmark holds the end of the very long text. The password is made up."""
+    question = prose(7, "question")
+    texts = [(1, None), (2, ""), (3, prose(30, 3)), (3, prose(30, 3)), (None, prose(30, "no id"))]
+    texts.append((4, f"{prose(20_000, 4)} token=made-up-1 {question}"))
+    rows = [(doc_id, text, "xx" if doc_id == 4 else None, None, None) for doc_id, text in texts]
+    items = [(0, question), (1, texts[2][1].split()[0]), (None, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    return texts, docs, write_tables(spark, tmp_path_factory.mktemp("odd"), benchmark=items)
+
+
+@pytest.mark.parametrize(
+    "stage, kept", [("language_id", [2, 3, 4, 5]), ("near_dedup", [0, 2, 5]), ("decontamination", [0, 1, 2, 3])]
+)
+def test_each_filter_given_the_odd_rows_directly(spark, odd_input, stage, kept):
+    texts, docs, tables = odd_input
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, tables)
+    assert tuple(result.columns) == DOCUMENT_COLUMNS
+    assert_rows(result.select("doc_id", "text"), [texts[row] for row in kept])
+
+
+def test_the_last_two_stages_given_the_odd_rows_directly(spark, odd_input, plain_ids):
+    texts, docs, tables = odd_input
+    redacted = [(doc_id, text and text.replace("made-up-1", "[SECRET]")) for doc_id, text in texts]
+    assert_rows(corpus_pipeline.remove_secrets(spark, docs, tables).select("doc_id", "text"), redacted)
+    ids = [(doc_id, [*plain_ids(text), 0]) for doc_id, text in texts if doc_id]
+    pieces = [(doc_id, id_bytes(its[at : at + 2048])) for doc_id, its in ids for at in range(0, len(its), 2048)]
+    assert_rows(corpus_pipeline.pack_sequences(spark, docs, tables).select("doc_id", "ids"), pieces)
+
+
+def test_thousands_of_repeats_beside_a_near_copy_are_packed_once(spark, tmp_path, plain_ids):
+    texts = {1: prose(30, 1), 2: prose(31, 1), 3: prose(30, 3)}
+    rows = [(doc_id, texts[doc_id], "xx", None, None) for doc_id in [1] * 10_000 + [2, 3]]
+    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=rows))
+    assert_rows(packed.select("doc_id", "ids"), [(one, id_bytes([*plain_ids(texts[one]), 0])) for one in (1, 3)])
+
+
 def test_only_the_input_and_the_last_result_remain(spark, tmp_path, monkeypatch):
     read = []
 
@@ -73,7 +111,7 @@ def test_only_the_input_and_the_last_result_remain(spark, tmp_path, monkeypatch)
 
 def test_the_pipeline_and_all_queries_accept_empty_tables_and_can_share_a_session(spark, tmp_path):
     tables, jobs = write_tables(spark, tmp_path), [corpus_pipeline.run, *queries_in(queries).values()]
-    settings = {BATCH_BYTES_SETTING: str(BATCH_BYTES)} | spark.conf.getAll
+    settings = spark.conf.getAll
     assert together(spark, *(lambda job=job: job(spark, tables).collect() for job in jobs)) == [[]] * len(jobs)
     assert spark.conf.getAll == settings
 

@@ -23,7 +23,7 @@ from gleanery.operators.copies import numbered_copies
 from gleanery.operators.joins import BROADCAST_ROWS, fan_out_join, lookup
 from gleanery.operators.ranking import running_total
 from gleanery.parallel import full_width
-from gleanery.scratch import RollingTable, materialize_counting
+from gleanery.scratch import RollingTable, materialize, materialize_counting
 
 PARTITION_PIECES = 32_768
 DUAL_FUNCTIONS = 20
@@ -96,7 +96,7 @@ def pack_pieces(
 def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, with_ids: bool = True) -> Packing:
     """Cut and pack documents. The placement has each piece's columns, ``ids_crc32``, ``sequence_id`` and ``offset``.
 
-    Only lengths go through the packing. With ``with_ids``, the texts are encoded again
+    Each text is encoded once, and only lengths go through the packing. With ``with_ids``, the ids are stored meanwhile
     and then joined to their places. A null or empty text is the end id alone, and a text of any length becomes as many
     pieces as it needs. Repeated rows are each packed, and ties fall alike however the input is split. Rows without an
     id and other columns are left out, and an empty table gives no rows.
@@ -104,6 +104,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, with
     pieces = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids"))
     if not with_ids:
         return pack_pieces(pieces.drop("ids"), capacity)
+    pieces = materialize(pieces)
     packing, key = pack_pieces(pieces.drop("ids"), capacity), pieces.drop("ids").columns
     return packing._replace(placement=packing.placement.join(pieces.repartition(*key).dropDuplicates(key), key))
 

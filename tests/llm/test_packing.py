@@ -13,7 +13,7 @@ from gleanery.llm.packing import assemble_sequences, best_fit_decreasing, lower_
 from gleanery.llm.queries import TOKENIZER, packed_pieces
 from gleanery.llm.tokens import Encoder, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, id_bytes, random_text
-from tests.support import assert_rows, records, stored
+from tests.support import assert_rows, final_plan, records, stored
 
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
@@ -106,6 +106,7 @@ def test_odd_documents_are_all_in_the_assembled_sequences(spark, corpus, plain_i
     placement = pack_documents(corpus([*rows, (None, "no id")]), encoder, capacity=16).placement
     expected = [piece for doc_id, text in rows for piece in pieces_of(doc_id, [*plain_ids(text), 7], 16)]
     assert_rows(placement.select(PIECE), expected)
+    assert "MapInArrow" not in final_plan(placement)
 
     sequences = sequences_of(records(placement), 16)
     for sequence in records(assemble_sequences(placement)):

@@ -32,7 +32,7 @@ def test_results_equal_a_full_scan_despite_ties_and_odd_vectors(spark, k, skip_o
     rows = [(3 * number - 50, [draw.randint(-2, 2) for _ in range(4)]) for number in range(200)]
     rows += [(1000 + number, [2, 2, 2, 2]) for number in range(100)]
     rows += [(2000, []), (2001, [1]), (2002, [0, None, -1, 0, 9, 9]), (2003, [2**27 + 1] * 4)]
-    queries, unusable = [*rows[::11], *rows[-4:]], [(None, [9, 9, 9, 9]), (3000, None), rows[0], (1000, [9] * 4)]
+    queries, unusable = [*rows[::11], *rows[-4:]], [(None, [9, 9, 9, 9]), (3000, None), rows[0], (-50, [9] * 4)]
     sides = vectors(spark, rows + unusable), vectors(spark, queries + unusable)
     found = search(*sides, k, skip_own_id, block_size=3, shard_size=70, batch_size=8)
     assert_rows(assert_scalable(found), by_brute_force(rows, queries, k, skip_own_id))

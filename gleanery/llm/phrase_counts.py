@@ -119,7 +119,8 @@ def _cycle(blocks: DataFrame, schedule: Schedule, min_count: int, max_words: int
         shard = blocks.where(F.col("shard") == stop % shards).select("block", "hashes", "codes")
         tally = partial(_tally, stops=shared, max_words=max_words, stop=stop, shards=shards)
         by_phrase = counters.union(shard.mapInArrow(tally, _COUNTER)).groupBy("key", "size", "last_stop")
-        summed = by_phrase.agg(F.min("block").alias("block"), F.sum("n").alias("n"))
+        # Each phrase remembers another of its blocks, so that all share the work of spelling.
+        summed = by_phrase.agg(F.expr("min(block ^ key) ^ key AS block"), F.sum("n").alias("n"))
         counters = state.save(summed.where((F.col("last_stop") > stop) | (F.col("n") >= min_count)))
         shared.destroy()
         stop += 1

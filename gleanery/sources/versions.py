@@ -8,6 +8,7 @@ Until a first version is published, the contents are the files directly in the f
 """
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -69,6 +70,28 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
         raise ConcurrentReplacement(f"version {number} of {location} was published by another writer")
 
 
+class VersionSeries:
+    """A writer that replaces a folder again and again, as a stream does with its report after each batch.
+
+    Of the versions that it has published itself, only the last ``keep`` stay. So a reader has until ``keep`` further
+    ones are published to finish. Versions from other writers and earlier runs are left alone.
+    """
+
+    def __init__(self, location: str, keep: int) -> None:
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        self._location, self._keep, self._published = location, keep, deque()
+
+    @contextmanager
+    def next_version(self, spark: SparkSession) -> Iterator[str]:
+        """Like :func:`new_version`. Nothing expires unless the new version has been published."""
+        with new_version(spark, self._location) as folder:
+            yield folder
+        self._published.append(folder)
+        if len(self._published) > self._keep:
+            _discard(spark, self._published.popleft())
+
+
 def _publish(spark: SparkSession, location: str, number: int, name: str) -> bool:
     """Move a complete mark into place, unless another writer's is there."""
     draft = f"{location}/{name}/_mark"

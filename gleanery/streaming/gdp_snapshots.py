@@ -11,6 +11,7 @@ from gleanery.sources.catalog import Table, create_table
 from gleanery.sources.landing import SCHEMAS
 from gleanery.sources.parquet_files import scan_or_empty
 from gleanery.sources.storage import exists, read_first_line, write_line
+from gleanery.sources.versions import VersionSeries, current_version
 from gleanery.streaming.inbox import Pace
 
 
@@ -21,11 +22,16 @@ def start_gdp_snapshots(
 
     Pages may arrive in any order. The continent map is read anew for each batch. A batch reads only the stored
     snapshots in its own range of ids and the one that the reports were last made from.
+
+    The two reports are published together as one version of ``report_dir``. So they always tell of the same snapshot,
+    and if either cannot be written, both stay as they were.
     """
+    reports = VersionSeries(report_dir, pace.report_versions)
 
     def load(fetches: DataFrame, _: int) -> None:
-        session, mark, arrived = fetches.sparkSession, f"{report_dir}/reported_snapshot", in_id_range(fetches)
+        session, arrived = fetches.sparkSession, in_id_range(fetches)
         snapshots = append_snapshots(fetches, map_path, table, arrived)
+        mark = f"{current_version(session, report_dir).folder}/reported_snapshot"
         if exists(session, mark) and (reported := read_first_line(session, mark)):
             snapshots = snapshots.where(arrived | (F.col("fetch_id") == int(reported)))
         newest_id = newest_snapshot(snapshots)
@@ -33,12 +39,13 @@ def start_gdp_snapshots(
             return
         newest = F.col("fetch_id") == newest_id
         large, leading = large_economies(session, table).drop("is_latest"), leading_economies_mean(session, table)
-        together(
-            session,
-            lambda: large.where(newest).write.parquet(f"{report_dir}/large_economies", mode="overwrite"),
-            lambda: leading.where(newest).write.parquet(f"{report_dir}/leading_economies", mode="overwrite"),
-        )
-        write_line(session, mark, str(newest_id))
+        with reports.next_version(session) as folder:
+            together(
+                session,
+                lambda: large.where(newest).write.parquet(f"{folder}/large_economies"),
+                lambda: leading.where(newest).write.parquet(f"{folder}/leading_economies"),
+            )
+            write_line(session, f"{folder}/reported_snapshot", str(newest_id))
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'gdp'")
     return [pace.start(spark, pages.writeStream.foreachBatch(load), checkpoint)]
@@ -46,10 +53,9 @@ def start_gdp_snapshots(
 
 def regional_overview(spark: SparkSession, table: Table, report_dir: str) -> DataFrame:
     """The two stored reports side by side, one row per region, with the size of the whole table."""
-    large = scan_or_empty(spark, f"{report_dir}/large_economies", "region string")
-    leading = scan_or_empty(
-        spark, f"{report_dir}/leading_economies", "region string, fetch_id bigint, top5_mean double"
-    )
+    folder = current_version(spark, report_dir).folder
+    large = scan_or_empty(spark, f"{folder}/large_economies", "region string")
+    leading = scan_or_empty(spark, f"{folder}/leading_economies", "region string, fetch_id bigint, top5_mean double")
     counted = leading.join(large.groupBy("region").count(), "region", "left")
     return counted.select(
         "region",

@@ -24,11 +24,14 @@ class Pace:
 
     Spark commits every partition of a stream's state after each batch, and never merges them. ``state_partitions``
     sets their number at the first start; by default it is the session's number of shuffle partitions.
+
+    A stream that refreshes a report after each batch keeps the last ``report_versions`` for readers that are under way.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
     state_partitions: int | None = None
+    report_versions: int = 10
 
     def read(self, spark: SparkSession, inbox: str, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.plans.forums.posts import cumulative_trend, posts_per_day
 from gleanery.sources.landing import SCHEMAS
 from gleanery.sources.parquet_files import scan_or_empty
+from gleanery.sources.versions import VersionSeries, current_version
 from gleanery.streaming.inbox import Pace
 
 TREND_SCHEMA = "forum string, post_date date, posts bigint, cumulative_posts bigint"
@@ -17,12 +18,14 @@ def start_post_trend(
     """Append every arriving post to the history, and refresh the trend after each batch.
 
     The state is one count per forum and day. A back-filled post raises all later running totals, so the trend is
-    rebuilt from those counts each time; the history is never read again.
+    rebuilt from those counts each time; the history is never read again. Each trend is published as a new version, so
+    :func:`read_trend` finds the previous one during a refresh and after one that failed.
     """
-    posts = pace.read(spark, inbox, SCHEMAS["forum_posts"])
+    posts, trends = pace.read(spark, inbox, SCHEMAS["forum_posts"]), VersionSeries(trend_path, pace.report_versions)
 
     def refresh(daily: DataFrame, _: int) -> None:
-        cumulative_trend(daily).write.parquet(trend_path, mode="overwrite")
+        with trends.next_version(daily.sparkSession) as folder:
+            cumulative_trend(daily).write.parquet(folder)
 
     history = posts.writeStream.format("parquet").option("path", history_path)
     trend = posts_per_day(posts).writeStream.outputMode("complete").foreachBatch(refresh)
@@ -30,4 +33,5 @@ def start_post_trend(
 
 
 def read_trend(spark: SparkSession, trend_path: str) -> DataFrame:
-    return scan_or_empty(spark, trend_path, TREND_SCHEMA)
+    """The trend after the last completed batch, which is empty before the first."""
+    return scan_or_empty(spark, current_version(spark, trend_path).folder, TREND_SCHEMA)

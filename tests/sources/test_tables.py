@@ -194,3 +194,24 @@ def test_a_logged_batch_counts_once_it_is_marked_and_may_then_come_again(spark,
     assert_rows(log.read(spark), [(1, 1), (2, 0)])
     with pytest.raises(ValueError, match="another stream"):
         log.apply(rows(), 0)
+
+
+def test_a_series_expires_only_its_own_versions_and_only_after_publishing(spark, tmp_path):
+    location = str(tmp_path / "report")
+
+    def superseded():
+        return [version.number for version in versions.superseded_versions(spark, location)]
+
+    with versions.new_version(spark, location) as from_an_earlier_run:
+        spark.range(1).write.parquet(from_an_earlier_run)
+    series = versions.VersionSeries(location, keep=2)
+    for rows in range(2, 6):
+        with series.next_version(spark) as folder:
+            spark.range(rows).write.parquet(folder)
+    assert superseded() == [1, 4]
+    with pytest.raises(OSError), series.next_version(spark):
+        raise OSError("the disk is full")
+    assert superseded() == [1, 4]
+    assert versions.scan_current(spark, location).count() == 5
+    with pytest.raises(ValueError):
+        versions.VersionSeries(location, keep=0)

@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gleanery.operators.geocoding import address_book
 from gleanery.parallel import together
@@ -93,6 +94,37 @@ def test_gdp_snapshots(spark, feed, tmp_path):
     )
 
 
+def failing_when_written(report):
+    return lambda *arguments: report(*arguments).withColumn("fault", F.raise_error("the disk is full").cast("int"))
+
+
+def test_a_failed_refresh_leaves_the_previous_trend_and_the_next_start_makes_up_for_it(
+    spark, land, tmp_path, monkeypatch
+):
+    posts = numbered([post("2024.02.01"), post("2023.11.01")])
+    first, both, folder = land(forum_posts=posts[:1]), land(forum_posts=posts), str(tmp_path)
+    opened_earlier = queries.forum_trend_stream(spark, first, folder, batches=1)
+    before = [("forum_a", date(2024, 2, 1), 1, 1)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the disk is full"):
+        patch.setattr(post_trend, "cumulative_trend", failing_when_written(post_trend.cumulative_trend))
+        queries.forum_trend_stream(spark, both, folder, batches=1)
+    assert_rows(post_trend.read_trend(spark, f"{folder}/trend"), before)
+    after = [("forum_a", date(2023, 11, 1), 1, 1), ("forum_a", date(2024, 2, 1), 1, 2)]
+    assert_rows(queries.forum_trend_stream(spark, both, folder, batches=1), after)
+    assert_rows(opened_earlier, before)
+
+
+def test_neither_gdp_report_changes_unless_both_are_written(spark, land, tmp_path, monkeypatch):
+    first, both, folder = land(crawl_pages=[OLDER]), land(crawl_pages=[OLDER, NEWER]), str(tmp_path)
+    table = snapshot_table(f"{folder}/gdp_snapshots")
+    queries.gdp_snapshot_stream(spark, first, folder, batches=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the disk is full"):
+        patch.setattr(gdp_snapshots, "large_economies", failing_when_written(gdp_snapshots.large_economies))
+        queries.gdp_snapshot_stream(spark, both, folder, batches=1)
+    assert_rows(gdp_snapshots.regional_overview(spark, table, f"{folder}/reports"), [("Other", 9, 0, 6.67, 10)])
+    assert_rows(queries.gdp_snapshot_stream(spark, both, folder, batches=1), [("Other", 5, 1, 67.0, 10)])
+
+
 def test_incident_alerts(spark, feed, tmp_path):
     table = incident_alerts.alert_table(str(tmp_path / "alerts"))
     homes = spark.createDataFrame([(7, 0.0, 180.0)], ["house_id", "latitude", "longitude"])

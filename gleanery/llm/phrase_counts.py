@@ -5,9 +5,9 @@ is a stop, at which a longer phrase becomes active if both its subphrases (witho
 have reached the threshold by then. It is counted from the next shard on until it has been once around the cycle. So
 phrases of all lengths are counted side by side, and none has to wait for the shorter ones to finish.
 
-The counters are a table that Spark shuffles by phrase. A counter that completes its cycle below the threshold is
-dropped. Scans learn what is active from a :class:`Schedule` of bounded size, which may activate a phrase earlier than
-necessary but never counts it for more or less than one cycle.
+The counters are a table that Spark shuffles by phrase, as :mod:`~gleanery.llm.packed_counters`. A counter that
+completes its cycle below the threshold is dropped. Scans learn what is active from a :class:`Schedule` of bounded size,
+which may activate a phrase earlier than necessary but never counts it for more or less than one cycle.
 
 Phrases are told apart by 64-bit hashes of their language and words. Only the frequent ones are spelled out.
 """
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import chunks, hash_strings, mix, split_words
-from gleanery.llm.blocks import store_blocks
+from gleanery.llm.blocks import StoredBlocks, store_blocks
 from gleanery.llm.corpus import for_workers, whole_text
 from gleanery.llm.language_id import UNDETERMINED
 from gleanery.llm.ngram_counts import pack, unpack
+from gleanery.llm.packed_counters import PACKED, add_up, count_keys, frequent
 from gleanery.scratch import RollingTable, materialize, releasing_shuffles
 from gleanery.sources.parquet_files import empty_table
 
@@ -45,7 +46,6 @@ _NORMAL_FORM = bytes.maketrans(
 _NEVER = 255
 _BITMAP_BITS = 1 << 15
 _BLOCK = "lang string, words bigint, vocabulary binary, hashes binary, codes binary"
-_COUNTER = "key bigint, size int, last_stop int, block bigint, n bigint"
 
 
 class PhraseCounts(NamedTuple):
@@ -104,29 +104,27 @@ def count_phrases(
     blocks = store_blocks(made.withColumn("shard", shard), F.col("words") + 1, "shard")
     schedule = Schedule(min(schedule_cells, 4 * blocks.tokens + 1))
     with releasing_shuffles(docs.sparkSession):
-        counters = _cycle(blocks.rows, schedule, min_count, max_words, shards)
+        counters = _cycle(blocks, schedule, min_count, max_words, shards)
         with_counters = blocks.by_block(blocks.rows).cogroup(blocks.by_block(counters))
         phrases = materialize(with_counters.applyInArrow(_spell, "lang string, phrase string, size int, n bigint"))
     return PhraseCounts(phrases, blocks.rows.groupBy("lang").agg(F.sum("words").alias("words")))
 
 
-def _cycle(blocks: DataFrame, schedule: Schedule, min_count: int, max_words: int, shards: int) -> DataFrame:
+def _cycle(blocks: StoredBlocks, schedule: Schedule, min_count: int, max_words: int, shards: int) -> DataFrame:
     """Scan shard after shard until no phrase is active, and return the counters that have reached ``min_count``."""
-    state, counters = RollingTable(), empty_table(blocks.sparkSession, _COUNTER)
+    spark, buckets = blocks.rows.sparkSession, blocks.tasks
+    state, counters = RollingTable(), empty_table(spark, PACKED)
     stop = last_activation = 0
     while stop < last_activation + shards:
-        shared = blocks.sparkSession.sparkContext.broadcast(schedule.stops)
-        shard = blocks.where(F.col("shard") == stop % shards).select("block", "hashes", "codes")
-        tally = partial(_tally, stops=shared, max_words=max_words, stop=stop, shards=shards)
-        by_phrase = counters.union(shard.mapInArrow(tally, _COUNTER)).groupBy("key", "size", "last_stop")
-        # Each phrase remembers another of its blocks, so that all share the work of spelling.
-        summed = by_phrase.agg(F.expr("min(block ^ key) ^ key AS block"), F.sum("n").alias("n"))
-        counters = state.save(summed.where((F.col("last_stop") > stop) | (F.col("n") >= min_count)))
+        shared = spark.sparkContext.broadcast(schedule.stops)
+        shard = blocks.rows.where(F.col("shard") == stop % shards).select("block", "hashes", "codes")
+        tally = partial(_tally, stops=shared, max_words=max_words, stop=stop, shards=shards, buckets=buckets)
+        counters = state.save(add_up(counters.union(shard.mapInArrow(tally, PACKED)), buckets, min_count, stop))
         shared.destroy()
         stop += 1
-        if schedule.record(counters.where((F.col("n") >= min_count) & (F.col("size") < max_words)), stop):
+        if schedule.record(frequent(counters.where(F.col("size") < max_words)), stop):
             last_activation = stop
-    return counters
+    return frequent(counters)
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -157,9 +155,9 @@ def _extended(keys: np.ndarray, next_words: np.ndarray) -> np.ndarray:
 
 
 def _tally(
-    batches: Iterator[pa.RecordBatch], stops: Broadcast, max_words: int, stop: int, shards: int
+    batches: Iterator[pa.RecordBatch], stops: Broadcast, max_words: int, stop: int, shards: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Count the active phrases of each block. However frequent a phrase is, it leaves a block as one row."""
+    """Count the active phrases of each block. However frequent a phrase is, it leaves a block as one counter."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         hashes, codes = _words_of(block)
         # The phrases of the current length that have been activated: where each ends, its key, and since when.
@@ -175,10 +173,8 @@ def _tally(
                 ends, since = ends[firsts + 1], since[firsts]
                 keys = _extended(keys[firsts], hashes[codes[ends]])
             for start in range(max(0, stop - shards + 1), stop + 1):
-                active, counts = np.unique(keys[since == start], return_counts=True)
-                columns = {"key": active, "size": np.full(len(active), size, np.int32)}
-                columns["last_stop"] = np.full(len(active), start + shards - 1, np.int32)
-                yield pa.record_batch(columns | {"block": pa.repeat(block["block"][0], len(active)), "n": counts})
+                if len(active := keys[since == start]):
+                    yield count_keys(active, size, start + shards - 1, block["block"][0].as_py(), buckets)
 
 
 def _spell(block: pa.Table, counters: pa.Table) -> pa.Table:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from gleanery.llm.collocations import leading_collocations, score_collocations
+from gleanery.llm.packed_counters import unpacked
 from gleanery.llm.phrase_counts import PhraseCounts, count_phrases
 from gleanery.llm.queries import phrase_collocations
 from gleanery.scratch import RollingTable
@@ -64,7 +65,7 @@ def test_lengths_are_counted_side_by_side_and_only_where_both_subphrases_are_fre
 
     def recording(table, df):
         saved = save(table, df)
-        after_each_stop.append(records(saved))
+        after_each_stop.append(records(unpacked(saved)))
         return saved
 
     monkeypatch.setattr(RollingTable, "save", recording)

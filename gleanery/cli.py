@@ -13,6 +13,7 @@ from gleanery.plans.texts.counts import count_words, merge_counts
 from gleanery.registry import Query, all_queries
 from gleanery.session import build_session
 from gleanery.sources.csv_files import write_csv
+from gleanery.sources.exports import write_parquet
 from gleanery.sources.json_files import write_json_lines
 
 FILE_JOBS = (
@@ -26,7 +27,7 @@ FILE_JOBS = (
     summarize_product_files,
 )
 WRITERS = {
-    "parquet": lambda df, path: df.write.parquet(path, mode="overwrite"),
+    "parquet": write_parquet,
     "csv": write_csv,
     "json": write_json_lines,
 }

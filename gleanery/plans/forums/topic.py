@@ -13,6 +13,7 @@ from gleanery.plans.forums.crawl import listed_posts
 from gleanery.plans.forums.posts import SEARCHED_COLUMNS
 from gleanery.plans.forums.sites import FORUM_A
 from gleanery.sources.catalog import Table, create_table, replace_table
+from gleanery.sources.exports import write_parquet
 
 STAGES = ("extract", "transform", "load", "report")
 
@@ -42,17 +43,15 @@ def follow_topic(fetches: DataFrame, keyword: str, work_dir: str, start_at: str
 
     if "extract" in to_run:
         with stage("topic extract"):
-            listed_posts(fetches, FORUM_A).write.parquet(extracted, mode="overwrite")
+            write_parquet(listed_posts(fetches, FORUM_A), extracted)
     if "transform" in to_run:
         with stage("topic transform"):
             posts = spark.read.schema(_EXTRACTED).parquet(extracted)
             dated = posts.withColumn("post_date", parse_dotted_date(F.col("date_text")))
             order = [F.asc_nulls_last("post_date"), "post_url", "listing_url", "title"]
-            assign_ids(dated, order, "post_id").write.parquet(transformed, mode="overwrite")
+            write_parquet(assign_ids(dated, order, "post_id"), transformed)
     if "load" in to_run:
         with stage("topic load"):
             replace_table(spark.read.schema(_NUMBERED).parquet(transformed), table)
     with stage("topic report"):
-        report = topic_report(create_table(spark, table), keyword)
-        report.write.parquet(reported, mode="overwrite")
-    return spark.read.schema(report.schema).parquet(reported)
+        return write_parquet(topic_report(create_table(spark, table), keyword), reported)

@@ -10,6 +10,7 @@ from gleanery.operators.ranking import last_per_key
 from gleanery.parallel import together
 from gleanery.plans.incidents.collect import COUNTS, LINKS, scan_collected
 from gleanery.sources.catalog import Table, create_table, reconcile_counts, replacement
+from gleanery.sources.exports import write_parquet
 from gleanery.sources.keyed_table import KeyedTable
 
 _FACTS = """incident_date date, state string, city_or_county string, address string, victims_killed bigint,
@@ -76,6 +77,6 @@ def merge_delivery(reports: DataFrame, table: KeyedTable, set_aside_path: str) -
     usable = typed(reports.where(has_id)).drop(*LINKS)
     together(
         reports.sparkSession,
-        lambda: reports.where(~has_id).write.parquet(set_aside_path, mode="overwrite"),
+        lambda: write_parquet(reports.where(~has_id), set_aside_path),
         lambda: table.upsert(usable, keep_greatest=_RECENCY),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import decimal_text, is_finite
 from gleanery.functions.text import csv_fields, without_closing_cr
 from gleanery.operators.cleaning import computed_once, first_failure
+from gleanery.sources.exports import write_parquet
 
 
 def check_movie_lines(lines: DataFrame) -> DataFrame:
@@ -43,5 +44,4 @@ def quarantine(lines: DataFrame, path: str) -> DataFrame:
     movies = check_movie_lines(lines.where("dataset = 'movies'"))
     products = check_product_lines(lines.where("dataset = 'products'"))
     rejected = movies.union(products).where("reason IS NOT NULL").select(*lines.columns, "reason")
-    rejected.write.parquet(path, mode="overwrite")
-    return lines.sparkSession.read.schema(rejected.schema).parquet(path)
+    return write_parquet(rejected, path)

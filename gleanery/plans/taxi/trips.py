@@ -13,6 +13,7 @@ from gleanery.operators.ranking import peak
 from gleanery.parallel import for_sketching
 from gleanery.scratch import checkpoint
 from gleanery.sources.catalog import reconcile_counts
+from gleanery.sources.exports import write_parquet
 from gleanery.sources.parquet_files import scan_month_range
 
 PICKUP = "tpep_pickup_datetime"
@@ -104,15 +105,13 @@ def audit_cleaning(trips: DataFrame, rejected_path: str) -> DataFrame:
     The clean trips are counted while the others are written, so all columns are read only once. The job fails
     unless that count and the rejected trips on disk add up to the input.
     """
-    spark = trips.sparkSession
     checked, seen = trips.withColumn("reason", first_failure(_checks(trips))), Observation()
     rejects = checked.observe(seen, F.count_if(F.isnull("reason")).alias("clean")).where("reason IS NOT NULL")
-    rejects.write.parquet(rejected_path, mode="overwrite")
+    written = write_parquet(rejects, rejected_path)
 
     # Every delivered trip starts out clean, and each rejected one moves from there to its reason.
     delivered = trips.selectExpr("file_month", "'clean' AS outcome", "1 AS trips")
-    moved = spark.read.schema(rejects.schema).parquet(rejected_path)
-    moved = moved.selectExpr("file_month", "stack(2, 'clean', -1, reason, 1)")
+    moved = written.selectExpr("file_month", "stack(2, 'clean', -1, reason, 1)")
     audit = checkpoint(
         delivered.union(moved)
         .groupBy("file_month", "outcome")

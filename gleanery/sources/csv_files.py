@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gleanery.sources.exports import overwriting
 from gleanery.sources.parquet_files import as_struct, empty_table
 from gleanery.sources.storage import BOM, first_file, read_first_line, subfolders
 
@@ -96,9 +97,9 @@ def write_csv(
         df = df.coalesce(1)
     if bom:
         df = df.toDF(BOM + df.columns[0], *df.columns[1:])
-    df.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    writer = overwriting(df, path) if mode == "overwrite" else df.write.mode(mode)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
-        mode=mode,
         header=header,
         escape='"',
         quoteAll=quote_all,

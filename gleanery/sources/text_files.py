@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import without_closing_cr
+from gleanery.sources.exports import overwriting
 from gleanery.sources.storage import BOM
 
 _KEY_AND_COUNT = r"(?U)^\s*+([^\t]*+)\t\s*+([+-]?[0-9]++)\s*+\z"
@@ -43,4 +44,4 @@ def write_text(
     # Readers drop a byte order mark at the start of a file, so a first line that itself begins with one gets two.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     guard = F.when(opens_file, F.when(F.col("line").startswith(BOM), BOM))
-    lines.select(F.concat_ws("", guard, "line")).write.mode("overwrite").text(path, compression=compression)
+    overwriting(lines.select(F.concat_ws("", guard, "line")), path).text(path, compression=compression)

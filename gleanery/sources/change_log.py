@@ -29,6 +29,10 @@ class ChangeLogTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._latest(self._scan(spark, self._current(spark))).drop("batch")
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after that of the last completed batch, for a writer that does not keep count itself."""
+        return max(self._current(spark).values(), default=-1) + 1
+
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Replace or add the rows of ``changes``. The last batch may come again, and then has no effect."""
         spark = changes.sparkSession

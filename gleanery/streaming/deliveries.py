@@ -10,7 +10,8 @@ exported again. Only then are rows compared: those of the new files with those t
 The inbox has a folder for each numbered delivery. Beside it, in ``INBOX_ledger``, lie
 
 ``files``
-    A row for each file that a delivery found (``change`` is 1) or missed (-1). Writing them completes the delivery.
+    A change log of the files that each delivery found (``is_held``) or missed. Logging them completes the delivery.
+    The log merges itself, so reading it takes no more files after years than after a day of hourly deliveries.
 ``contents``
     For the deliveries that compared rows, the keys of all rows in their files. For the others, the inbox tells.
 """
@@ -18,7 +19,7 @@ The inbox has a folder for each numbered delivery. Beside it, in ``INBOX_ledger`
 import math
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -28,13 +29,18 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.copies import numbered_copies
 from gleanery.operators.joins import without_ids
-from gleanery.sources.parquet_files import as_struct, scan_or_empty
+from gleanery.sources.change_log import ChangeLogTable
+from gleanery.sources.parquet_files import as_struct
 from gleanery.sources.storage import count_files, exists, is_folder, subfolders
+from gleanery.sources.versions import current_version
 from gleanery.streaming.inbox import Pace
 
+UNMERGED_DELIVERIES = 32
+
 _ORIGIN = ["source_file", "delivery"]
 _ORIGIN_SCHEMA = "source_file string, delivery int"
-_ENTRY = f"{_ORIGIN_SCHEMA}, size bigint, modified timestamp, change int"
+_FILE = ("source_file", "size", "modified")
+_ENTRY = f"{_ORIGIN_SCHEMA}, size bigint, modified timestamp, is_held boolean"
 _CONTENTS = f"{_ORIGIN_SCHEMA}, key struct<high: bigint, low: bigint>"
 
 
@@ -44,6 +50,9 @@ class Source:
 
     If rows have to be compared, they are recognised by their unique numeric ``id_column``. Without one they are
     recognised by all their values, and a row that the table repeats is delivered as often.
+
+    A folder with :mod:`~gleanery.sources.versions` is read at its current one, so a stream can follow a table that is
+    appended to and now and then reloaded. It never sees a reload that has failed its checks.
     """
 
     path: str
@@ -58,10 +67,13 @@ def deliver(spark: SparkSession, source: Source, inbox: str, batches: int = 2) -
     A call that was interrupted does no harm: the next one delivers the rest. Rows are never taken back, so deleting
     a file of the source changes nothing downstream.
     """
-    ledger = scan_or_empty(spark, f"{inbox}_ledger/files", _ENTRY)
-    found, missed, number = _changed_files(spark, source.path, ledger)
+    if is_folder(spark, source.path):
+        source = replace(source, path=current_version(spark, source.path).folder)
+    ledger = ChangeLogTable(f"{inbox}_ledger/files", _ENTRY, _FILE, UNMERGED_DELIVERIES)
+    found, missed = _changed_files(spark, source.path, ledger.read(spark).where("is_held"))
     if not found.num_rows:
         return Pace()
+    number = ledger.next_batch(spark)
     rows = _read(spark, source, found["path"].to_pylist()).withColumn("delivery", F.lit(number))
     if (known := _known_keys(spark, source, inbox, missed, number)) is not None:
         rows.select(*_ORIGIN, _key(source)).write.parquet(_contents(inbox, number), mode="overwrite")
@@ -70,24 +82,19 @@ def deliver(spark: SparkSession, source: Source, inbox: str, batches: int = 2) -
     rows.withColumn("batch", F.monotonically_increasing_id() % batches).write.partitionBy("batch").parquet(folder)
 
     entries = spark.createDataFrame(pa.concat_tables([found, missed])).withColumn("delivery", F.lit(number))
-    # A single file appears whole or not at all.
-    entries.to(ledger.schema).coalesce(1).write.parquet(f"{inbox}_ledger/files", mode="append")
+    ledger.apply(entries.to(as_struct(_ENTRY)).coalesce(1), number)
     files = sum(count_files(spark, batch) for batch in subfolders(spark, folder))
     return Pace(files_per_batch=math.ceil(files / batches))
 
 
-def _changed_files(spark: SparkSession, path: str, ledger: DataFrame) -> tuple[pa.Table, pa.Table, int]:
-    """The files that the ledger lacks, those of the ledger that are gone, and the number of the next delivery."""
+def _changed_files(spark: SparkSession, path: str, held: DataFrame) -> tuple[pa.Table, pa.Table]:
+    """The files that are not among those ``held``, and those of them that are gone."""
     # Without its `content` column, this source lists files and opens none.
     files = spark.read.format("binaryFile").load(path).select("path", "_metadata.*")
     listed = files.selectExpr("path", "file_path source_file", "file_size size", "file_modification_time modified")
-    version = ["source_file", "size", "modified"]
-    delivered = ledger.groupBy(version).agg(F.sum("change").alias("held"), F.max("delivery").alias("delivery"))
-    changed = listed.join(delivered.where("held > 0"), version, "full").where("path IS NULL OR held IS NULL")
-    changes = changed.selectExpr(*version, "path", "delivery", "if(held IS NULL, 1, -1) AS change").toArrow()
-    last = ledger.select("delivery").orderBy(F.desc("delivery")).first()
-    is_new = pc.equal(changes["change"], 1)
-    return changes.filter(is_new), changes.filter(pc.invert(is_new)), last.delivery + 1 if last else 0
+    changed = listed.join(held, list(_FILE), "full").where("path IS NULL OR is_held IS NULL")
+    changes = changed.selectExpr(*_FILE, "path", "delivery", "path IS NOT NULL AS is_held").toArrow()
+    return changes.filter(changes["is_held"]), changes.filter(pc.invert(changes["is_held"]))
 
 
 def _read(spark: SparkSession, source: Source, paths: list[str]) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.parallel import together
 from gleanery.plans.gdp.reports import large_economies, leading_economies_mean
-from gleanery.plans.gdp.snapshots import append_snapshots, in_id_range, newest_snapshot
+from gleanery.plans.gdp.snapshots import announce_load, new_snapshots, newest_snapshot, store_snapshots
+from gleanery.scratch import temporary
 from gleanery.sources.catalog import Table, create_table
 from gleanery.sources.landing import SCHEMAS
 from gleanery.sources.parquet_files import scan_or_empty
-from gleanery.sources.storage import exists, read_first_line, write_line
 from gleanery.sources.versions import VersionSeries, current_version
 from gleanery.streaming.inbox import Pace
 
@@ -18,10 +18,11 @@ from gleanery.streaming.inbox import Pace
 def start_gdp_snapshots(
     spark: SparkSession, inbox: str, map_path: str, table: Table, report_dir: str, checkpoint: str, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
-    """Append each arriving GDP page to the table, and keep both reports on the newest snapshot that it holds.
+    """Append each arriving GDP page to the table, and keep both reports on the newest snapshot among them.
 
-    Pages may arrive in any order. The continent map is read anew for each batch. A batch reads only the stored
-    snapshots in its own range of ids and the one that the reports were last made from.
+    Pages may arrive in any order. The continent map is read anew for each batch. The reports are made from the
+    batch's own rows, so while ids rise no stored snapshot is opened, however long the history. A batch of older
+    snapshots leaves the reports as they are.
 
     The two reports are published together as one version of ``report_dir``. So they always tell of the same snapshot,
     and if either cannot be written, both stay as they were.
@@ -29,23 +30,28 @@ def start_gdp_snapshots(
     reports = VersionSeries(report_dir, pace.report_versions)
 
     def load(fetches: DataFrame, _: int) -> None:
-        session, arrived = fetches.sparkSession, in_id_range(fetches)
-        snapshots = append_snapshots(fetches, map_path, table, arrived)
-        mark = f"{current_version(session, report_dir).folder}/reported_snapshot"
-        if exists(session, mark) and (reported := read_first_line(session, mark)):
-            snapshots = snapshots.where(arrived | (F.col("fetch_id") == int(reported)))
-        newest_id = newest_snapshot(snapshots)
-        if newest_id is None:
+        stored = announce_load(fetches, table)
+        snapshots = new_snapshots(fetches, stored, map_path).withColumn("is_new", F.lit(True))
+        if stored is not None:
+            snapshots = snapshots.unionByName(stored.withColumn("is_new", F.lit(False)))
+        with temporary(snapshots) as arrived:
+            store_snapshots(arrived.where("is_new"), table)
+            refresh(arrived.drop("is_new"))
+
+    def refresh(arrived: DataFrame) -> None:
+        session, stamps = arrived.sparkSession, arrived.select("fetch_id", "snapshot_ts")
+        last_report = f"{current_version(session, report_dir).folder}/leading_economies"
+        newest_id = newest_snapshot(stamps.union(scan_or_empty(session, last_report, stamps.schema)))
+        newest = arrived.where(F.col("fetch_id") == F.lit(newest_id))
+        if newest.isEmpty():
             return
-        newest = F.col("fetch_id") == newest_id
-        large, leading = large_economies(session, table).drop("is_latest"), leading_economies_mean(session, table)
+        large, leading = large_economies(session, newest).drop("is_latest"), leading_economies_mean(session, newest)
         with reports.next_version(session) as folder:
             together(
                 session,
-                lambda: large.where(newest).write.parquet(f"{folder}/large_economies"),
-                lambda: leading.where(newest).write.parquet(f"{folder}/leading_economies"),
+                lambda: large.write.parquet(f"{folder}/large_economies"),
+                lambda: leading.write.parquet(f"{folder}/leading_economies"),
             )
-            write_line(session, f"{folder}/reported_snapshot", str(newest_id))
 
     pages = pace.read(spark, inbox, SCHEMAS["crawl_pages"]).where("site = 'gdp'")
     return [pace.start(spark, pages.writeStream.foreachBatch(load), checkpoint)]

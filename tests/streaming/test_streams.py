@@ -14,10 +14,11 @@ from gleanery.parallel import together
 from gleanery.plans.gdp.snapshots import snapshot_table
 from gleanery.scratch import scratch_folder
 from gleanery.sources.landing import SCHEMAS, table_path
+from gleanery.sources.versions import current_version
 from gleanery.streaming import gdp_snapshots, incident_alerts, post_trend, queries, totals
 from gleanery.streaming.inbox import Pace, wait_for
 from tests.plans.test_forums import post
-from tests.plans.test_gdp import NEWER, OLDER
+from tests.plans.test_gdp import NEWER, OLDER, gdp_page
 from tests.plans.test_incidents import geocodes, results, row
 from tests.plans.test_taxi import trip
 from tests.support import assert_rows, make_unreadable, numbered, part_files, tuples
@@ -94,6 +95,22 @@ def test_gdp_snapshots(spark, feed, tmp_path):
     )
 
 
+def test_an_hourly_gdp_batch_opens_no_stored_snapshot_and_an_older_one_publishes_nothing(spark, land, tmp_path):
+    table, reports, inbox = snapshot_table(str(tmp_path / "gdp")), str(tmp_path / "reports"), tmp_path / "inbox"
+    inbox.mkdir()
+    places = str(inbox), str(tmp_path / "map"), table, reports, str(tmp_path / "checkpoint")
+    for fetch_id, hour, reported_id in [(1, 8, 1), (2, 9, 2), (3, 7, 2)]:
+        page = gdp_page(fetch_id, f"2024-01-01T0{hour}:00", ("Country", 100_000 * fetch_id))
+        Path(table_path(land(crawl_pages=[page]), "crawl_pages")).rename(inbox / f"{fetch_id}.parquet")
+        wait_for(gdp_snapshots.start_gdp_snapshots(spark, *places))
+        published = current_version(spark, reports)
+        large = spark.read.parquet(f"{published.folder}/large_economies").select("fetch_id", "gdp_usd_billion")
+        assert_rows(large, [(reported_id, 100.0 * reported_id)])
+        assert published.number == reported_id and len(part_files(table.location)) >= fetch_id
+        for part in part_files(table.location):
+            make_unreadable(part)
+
+
 def failing_when_written(report):
     return lambda *arguments: report(*arguments).withColumn("fault", F.raise_error("the disk is full").cast("int"))
 

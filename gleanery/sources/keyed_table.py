@@ -1,23 +1,29 @@
-"""Upserts into a plain partitioned Parquet folder."""
+"""Upserts into a partitioned Parquet folder, which readers see whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.ranking import last_per_key
 from gleanery.sources.parquet_files import scan_or_empty
-from gleanery.sources.storage import exists, read_first_line, write_line
+from gleanery.sources.storage import read_first_line, write_line
+from gleanery.sources.versions import VersionSeries, current_version
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored in ``location/rows`` and split into ``buckets`` partitions.
+    """A table with one row per key, stored in ``location/rows`` and split into ``buckets``.
 
-    An upsert rewrites only the partitions that it touches. ``bucket_by`` is a SQL expression over the key; keys
-    with equal values share a partition, so choose one that keeps together what changes together. Neither it nor
-    ``buckets`` may change once the table holds rows.
+    An upsert rewrites only the buckets that it touches. ``bucket_by`` is a SQL expression over the key; keys with
+    equal values share a bucket, so choose one that keeps together what changes together. Neither it nor ``buckets``
+    may change once the table holds rows.
+
+    Bucket ``n`` alternates between the partitions ``n`` and ``n + buckets``. An upsert writes those that are not in
+    use, and then publishes which buckets are ``moved`` to their second one. So the table needs twice its size at most
+    and nothing has to be expired, and a read that began before an upsert can finish until the next one begins.
     """
 
     location: str
@@ -27,41 +33,44 @@ class KeyedTable:
     buckets: int
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._scan(spark, "rows").drop("bucket")
+        return self._scan(spark, range(self.buckets), self._moved(spark)).drop("bucket")
 
     def upsert(self, changes: DataFrame, keep_greatest: Sequence[Column | str] = ()) -> None:
         """Merge ``changes`` in. Per key, the row greatest in ``keep_greatest`` stays; on a tie, the incoming one.
 
-        Applying the same changes again has no effect. Replacing partitions is not atomic, so the merged partitions
-        are staged first, and an upsert that was interrupted is completed from there by the next one.
+        Applying the same changes again has no effect, and an upsert that fails at any point changes no row.
         """
-        spark = changes.sparkSession
-        if exists(spark, self._status) and read_first_line(spark, self._status) == "staged":
-            self._publish(spark)
         bucket = F.pmod(F.xxhash64(F.expr(self.bucket_by)), F.lit(self.buckets)).cast("int")
         incoming = changes.withColumns({"bucket": bucket, "is_new": F.lit(True)}).persist()
         try:
-            touched = incoming.agg(F.collect_set("bucket")).first()[0]
-            if not touched:
-                return
-            stored = self._scan(spark, "rows").where(F.col("bucket").isin(touched))
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming)
-            merged = last_per_key(both, self.key, [*keep_greatest, "is_new"])
-            merged.to(stored.schema).write.parquet(f"{self.location}/staged", mode="overwrite")
+            if touched := set(incoming.agg(F.collect_set("bucket")).first()[0]):
+                self._merge(incoming, touched, keep_greatest)
         finally:
             incoming.unpersist()
-        write_line(spark, self._status, "staged")
-        self._publish(spark)
 
-    @property
-    def _status(self) -> str:
-        return f"{self.location}/status"
+    def _merge(self, incoming: DataFrame, touched: set[int], keep_greatest: Sequence[Column | str]) -> None:
+        spark, bucket = incoming.sparkSession, F.col("bucket")
+        with self._switches.next_version(spark) as folder:
+            moved = self._moved(spark)
+            stored = self._scan(spark, touched, moved)
+            both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming)
+            merged = last_per_key(both, self.key, [*keep_greatest, "is_new"]).to(stored.schema)
+            spare = F.when(bucket.isin(moved & touched), bucket).otherwise(bucket + self.buckets)
+            # Ranges give each bucket few files and still split a large one, also where adaptive plans are off.
+            ranges = merged.withColumn("bucket", spare).repartitionByRange("bucket", *self.key)
+            writer = ranges.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{self.location}/rows", mode="overwrite")
+            write_line(spark, f"{folder}/moved", " ".join(map(str, sorted(moved ^ touched))))
+
+    @cached_property
+    def _switches(self) -> VersionSeries:
+        return VersionSeries(f"{self.location}/switches", keep=2)
 
-    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
-        return scan_or_empty(spark, f"{self.location}/{folder}", f"{self.schema}, bucket int")
+    def _moved(self, spark: SparkSession) -> set[int]:
+        number, folder = current_version(spark, f"{self.location}/switches")
+        return set(map(int, read_first_line(spark, f"{folder}/moved").split())) if number else set()
 
-    def _publish(self, spark: SparkSession) -> None:
-        # Ranges give each bucket few files and still split a large one, also where a stream turns adaptive plans off.
-        writer = self._scan(spark, "staged").repartitionByRange("bucket", *self.key).write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/rows", mode="overwrite")
-        write_line(spark, self._status, "published")
+    def _scan(self, spark: SparkSession, wanted: Iterable[int], moved: set[int]) -> DataFrame:
+        partitions = [bucket + self.buckets * (bucket in moved) for bucket in wanted]
+        rows = scan_or_empty(spark, f"{self.location}/rows", f"{self.schema}, bucket int")
+        return rows.where(F.col("bucket").isin(partitions)).withColumn("bucket", F.col("bucket") % self.buckets)

@@ -9,7 +9,7 @@ from gleanery.sources import versions
 from gleanery.sources.catalog import LoadError, Table, append_table, create_table, replace_table, replacement, run_sql
 from gleanery.sources.change_log import ChangeLogTable
 from gleanery.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, part_files
+from tests.support import assert_rows, make_unreadable, part_files
 
 SCHEMA = "id bigint, version bigint"
 
@@ -138,6 +138,12 @@ def test_sql_takes_parameters_and_raises_on_errors(spark, table, rows):
         run_sql(spark, "SELECT missing FROM IDENTIFIER(:table)", table)
 
 
+def test_sql_over_some_rows_leaves_no_view_behind(spark, rows):
+    views = spark.sql("SHOW VIEWS").collect()
+    assert_rows(run_sql(spark, "SELECT sum(version) FROM IDENTIFIER(:table)", rows((1, 1), (2, 5))), [(6,)])
+    assert spark.sql("SHOW VIEWS").collect() == views
+
+
 def test_an_upsert_keeps_the_greatest_row_and_may_be_repeated(spark, keyed, rows):
     keyed.upsert(rows())
     assert keyed.read(spark).isEmpty()
@@ -146,27 +152,48 @@ def test_an_upsert_keeps_the_greatest_row_and_may_be_repeated(spark, keyed, rows
     assert_rows(keyed.read(spark), [(1, 5), (2, 7), (3, 1)])
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, keyed, rows, tmp_path):
+def test_an_upsert_opens_and_rewrites_only_the_buckets_it_touches_and_each_once(spark, keyed, rows, tmp_path):
     keyed.upsert(rows((1, 5), (2, 5), (500, 5)))
-    before = set(part_files(tmp_path / "rows"))
+    before = {pq.read_metadata(part).num_rows: part for part in part_files(tmp_path)}
+    untouched = before[1].read_bytes()
+    make_unreadable(before[1])
     keyed.upsert(rows((1, 4)))
-    assert len(before) == 2 and len(before & set(part_files(tmp_path / "rows"))) == 1
+    before[1].write_bytes(untouched)
+    (written,) = set(part_files(tmp_path)) - set(before.values())
+    assert len(before) == 2 and pq.read_metadata(written).num_rows == 2
     assert_rows(keyed.read(spark), [(1, 4), (2, 5), (500, 5)])
 
 
-def test_an_upsert_that_died_while_replacing_a_partition_is_completed(spark, keyed, rows, tmp_path, monkeypatch):
-    keyed.upsert(rows((1, 1), (2, 1)))
+@pytest.mark.parametrize("stored", [[], [(1, 1), (2, 1), (500, 1)]])
+def test_an_upsert_that_died_with_half_of_its_files_in_place_has_changed_nothing(
+    spark, keyed, rows, tmp_path, monkeypatch, stored
+):
+    keyed.upsert(rows(*stored))
+    before, changes = set(part_files(tmp_path)), [(2, 2), (500, 2)]
 
-    def die_after_deleting(self, session):
-        for part in part_files(tmp_path / "rows"):
-            part.unlink()
+    def die_half_way(*_):
+        min(set(part_files(tmp_path)) - before).unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", die_after_deleting)
-        keyed.upsert(rows((2, 2)))
-    keyed.upsert(rows((3, 1)))
-    assert_rows(keyed.read(spark), [(1, 1), (2, 2), (3, 1)])
+        patch.setattr(versions, "_publish", die_half_way)
+        keyed.upsert(rows(*changes))
+    restarted = replace(keyed)
+    assert_rows(restarted.read(spark), stored)
+    restarted.upsert(rows((3, 1)))
+    assert_rows(restarted.read(spark), [*stored, (3, 1)])
+    restarted.upsert(rows(*changes))
+    assert_rows(restarted.read(spark), dict([*stored, (3, 1), *changes]).items())
+
+
+def test_a_read_outlasts_the_next_upsert_and_a_bucket_is_never_stored_more_than_twice(spark, keyed, rows, tmp_path):
+    keyed.upsert(rows((1, 0), (500, 0)))
+    for version in range(4):
+        opened_earlier = keyed.read(spark)
+        keyed.upsert(opened_earlier.selectExpr("id", "version + 1 AS version"))
+        assert_rows(opened_earlier, [(1, version), (500, version)])
+    assert_rows(keyed.read(spark), [(1, 4), (500, 4)])
+    assert len(part_files(tmp_path)) == 4
 
 
 def test_a_logged_batch_writes_only_its_own_rows_and_folders_do_not_pile_up(spark, rows, tmp_path):

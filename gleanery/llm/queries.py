@@ -118,15 +118,21 @@ def stored_tokens(
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, rules: tuple[str, ...] = URL_RULES, rule_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: tuple[str, ...] = URL_RULES,
+    rule_files: str | None = None,
+    canonical: bool = False,
 ) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL. Where none does, the page is allowed.
 
-    ``rule_files`` names a file or folder with any number of further rules, one to a line.
+    ``rule_files`` names a file or folder with any number of further rules, one to a line. With ``canonical``, a port,
+    a percent escape or a dot segment does not take a URL past a rule.
     """
     listed = rule_table(spark, rules)
     listed = listed.union(parse_rules(scan_text(spark, rule_files))) if rule_files else listed
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), listed).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, listed, canonical=canonical).drop("url")
 
 
 def phrase_collocations(

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import ascii_lower
 from gleanery.llm.corpus import whole_text
+from gleanery.llm.url_forms import canonical_host, canonical_parts, canonical_path, written_parts
 from gleanery.operators.joins import lookup, with_ids
 from gleanery.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 PREFIX_BYTES = 4
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-
 
 class _Cuts(NamedTuple):
     """Where rules end. Listing ``n`` different lengths takes rules of ``n * n / 2`` characters, so these are short."""
@@ -46,22 +45,28 @@ def parse_rules(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"^\s*[^#\s]")).select(*parts)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES, canonical: bool = False
+) -> DataFrame:
     """Every row of ``pages`` with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and the ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the path goes on up to
     a ``?`` or ``#``. Both are empty for a null or empty URL and for one without ``://``. Where no rule fits, ``rule``
     is null and the verdict is ``default``. Of rules of equal length a blocking one wins, and then the longer host.
 
+    Taken as written, ``http://me@example.com.:80/x/../%64e/`` escapes a rule for ``example.com/de/``. With
+    ``canonical``, URLs and rules alike are first reduced to the forms of :mod:`~gleanery.llm.url_forms`, and the
+    results show those.
+
     URLs of any length are read whole, repeated rows are each judged, and an empty table stays empty. Other columns
     pass through, except that those named like the four results are replaced. Rules without a host or a verdict are
     ignored, a rule's null path fits every path, and repeated rules count once. ``prefix_bytes`` affects only the work.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be {ALLOW} or {BLOCK}, and prefix_bytes between 1 and 7")
-    rules = materialize(_hashed(_clean(rules), F.col("rule"), prefix_bytes))
+    rules = materialize(_hashed(_clean(rules, canonical), F.col("rule"), prefix_bytes))
     cuts, url = _cuts_of(rules), whole_text("url")
-    host, path = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
+    host, path = canonical_parts(url) if canonical else written_parts(url)
     visible = {
         "host_end": F.substring_index("host", ".", -max(cuts.host_labels, default=0)),
         "path_start": F.substring("path", 1, max(cuts.folder_lengths + cuts.other_lengths, default=0)),
@@ -81,16 +86,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     return judged.select(row.alias("row")).select("row.*")
 
 
-def _clean(rules: DataFrame) -> DataFrame:
+def _clean(rules: DataFrame, canonical: bool) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
-    parts = ascii_lower(whole_text("host")).alias("host"), whole_text("path").alias("path")
-    return usable.select(*parts, "verdict").distinct().withColumn("rule", F.concat("host", "path"))
+    host, path = ascii_lower(whole_text("host")), whole_text("path")
+    if canonical:
+        # A malformed rule stays as it is, to be refused.
+        can_fit = _can_fit(host, path)
+        host = F.when(can_fit, canonical_host(host)).otherwise(host)
+        path = F.when(can_fit, canonical_path(path)).otherwise(path)
+    distinct = usable.select(host.alias("host"), path.alias("path"), "verdict").distinct()
+    return distinct.withColumn("rule", F.concat("host", "path"))
+
+
+def _can_fit(host: Column, path: Column) -> Column:
+    return host.rlike(r"^[^/?#]+\z") & path.rlike(r"^(/[^?#]*)?\z")
 
 
 def _cuts_of(rules: DataFrame) -> _Cuts:
     """Where the rules end. A rule that could never fit, or whose verdict is unknown, raises."""
     is_folder, length = F.col("path").endswith("/"), F.length("path")
-    can_fit = F.col("host").rlike(r"^[^/?#]+\z") & F.col("path").rlike(r"^(/[^?#]*)?\z")
+    can_fit = _can_fit(F.col("host"), F.col("path"))
     *cuts, faulty = rules.agg(
         F.collect_set(F.size(F.split("host", r"\."))),
         F.collect_set(F.when(is_folder, length)),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from urllib.parse import quote, unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,23 @@ def by_trying_every_rule(url, rules, default="allow"):
     return url, host, path, *max(fitting, default=(None, default))[-2:]
 
 
+def respelled_by_hand(url):
+    def decoded(text, delimiters):
+        return "".join(quote(one, safe="") if one in delimiters else one for one in unquote(text))
+
+    before, _, rest = re.sub("[\t\r\n]", "", url or "").replace("\\", "/").strip(" ").partition("://")
+    host, _, path = re.split("[?#]", rest if set(before) & set(":/") else rest.lstrip("/"))[0].partition("/")
+    host = decoded(re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]), "/?#").lower()
+    segments, kept = decoded(path, "?#").split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    ending = [""] if segments[-1] in ("", ".", "..") else []
+    return "/".join(["h:/", ".".join(re.findall("[^.。．｡]+", host)), *kept, *ending])
+
+
 def pages(spark, urls):
     return with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"))
 
@@ -80,9 +98,33 @@ def test_either_table_may_be_empty(spark):
 
 
 @pytest.mark.parametrize("rule", [("deny", "net", "/"), ("block", "net/en", "/"), ("block", "net", "en/")])
-def test_a_malformed_rule_is_refused(spark, rule):
+@pytest.mark.parametrize("canonical", [False, True])
+def test_a_malformed_rule_is_refused(spark, rule, canonical):
     with pytest.raises(ValueError, match="not a rule"):
-        judge_urls(pages(spark, []), table(spark, [rule]))
+        judge_urls(pages(spark, []), table(spark, [rule]), canonical=canonical)
+
+
+def test_no_other_spelling_takes_a_url_past_a_rule_in_canonical_form(spark, land):
+    disguised = ["h://me:pw@example.com/de/", "h://example.com:8080/de/", "h://example.com./de/", "h://example。com/de/"]
+    disguised += ["h://%45xample.com/de/", "h://example.com/%64e/", "h://example.com//de/", "h://exam\tple.com/de/"]
+    disguised += ["h://example.com/en/%2e%2E/de/", "h:\\\\example.com\\de\\", "h:///example.com/de/", "h://a.net"]
+    disguised += ["h://a.org/~me/"]
+    innocent = ["h://example.com@a.org/de/", "h://example.com/%2564e/", "h://example.com%2Fde/", "h://example.com/DE/"]
+    tables = land(pages=numbered([{"url": url} for url in disguised + innocent], "page_id"))
+    rules = "block example.com/de/", "block net/", "block A.org./%7Eme/"
+    assert url_verdicts(spark, tables, rules).where("verdict = 'block'").isEmpty()
+    blocked = url_verdicts(spark, tables, rules, canonical=True).where("verdict = 'block'").select("page_id")
+    assert_rows(blocked, [(number,) for number, _ in enumerate(disguised, 1)])
+
+
+def test_canonical_verdicts_equal_those_for_urls_respelled_by_hand(spark):
+    draw, rules = random.Random(0), [("block", "a", "/"), ("allow", "a", "/a"), ("block", "é", "/")]
+    parts = [*"aaaAÉ..////\\@:8+% \t。?", "..", "/../", "/./", "%2e", "%2F", "%3f", "%23", "%61", "%C3%A9", "%ff", "%20"]
+    urls = ODD_URLS + ["http://" + "".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(4000)]
+    expected = [(url, *by_trying_every_rule(respelled_by_hand(url), rules)[1:]) for url in urls]
+    assert {row[3] for row in expected} == {None, "a/", "a/a", "é/"}
+    judged = assert_scalable(judge_urls(pages(spark, urls), table(spark, rules), canonical=True))
+    assert_rows(judged.select(RESULT), expected)
 
 
 def test_a_long_list_of_rules_from_a_file(spark, land, tmp_path):

@@ -50,7 +50,8 @@ def repair_conversations(
 
     The ``audit`` has a letter for each edit: Keep, Rerole to user or assistant, Delete (which blank and duplicate rows
     need), or Insert an empty turn. The edits have the lowest ``cost``, and on a tie the ASCII-least audit.
-    ``is_whole`` tells whether the stretch is its conversation's only one.
+    ``is_whole`` tells whether the stretch is its conversation's only one, and ``diagnosis`` gives the turn number,
+    role and fault of each row as it came.
 
     A null role or text is empty, so a null text is blank. Null turn numbers come first and leave no gap, and rows with
     equal numbers are ordered by role and text. A repeated row is a duplicate. Texts and conversations of any length are
@@ -82,6 +83,26 @@ def repaired_turns(repaired: DataFrame) -> DataFrame:
     return rows.selectExpr("conv_id", "first + pos AS turn", "col.role", "col.text")
 
 
+def edit_log(repaired: DataFrame) -> DataFrame:
+    """A row for each letter of each audit, so that a repair can be traced to the rows that it concerns.
+
+    ``stretch`` and ``step`` order a conversation's edits. ``edit`` is the letter. ``turn``, ``role`` and ``fault`` tell
+    of the row as it came; all are null for an insertion, and the fault is for a sound row. ``new_role`` is the role
+    afterwards, which is null for a deletion. Nothing is shuffled, and no conversation is gathered.
+    """
+
+    def entry(letter: Column, step: Column) -> Column:
+        def among(rows: str, absent_for: str) -> Column:
+            skipped = F.regexp_count(F.left("audit", step), F.lit(absent_for))
+            return F.when(letter != absent_for, F.get(rows, step - skipped))
+
+        found = (among("diagnosis", "I")[name].alias(name) for name in ("turn", "role", "fault"))
+        new_role = among("repaired", "D")["role"].alias("new_role")
+        return F.struct(step.alias("step"), letter.alias("edit"), *found, new_role)
+
+    return repaired.select(*_KEY, F.inline(F.transform(F.regexp_extract_all("audit", F.lit("."), 0), entry)))
+
+
 def repair_report(repaired: DataFrame) -> DataFrame:
     """A row per conversation: the sums of its ``COUNTS``, its whole ``audit``, and ``repaired_sha256``.
 
@@ -176,10 +197,15 @@ def _repaired(stretches: DataFrame, costs: EditCosts) -> DataFrame:
         role, text = F.coalesce(edit["role"], turn["role"]), F.coalesce(turn["text"], F.lit(""))
         return F.struct(role.alias("role"), text.alias("text"))
 
+    def as_found(turn: Column, place: Column) -> Column:
+        letter = F.substring("faults", place + 1, 1)
+        fault = F.coalesce(*(F.when(letter == its, name) for name, its in FAULTS.items()))
+        return F.struct(turn["turn"].alias("turn"), turn["role"].alias("role"), fault.alias("fault"))
+
     planned = stretches.withColumn("plan", _per_row(plan, _PLAN, remember=True)("initials", "faults", "entry", "exit"))
     faults = (F.regexp_count("faults", F.lit(letter)).cast("bigint").alias(name) for name, letter in FAULTS.items())
-    repaired = F.transform("plan.edits", edited).alias("repaired")
-    return planned.select(*_KEY, "is_whole", "gaps", *faults, "illegal", "plan.cost", "plan.audit", repaired)
+    rows = F.transform("plan.edits", edited).alias("repaired"), F.transform("turns", as_found).alias("diagnosis")
+    return planned.select(*_KEY, "is_whole", "gaps", *faults, "illegal", "plan.cost", "plan.audit", *rows)
 
 
 def _per_row(function: Callable, result_type: str, remember: bool = False) -> Callable[..., Column]:

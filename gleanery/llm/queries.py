@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.llm.block_search import quantize, search
 from gleanery.llm.chat import ChatTemplate, format_conversations
 from gleanery.llm.collocations import leading_collocations, score_collocations
-from gleanery.llm.conversation_repair import repair_conversations, repaired_turns
+from gleanery.llm.conversation_repair import edit_log, repair_conversations, repaired_turns
 from gleanery.llm.corpus import fold_of, for_workers, read_table, texts_of
 from gleanery.llm.decontamination import find_overlaps
 from gleanery.llm.interpolated_lm import score_documents
@@ -20,6 +20,7 @@ from gleanery.llm.tokens import Encoder, tokenizer_path
 from gleanery.llm.url_filter import judge_urls, parse_rules, rule_table
 from gleanery.llm.warc import archived_pages, read_archives, write_archives
 from gleanery.scratch import materialize, scratch_folder
+from gleanery.sources.exports import write_parquet
 from gleanery.sources.text_files import scan_text
 
 TOKENIZER = "word_bpe_49k.json"
@@ -143,6 +144,13 @@ def phrase_collocations(
     return leading_collocations(score_collocations(counts), per_language)
 
 
-def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every conversation a proper order of roles by the cheapest edits, and return its turns."""
-    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+def repaired_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every conversation a proper order of roles by the cheapest edits, and return its turns.
+
+    With ``out_dir``, each row's fault and edit are stored there.
+    """
+    repaired = repair_conversations(read_table(spark, data_dir, "conversations"))
+    if out_dir:
+        repaired = materialize(repaired)
+        write_parquet(edit_log(repaired), f"{out_dir}/edits")
+    return repaired_turns(repaired)

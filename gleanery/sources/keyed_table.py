@@ -49,17 +49,18 @@ class KeyedTable:
             incoming.unpersist()
 
     def _merge(self, incoming: DataFrame, touched: set[int], keep_greatest: Sequence[Column | str]) -> None:
-        spark, bucket = incoming.sparkSession, F.col("bucket")
+        spark, bucket, order = incoming.sparkSession, F.col("bucket"), [*keep_greatest, "is_new"]
         with self._switches.next_version(spark) as folder:
             moved = self._moved(spark)
             stored = self._scan(spark, touched, moved)
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming)
-            merged = last_per_key(both, self.key, [*keep_greatest, "is_new"]).to(stored.schema)
+            both = stored.withColumn("is_new", F.lit(False)).unionByName(last_per_key(incoming, self.key, order))
+            # A key now has two rows at most, so one shuffle by ranges serves for the merge and for the write. It gives
+            # each bucket few files and still splits a large one, also where a stream turns adaptive plans off.
+            ranges = both.repartitionByRange("bucket", *self.key)
+            merged = last_per_key(ranges, ["bucket", *self.key], order).to(stored.schema)
             spare = F.when(bucket.isin(moved & touched), bucket).otherwise(bucket + self.buckets)
-            # Ranges give each bucket few files and still split a large one, also where adaptive plans are off.
-            ranges = merged.withColumn("bucket", spare).repartitionByRange("bucket", *self.key)
-            writer = ranges.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self.location}/rows", mode="overwrite")
+            writer = merged.withColumn("bucket", spare).write.partitionBy("bucket")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/rows", mode="overwrite")
             write_line(spark, f"{folder}/moved", " ".join(map(str, sorted(moved ^ touched))))
 
     @cached_property

@@ -1,9 +1,11 @@
 import os
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 
 from gleanery.sources import versions
 from gleanery.sources.catalog import LoadError, Table, append_table, create_table, replace_table, replacement, run_sql
@@ -196,6 +198,21 @@ def test_a_read_outlasts_the_next_upsert_and_a_bucket_is_never_stored_more_than_
     assert len(part_files(tmp_path)) == 4
 
 
+def test_an_upsert_shuffles_stored_rows_once_and_reduces_a_crowded_key_first(spark, keyed, rows, monkeypatch):
+    keyed.upsert(rows((1, 5), (2, 5)))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    keyed.upsert(spark.range(100_000).selectExpr("1L AS id", "id AS version"), keep_greatest=["version"])
+    (plan,) = plans
+    assert re.findall(r"(?<=Exchange )\w+|Union", plan) == ["rangepartitioning", "Union", "hashpartitioning"]
+    assert_rows(keyed.read(spark), [(1, 99_999), (2, 5)])
+
+
 def test_a_logged_batch_writes_only_its_own_rows_and_folders_do_not_pile_up(spark, rows, tmp_path):
     log, expected = ChangeLogTable(str(tmp_path), SCHEMA, ("id",), max_changes=6), dict.fromkeys(range(100), 0)
     assert log.read(spark).isEmpty()

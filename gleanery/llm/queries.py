@@ -68,7 +68,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets of every document.
 
     ``spans`` lists all of them as ``kind:start:end``. ``base_sha256`` is a digest of those that the fixed rules find,
-    and so does not depend on what was learned.
+    and so does not depend on what was learned. A rule's span is its whole match: an assignment starts at its name.
     """
 
     def of_kind(kind: str) -> Column:
@@ -78,7 +78,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     texts = texts_of(read_table(spark, data_dir, "documents"))
-    scanned = for_workers(texts).select("doc_id", secret_spans(learn_formats(texts)).alias("spans"))
+    found = secret_spans(learn_formats(texts), whole_matches=True)
+    scanned = for_workers(texts).select("doc_id", found.alias("spans"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES),

@@ -73,11 +73,11 @@ class SecretFormats:
         """By how many bits the best format explains ``candidate`` better than ordinary text does."""
         return self._evidence([characters(candidate)], self._all_automata())[0]
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
+    def spans(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         """For each text, the spans of the rules and those of the formats that no other covers."""
         shortest = min((automaton.lengths[0] for automaton in self._all_automata()), default=None)
         suspects = suspect_texts(texts, shortest)
-        found = [_rule_spans(text) if text else [] for text in suspects]
+        found = [_rule_spans(text, whole_matches) if text else [] for text in suspects]
         for row, start, end in self._learned_spans({row: characters(one) for row, one in enumerate(suspects) if one}):
             found[row].append((LEARNED_KIND, start, end))
         return [_in_order(spans) if spans else spans for spans in found]
@@ -144,15 +144,18 @@ def learn_formats(
     return SecretFormats(automata, _ordinary(counts), min_bits)
 
 
-def secret_spans(formats: SecretFormats, text: Column | str = "text") -> Column:
+def secret_spans(formats: SecretFormats, text: Column | str = "text", whole_matches: bool = False) -> Column:
     """An array of ``kind``, ``start`` and ``end`` (in code points, exclusive) for the secrets of the whole text.
 
     Spans are ordered by start, and then by kind as in ``RULES``. Those of different kinds may overlap. A learned span
     has the kind ``format`` and is left out if another span covers it. A null or empty text has none.
+
+    A rule's span is the secret alone. With ``whole_matches`` it is all that the rule matched, so that an assignment
+    starts at its name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(formats.spans(texts), _SPANS)
+        return pa.array(formats.spans(texts, whole_matches), _SPANS)
 
     # Marked so that Spark does not run it a second time for a filter on its result.
     schema = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -183,9 +186,10 @@ def suspect_texts(texts: pa.Array, shortest_run: int | None = None) -> list[str
     return [text.as_py() if is_suspect else None for text, is_suspect in zip(texts, has_match)]
 
 
-def _rule_spans(text: str) -> list[Span]:
+def _rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    group = 0 if whole_matches else 1
     matches = ((rule, match) for rule in RULES for match in re.finditer(rule.pattern, text, re.ASCII))
-    return [(rule.kind, *match.span(1)) for rule, match in matches if len(match[1]) >= rule.min_length]
+    return [(rule.kind, *match.span(group)) for rule, match in matches if len(match[1]) >= rule.min_length]
 
 
 def _in_order(spans: list[Span]) -> list[Span]:

@@ -45,6 +45,16 @@ class Overlaps(NamedTuple):
     passages: DataFrame
     members: DataFrame
 
+    def with_members(self) -> DataFrame:
+        """All links in one table: the passages, and a row without a ``doc_id`` for each item of a group of several.
+
+        Such a row has only ``item_id``, ``item_group`` and ``group_items``. A passage holds for every item of its
+        group, and names the item itself if there is just one. A group is listed once, however many documents share it.
+        """
+        members = materialize(self.members)
+        shared = members.groupBy("item_group").agg(F.count("*").alias("group_items")).where(F.col("group_items") > 1)
+        return self.passages.unionByName(lookup(members, shared, "item_group", "inner"), allowMissingColumns=True)
+
 
 def find_overlaps(
     docs: DataFrame,

@@ -91,12 +91,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every passage in which a document repeats benchmark text, even with a few words changed.
 
-    Items that share the passage are named as one group. With ``out_dir``, the items of each group are stored there.
+    Items that share the passage are named as one ``item_group``. Where ``group_items`` is above 1, the rows without a
+    ``doc_id`` list all items of that group, and the document overlaps each of them. With ``out_dir``, the items of
+    each group are also stored there.
     """
     found = find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     if out_dir:
         found.members.write.parquet(f"{out_dir}/item_groups")
-    return found.passages
+    return found.with_members()
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100) -> DataFrame:

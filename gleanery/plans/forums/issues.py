Keep article texts out of the shuffle in issue_news_impact

Symptom: issue_news_impact shuffled 78 MB for 0.03 GB of input.
Evidence: Choosing each article's latest version moved whole titles and bodies (33 MB), although later steps only search them for the watched keywords.
Fix: Titles and bodies are cut down to the keywords they mention before that step, and the unused fetch URL is dropped. Pages without a keyword stay, so they still replace earlier versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 293 s, shuffle 0.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 828 -> 858 s, shuffle 1.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 340 -> 101 MB; with hot keys, at 1 GB of input CPU 293 -> 280 s, shuffle 0.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -4,6 +4,7 @@ The watch lists fix the number of issues, so everything after the first count is
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ def with_issues(texts: DataFrame, models: Sequence[str], defects: Sequence[str])
     return texts
 
 
+def keywords_only(texts: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Cut ``title`` and ``body`` down to the ``keywords`` that each mentions. A search for these finds the same."""
+    # No keyword has the separator, so none can match across two others.
+    separator = next(sign for sign in map(chr, count()) if sign not in "".join(keywords))
+
+    def shortened(column: str) -> Column:
+        found = [F.when(mentions([column], [keyword]), keyword) for keyword in keywords]
+        return F.when(F.isnotnull(column), F.concat_ws(separator, *found))
+
+    return texts.withColumns({column: shortened(column) for column in SEARCHED_COLUMNS})
+
+
 def issue_mentions(posts: DataFrame, models: Sequence[str], defects: Sequence[str]) -> DataFrame:
     """Each post once for every issue that it mentions, with its ``post_date``."""
     return with_dates(with_issues(posts, models, defects))

@@ -198,6 +198,8 @@ def issue_news_impact(
     spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, defects: Sequence[str] = DEFECTS
 ) -> DataFrame:
     """The forums' attention to each model and defect before and after the press first reported it."""
-    articles = latest_versions(read_pages(read_table(spark, data_dir, "news_pages")))
+    pages = read_pages(read_table(spark, data_dir, "news_pages"))
+    # Choosing the latest version shuffles the pages. Those without a keyword stay, as they replace earlier versions.
+    articles = latest_versions(issues.keywords_only(pages.drop("url"), [*models, *defects]))
     days = issues.daily_mentions(_posts(spark, data_dir), models, defects)
     return press.news_impact(days, press.press_coverage(articles, models, defects))

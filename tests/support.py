@@ -134,3 +134,16 @@ def final_plan(df):
     """The physical plan after running the query, with adaptive changes."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(df):
+    """The size of all rows that the query hands to shuffles when it is run."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(index)) for index in range(plan.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())

Parse news pages where they are read if every core has a file

Symptom: issue_news_impact still shuffled 47 MB for 0.03 GB of input.
Evidence: 45 MB of it was raw HTML, dealt from 7 scan tasks to 6 parsing tasks, so the shuffle added no parallelism.
Fix: spread can leave an unfiltered input in place if it has a file for each task, and read_pages asks for that. Inputs in fewer files, and all other callers, are dealt as before. news_article_load and issue_monitor_report read their pages the same way; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 293 s, shuffle 0.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 828 -> 858 s, shuffle 1.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 340 -> 101 MB; with hot keys, at 1 GB of input CPU 293 -> 280 s, shuffle 0.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -33,11 +33,12 @@ JSONLD_BLOCKS = fields.every("script[type=application/ld+json]", fields.script()
 Wanted = Field | Mapping[str, Field]
 
 
-def extract(pages: DataFrame, **wanted: Wanted) -> DataFrame:
+def extract(pages: DataFrame, *, whole_files: bool = False, **wanted: Wanted) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null html is a page without elements.
 
     No page can fail this step: broken markup is read as far as it goes, and bytes that are not UTF-8 are replaced.
-    Spark cannot push filters or column choices through it, so apply them to ``pages`` beforehand.
+    Spark cannot push filters or column choices through it, so apply them to ``pages`` beforehand. For
+    unfiltered ``pages``, ``whole_files`` saves shuffling the HTML where the files alone keep all cores busy.
     """
     sites = {site for choice in wanted.values() if isinstance(choice, Mapping) for site in choice}
     readers = {site: _fields_for(site, wanted).read for site in sites}
@@ -57,7 +58,7 @@ def extract(pages: DataFrame, **wanted: Wanted) -> DataFrame:
                 yield pa.record_batch(part.drop_columns("html").columns + found.flatten(), names)
 
     as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
-    return spread(as_bytes, PARSE_BYTES_PER_TASK).mapInArrow(parse, schema)
+    return spread(as_bytes, PARSE_BYTES_PER_TASK, whole_files=whole_files).mapInArrow(parse, schema)
 
 
 def _fields_for(site: str | None, wanted: Mapping[str, Wanted]) -> Field:

@@ -11,16 +11,21 @@ SMALL_INPUT_BYTES_PER_CORE = 64 << 20
 MAX_SKETCHING_TASKS = 10_000
 
 
-def spread(df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int | None = None) -> DataFrame:
+def spread(
+    df: DataFrame, bytes_per_task: int = 1 << 20, small_per_core: int | None = None, whole_files: bool = False
+) -> DataFrame:
     """Deal a small file input over the cores before work that costs far more than reading it.
 
     ``bytes_per_task`` says how much stored input is worth a task of its own. Inputs of more than
-    ``small_per_core`` bytes for each core already have enough splits and are returned without a shuffle.
+    ``small_per_core`` bytes for each core already have enough splits and are returned without a shuffle. So do
+    those with a file for each task, if ``whole_files`` says that no filter has left the rows in just a few of them.
     """
     cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
     tasks = min(cores, size // bytes_per_task)
     is_small = size < cores * (small_per_core or SMALL_INPUT_BYTES_PER_CORE)
-    return df.repartition(tasks) if tasks > 1 and is_small else df
+    if tasks <= 1 or not is_small or (whole_files and len(df.inputFiles()) >= tasks):
+        return df
+    return df.repartition(tasks)
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -71,7 +71,7 @@ def read_pages(fetches: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> D
         F.when(F.col("site") == site, parse_time_as(F.col("page.published"), layout.time_format))
         for site, layout in layouts.items()
     )
-    return extract(attempts, page=fields).select(
+    return extract(attempts, whole_files=True, page=fields).select(
         *attempts.columns[:4],
         first_failure(checks).alias("reason"),
         F.substring_index(home, "#", 1).alias("article_url"),
